@@ -9,6 +9,7 @@ from tarebook.operators.joins import lookup
 from tarebook.operators.lifecycle import sound
 from tarebook.operators.ordering import group_sum, in_order, row_number
 from tarebook.operators.sizing import measure
+from tarebook.session import shuffle_partitions
 
 _BASKET = ("customer_no", "week")
 _ITEMS_PER_CHUNK = 256
@@ -34,9 +35,8 @@ def material_pairs(shipments: DataFrame, min_baskets: int = 3) -> DataFrame:
         .where(f"baskets >= {min_baskets}")
         .selectExpr("stack(2, a, b, b, a) AS (material_a, material_b)", "baskets")
     )
-    for side in ("a", "b"):
-        holding = frequent.select(f"material_no AS material_{side}", f"count AS with_{side}")
-        pairs = lookup(pairs, holding, [f"material_{side}"])
+    pairs = lookup(pairs, frequent.select(material_a="material_no", with_a="count"), ["material_a"])
+    pairs = lookup(pairs, frequent.select(material_b="material_no", with_b="count"), ["material_b"])
     return pairs.selectExpr(
         "material_a",
         "material_b",
@@ -69,6 +69,8 @@ def _shared_baskets(items: DataFrame) -> DataFrame:
     return (
         units.groupBy("lower", "upper")
         .count()
+        # Units are few bytes but much work, so their partitions must not be merged by size.
+        .repartition(shuffle_partitions(items.sparkSession), "lower", "upper")
         .selectExpr("explode(lower) AS a", "upper", "count")
         .selectExpr("a", "explode(upper) AS b", "count")
         .where("a < b")

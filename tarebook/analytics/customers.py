@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.functions.columns import exprs, filled
+from tarebook.functions.columns import filled
 from tarebook.functions.numbers import DELIVERED_QTY, share, tonnes
 from tarebook.functions.text import plain_name
 from tarebook.functions.times import month_start, week_start
@@ -13,7 +13,7 @@ from tarebook.operators.joins import lookup
 from tarebook.operators.lifecycle import departures
 from tarebook.operators.ordering import group_sum, in_order, row_number, running_sum
 from tarebook.operators.similarity import near_pairs
-from tarebook.operators.sizing import measure
+from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.totals import grouped
 from tarebook.schema import BAGGED, BULK
 
@@ -51,7 +51,9 @@ def top_customers(shipments: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def customer_abc_classes(shipments: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def customer_abc_classes(
+    shipments: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Class customers by the share of bagged, or bulk, volume that larger customers hold."""
     volumes = (
         deliveries(shipments.where(filled("customer_no")))
@@ -101,13 +103,12 @@ def customer_name_near_matches(shipments: DataFrame) -> DataFrame:
     names = measure(
         shipments.groupBy("customer_name")
         .count()
-        .withColumn("text", plain_name("customer_name"))
+        .select(plain_name("customer_name").alias("text"), F.expr("struct(*) AS spelling"))
     ).where("text <> ''")
     respelled = names.rows.groupBy("text").count().where("count > 1")
-    pairs = near_pairs(names.rows).union(respelled.selectExpr("text", "text", "0"))
-    for side in ("a", "b"):
-        spellings = names.select(f"text AS text_{side}", f"struct(customer_name, count) AS {side}")
-        pairs = lookup(pairs, spellings, [f"text_{side}"])
+    pairs = checkpoint(near_pairs(names.rows).union(respelled.selectExpr("text", "text", "0")))
+    pairs = lookup(pairs, names.select(text_a="text", a="spelling"), ["text_a"])
+    pairs = lookup(pairs, names.select(text_b="text", b="spelling"), ["text_b"])
     return pairs.where("edits > 0 OR a < b").selectExpr(
         "least(a, b).customer_name AS name_a",
         "greatest(a, b).customer_name AS name_b",

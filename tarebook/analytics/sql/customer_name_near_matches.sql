@@ -1,4 +1,4 @@
--- DuckDB counts edits in bytes, so each pair is first respelled with one ASCII letter per code point.
+-- DuckDB counts edits in bytes, so each pair is respelled with one byte per code point.
 WITH names AS (
     SELECT customer_name AS name, count(*) AS n,
            trim(regexp_replace(lower(customer_name), ' +', ' ', 'g'), ' ') AS plain

@@ -3,7 +3,8 @@ WITH weeks AS (
     FROM {{operators/departures}}
     WHERE customer_no <> ''
 ), members AS (
-    SELECT customer_no, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    SELECT customer_no, min(week) AS cohort_week,
+           count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM weeks
     GROUP BY customer_no
 )

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT *, date_trunc('month', departure_date)::DATE AS month_start, material_description AS material
+    SELECT *, date_trunc('month', departure_date)::DATE AS month_start,
+           material_description AS material
     FROM {{operators/departures}}
 )
 SELECT grouping(month_start, plant, distribution_channel, material)::INT AS total_level,

@@ -12,5 +12,6 @@ gaps AS (
 SELECT gaps.*, count(weighout_datetime) AS plant_departures
 FROM gaps
 LEFT JOIN departures
-    ON departures.plant = gaps.plant AND weighout_datetime > idle_from AND weighout_datetime < idle_to
+    ON departures.plant = gaps.plant
+   AND weighout_datetime > idle_from AND weighout_datetime < idle_to
 GROUP BY ALL

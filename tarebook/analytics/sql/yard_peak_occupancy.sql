@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT plant, weighin_datetime, weighout_datetime,
-           unnest(range(weighin_datetime::DATE::TIMESTAMP, weighout_datetime, INTERVAL 1 DAY)) AS day
+           unnest(range(weighin_datetime::DATE::TIMESTAMP, weighout_datetime, INTERVAL 1 DAY))
+               AS day
     FROM {{operators/sound_shipments}}
     WHERE plant IS NOT NULL AND weighout_datetime > weighin_datetime
 ), pieces AS (

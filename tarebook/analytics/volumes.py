@@ -74,6 +74,6 @@ def daily_dispatch_trend(
         plant_calendar(plants, lead_in, last_day, "departure_date")
         .join(daily, keys, "left")
         .selectExpr(*keys, "coalesce(trucks, 0) AS trucks", "coalesce(qty, 0) AS qty")
-        .selectExpr("*", *(f"CAST({sql} AS {QUANTITY_SUM}) AS {name}" for name, sql in context.items()))
+        .withColumns({name: F.expr(sql).cast(QUANTITY_SUM) for name, sql in context.items()})
         .where(f"departure_date >= DATE '{first_day}'")
     )

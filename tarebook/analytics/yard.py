@@ -47,8 +47,9 @@ def waiting_queue(shipments: DataFrame, run: ReportRun) -> DataFrame:
         "trucks_so_far - trucks + 1 AS queue_place",
         f"CAST(qty_so_far - qty AS {QUANTITY_SUM}) AS qty_ahead",
     )
+    placed = lookup(waiting, places, [*queue, "turn"]).drop("turn")
     waited = seconds_between("planning_datetime", clock(run.as_of))
-    return lookup(waiting, places, [*queue, "turn"]).drop("turn").withColumn("waited_seconds", waited)
+    return placed.withColumn("waited_seconds", waited)
 
 
 def queue_overtaking(shipments: DataFrame) -> DataFrame:
@@ -70,13 +71,12 @@ def queue_overtaking(shipments: DataFrame) -> DataFrame:
             [*queue, "ordering"],
             ["time"],
             so_far=running_sum("count"),
-        )
+        ).selectExpr(*queue, "ordering", "time", "so_far - count + 1 AS place")
     )
     for place, time in places.items():
-        ranks = turns.where(f"ordering = '{place}'").select(
-            *queue, f"time AS {time}", f"so_far - count + 1 AS {place}"
-        )
-        trucks = lookup(trucks, ranks, [*queue, time])
+        ranks = turns.where(f"ordering = '{place}'")
+        renamed = {time: "time", place: "place"}
+        trucks = lookup(trucks, ranks.select(*queue, **renamed), [*queue, time])
     return trucks.select(
         *queue,
         "shipment_no",
@@ -203,7 +203,8 @@ def turnaround_statistics(shipments: DataFrame) -> DataFrame:
         .where(known("plant", "division"))
         .selectExpr("plant", "division", phases)
         .where("ended >= began")
-        .withColumns({"week_start": week_start("ended"), "seconds": seconds_between("began", "ended")})
+        .withColumn("week_start", week_start("ended"))
+        .withColumn("seconds", seconds_between("began", "ended"))
     )
     return (
         cumulative_histogram(durations, by, "seconds")

@@ -5,23 +5,22 @@ totals and the version it displaces is taken back out, so the work follows the s
 and a replayed batch, which has no new winners, changes nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.functions.columns import exprs, filled, known
+from tarebook.functions.columns import exprs, filled
 from tarebook.functions.numbers import tonnes
 from tarebook.ingest.merging import Batch
-from tarebook.operators.lifecycle import TIME_FIELDS, departures
-from tarebook.operators.sizing import checkpoint, measure
+from tarebook.operators.lifecycle import IS_MALFORMED, with_times
 from tarebook.operators.versions import NEWEST, winning_versions
 from tarebook.sources.store import Commit, Store, Table
 
 VERSIONS = Table("versions", sort_by=("shipment_no",))
-VERSION_KEYS = ("shipment_no", "modifiedon", "change_id", "deleted")
+VERSION_KEYS = ("shipment_no", "modifiedon", "change_id")
 
 _APPENDS_BEFORE_COMPACTION = 32
 
@@ -38,15 +37,19 @@ def log_versions(
 
 
 def advance_versions(
-    batch: Batch, store: Store, commit: Commit, precedence: str = NEWEST
-) -> DataFrame:
-    """Log a batch's new winners. Returns them with `sign` 1, and those they displace with -1."""
+    batch: Batch, store: Store, commit: Commit, target: Table, precedence: str = NEWEST
+) -> Batch:
+    """Log a batch's new winners, and return what enters and leaves the table `target`.
+
+    The batch holds versions with the flag `counts`. The result has the counting ones among the
+    new winners, with `sign` 1, and among the versions they displace, with -1. Its fact `touched`
+    lists their partitions.
+    """
     version = f"struct({', '.join(batch.rows.columns)})"
     logged = batch.matching(store.read(VERSIONS, like=batch.rows))
-    moves = checkpoint(
+    moves = Batch.of(
         logged.selectExpr("*", "true AS is_logged")
         .unionByName(batch.rows.selectExpr("*", "false AS is_logged"))
-        .where("shipment_no IS NOT NULL")
         .groupBy("shipment_no")
         .agg(
             F.expr(f"max_by({version}, {precedence}) AS new"),
@@ -54,85 +57,90 @@ def advance_versions(
         )
         .where("new.change_id IS DISTINCT FROM old.change_id")
         .selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-        .where("version IS NOT NULL")
-        .select("sign", "version.*")
+        .where("sign = 1 OR version.counts")
+        .selectExpr("sign", "version.*"),
+        "shipment_no",
+        touched=F.collect_set(F.when(F.col("counts"), target.partition())),
     )
-    log_versions(moves.where("sign = 1").drop("sign"), store, commit, precedence)
-    return moves
+    log_versions(moves.rows.where("sign = 1").drop("sign"), store, commit, precedence)
+    return moves.where("counts")
 
 
 @dataclass(frozen=True)
 class LiveTotals:
     """A stored table of counts and sums over each shipment's winning version.
 
+    Expressions see a change's fields and parsed times. A winner does not count if it is deleted
+    or has a malformed time or a null key.
+
     Attributes:
-        fields: SQL for the shipment fields needed, apart from the times.
-        counted: Keeps the versions that count and adds the columns that keys and measures use.
-        keys: Grouping columns; a version with a null key is not counted.
+        keys: The grouping columns.
         quantities: SQL for the tonnes that a version adds to each sum.
-        counts: SQL for whether a version adds to each count.
-        eligible: Keeps the changes that may win at all.
+        counts: Whether a version adds to each count; it must add to one of them to count at all.
+        eligible: SQL for whether a change may win at all.
         precedence: Which of a shipment's eligible changes wins.
     """
 
     table: Table
-    fields: Sequence[str]
-    counted: Callable[[DataFrame], DataFrame]
-    keys: Sequence[str]
+    keys: Mapping[str, Column]
     quantities: Mapping[str, str]
-    counts: Mapping[str, str] = field(default_factory=lambda: {"trucks": "true"})
-    eligible: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    counts: Mapping[str, Column] = field(default_factory=lambda: {"trucks": F.lit(True)})
+    eligible: str = "true"
     precedence: str = NEWEST
 
     def apply(self, changes: DataFrame, store: Store, commit: Commit) -> None:
-        """Add a batch of changes, rewriting only the partitions whose figures move."""
-        versions = self.eligible(changes.where(filled("shipment_no")))
-        batch = Batch.of(versions.selectExpr(*VERSION_KEYS, *self.fields, *TIME_FIELDS), "shipment_no")
-        moves = advance_versions(batch, store, commit, self.precedence)
-        differences = measure(self._differences(moves), touched=F.collect_set(self.table.partition()))
-        touched = differences.facts["touched"]
+        """Add a batch of changes, rewriting only the partitions that it touches."""
+        batch = Batch.of(self._contributions(changes), "shipment_no")
+        moves = advance_versions(batch, store, commit, self.table, self.precedence)
+        differences = moves.rows.selectExpr(
+            *self.keys,
+            *(f"if({name}, sign, 0) AS {name}" for name in self.counts),
+            *(f"sign * {name} AS {name}" for name in self.quantities),
+        )
         totals = (
-            store.read(self.table, touched, like=differences.rows)
-            .unionByName(differences.rows)
+            store.read(self.table, moves.facts["touched"], like=differences)
+            .unionByName(differences)
             .groupBy(*self.keys)
-            .agg(*self._sums())
+            .agg(
+                *exprs(*(f"sum({name}) AS {name}" for name in self.counts)),
+                *(tonnes(name).alias(name) for name in self.quantities),
+            )
+            .where(f"{' + '.join(self.counts)} > 0")
+        )
+        commit.replace(self.table, totals, moves.facts["touched"])
+
+    def _contributions(self, changes: DataFrame) -> DataFrame:
+        """Each eligible change as what it would add to the totals if it won."""
+        conditions = (
+            f"NOT (deleted OR {IS_MALFORMED})",
+            f"({' OR '.join(self.counts)}) IS TRUE",
+            *(f"{key} IS NOT NULL" for key in self.keys),
         )
-        commit.replace(self.table, totals.where("versions > 0"), touched)
-
-    def read(self, store: Store) -> DataFrame:
-        """The totals as of the store's last commit."""
-        return store.read(self.table).select(*self.keys, *self.counts, *self.quantities)
-
-    def _differences(self, moves: DataFrame) -> DataFrame:
-        figures = ("versions", *self.counts, *self.quantities)
         return (
-            self.counted(moves.where("NOT deleted"))
-            .where(known(*self.keys))
+            with_times(changes.where(filled("shipment_no")))
+            .where(self.eligible)
+            .withColumns({**self.keys, **self.counts})
             .selectExpr(
+                *VERSION_KEYS,
+                f"{' AND '.join(conditions)} AS counts",
                 *self.keys,
-                "sign AS versions",
-                *(f"if({test}, sign, 0) AS {name}" for name, test in self.counts.items()),
-                *(f"sign * ({value}) AS {name}" for name, value in self.quantities.items()),
+                *self.counts,
+                *(f"{quantity} AS {name}" for name, quantity in self.quantities.items()),
             )
-            .groupBy(*self.keys)
-            .agg(*self._sums())
-            .where(" OR ".join(f"{figure} <> 0" for figure in figures))
         )
 
-    def _sums(self) -> list[Column]:
-        return [
-            *exprs(*(f"sum({name}) AS {name}" for name in ("versions", *self.counts))),
-            *(tonnes(name).alias(name) for name in self.quantities),
-        ]
 
-
-DAILY_TOTALS = LiveTotals(
-    table=Table("daily_totals", partition_by="departure_date"),
-    fields=("plant", "material_description AS material", "planned_qty", "net_weight"),
-    counted=departures,
-    keys=("departure_date", "plant", "material"),
-    quantities={"planned_qty": "planned_qty", "net_weight": "net_weight"},
-)
+def daily_totals() -> LiveTotals:
+    """Departures per day, plant and material."""
+    return LiveTotals(
+        table=Table("daily_totals", partition_by="departure_date"),
+        keys={
+            "departure_date": F.to_date("weighout_datetime"),
+            "plant": F.col("plant"),
+            "material": F.col("material_description"),
+        },
+        quantities={"planned_qty": "planned_qty", "net_weight": "net_weight"},
+    )
 
 
 def catch_up(totals: LiveTotals, changes: DataFrame, store: Store) -> list[date]:

@@ -40,8 +40,9 @@ def normalised_cohorts(store: Store, run: ReportRun) -> DataFrame:
 
 def load_for_refresh(shipments: DataFrame, store: Store) -> None:
     """Start a store that `refresh_lookback` will keep current."""
+    rows = project_shipments(shipments).selectExpr("*", "'stored' AS origin")
     with store.commit() as commit:
-        commit.replace(SHIPMENTS, project_shipments(shipments).selectExpr("*", "'stored' AS origin"))
+        commit.replace(SHIPMENTS, rows)
 
 
 def refresh_lookback(responses: DataFrame, store: Store, run: ReportRun) -> None:

@@ -32,6 +32,9 @@ class Batch:
     def facts(self) -> dict[str, Any]:
         return self.measured.facts
 
+    def where(self, condition: str) -> "Batch":
+        return Batch(self.measured.where(condition), self.key)
+
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the batch's keys.
 

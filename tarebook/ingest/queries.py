@@ -70,10 +70,9 @@ def shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily departures per plant and material, maintained one day of edits at a time."""
-    store = scratch_store(spark, "daily-totals")
-    changes = read_table(spark, data_dir, "shipment_changes")
-    incremental.catch_up(incremental.DAILY_TOTALS, changes, store)
-    return incremental.DAILY_TOTALS.read(store)
+    totals, store = incremental.daily_totals(), scratch_store(spark, "daily-totals")
+    incremental.catch_up(totals, read_table(spark, data_dir, "shipment_changes"), store)
+    return store.read(totals.table)
 
 
 def sort_by_planning_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ from tarebook.sources.store import Store
 
 def load_for_merges(shipments: DataFrame, store: Store) -> None:
     """Start a store that `merge_changes` will keep current."""
-    rows = project_shipments(shipments)
+    unedited = ("bigint(NULL) AS change_id", "false AS deleted")
     with store.commit() as commit:
-        commit.replace(SHIPMENTS, rows.selectExpr("*", "bigint(NULL) AS change_id", "false AS deleted"))
+        commit.replace(SHIPMENTS, project_shipments(shipments).selectExpr("*", *unedited))
 
 
 def merge_changes(changes: DataFrame, store: Store) -> None:

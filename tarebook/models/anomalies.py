@@ -35,11 +35,14 @@ SIGNALS = {
         0.005,
     ),
     "balance": Signal("double(net_weight - (weighout - weighin))", "''", 0.05),
-    "stay": Signal("asinh(stay_seconds / 60)", f"concat_ws('/', plant, division, {LOAD_SIZE})", 0.1),
+    "stay": Signal(
+        "asinh(stay_seconds / 60)", f"concat_ws('/', plant, division, {LOAD_SIZE})", 0.1
+    ),
     "wait": Signal("asinh(wait_seconds / 60)", "concat_ws('/', plant, division)", 0.1),
 }
 
 _IDENTITY = ("shipment_no", "plant", "truck_number", "driver_code", "weighout_datetime")
+_PAIRING = ("truck_number", "driver_code")
 _MIN_PEERS = 5
 _DEGREES_OF_FREEDOM = 4
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
@@ -61,12 +64,11 @@ def weighing_anomaly_scores(shipments: DataFrame) -> DataFrame:
             *(f"{signal.peers} AS {name}_peers" for name, signal in SIGNALS.items()),
         )
     )
-    compared = lookup(_with_deviations(loads), _driver_shares(loads), ["truck_number", "driver_code"], "left")
-    surprises = {
-        name: f"{(_DEGREES_OF_FREEDOM + 1) / 2}D * log1p({name}_z * {name}_z / {_DEGREES_OF_FREEDOM})"
-        for name in SIGNALS
-    } | {"driver": "-ln(driver_share)"}
-    reasons = ", ".join(f"struct({sql} AS surprise, '{name}' AS reason)" for name, sql in surprises.items())
+    compared = lookup(_with_deviations(loads), _driver_shares(loads), _PAIRING, "left")
+    surprises = {name: _surprise(f"{name}_z") for name in SIGNALS} | {"driver": "-ln(driver_share)"}
+    reasons = ", ".join(
+        f"struct({sql} AS surprise, '{name}' AS reason)" for name, sql in surprises.items()
+    )
     scored = compared.selectExpr(
         *_IDENTITY,
         *(f"{name}_z" for name in SIGNALS),
@@ -77,6 +79,12 @@ def weighing_anomaly_scores(shipments: DataFrame) -> DataFrame:
     return in_order(scored, [], ["-score", *_IDENTITY], anomaly_rank=row_number())
 
 
+def _surprise(deviations: str) -> str:
+    """SQL for how much less likely than the centre a value is under Student's t, in nats."""
+    weight = (_DEGREES_OF_FREEDOM + 1) / 2
+    return f"{weight}D * log1p({deviations} * {deviations} / {_DEGREES_OF_FREEDOM})"
+
+
 def _with_deviations(loads: DataFrame) -> DataFrame:
     readings = ", ".join(f"'{name}', {name}_peers, {name}" for name in SIGNALS)
     norms = measure(
@@ -96,16 +104,16 @@ def _with_deviations(loads: DataFrame) -> DataFrame:
         )
     )
     for name, signal in SIGNALS.items():
-        norm = norms.where(f"signal = '{name}'").select(f"peers AS {name}_peers", "centre", "spread")
-        loads = lookup(loads, norm, [f"{name}_peers"], "left").selectExpr(
-            f"* EXCEPT ({name}, {name}_peers, centre, spread)",
+        peers = f"{name}_peers"
+        norm = norms.where(f"signal = '{name}'").select("centre", "spread", **{peers: "peers"})
+        loads = lookup(loads, norm, [peers], "left").selectExpr(
+            f"* EXCEPT ({name}, {peers}, centre, spread)",
             f"({name} - centre) / greatest(spread, {signal.min_spread}) AS {name}_z",
         )
     return loads
 
 
 def _driver_shares(loads: DataFrame) -> DataFrame:
-    pairings = loads.where(filled("truck_number", "driver_code")).groupBy("truck_number", "driver_code")
-    return in_order(
-        pairings.count(), ["truck_number"], ["driver_code"], loads=group_sum("count")
-    ).selectExpr("truck_number", "driver_code", "count / loads AS driver_share")
+    pairings = loads.where(filled(*_PAIRING)).groupBy(*_PAIRING).count()
+    totalled = in_order(pairings, ["truck_number"], ["driver_code"], loads=group_sum("count"))
+    return totalled.selectExpr(*_PAIRING, "count / loads AS driver_share")

@@ -59,7 +59,10 @@ class EffectsModel:
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the `estimate` of the model saved in a folder."""
         scored = PipelineModel.load(path).transform(self._with_traits(rows))
-        estimate = vector_to_array(F.col("probability"))[1] if self.is_chance else F.col("prediction")
+        if self.is_chance:
+            estimate = vector_to_array(F.col("probability"))[1]
+        else:
+            estimate = F.col("prediction")
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _with_traits(self, rows: DataFrame) -> DataFrame:

@@ -61,13 +61,16 @@ def _with_shape(grid: DataFrame) -> DataFrame:
     this_week = f"sum(past_trucks) OVER ({by_day} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
     last_week = f"sum(past_trucks) OVER ({by_day} RANGE BETWEEN 13 PRECEDING AND 7 PRECEDING)"
     both_whole = f"day < 0 AND day - 13 >= min(day) OVER ({by_day})"
+    growth = f"if({both_whole}, ln(try_divide({this_week}, {last_week})), NULL)"
+    weekday_weight = _ratio("past_trucks", "trend", f"{_DIVISION}, pmod(day, 7)")
     return (
-        grid.selectExpr("*", f"if({both_whole}, ln(try_divide({this_week}, {last_week})), NULL) AS growth")
+        grid.selectExpr("*", f"{growth} AS growth")
         .selectExpr("*", f"exp(coalesce(median(growth) OVER ({_DIVISION}), 0) * day / 7) AS trend")
-        .selectExpr("*", f"trend * {_ratio('past_trucks', 'trend', _DIVISION + ', pmod(day, 7)')} AS shape")
+        .selectExpr("*", f"trend * {weekday_weight} AS shape")
     )
 
 
 def _ratio(seen: str, expected: str, window: str) -> str:
     """SQL for the factor that scales `expected` to `seen` over the past days of a window."""
-    return f"try_divide(sum({seen}) OVER ({window}), sum(if(day < 0, {expected}, 0)) OVER ({window}))"
+    sums = (f"sum(if(day < 0, {value}, 0)) OVER ({window})" for value in (seen, expected))
+    return f"try_divide({', '.join(sums)})"

@@ -16,7 +16,7 @@ from tarebook.operators.cohorts import filter_division
 from tarebook.operators.lifecycle import departures, sound
 from tarebook.schema import BULK
 
-# Load sizes in steps of about 18%. Sizes that are missing or not positive form a class of their own.
+# Load sizes in steps of about 18%. Those missing or not positive form a class of their own.
 LOAD_SIZE = "coalesce(string(floor(6 * ln(planned_qty))), 'unknown')"
 
 _ORDER_TRAITS = {
@@ -89,7 +89,9 @@ def predict_no_shows(
     """The chance that the truck never comes, for shipments planned `cutoff` to `last_settled`."""
     planned = sound(shipments).withColumn("no_show", F.expr("weighin_datetime IS NULL"))
     NO_SHOW.train(planned.where(f"date(planning_datetime) < DATE '{cutoff}'"), model_path)
-    later = planned.where(f"date(planning_datetime) BETWEEN DATE '{cutoff}' AND DATE '{last_settled}'")
+    later = planned.where(
+        f"date(planning_datetime) BETWEEN DATE '{cutoff}' AND DATE '{last_settled}'"
+    )
     return NO_SHOW.score(later, model_path).selectExpr(
         "shipment_no", "plant", "planning_datetime", "no_show", "estimate AS probability"
     )

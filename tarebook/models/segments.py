@@ -32,8 +32,8 @@ def customer_segments(shipments: DataFrame, store: Store, segments: int = 5) ->
         )
     )
     moments = {
-        name: F.expr(f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 0))")
-        for name, value in _FEATURES.items()
+        name: F.expr(f"array(avg({sql}), if(min({sql}) < max({sql}), stddev_pop({sql}), 0))")
+        for name, sql in _FEATURES.items()
     }
     customers = measure(habits, **moments)
     scaled = [

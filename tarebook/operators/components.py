@@ -89,8 +89,9 @@ def _pick_leaders(edges: DataFrame, seed: int) -> Measured:
 
 def _contract(edges: DataFrame, leaders: Measured) -> Measured:
     for end in ("a", "b"):
-        edges = lookup(edges, leaders.select(f"node AS {end}", f"leader AS new_{end}"), [end])
-    return _simple_graph(edges.selectExpr("new_a AS a", "new_b AS b"))
+        led = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
+        edges = led.drop("node").withColumnRenamed("leader", end)
+    return _simple_graph(edges)
 
 
 def _finish(edges: DataFrame) -> DataFrame:

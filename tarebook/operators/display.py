@@ -22,9 +22,9 @@ def order_report_rows(table: DataFrame, keys: Sequence[str], by: Sequence[str] =
     return in_order(table, by, keys, row_no=row_number()).selectExpr(*by, "row_no", *others)
 
 
-def label_columns(table: DataFrame, headers: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Show the columns under their headers and in that order, after those to `keep` as they are."""
-    return table.select(*keep, *(F.col(name).alias(header) for name, header in headers.items()))
+def label_columns(table: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Show the columns that have a header, under it and in that order."""
+    return table.select(*(F.col(name).alias(header) for name, header in headers.items()))
 
 
 def fill_zero(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,7 +81,9 @@ def html_table(start: Column, rows: Column) -> Column:
     return F.concat_ws("\n", start, rows, F.lit(TABLE_END))
 
 
-def render_html_tables(table: DataFrame, by: Sequence[str], headers: Mapping[str, str]) -> DataFrame:
+def render_html_tables(
+    table: DataFrame, by: Sequence[str], headers: Mapping[str, str]
+) -> DataFrame:
     """One `html` table and its `row_count` per group of a numbered table of display text."""
     start = F.lit(table_start(list(headers.values())))
     return table.groupBy(*by).agg(

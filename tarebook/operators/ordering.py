@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.functions.columns import exprs
+from tarebook.functions.columns import compute_once, exprs
 from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.session import rows_per_task
 
@@ -144,23 +144,23 @@ def _nearest_known(value: str, shift: str, edge: str) -> SlicedWindow:
 
 
 def _cut_points(measured: Measured, key: Column, slices: int) -> Column:
-    """A sorted array of about `slices` keys, checkpointed so that all readers see the same."""
+    """A sorted array of at most `slices` keys, checkpointed so that all readers see the same."""
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / measured.count)
     stride = max(1, round(fraction * measured.count / slices))
     sample = measured.rows.sample(fraction, seed=0).select(key.alias("key"))
-    cuts = sample.selectExpr(
-        f"filter(sort_array(collect_list(key)), (_, i) -> (i + 1) % {stride} = 0) AS cuts"
-    )
-    return checkpoint(cuts).scalar()
+    spaced = f"filter(sort_array(collect_list(key)), (_, i) -> (i + 1) % {stride} = 0)"
+    return checkpoint(sample.selectExpr(f"slice({spaced}, 1, {slices}) AS cuts")).scalar()
 
 
 def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
     """Set `_slice` to the number of cuts below each row's key, by binary search."""
-    for bit in reversed(range((2 * slices).bit_length())):
-        further = F.col("_slice") + (1 << bit)
+    rows = rows.withColumnRenamed("_slice", "_below")
+    for bit in reversed(range(slices.bit_length())):
+        further = F.expr(f"_below + {1 << bit}")
         is_beyond = F.get(cuts, further - 1) < F.col("_key")
-        rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
-    return rows
+        rows = rows.withColumn("_below", F.when(is_beyond, further).otherwise(F.col("_below")))
+    # A filter on the slice must not be pushed through these steps: each would triple its size.
+    return compute_once(rows, _slice=F.col("_below"))
 
 
 def _carries(sliced: DataFrame, cuts: Column, outputs: dict[str, SlicedWindow]) -> DataFrame:

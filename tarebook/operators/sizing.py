@@ -16,12 +16,21 @@ class Measured:
 
     rows: DataFrame
     count: int
-    bytes: int
+    column_bytes: dict[str, int]
     facts: dict[str, Any]
 
-    def select(self, *expressions: str) -> "Measured":
-        """Drop or rename columns; the measured size remains an upper bound."""
-        return replace(self, rows=self.rows.selectExpr(*expressions))
+    @property
+    def bytes(self) -> int:
+        return sum(self.column_bytes.values())
+
+    def select(self, *columns: str, **renamed: str) -> "Measured":
+        """Keep some columns, those given as `new="old"` under a new name."""
+        sources = {column: column for column in columns} | renamed
+        return replace(
+            self,
+            rows=self.rows.selectExpr(*(f"{old} AS {new}" for new, old in sources.items())),
+            column_bytes={new: self.column_bytes[old] for new, old in sources.items()},
+        )
 
     def where(self, condition: str) -> "Measured":
         """Drop rows; the measured size remains an upper bound."""
@@ -36,17 +45,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **facts: Column) -> Measured:
     """Checkpoint rows and, in the same pass, observe their size and the given aggregates."""
-    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    sizes = (f"coalesce(sum({_bytes(f'`{f.name}`', f.dataType)}), 0)" for f in rows.schema)
     observation = Observation()
     observed = rows.observe(
         observation,
-        F.expr("count(*) AS _count"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS _bytes"),
+        F.expr(f"array(count(*), {', '.join(sizes)}) AS _sizes"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
     stored = checkpoint(observed)
     seen = observation.get
-    return Measured(stored, seen.pop("_count"), seen.pop("_bytes"), seen)
+    count, *column_bytes = seen.pop("_sizes")
+    return Measured(stored, count, dict(zip(rows.columns, column_bytes)), seen)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

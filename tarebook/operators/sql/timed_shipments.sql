@@ -1,7 +1,9 @@
 -- Shipments with their three times and the steps whose time is malformed.
 WITH packed AS (
     SELECT *, list_transform(
-        [planning_date || planning_time, weighin_date || weighin_time, weighout_date || weighout_time],
+        [planning_date || planning_time,
+         weighin_date || weighin_time,
+         weighout_date || weighout_time],
         lambda text: {
             given: coalesce(text <> '', false),
             time: CASE WHEN regexp_full_match(text, '[0-9]{8}([01][0-9]|2[0-3])([0-5][0-9]){2}')

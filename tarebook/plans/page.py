@@ -22,7 +22,7 @@ from tarebook.sources.store import Store, Table
 FRACTIONAL_SUMS = Table("fractional_bagged_sums")
 
 # The byte-order mark lets desktop mail and office programs recognise the page as UTF-8.
-_PAGE_START = """﻿<!DOCTYPE html>
+_PAGE_START = """\N{BYTE ORDER MARK}<!DOCTYPE html>
 <html lang="en">
 <head>
 <meta charset="utf-8">
@@ -71,7 +71,7 @@ def publish_page(report: Report, plants: DataFrame, path: str) -> None:
         "section_no",
         F.stack(F.lit(2), F.lit(0), heading, F.lit(2), F.lit(TABLE_END)).alias("part", "line"),
     )
-    rows = report.cells().select(
+    rows = report.cells.select(
         "section_no", F.lit(1).alias("part"), "row_no", html_row(CELLS).alias("line")
     )
     lines = rows.unionByName(frames, allowMissingColumns=True)

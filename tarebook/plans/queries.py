@@ -22,7 +22,7 @@ def report_from_feed(spark: SparkSession, data_dir: str, run: ReportRun = FETCHE
     land_responses(read_table(spark, data_dir, "feed_responses"), f"{folder}/landing")
     plants = read_table(spark, data_dir, "plants")
     report = page.report_from_feed(spark, f"{folder}/landing", f"{folder}/status.html", run, plants)
-    return report.cells()
+    return report.cells
 
 
 def status_consolidated(

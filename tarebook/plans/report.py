@@ -1,7 +1,7 @@
 """All tables of one run, computed together and arranged in sections."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ class Report:
         """The bagged sums that are left blank for not being whole."""
         return fractional_bagged_sums(self.shipments, self.run)
 
+    @cached_property
     def cells(self) -> DataFrame:
         """Every row of the page as trimmed text; cells beyond a table's width are null."""
         tables = []
@@ -81,7 +82,7 @@ class Report:
 
     def sections(self, plants: DataFrame) -> DataFrame:
         """One row per section, empty ones included, with its table as HTML."""
-        bodies = self.cells().groupBy("section_no").agg(
+        bodies = self.cells.groupBy("section_no").agg(
             F.expr("count(*) AS row_count"), html_rows(CELLS).alias("rows")
         )
         return (
@@ -111,7 +112,9 @@ def build_report(shipments: DataFrame, run: ReportRun) -> Report:
 
 
 def _sections(run: ReportRun) -> list[tuple[ReportTable, str | None]]:
-    return [(kind, plant) for kind in REPORT_TABLES for plant in (run.plants if kind.by else [None])]
+    return [
+        (kind, plant) for kind in REPORT_TABLES for plant in (run.plants if kind.by else [None])
+    ]
 
 
 def _with_section(table: DataFrame, kind: ReportTable, run: ReportRun) -> DataFrame:

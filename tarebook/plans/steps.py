@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tarebook import schema
 from tarebook.functions import numbers, times
-from tarebook.functions.columns import exprs
 from tarebook.operators import cohorts, display, joins, totals
 from tarebook.operators.lifecycle import departures
 from tarebook.operators.sizing import checkpoint
@@ -41,7 +40,8 @@ def scan_lookback(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RU
 def lookback_cutoff(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
     """The first planning day that each fetch should have asked for, beside the one it did."""
     cutoff = times.lookback_cutoff("fetched_at", run.history).alias("cutoff")
-    return read_table(spark, data_dir, "feed_responses").select("response_id", "request_date", cutoff)
+    responses = read_table(spark, data_dir, "feed_responses")
+    return responses.select("response_id", "request_date", cutoff)
 
 
 def format_report_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,9 @@ def sum_qty_by_packer(spark: SparkSession, data_dir: str, run: ReportRun = STORE
     return totals.sum_qty_by_packer(filter_departed_today(spark, data_dir, run))
 
 
-def cast_exact_integer(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
+def cast_exact_integer(
+    spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN
+) -> DataFrame:
     """Today's bagged sums beside the whole numbers shown for them, null for a fraction."""
     whole = numbers.cast_exact_integer("qty")
     return sum_bagged_by_customer(spark, data_dir, run).withColumn("qty_bagged", whole)
@@ -164,12 +166,14 @@ def join_status_metrics(
 ) -> DataFrame:
     """The four status figures per material, null where a cohort lacks the material."""
     flagged = cohorts.active(read_shipments(spark, data_dir), run)
-    rows = checkpoint(flagged.select("material_description", "planned_qty", *tables.STATUS_COUNTS.values()))
+    flags = tables.STATUS_COUNTS.values()
+    rows = checkpoint(flagged.select("material_description", "planned_qty", *flags))
+    waiting_qty = totals.sum_qty_by_material(rows.where("is_waiting"))
     counts = [
         totals.count_trucks_by_material(rows.where(flag)).withColumnRenamed("trucks", name)
         for name, flag in tables.STATUS_COUNTS.items()
     ]
-    return joins.align([totals.sum_qty_by_material(rows.where("is_waiting")), *counts], ["material"])
+    return joins.align([waiting_qty, *counts], ["material"])
 
 
 def fill_zero(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
@@ -206,7 +210,8 @@ def blank_zeros(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN)
 
 def blank_nulls(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
     """The customer rows as text, with the missing side of a pair blanked."""
-    return display.blank_nulls(join_bagged_bulk(spark, data_dir, run), list(tables.CUSTOMER_HEADERS))
+    pairs = join_bagged_bulk(spark, data_dir, run)
+    return display.blank_nulls(pairs, list(tables.CUSTOMER_HEADERS))
 
 
 def label_columns(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
@@ -214,7 +219,9 @@ def label_columns(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RU
     return display.label_columns(blank_zeros(spark, data_dir, run), tables.STATUS_HEADERS)
 
 
-def render_html_tables(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
+def render_html_tables(
+    spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN
+) -> DataFrame:
     """The packer table of every plant as HTML."""
     kind = tables.PACKER_OUTPUT
     rows = display.order_report_rows(sum_qty_by_packer(spark, data_dir, run), kind.order, kind.by)

@@ -84,9 +84,9 @@ def snapshot_diff(old: DataFrame, new: DataFrame, run: ReportRun) -> DataFrame:
         .agg(F.expr(f"bool_or({one_sided}) AS is_unequal"), *row_counts)
         .where("is_unequal")
     )
-    on_both_sides = unequal.where(f"NOT ({one_sided})")
+    disputed = lookup(versions, unequal.where(f"NOT ({one_sided})"), ["shipment_no"], "semi")
     changed = (
-        _field_values(lookup(versions, on_both_sides, ["shipment_no"], "semi"), "old_rows", "new_rows")
+        _field_values(disputed, "old_rows", "new_rows")
         .groupBy("shipment_no", "field", "value")
         .agg(*row_counts)
         .where(one_sided)
@@ -97,7 +97,8 @@ def snapshot_diff(old: DataFrame, new: DataFrame, run: ReportRun) -> DataFrame:
     return (
         unequal.rows.join(changed, "shipment_no", "left")
         .where(f"{one_sided} OR changed_fields IS NOT NULL")
-        .selectExpr("shipment_no", f"{kind} AS change_kind", "changed_fields", "old_rows", "new_rows")
+        .withColumn("change_kind", F.expr(kind))
+        .select("shipment_no", "change_kind", "changed_fields", "old_rows", "new_rows")
     )
 
 
@@ -105,9 +106,8 @@ def late_corrections(changes: DataFrame, fields: Sequence[str] = AUDITED_FIELDS)
     """One row per field that an edit changed after the truck had been weighed out."""
     edits = (
         changes.where(filled("shipment_no"))
-        .selectExpr(
-            "shipment_no", "modifiedon", "change_id", "deleted", "weighout_date <> '' AS is_out", *fields
-        )
+        .withColumn("is_out", filled("weighout_date"))
+        .select("shipment_no", "modifiedon", "change_id", "deleted", "is_out", *fields)
         .distinct()
     )
     before = previous(f"struct(deleted, is_out, {', '.join(fields)})")

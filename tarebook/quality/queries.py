@@ -39,7 +39,8 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments whose times or weights contradict each other; the whole rows are filed."""
-    return rules.file_violations(read_shipments(spark, data_dir), scratch_store(spark, "violations"))
+    store = scratch_store(spark, "violations")
+    return rules.file_violations(read_shipments(spark, data_dir), store)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

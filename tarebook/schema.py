@@ -46,7 +46,9 @@ _SHIPMENT = ", ".join(f"{f} {QUANTITY if f in QUANTITY_FIELDS else 'STRING'}" fo
 
 SCHEMAS = {
     "shipments": _SHIPMENT,
-    "shipment_changes": f"change_id BIGINT, received_at TIMESTAMP_NTZ, deleted BOOLEAN, {_SHIPMENT}",
+    "shipment_changes": (
+        f"change_id BIGINT, received_at TIMESTAMP_NTZ, deleted BOOLEAN, {_SHIPMENT}"
+    ),
     "feed_responses": (
         "response_id BIGINT, fetched_at TIMESTAMP_NTZ, request_date STRING, body STRING"
     ),

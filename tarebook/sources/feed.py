@@ -6,6 +6,7 @@ that were really sent, and only accepted responses are projected onto the shipme
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
-_KEY_AND_NUMBER = (
+_KEY_AND_FRACTION = (
     r'("(?:shp_\w++|createdon|modifiedon)"\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
 
 
@@ -43,7 +44,7 @@ def with_records(responses: DataFrame, text: str) -> DataFrame:
 
 
 def record_entries(parsed: DataFrame) -> DataFrame:
-    """Unfold `records` into one `(json_key, text)` row per key, a repeated key at its last value."""
+    """Unfold `records` into `(json_key, text)` rows, a repeated key with its last value."""
     return (
         parsed.selectExpr("* EXCEPT (records)", "explode(records) AS _record")
         .selectExpr("*", "reverse(map_keys(_record)) AS _keys")
@@ -59,10 +60,10 @@ def check_responses(responses: DataFrame) -> DataFrame:
     The verdict is the first that applies of `no_body`, `not_json`, `not_records` (not an array
     of objects), `missing_keys` (a key occurs in none of the objects) and `accepted`.
     """
-    # Quoted, a number keeps its digits; bare, it would pass through floating point.
-    quoted = f"""regexp_replace(body, r'{_KEY_AND_NUMBER}', '$1"$2"')"""
-    expected = ", ".join(f"'{key}'" for key in sorted(FEED_KEYS.values()))
-    absent = f"array_except(array({expected}), flatten(transform(records, r -> map_keys(r))))"
+    # Quoted, a fraction keeps its digits; bare, it would pass through floating point.
+    quoted = f"""regexp_replace(body, r'{_KEY_AND_FRACTION}', '$1"$2"')"""
+    expected = _text_array(sorted(FEED_KEYS.values()))
+    absent = f"array_except({expected}, flatten(transform(records, r -> map_keys(r))))"
     examined = compute_once(
         with_records(responses, quoted),
         _absent=F.expr(f"if(size(records) > 0, array_join({absent}, ','), '')"),
@@ -97,13 +98,20 @@ def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _decode(responses: DataFrame) -> DataFrame:
     """One row per accepted record, and one with a `rejection` per other response."""
-    fields = []
-    for field, key in FEED_KEYS.items():
-        # Both arrays are reversed, so a repeated key has its last value.
-        text = f"get(_values, int(array_position(_keys, '{key}')) - 1)"
-        is_quantity = field in QUANTITY_FIELDS
-        fields.append(coerce_numeric(text).alias(field) if is_quantity else F.expr(f"{text} AS {field}"))
     rejection = f"struct({', '.join(responses.columns)}, verdict, record_count, missing_keys)"
+    keys = _text_array(FEED_KEYS.values())
+    # Most records have just the expected keys in order, and need no search. For the others the
+    # search runs backwards, so that a repeated key has its last value.
+    last_place = "size(record) - int(array_position(reverse(map_keys(record)), key))"
+    texts = f"""
+        if(map_keys(record) = {keys}, map_values(record),
+           transform({keys}, key -> get(map_values(record), {last_place})))"""
+    fields = [
+        coerce_numeric(f"texts[{n}]").alias(field)
+        if field in QUANTITY_FIELDS
+        else F.expr(f"texts[{n}] AS {field}")
+        for n, field in enumerate(FEED_KEYS)
+    ]
     return (
         check_responses(responses)
         .selectExpr(
@@ -112,13 +120,15 @@ def _decode(responses: DataFrame) -> DataFrame:
             f"if(verdict = '{ACCEPTED}', records, NULL) AS records",
         )
         .selectExpr("response_id", "rejection", "posexplode_outer(records) AS (position, record)")
-        .selectExpr(
-            "*", "reverse(map_keys(record)) AS _keys", "reverse(map_values(record)) AS _values"
-        )
-        .select("response_id", F.expr("position + 1 AS record_no"), *fields, "rejection")
+        .selectExpr("response_id", "rejection", "position + 1 AS record_no", f"{texts} AS texts")
+        .select("response_id", "record_no", *fields, "rejection")
     )
 
 
+def _text_array(texts: Iterable[str]) -> str:
+    return f"array({', '.join(repr(text) for text in texts)})"
+
+
 def _records(decoded: DataFrame) -> DataFrame:
     return decoded.where("record_no IS NOT NULL").drop("rejection")
 
@@ -126,7 +136,8 @@ def _records(decoded: DataFrame) -> DataFrame:
 def _parse(text: str, kind: str) -> Column:
     """Parse text inside an envelope, as `from_json` ignores whatever follows the first value."""
     envelope = f"""concat('{{"enclosed":[', {text}, ',[{{"{_END_MARK}":1}}]]}}')"""
-    return F.expr(f"from_json({envelope}, 'enclosed ARRAY<{kind}>, fault STRING', {_STANDARD_JSON})")
+    schema = f"enclosed ARRAY<{kind}>, fault STRING"
+    return F.expr(f"from_json({envelope}, '{schema}', {_STANDARD_JSON})")
 
 
 def _is_one_value(parsed: str) -> str:

@@ -116,8 +116,9 @@ def write_files(files: DataFrame, folder: str) -> None:
     Spark's own writers choose file names themselves. Names must be distinct and may hold
     slashes. A file appears only when whole, so a repeated task does no harm.
     """
-    address = str(Location(files.sparkSession, folder))
-    address = address.removeprefix("file:").replace("s3a://", "s3://", 1)
+    location = Location(files.sparkSession, folder)
+    location.make_folder()
+    address = str(location).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     # Nested so that it is shipped by value and executors need no copy of this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

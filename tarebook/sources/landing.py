@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarebook.sources.files import write_files
 
+_SPLITS_PER_TASK = 8
 _FILE_SCHEMA = "body STRING"
 _FILE_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
@@ -25,7 +26,10 @@ def land_responses(responses: DataFrame, folder: str, subfolder: Column | None =
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The landed responses as `(response_id, source, body)`; the id is read from the file name."""
-    return _responses(spark.read.schema(_FILE_SCHEMA).load(folder, "text", **_FILE_OPTIONS))
+    responses = _responses(spark.read.schema(_FILE_SCHEMA).load(folder, "text", **_FILE_OPTIONS))
+    # Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
+    tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    return responses.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def watch_landed(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:

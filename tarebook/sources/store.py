@@ -135,20 +135,22 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, replaced: Partitions) -> dict:
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
-        column = table.partition_by
-        if column is None:
-            rows = rows.hint("rebalance")
-            (rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows).write.parquet(path)
-            added = [folder]
-        else:
-            rows = rows.withColumn("_partition", table.partition())
-            rows = rows.withColumnRenamed(column, _exact(table))
-            # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-            placed = rows.withColumnRenamed("_partition", column).hint("rebalance", column)
-            placed.sortWithinPartitions(column, *table.sort_by).write.parquet(path, partitionBy=column)
+        named_by = [table.partition_by] if table.partition_by else []
+        if named_by:
+            rows = rows.withColumn("_partition", table.partition()).withColumnsRenamed(
+                {table.partition_by: _exact(table), "_partition": table.partition_by}
+            )
+        # Rebalancing merges small partitions into few files and splits a hot one over tasks.
+        placed = rows.hint("rebalance", *named_by)
+        if table.sort_by:
+            placed = placed.sortWithinPartitions(*named_by, *table.sort_by)
+        placed.write.parquet(path, partitionBy=named_by)
+
+        added = [folder]
+        if named_by:
             added = [f"{folder}/{n}" for n in Location(self.spark, path).names() if "=" in n]
         kept = [f for f in self._folders(table) if not _is_in(f, replaced)]
-        return {"schema": rows.drop("_partition").schema.jsonValue(), "folders": kept + added}
+        return {"schema": rows.drop(*named_by).schema.jsonValue(), "folders": kept + added}
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:

@@ -1,6 +1,6 @@
 """The input tables, kept as `<name>.parquet` in one data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_responses"), "response_id")
 
 
-def parameter_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
+def parameter_table(spark: SparkSession, **columns: Iterable) -> DataFrame:
     """A job's parameters as a table, given column by column and built without a Python worker."""
     arrays = [F.lit(list(values)).alias(name) for name, values in columns.items()]
     return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*arrays)))

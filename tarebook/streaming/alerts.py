@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from tarebook.functions.times import HOUR, seconds_between
 from tarebook.ingest.incremental import VERSION_KEYS, advance_versions
 from tarebook.ingest.merging import Batch
-from tarebook.operators.lifecycle import TIME_FIELDS, sound
+from tarebook.operators.lifecycle import IS_MALFORMED, with_times
 from tarebook.sources.store import Commit, Store, Table
 from tarebook.streaming.runner import LiveJob
 
 _OPEN = "open"
+_ALERT = (
+    "shipment_no",
+    "plant",
+    "truck_number",
+    "weighin_datetime",
+    "still_inside",
+    "stay_seconds",
+)
 
 # Alerts on trucks still inside change with the clock, so they are kept apart from settled ones.
 ALERTS = Table(
@@ -33,24 +41,20 @@ def overstay_alerts(changes: DataFrame, store: Store, max_seconds: int = 4 * HOU
 
 
 def _revise_alerts(changes: DataFrame, store: Store, commit: Commit, max_seconds: int) -> None:
-    versions = changes.withColumn("shipment_no", F.expr("nullif(shipment_no, '')")).selectExpr(
-        *VERSION_KEYS, "received_at", "plant", "truck_number", *TIME_FIELDS
-    )
+    too_long = f"stay_seconds > {max_seconds}"
     before = store.notes.get("clock", str(datetime.min))
     latest = F.expr(f"string(greatest(max(received_at), TIMESTAMP_NTZ '{before}'))")
-    batch = Batch.of(versions, "shipment_no", clock=latest)
+    batch = Batch.of(_stays(changes, too_long), "shipment_no", clock=latest)
     commit.notes["clock"] = now = batch.facts["clock"]
 
-    too_long = f"stay_seconds > {max_seconds}"
-    moves = _stays(advance_versions(batch, store, commit)).where(f"still_inside OR {too_long}")
-    moved = Batch.of(moves, "shipment_no", touched=F.collect_set(ALERTS.partition()))
-    arriving = moved.rows.where("sign = 1").drop("sign")
-    days = set(moved.facts["touched"]) - {_OPEN}
-    settled = moved.others(store.read(ALERTS, days, like=arriving)).unionByName(
+    moves = advance_versions(batch.where("shipment_no IS NOT NULL"), store, commit, ALERTS)
+    arriving = moves.rows.where("sign = 1").select(*_ALERT)
+    days = set(moves.facts["touched"]) - {_OPEN}
+    settled = moves.others(store.read(ALERTS, days, like=arriving)).unionByName(
         arriving.where("NOT still_inside")
     )
     still_open = (
-        moved.others(store.read(OPEN_STAYS, like=arriving))
+        moves.others(store.read(OPEN_STAYS, like=arriving))
         .unionByName(arriving.where("still_inside"))
         .withColumn("stay_seconds", seconds_between("weighin_datetime", f"TIMESTAMP_NTZ '{now}'"))
     )
@@ -58,17 +62,21 @@ def _revise_alerts(changes: DataFrame, store: Store, commit: Commit, max_seconds
     commit.replace(ALERTS, settled.unionByName(still_open.where(too_long)), days | {_OPEN})
 
 
-def _stays(moves: DataFrame) -> DataFrame:
+def _stays(changes: DataFrame, too_long: str) -> DataFrame:
+    """Every change as a stay, which `counts` if it is open or was too long."""
+    is_stay = f"weighin_datetime IS NOT NULL AND NOT (deleted OR {IS_MALFORMED})"
     return (
-        sound(moves.where("NOT deleted"))
-        .where("weighin_datetime IS NOT NULL")
-        .select(
-            "shipment_no",
-            "plant",
-            "truck_number",
-            "weighin_datetime",
-            F.expr("weighout_datetime IS NULL AS still_inside"),
-            seconds_between("weighin_datetime", "weighout_datetime").alias("stay_seconds"),
-            "sign",
+        with_times(changes)
+        .withColumns(
+            {
+                "shipment_no": F.expr("nullif(shipment_no, '')"),
+                "still_inside": F.expr("weighout_datetime IS NULL"),
+                "stay_seconds": seconds_between("weighin_datetime", "weighout_datetime"),
+            }
+        )
+        .selectExpr(
+            *dict.fromkeys([*VERSION_KEYS, *_ALERT]),
+            "received_at",
+            f"{is_stay} AND (still_inside OR {too_long}) AS counts",
         )
     )

@@ -66,8 +66,9 @@ def _extend_trips(points: DataFrame, store: Store, commit: Commit) -> None:
 
 def _pieces(points: DataFrame) -> DataFrame:
     """Points within one period as long as a silence always belong to the same trip."""
+    period = period_start("recorded_at", MAX_SILENCE_SECONDS).alias("period")
     return (
-        points.groupBy("truck_number", period_start("recorded_at", MAX_SILENCE_SECONDS).alias("period"))
+        points.groupBy("truck_number", period)
         .agg(
             *exprs(
                 "min(recorded_at) AS started_at",

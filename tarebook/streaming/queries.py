@@ -50,12 +50,12 @@ def stream_status_board(
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily bagged and bulk totals."""
-    return _replay_totals(spark, data_dir, totals.CUSTOMER_TOTALS)
+    return _replay_totals(spark, data_dir, totals.customer_totals())
 
 
 def stream_packer_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly output per packer, each departure counted as first reported."""
-    return _replay_totals(spark, data_dir, totals.PACKER_HOURLY)
+    return _replay_totals(spark, data_dir, totals.packer_hourly())
 
 
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +75,17 @@ def stream_departure_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_totals(spark: SparkSession, data_dir: str, live: LiveTotals) -> DataFrame:
-    def make_job(changes: DataFrame, store: Store) -> LiveJob:
-        return LiveJob(changes, store, live.apply)
+    return _replay(spark, data_dir, totals.keep(live), _CHANGES).read(live.table)
 
-    return live.read(_replay(spark, data_dir, make_job, _CHANGES))
 
-
-def _replay(spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJob], *logs: str) -> Store:
+def _replay(
+    spark: SparkSession, data_dir: str, make_job: Callable[..., LiveJob], *logs: str
+) -> Store:
     inboxes, store = [_inbox(spark) for _ in logs], scratch_store(spark, "live")
     job = make_job(*(watch_table(spark, inbox, log) for inbox, log in zip(inboxes, logs)), store)
-    waves = [arrival_waves(read_table(spark, data_dir, log), _ARRIVAL_IDS[log], _WAVES) for log in logs]
+    waves = [
+        arrival_waves(read_table(spark, data_dir, log), _ARRIVAL_IDS[log], _WAVES) for log in logs
+    ]
     for deliveries in zip(*waves):
         for rows, inbox in zip(deliveries, inboxes):
             rows.write.parquet(inbox, mode="append")

@@ -27,7 +27,7 @@ def shipment_state(changes: DataFrame, store: Store) -> LiveJob:
     A deletion stays in the state like any other version, so a stale edit cannot undo it.
     """
     staged = with_times(changes.where(filled("shipment_no"))).selectExpr(
-        *VERSION_KEYS, f"{_STAGE} AS stage", f"{_STAGE_SINCE} AS stage_since", *_DETAILS
+        *VERSION_KEYS, "deleted", f"{_STAGE} AS stage", f"{_STAGE_SINCE} AS stage_since", *_DETAILS
     )
     return LiveJob(winning_versions(staged), store, log_versions, output_mode="update")
 

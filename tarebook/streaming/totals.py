@@ -1,50 +1,69 @@
 """The report's figures as live totals over the stream of edits."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarebook.functions.times import HOUR, period_start
 from tarebook.ingest.incremental import LiveTotals
-from tarebook.operators.cohorts import active, filter_division
-from tarebook.operators.lifecycle import departures
+from tarebook.operators.cohorts import cohort_flags, in_lookback
+from tarebook.operators.lifecycle import IS_MALFORMED
 from tarebook.operators.versions import FIRST_REPORTED
-from tarebook.plans.tables import STATUS_COUNTS, STATUS_QUANTITIES
+from tarebook.plans.tables import STATUS_COUNTS
 from tarebook.schema import BAGGED, BULK
 from tarebook.settings import ReportRun
-from tarebook.sources.store import Table
+from tarebook.sources.store import Store, Table
+from tarebook.streaming.runner import LiveJob
+
+
+def keep(totals: LiveTotals) -> Callable[[DataFrame, Store], LiveJob]:
+    """The job that keeps some totals, given a stream of changes and a store."""
+    return partial(LiveJob, apply=totals.apply)
 
 
 def status_board(run: ReportRun) -> LiveTotals:
     """The status per plant and material for one report day."""
+    flags = cohort_flags(run)
     return LiveTotals(
         table=Table("status_board"),
-        fields=("plant", "material_description AS material", "planned_qty"),
-        counted=lambda versions: active(versions, run),
-        keys=("plant", "material"),
-        quantities=STATUS_QUANTITIES,
-        counts=STATUS_COUNTS,
+        keys={"plant": F.col("plant"), "material": F.col("material_description")},
+        counts={name: in_lookback(run) & flags[flag] for name, flag in STATUS_COUNTS.items()},
+        quantities={"qty": "if(trucks_awaiting_weigh_in, planned_qty, NULL)"},
+    )
+
+
+def customer_totals() -> LiveTotals:
+    """Bagged and bulk departures per day, plant and customer."""
+    return LiveTotals(
+        table=Table("customer_totals", partition_by="departure_date"),
+        keys={
+            "departure_date": F.to_date("weighout_datetime"),
+            "plant": F.col("plant"),
+            "customer_name": F.col("customer_name"),
+        },
+        counts={"trucks": F.col("division").isin(BAGGED, BULK)},
+        quantities={
+            "bagged_qty": f"if(division = '{BAGGED}', planned_qty, NULL)",
+            "bulk_qty": f"if(division = '{BULK}', net_weight, NULL)",
+        },
     )
 
 
-CUSTOMER_TOTALS = LiveTotals(
-    table=Table("customer_totals", partition_by="departure_date"),
-    fields=("plant", "customer_name", "division", "planned_qty", "net_weight"),
-    counted=lambda versions: departures(filter_division(versions, BAGGED, BULK)),
-    keys=("departure_date", "plant", "customer_name"),
-    quantities={
-        "bagged_qty": f"if(division = '{BAGGED}', planned_qty, NULL)",
-        "bulk_qty": f"if(division = '{BULK}', net_weight, NULL)",
-    },
-)
-
-# A departure counts as first reported. Only the late arrival of an earlier report revises it.
-PACKER_HOURLY = LiveTotals(
-    table=Table("packer_hourly", partition_by="hour_start", partition_value="date(hour_start)"),
-    fields=("plant", "packerid AS packer_id", "planned_qty"),
-    eligible=lambda changes: departures(changes.where("NOT deleted")),
-    precedence=FIRST_REPORTED,
-    counted=lambda reports: departures(reports).withColumn(
-        "hour_start", period_start("weighout_datetime", HOUR)
-    ),
-    keys=("plant", "packer_id", "hour_start"),
-    quantities={"qty": "planned_qty"},
-)
+def packer_hourly() -> LiveTotals:
+    """Output per packer and hour, each departure as first reported.
+
+    Later edits change nothing; only the late arrival of an earlier report does.
+    """
+    return LiveTotals(
+        table=Table("packer_hourly", partition_by="hour_start", partition_value="date(hour_start)"),
+        keys={
+            "plant": F.col("plant"),
+            "packer_id": F.col("packerid"),
+            "hour_start": period_start("weighout_datetime", HOUR),
+        },
+        quantities={"qty": "planned_qty"},
+        eligible=f"weighout_datetime IS NOT NULL AND NOT (deleted OR {IS_MALFORMED})",
+        precedence=FIRST_REPORTED,
+    )

@@ -30,7 +30,7 @@ def customer_sites(locations: DataFrame) -> DataFrame:
 
 
 def with_arrivals(loads: DataFrame, tracks: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add `arrived_at` and `location_id`: the trip's first point in a site of the load's customer."""
+    """Add `arrived_at` and `location_id`: the trip's first point in a site of its customer."""
     visitor = ["truck_number", "customer_no"]
     sightings = (
         points_in_circles(tracks, sites)
@@ -48,7 +48,7 @@ def with_arrivals(loads: DataFrame, tracks: DataFrame, sites: DataFrame) -> Data
 def delivery_confirmation(
     shipments: DataFrame, points: DataFrame, locations: DataFrame
 ) -> DataFrame:
-    """Each load's outcome in the 12 hours after it left: no_track, no_site, confirmed or not_seen."""
+    """Each load's outcome 12 hours after it left: no_track, no_site, confirmed or not_seen."""
     tracks = checkpoint(track(points).drop("speed_kmh"))
     sites = customer_sites(locations)
     loads = _with_coverage(departed_loads(shipments).select(*LOAD).distinct(), tracks)

@@ -13,6 +13,9 @@ from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.spatial import points_in_circles
 from tarebook.tracking.tracks import MAX_SILENCE, track, usable_locations
 
+# Half of a cell's eight neighbours suffice, as the others reach it from their side.
+_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+
 
 def location_visits(points: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per unbroken run of a truck's track points inside a saved location."""
@@ -33,14 +36,16 @@ def location_visits(points: DataFrame, locations: DataFrame) -> DataFrame:
         step_before=previous("step"),
         step_after=following("step"),
     )
+    came_from_inside = f"step_before = step - 1 AND recorded_at - before <= {MAX_SILENCE}"
+    stays_inside = f"step_after = step + 1 AND after - recorded_at <= {MAX_SILENCE}"
     # Only the first and last point of each visit go on; their steps give the points in between.
     ends = hits.selectExpr(
         *visitor,
         "location_kind",
         "recorded_at",
         "step",
-        f"(step_before = step - 1 AND recorded_at - before <= {MAX_SILENCE}) IS NOT TRUE AS arrives",
-        f"(step_after = step + 1 AND after - recorded_at <= {MAX_SILENCE}) IS NOT TRUE AS leaves",
+        f"({came_from_inside}) IS NOT TRUE AS arrives",
+        f"({stays_inside}) IS NOT TRUE AS leaves",
     ).where("arrives OR leaves")
     here = "struct(recorded_at, step)"
     return (
@@ -82,8 +87,7 @@ def stop_hotspots(
         .where(f"count >= {min_halts}")
         .selectExpr("*", f"{_cell_id('cell_y', 'cell_x')} AS node")
     )
-    # Half of the eight neighbours suffice, as the others reach this cell from their side.
-    beside = (_cell_id(f"cell_y + {y}", f"cell_x + {x}") for y, x in ((0, 1), (1, -1), (1, 0), (1, 1)))
+    beside = (_cell_id(f"cell_y + {y}", f"cell_x + {x}") for y, x in _NEIGHBOURS)
     touching = dense.selectExpr("node AS a", f"explode(array({', '.join(beside)})) AS b").join(
         dense.selectExpr("node AS b"), "b", "semi"
     )
@@ -94,13 +98,16 @@ def stop_hotspots(
     )
     standing = lookup(halts, patches.select(*cell, "hotspot"), cell)
     circles = usable_locations(locations).select(*HERE, "radius_m")
-    saved = points_in_circles(standing, circles).selectExpr("hotspot", "true AS is_saved").distinct()
+    saved = points_in_circles(standing, circles).selectExpr("hotspot", "true AS is_saved")
     trucks = standing.groupBy("hotspot").agg(F.expr("count(DISTINCT truck_number) AS trucks"))
     return (
         patches.rows.groupBy("hotspot")
-        .agg(*exprs("min(struct(cell_y, cell_x)) AS name", "count(*) AS cells", "sum(count) AS halts"))
+        .agg(
+            F.expr("min(struct(cell_y, cell_x)) AS name"),
+            *exprs("count(*) AS cells", "sum(count) AS halts"),
+        )
         .join(trucks, "hotspot")
-        .join(saved, "hotspot", "left")
+        .join(saved.distinct(), "hotspot", "left")
         .selectExpr("name.*", "cells", "halts", "trucks", "is_saved IS TRUE AS is_saved")
     )
 

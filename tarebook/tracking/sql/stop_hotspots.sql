@@ -10,7 +10,8 @@ reach(cell, origin) AS (
     UNION
     SELECT dense.cell, origin
     FROM reach
-    JOIN dense ON abs(dense.cell[1] - reach.cell[1]) <= 1 AND abs(dense.cell[2] - reach.cell[2]) <= 1
+    JOIN dense ON abs(dense.cell[1] - reach.cell[1]) <= 1
+              AND abs(dense.cell[2] - reach.cell[2]) <= 1
 )
 SELECT name[1] AS cell_y, name[2] AS cell_x, count(DISTINCT cell) AS cells, count(*) AS halts,
        count(DISTINCT truck_number) AS trucks, bool_or(is_saved) AS is_saved

@@ -1,6 +1,7 @@
 WITH track AS {{tracking/track}},
 hops AS (
-    SELECT b.point_id, {{tracking/distance_km}} AS km, epoch(b.recorded_at - a.recorded_at) AS seconds,
+    SELECT b.point_id, {{tracking/distance_km}} AS km,
+           epoch(b.recorded_at - a.recorded_at) AS seconds,
            seconds > 1800 OR km / (seconds / 3600) > 150 AS rejected
     FROM track AS a
     JOIN track AS b ON a.truck_number = b.truck_number AND a.step + 1 = b.step

@@ -60,7 +60,7 @@ def truck_daily_distance(points: DataFrame) -> DataFrame:
 def waiting_truck_positions(
     shipments: DataFrame, points: DataFrame, plants: DataFrame, run: ReportRun
 ) -> DataFrame:
-    """Where each waiting truck was last known to be at the report time, and how far from its plant."""
+    """Each waiting truck's last position known at the report time, and the way to its plant."""
     now = clock(run.as_of)
     keys = ("shipment_no", "plant", "truck_number")
     waiting = filter_waiting(recent(shipments, run)).where(known(*keys)).select(*keys).distinct()

@@ -1,11 +1,13 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tarebook import build_session
 from tarebook.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tarebook.sources.store import Store
 from tests.support import configured
 
 
@@ -30,10 +32,19 @@ def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Limits so low that small inputs take the sliced, salted and iterative paths."""
-    limits = {ROWS_PER_TASK: "20", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        ROWS_PER_TASK: "20",
+        BROADCAST_BYTES: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with configured(spark, limits):
         yield
 

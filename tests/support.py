@@ -55,7 +55,9 @@ def shipment(
     return row | quantities
 
 
-def change(change_id: int, number: str | None = "1", deleted: bool = False, **fields: object) -> dict:
+def change(
+    change_id: int, number: str | None = "1", deleted: bool = False, **fields: object
+) -> dict:
     """An edit that is, unless the fields say otherwise, the newer the greater its id."""
     stamp = datetime(2024, 3, 5, 12, change_id // 60, change_id % 60)
     defaults = {"received_at": stamp, "modifiedon": str(stamp)}
