@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import get_args
 
+from pyspark.sql import DataFrame
+
 from tarebook.catalog import named_queries
 from tarebook.ingest import loading, upsert
 from tarebook.ingest.incremental import daily_totals
 from tarebook.plans import archive
-from tarebook.plans.page import report_from_feed
+from tarebook.plans.page import publish_page, report_from_feed
+from tarebook.plans.report import Report, build_report
 from tarebook.session import build_session
 from tarebook.settings import DayMatch, ReportRun
 from tarebook.sources.landing import read_landed, watch_landed
+from tarebook.sources.layout import SHIPMENTS, lookback_partitions
 from tarebook.sources.store import Store
 from tarebook.sources.tables import parameter_table
 from tarebook.streaming import alerts, feed, positions, state, totals
@@ -44,11 +48,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Publish the status page from a folder of landed responses."""
-    spark, labels = build_session(), _plant_labels(args)
-    plants = parameter_table(spark, plant=labels.keys(), plant_label=labels.values())
-    report = report_from_feed(spark, args.landing, args.page, _run(args), plants)
-    if args.archive:
-        archive.sink_report(report, Store(spark, args.archive))
+    report = report_from_feed(build_session(), args.landing, args.page, _run(args), _plants(args))
+    _archive(report, args)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the status page from the look-back partitions of a shipment store."""
+    run = _run(args)
+    shipments = Store(build_session(), args.store).read(SHIPMENTS, lookback_partitions(run))
+    report = build_report(shipments, run)
+    publish_page(report, _plants(args), args.page)
+    _archive(report, args)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -106,6 +116,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
+def _archive(report: Report, args: argparse.Namespace) -> None:
+    if args.archive:
+        archive.sink_report(report, Store(build_session(), args.archive))
+
+
 def _keep_live(job: LiveJob, args: argparse.Namespace) -> None:
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
@@ -118,6 +133,11 @@ def _plant_labels(args: argparse.Namespace) -> dict[str, str]:
     return {code: label or code for code, _, label in entries}
 
 
+def _plants(args: argparse.Namespace) -> DataFrame:
+    labels = _plant_labels(args)
+    return parameter_table(build_session(), plant=labels.keys(), plant_label=labels.values())
+
+
 def _run(args: argparse.Namespace) -> ReportRun:
     return ReportRun(args.as_of, args.history, tuple(_plant_labels(args)), args.day_match)
 
@@ -131,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--plants", nargs="+", default=ReportRun.plants, metavar="CODE[=LABEL]")
     run.add_argument("--day-match", choices=get_args(DayMatch), default=ReportRun.day_match)
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--archive", help="store in which to keep the typed tables by date")
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--every", help="keep running, e.g. '1 minute'; default: catch up and stop")
 
@@ -149,8 +171,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    report = add(_report, "landing", "page", parents=[run])
-    report.add_argument("--archive", help="store in which to keep the typed tables by date")
+    add(_report, "landing", "page", parents=[run, report])
+    add(_publish, "store", "page", parents=[run, report])
     backfill = add(_backfill, "shipments", "store", parents=[history])
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)

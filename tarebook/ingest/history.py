@@ -30,8 +30,8 @@ def record_history(changes: DataFrame, store: Store) -> None:
     revised = checkpoint(with_periods(batch.rows.union(stored)))
     with store.commit() as commit:
         # No version is ever removed, so the revised rows cover the partitions of the old ones.
-        replace_keys(store, commit, HISTORY, batch, old=revised.limit(0), new=revised)
-        set_aside(store, commit, stamped.where(~is_usable).drop("valid_from"))
+        replace_keys(commit, HISTORY, batch, old=revised.limit(0), new=revised)
+        set_aside(commit, stamped.where(~is_usable).drop("valid_from"))
 
 
 def with_periods(versions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and a replayed batch, which has no new winners, changes nothing.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +23,14 @@ from tarebook.sources.store import Commit, Store, Table
 VERSIONS = Table("versions", sort_by=("shipment_no",))
 VERSION_KEYS = ("shipment_no", "modifiedon", "change_id")
 
-_APPENDS_BEFORE_COMPACTION = 32
 
-
-def log_versions(
-    winners: DataFrame, store: Store, commit: Commit, precedence: str = NEWEST
-) -> None:
+def log_versions(winners: DataFrame, commit: Commit, precedence: str = NEWEST) -> None:
     """Append to the log of winning versions, now and then dropping those since displaced."""
-    if len(store.folders(VERSIONS)) < _APPENDS_BEFORE_COMPACTION:
-        commit.append(VERSIONS, winners)
-    else:
-        logged = store.read(VERSIONS).unionByName(winners)
-        commit.replace(VERSIONS, winning_versions(logged, precedence))
+    commit.append(VERSIONS, winners, condense=partial(winning_versions, precedence=precedence))
 
 
 def advance_versions(
-    batch: Batch, store: Store, commit: Commit, target: Table, precedence: str = NEWEST
+    batch: Batch, commit: Commit, target: Table, precedence: str = NEWEST
 ) -> Batch:
     """Log a batch's new winners, and return what enters and leaves the table `target`.
 
@@ -46,7 +39,7 @@ def advance_versions(
     lists their partitions.
     """
     version = f"struct({', '.join(batch.rows.columns)})"
-    logged = batch.matching(store.read(VERSIONS, like=batch.rows))
+    logged = batch.matching(commit.store.read(VERSIONS, like=batch.rows))
     moves = Batch.of(
         logged.selectExpr("*", "true AS is_logged")
         .unionByName(batch.rows.selectExpr("*", "false AS is_logged"))
@@ -62,7 +55,7 @@ def advance_versions(
         "shipment_no",
         touched=F.collect_set(F.when(F.col("counts"), target.partition())),
     )
-    log_versions(moves.rows.where("sign = 1").drop("sign"), store, commit, precedence)
+    log_versions(moves.rows.where("sign = 1").drop("sign"), commit, precedence)
     return moves.where("counts")
 
 
@@ -88,17 +81,17 @@ class LiveTotals:
     eligible: str = "true"
     precedence: str = NEWEST
 
-    def apply(self, changes: DataFrame, store: Store, commit: Commit) -> None:
+    def apply(self, changes: DataFrame, commit: Commit) -> None:
         """Add a batch of changes, rewriting only the partitions that it touches."""
         batch = Batch.of(self._contributions(changes), "shipment_no")
-        moves = advance_versions(batch, store, commit, self.table, self.precedence)
+        moves = advance_versions(batch, commit, self.table, self.precedence)
         differences = moves.rows.selectExpr(
             *self.keys,
             *(f"if({name}, sign, 0) AS {name}" for name in self.counts),
             *(f"sign * {name} AS {name}" for name in self.quantities),
         )
         totals = (
-            store.read(self.table, moves.facts["touched"], like=differences)
+            commit.store.read(self.table, moves.facts["touched"], like=differences)
             .unionByName(differences)
             .groupBy(*self.keys)
             .agg(
@@ -157,9 +150,9 @@ def catch_up(totals: LiveTotals, changes: DataFrame, store: Store) -> list[date]
         arrived = f"received_at >= {midnight} AND received_at < {midnight} + INTERVAL 1 DAY"
         finished = finished | {str(day): arrivals[day]}
         with store.commit() as commit:
-            totals.apply(changes.where(arrived), store, commit)
+            totals.apply(changes.where(arrived), commit)
             commit.notes["finished_days"] = finished
     if store.version == 0:
         with store.commit() as commit:
-            totals.apply(changes, store, commit)
+            totals.apply(changes, commit)
     return remaining

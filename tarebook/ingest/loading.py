@@ -9,7 +9,7 @@ from tarebook.schema import STEPS, project_shipments
 from tarebook.settings import ReportRun
 from tarebook.sources.feed import split_responses
 from tarebook.sources.landing import read_landed
-from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES, SHIPMENTS
+from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES, SHIPMENTS, lookback_partitions
 from tarebook.sources.store import OTHER_PARTITION, Store
 
 
@@ -52,9 +52,5 @@ def refresh_lookback(responses: DataFrame, store: Store, run: ReportRun) -> None
     # The partition of odd dates is the only one with rows on both sides of the cutoff.
     staying = store.read(SHIPMENTS, [OTHER_PARTITION], like=fetched).where(~in_lookback(run))
     with store.commit() as commit:
-        commit.replace(
-            SHIPMENTS,
-            fetched.unionByName(staying),
-            partitions=lambda day: day == OTHER_PARTITION or day >= run.cutoff,
-        )
+        commit.replace(SHIPMENTS, fetched.unionByName(staying), lookback_partitions(run))
         commit.replace(REJECTED_RESPONSES, rejections)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import Measured, measure
 from tarebook.sources.layout import REJECTED_CHANGES
-from tarebook.sources.store import Commit, Store, Table
+from tarebook.sources.store import Commit, Table
 
 
 @dataclass(frozen=True)
@@ -55,18 +55,18 @@ def partitions_of(table: Table, rows: DataFrame) -> Collection[str]:
 
 
 def replace_keys(
-    store: Store, commit: Commit, table: Table, batch: Batch, old: DataFrame, new: DataFrame
+    commit: Commit, table: Table, batch: Batch, old: DataFrame, new: DataFrame
 ) -> None:
     """Put `new` in the place of `old`, which are all the stored rows with the batch's keys.
 
     Only the partitions that lose or gain a row are read and written.
     """
     touched = partitions_of(table, new.unionByName(old))
-    kept = batch.others(store.read(table, touched, like=new))
+    kept = batch.others(commit.store.read(table, touched, like=new))
     commit.replace(table, new.unionByName(kept), touched)
 
 
-def set_aside(store: Store, commit: Commit, changes: DataFrame) -> None:
+def set_aside(commit: Commit, changes: DataFrame) -> None:
     """Keep unusable changes for follow-up, each once however often it is delivered."""
-    earlier = store.read(REJECTED_CHANGES, like=changes)
+    earlier = commit.store.read(REJECTED_CHANGES, like=changes)
     commit.append(REJECTED_CHANGES, changes.distinct().join(earlier, "change_id", "anti"))

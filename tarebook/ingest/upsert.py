@@ -35,8 +35,8 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
     winners = winning_versions(contenders, f"struct({NEWEST}, is_stored)")
     applied = Batch.of(winners.where("NOT is_stored").drop("is_stored"), "shipment_no")
     with store.commit() as commit:
-        replace_keys(store, commit, SHIPMENTS, applied, applied.matching(stored), applied.rows)
-        set_aside(store, commit, changes.where(~filled("shipment_no")))
+        replace_keys(commit, SHIPMENTS, applied, applied.matching(stored), applied.rows)
+        set_aside(commit, changes.where(~filled("shipment_no")))
 
 
 def merged_shipments(store: Store) -> DataFrame:

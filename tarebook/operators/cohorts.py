@@ -14,6 +14,9 @@ from tarebook.functions.times import is_report_day
 from tarebook.operators.lifecycle import sound
 from tarebook.settings import ReportRun
 
+# SQL over the columns of `cohort_flags`.
+IS_ACTIVE = "(is_waiting OR is_inside OR is_departed)"
+
 
 def in_lookback(run: ReportRun) -> Column:
     """Whether a row was planned within the look-back; never null.
@@ -45,7 +48,7 @@ def cohort_flags(run: ReportRun) -> dict[str, Column]:
 def active(shipments: DataFrame, run: ReportRun) -> DataFrame:
     """The recent rows that are in some cohort, flagged. No report table needs any other row."""
     flagged = recent(shipments, run).withColumns(cohort_flags(run))
-    return flagged.where("is_waiting OR is_inside OR is_departed")
+    return flagged.where(IS_ACTIVE)
 
 
 def filter_waiting(rows: DataFrame) -> DataFrame:

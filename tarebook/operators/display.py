@@ -67,13 +67,11 @@ def html_row(cells: Sequence[str]) -> Column:
 
 
 def html_rows(cells: Sequence[str], position: str = "row_no") -> Column:
-    """Aggregate: a group's rows as markup, ordered by their `position` in it, from 1."""
-    checked = F.expr(
-        f"if({position} <= {MAX_FRAGMENT_ROWS}, {position}, "
-        "raise_error('This table is too long for one HTML fragment; publish it as pages'))"
-    )
-    rows = F.collect_list(F.struct(checked.alias("position"), html_row(cells).alias("html")))
-    return F.array_join(F.sort_array(rows)["html"], "\n")
+    """Aggregate: the markup of a group's rows that have a `position` in it, in that order."""
+    refusal = "raise_error('This table is too long for one HTML fragment; publish it as pages')"
+    checked = F.expr(f"if({position} > {MAX_FRAGMENT_ROWS}, {refusal}, {position})")
+    row = F.when(checked.isNotNull(), F.struct(position, html_row(cells).alias("html")))
+    return F.array_join(F.sort_array(F.collect_list(row))["html"], "\n")
 
 
 def html_table(start: Column, rows: Column) -> Column:

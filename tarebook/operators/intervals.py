@@ -25,12 +25,12 @@ def next_event(
     at most one event per instant.
     """
     details = ", ".join(column for column in events.columns if column not in by)
-    timeline = rows.selectExpr("*", f"{after} AS _time", "xxhash64(*) AS _row").unionByName(
+    timeline = rows.selectExpr("*", f"{after} AS _time", "true AS _is_row").unionByName(
         events.selectExpr(*by, f"{at} AS _time", f"struct({details}) AS _event"),
         allowMissingColumns=True,
     )
-    matched = in_order(timeline, by, ["_time", "_row"], event=following_known("_event"))
-    return matched.where("_row IS NOT NULL").select(*rows.columns, "event")
+    matched = in_order(timeline, by, ["_time", "_is_row"], event=following_known("_event"))
+    return matched.where("_is_row").select(*rows.columns, "event")
 
 
 def events_within(
@@ -50,7 +50,6 @@ def events_within(
     # At one instant events have turn 0, so a bound with a later turn has them behind it.
     bounds = spans.selectExpr(
         "*",
-        "xxhash64(*) AS _row",
         f"stack(2, {start}, true, 1, {end}, false, {1 if include_end else -1}) "
         "AS (_time, _is_start, _turn)",
     )
@@ -62,7 +61,7 @@ def events_within(
     timeline = in_order(
         bounds.unionByName(instants, allowMissingColumns=True),
         by,
-        ["_time", "_turn", "_row"],
+        ["_time", "_turn"],
         _seen=running_sum("_events"),
         _next=following_known("_event_time"),
         _last=previous_known("_event_time"),

@@ -21,7 +21,7 @@ _MALFORMED = {
 
 # SQL over the columns of `with_times`.
 IS_MALFORMED = f"({' OR '.join(_MALFORMED.values())})"
-MALFORMED_STEPS = "concat_ws(',', {})".format(
+MALFORMED_STEPS = "concat_ws(',', {}) AS malformed_steps".format(
     ", ".join(f"if({test}, '{step}', NULL)" for step, test in _MALFORMED.items())
 )
 
@@ -41,9 +41,7 @@ def sound(shipments: DataFrame) -> DataFrame:
 def malformed(shipments: DataFrame) -> DataFrame:
     """The rows that `sound` leaves out, as they came, with the `malformed_steps` at fault."""
     faulty = with_times(shipments).where(IS_MALFORMED)
-    return faulty.withColumn("malformed_steps", F.expr(MALFORMED_STEPS)).drop(
-        *(f"{step}_datetime" for step in STEPS)
-    )
+    return faulty.selectExpr("*", MALFORMED_STEPS).drop(*(f"{step}_datetime" for step in STEPS))
 
 
 def departures(shipments: DataFrame) -> DataFrame:

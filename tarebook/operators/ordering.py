@@ -3,7 +3,7 @@
 A plain window sends a whole group to one task. `in_order` cuts the sorted rows into slices of
 even size, runs the window within each slice, and carries into each slice what the rest of the
 group contributes. Only groups that straddle a cut need a carry, so the carry table has at most
-two rows per slice however many groups there are.
+two rows per slice however many groups there are. If all groups prove small, nothing is cut.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import compute_once, exprs
-from tarebook.operators.sizing import Measured, checkpoint, measure
+from tarebook.operators.sizing import Measured, measure
 from tarebook.session import rows_per_task
 
 _MAX_SLICES = 1 << 16
@@ -93,35 +93,32 @@ def in_order(
     """Add window functions over the groups `by`, without giving any task a whole large group.
 
     `order` holds SQL expressions that sort ascending with nulls first: negate a number to sort
-    it descending, and lead with `x IS NULL` to put nulls last. Rows that tie on all of them stay
-    in one slice, so aggregate heavy ties beforehand.
+    it descending, and lead with `x IS NULL` to put nulls last. Rows that tie on all of them come
+    in any order, so even a mass of exact copies is split.
     """
-    measured = measure(rows.selectExpr("*", "0 AS _slice"))
-    slices = min(math.ceil(measured.count / rows_per_task(rows.sparkSession)), _MAX_SLICES)
-    window = f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {', '.join(order)}"
-    local = {name: output.local.format(window=window) for name, output in outputs.items()}
-    if slices <= 1:
-        return measured.rows.selectExpr(
-            *rows.columns,
-            *(f"{o.merge.format(local=local[n], carry='NULL')} AS {n}" for n, o in outputs.items()),
-        )
-
+    measured = measure(rows.selectExpr("*", "0 AS _slice", "monotonically_increasing_id() AS _tie"))
+    sort_keys = ", ".join([*order, "_tie"])
     group = f"struct({', '.join(by) or '0'})"
-    key = F.expr(f"struct({group} AS grouped, struct({', '.join(order)}) AS ordered)")
-    cuts = _cut_points(measured, key, slices)
-    sliced = _with_slice(measured.rows.withColumn("_key", key), cuts, slices)
-    return (
-        sliced.selectExpr("*", *(f"{sql} AS _local_{name}" for name, sql in local.items()))
-        .withColumn("_group", F.expr(group))
-        .join(F.broadcast(_carries(sliced, cuts, outputs)), ["_group", "_slice"], "left")
-        .selectExpr(
-            *rows.columns,
-            *(
-                f"{output.merge.format(local=f'_local_{name}', carry=f'_carry_{name}')} AS {name}"
-                for name, output in outputs.items()
-            ),
+    key = f"struct({group} AS grouped, struct({sort_keys}) AS ordered) AS _key"
+    window = f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {sort_keys}"
+    local = [f"{o.local.format(window=window)} AS _local_{name}" for name, o in outputs.items()]
+
+    slices = min(math.ceil(measured.count / rows_per_task(rows.sparkSession)), _MAX_SLICES)
+    cuts = _cut_points(measured, key, slices) if slices > 1 else None
+    if cuts is None:
+        parts = measured.rows.selectExpr("*", *local, *(f"NULL AS _carry_{n}" for n in outputs))
+    else:
+        sliced = _with_slice(measured.rows.selectExpr("*", key), cuts, slices)
+        parts = (
+            sliced.selectExpr("*", *local)
+            .withColumn("_group", F.expr(group))
+            .join(F.broadcast(_carries(sliced, cuts, outputs)), ["_group", "_slice"], "left")
         )
+    merged = (
+        f"{output.merge.format(local=f'_local_{name}', carry=f'_carry_{name}')} AS {name}"
+        for name, output in outputs.items()
     )
+    return parts.selectExpr(*rows.columns, *merged)
 
 
 def _neighbour(value: str, shift: str, edge: str) -> SlicedWindow:
@@ -143,13 +140,23 @@ def _nearest_known(value: str, shift: str, edge: str) -> SlicedWindow:
     )
 
 
-def _cut_points(measured: Measured, key: Column, slices: int) -> Column:
-    """A sorted array of at most `slices` keys, checkpointed so that all readers see the same."""
+def _cut_points(measured: Measured, key: str, slices: int) -> Column | None:
+    """A sorted array of at most `slices` keys, or None if no group is as large as a slice.
+
+    It comes from a sample of bounded size and is checkpointed, so that all readers see the same.
+    """
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / measured.count)
     stride = max(1, round(fraction * measured.count / slices))
-    sample = measured.rows.sample(fraction, seed=0).select(key.alias("key"))
-    spaced = f"filter(sort_array(collect_list(key)), (_, i) -> (i + 1) % {stride} = 0)"
-    return checkpoint(sample.selectExpr(f"slice({spaced}, 1, {slices}) AS cuts")).scalar()
+    in_large_group = f"(key, i) -> key.grouped = get(keys, i + {stride - 1}).grouped"
+    spaced = f"filter(keys, (_, i) -> (i + 1) % {stride} = 0)"
+    cuts = measure(
+        measured.rows.sample(fraction, seed=0)
+        .selectExpr(key)
+        .selectExpr("sort_array(collect_list(_key)) AS keys")
+        .where(f"size(filter(keys, {in_large_group})) > 0")
+        .selectExpr(f"slice({spaced}, 1, {slices}) AS cuts")
+    )
+    return cuts.rows.scalar() if cuts.count else None
 
 
 def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:

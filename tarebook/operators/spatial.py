@@ -25,14 +25,14 @@ _CELL_KM = f"({_FINEST_CELL_KM}D * pow({_GRID_RATIO}, _grid))"
 _CENTRE = ("_centre_latitude", "_centre_longitude")
 
 
-def points_in_circles(points: DataFrame, circles: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """One row per point and circle that holds it and agrees with it in the columns `on`.
+def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
+    """One row per point and circle that holds it.
 
     Both sides have `latitude` and `longitude`, and circles have `radius_m`. The result has the
     point's columns and the circle's other columns.
     """
-    details = [column for column in circles.columns if column not in (*HERE, "radius_m", *on)]
-    index = measure(_cells_of_circles(circles, [*on, *details]), grids=F.collect_set("_grid"))
+    details = [column for column in circles.columns if column not in (*HERE, "radius_m")]
+    index = measure(_cells_of_circles(circles, details), grids=F.collect_set("_grid"))
     located = (
         points.withColumn("_at", space_coordinates(HERE))
         .withColumn("_grid", F.explode(F.lit(sorted(index.facts["grids"]) or [0])))
@@ -40,7 +40,7 @@ def points_in_circles(points: DataFrame, circles: DataFrame, on: Sequence[str] =
         .drop("_at")
     )
     return (
-        lookup(located, index, [*on, *_CELL])
+        lookup(located, index, _CELL)
         .where(distance_km(HERE, _CENTRE) * 1000 <= F.col("radius_m"))
         .select(*points.columns, *details)
     )

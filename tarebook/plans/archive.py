@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs, known
 from tarebook.functions.numbers import tonnes
+from tarebook.operators.cohorts import IS_ACTIVE
 from tarebook.operators.lifecycle import sound
 from tarebook.operators.sizing import checkpoint
 from tarebook.plans.report import Report
@@ -106,7 +107,7 @@ def _status_on(tally: DataFrame, days: list[str], history: int) -> DataFrame:
             "weighout_day <=> report_date AS is_departed",
         )
         .where(f"report_date IN ({', '.join(f'DATE {day!r}' for day in days)})")
-        .where("is_waiting OR is_inside OR is_departed")
+        .where(IS_ACTIVE)
         .groupBy("report_date", "plant", "material")
         .agg(
             tonnes("planned_qty", "is_waiting").alias("qty"),

@@ -1,17 +1,25 @@
 """The report as published: one status page, and customer tables cut into pages."""
 
 import uuid
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.functions.text import escape_html
-from tarebook.operators.display import TABLE_END, html_row, html_rows, html_table, table_start
+from tarebook.operators.cohorts import filter_departed_today, recent
+from tarebook.operators.display import (
+    TABLE_END,
+    html_row,
+    html_rows,
+    html_table,
+    order_report_rows,
+    table_start,
+)
 from tarebook.operators.lifecycle import malformed
 from tarebook.plans.report import CELLS, Report, build_report
-from tarebook.plans.tables import CUSTOMER_DELIVERIES, CUSTOMER_HEADERS
+from tarebook.plans.tables import CUSTOMER_DELIVERIES, customer_pairs
+from tarebook.session import side_by_side
 from tarebook.settings import ReportRun
 from tarebook.sources.feed import split_responses
 from tarebook.sources.files import publish_lines, write_files
@@ -56,11 +64,14 @@ def report_from_feed(
     """
     records, rejections = split_responses(read_landed(spark, landing))
     report = build_report(records, run)
-    with Store(spark, f"{page}.faults").commit() as commit:
-        commit.replace(REJECTED_RESPONSES, rejections)
-        commit.replace(QUARANTINE, malformed(records))
-        commit.replace(FRACTIONAL_SUMS, report.errors())
-    publish_page(report, plants, page)
+
+    def file_faults() -> None:
+        with Store(spark, f"{page}.faults").commit() as commit:
+            commit.replace(REJECTED_RESPONSES, rejections)
+            commit.replace(QUARANTINE, malformed(records))
+            commit.replace(FRACTIONAL_SUMS, report.errors())
+
+    side_by_side(spark, file_faults, lambda: publish_page(report, plants, page))
     return report
 
 
@@ -87,29 +98,27 @@ def customer_pages(
     shipments: DataFrame, plants: DataFrame, run: ReportRun, page_size: int = 50
 ) -> DataFrame:
     """The customer table of every listed plant in pages; an idle plant has one empty page."""
-    # The list of plants is kept by hand and does not grow with the data.
-    listed = tuple(sorted(row.plant for row in plants.select("plant").collect()))
-    table = CUSTOMER_DELIVERIES.build(shipments, replace(run, plants=listed or run.plants))
-    pages = (
-        CUSTOMER_DELIVERIES.display(table)
-        .groupBy("plant", F.expr(f"int((row_no - 1) DIV {page_size} + 1) AS page_no"))
+    kind = CUSTOMER_DELIVERIES
+    departed = filter_departed_today(recent(shipments, run), run).join(plants, "plant", "semi")
+    rows = kind.display(order_report_rows(customer_pairs(departed), kind.order, kind.by))
+    paged = rows.selectExpr(
+        "*",
+        f"int((row_no - 1) DIV {page_size} + 1) AS page_no",
+        f"(row_no - 1) % {page_size} + 1 AS line_no",
+    )
+    start = F.lit(table_start(list(kind.headers.values())))
+    return (
+        paged.unionByName(plants.selectExpr("plant", "1 AS page_no"), allowMissingColumns=True)
+        .groupBy("plant", "page_no")
         .agg(
             *exprs(
-                "count(*) AS row_count",
+                "count(row_no) AS row_count",
                 "min_by(customer_name, row_no) AS first_customer",
                 "max_by(customer_name, row_no) AS last_customer",
             ),
-            html_rows(list(CUSTOMER_HEADERS), f"(row_no - 1) % {page_size} + 1").alias("rows"),
+            html_table(start, html_rows(list(kind.headers), "line_no")).alias("html"),
         )
     )
-    start = F.lit(table_start(list(CUSTOMER_HEADERS.values())))
-    return plants.join(pages.hint("merge"), "plant", "left").select(
-        "plant",
-        *exprs("coalesce(page_no, 1) AS page_no", "coalesce(row_count, 0) AS row_count"),
-        "first_customer",
-        "last_customer",
-        html_table(start, F.col("rows")).alias("html"),
-    )
 
 
 def publish_customer_pages(pages: DataFrame, folder: str, run: ReportRun) -> str:

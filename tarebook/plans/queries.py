@@ -29,7 +29,8 @@ def status_consolidated(
     spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN
 ) -> DataFrame:
     """Quantity waiting and trucks waiting, weighed in and departed, per material."""
-    return tables.STATUS_CONSOLIDATED.build(read_shipments(spark, data_dir), run)
+    faults = scratch_store(spark, "status-faults")
+    return tables.screened_status(read_shipments(spark, data_dir), run, faults)
 
 
 def status_by_plant(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:

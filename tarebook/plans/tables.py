@@ -9,13 +9,24 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.functions.numbers import cast_exact_integer, tonnes
-from tarebook.operators.cohorts import active, filter_division, filter_plant
+from tarebook.operators.cohorts import (
+    IS_ACTIVE,
+    active,
+    cohort_flags,
+    filter_division,
+    filter_plant,
+    scan_lookback,
+)
 from tarebook.operators.display import blank_nulls, blank_zeros, fill_zero, order_report_rows
 from tarebook.operators.joins import align
-from tarebook.operators.sizing import measure
+from tarebook.operators.lifecycle import IS_MALFORMED, MALFORMED_STEPS, TIME_FIELDS, with_times
+from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.totals import TOTAL_LABEL, sum_qty_by_customer, sum_qty_by_packer
 from tarebook.schema import BAGGED, BULK
+from tarebook.session import side_by_side
 from tarebook.settings import ReportRun
+from tarebook.sources.layout import QUARANTINE
+from tarebook.sources.store import Store
 from tarebook.sources.tables import parameter_table
 
 logger = logging.getLogger(__name__)
@@ -37,14 +48,13 @@ CUSTOMER_HEADERS = {
 }
 PACKER_HEADERS = {"packer_id": "Packer id", "qty": "Qty"}
 
-# What one flagged row adds to each figure of a status table.
-STATUS_QUANTITIES = {"qty": "if(is_waiting, planned_qty, NULL)"}
+# The cohort that each truck count of a status table is about.
 STATUS_COUNTS = {
     "trucks_awaiting_weigh_in": "is_waiting",
     "trucks_inside": "is_inside",
     "trucks_departed": "is_departed",
 }
-STATUS_FIGURES = (*STATUS_QUANTITIES, *STATUS_COUNTS)
+STATUS_FIGURES = ("qty", *STATUS_COUNTS)
 
 _IS_FRACTIONAL = f"division = '{BAGGED}' AND qty % 1 <> 0"
 
@@ -63,7 +73,7 @@ def status_rows(rows: DataFrame, scopes: DataFrame) -> DataFrame:
         counted.unionByName(scopes, allowMissingColumns=True)
         .groupingSets([[*by, "material"], by], *by, "material")
         .agg(
-            *(tonnes(quantity).alias(name) for name, quantity in STATUS_QUANTITIES.items()),
+            tonnes("planned_qty", "is_waiting").alias("qty"),
             *exprs(*(f"count_if({flag}) AS {name}" for name, flag in STATUS_COUNTS.items())),
             F.expr("grouping(material) = 1 AS is_total"),
         )
@@ -89,16 +99,22 @@ def packer_rows(rows: DataFrame, run: ReportRun) -> DataFrame:
 
 
 def customer_rows(rows: DataFrame, run: ReportRun) -> DataFrame:
-    """Today's departures per customer, bagged beside bulk. Fractional bagged sums are logged."""
+    """Today's departures per customer of the run's plants."""
+    return customer_pairs(_departed(rows, run))
+
+
+def customer_pairs(departed: DataFrame) -> DataFrame:
+    """Departures per plant and customer, bagged beside bulk. Fractional bagged sums are logged."""
+    fraction = f"if({_IS_FRACTIONAL}, concat_ws(' / ', plant, customer_name, material, qty), NULL)"
     sums = measure(
-        sum_qty_by_customer(_departed(rows, run)),
-        fractions=F.expr(f"count_if({_IS_FRACTIONAL})"),
+        sum_qty_by_customer(departed),
+        fractions=F.expr(f"count({fraction})"),
+        example=F.expr(f"min({fraction})"),
     )
     if sums.facts["fractions"]:
         logger.error(
-            "%d bagged sums on %s are not whole numbers and are left blank",
-            sums.facts["fractions"],
-            run.day,
+            "%(fractions)d bagged sums are not whole and are left blank, such as %(example)s",
+            sums.facts,
         )
     return join_bagged_bulk(filter_division(sums.rows, BAGGED), filter_division(sums.rows, BULK))
 
@@ -192,10 +208,33 @@ PACKER_OUTPUT = ReportTable(
 REPORT_TABLES = (STATUS_CONSOLIDATED, STATUS_BY_PLANT, CUSTOMER_DELIVERIES, PACKER_OUTPUT)
 
 
-def status_display(shipments: DataFrame, plants: DataFrame, run: ReportRun) -> DataFrame:
+def screened_status(shipments: DataFrame, run: ReportRun, faults: Store) -> DataFrame:
+    """The consolidated status. Rows left out for a malformed time are quarantined in `faults`.
+
+    One scan serves both, and reads only the columns of the status and those that identify a row.
+    """
+    needed = ("shipment_no", "plant", "material_description", "planned_qty", *TIME_FIELDS)
+    timed = with_times(scan_lookback(shipments, run).selectExpr(*needed))
+    rows = checkpoint(timed.withColumns(cohort_flags(run)).where(f"{IS_ACTIVE} OR {IS_MALFORMED}"))
+
+    def tabulate() -> DataFrame:
+        table = consolidated_rows(rows.where(f"NOT {IS_MALFORMED}"), run)
+        return order_report_rows(table, STATUS_CONSOLIDATED.order)
+
+    def quarantine() -> None:
+        faulty = rows.where(IS_MALFORMED)
+        with faults.commit() as commit:
+            commit.replace(QUARANTINE, faulty.selectExpr(*needed, MALFORMED_STEPS))
+
+    return side_by_side(shipments.sparkSession, tabulate, quarantine)[0]
+
+
+def status_display(
+    shipments: DataFrame, plants: DataFrame, run: ReportRun, with_headers: bool = False
+) -> DataFrame:
     """The status of every plant in `plants`, idle ones included, as display text.
 
-    `label_columns(table, STATUS_HEADERS)` puts it under the report's headers.
+    With `with_headers`, the shown columns are named as the report heads them.
     """
     listed = active(shipments, run).join(plants, "plant", "semi")
     table = order_report_rows(
@@ -205,4 +244,5 @@ def status_display(shipments: DataFrame, plants: DataFrame, run: ReportRun) -> D
         STATUS_BY_PLANT.display(table)
         .join(plants, "plant")
         .select("plant", "plant_label", "row_no", *STATUS_HEADERS)
+        .withColumnsRenamed(STATUS_HEADERS if with_headers else {})
     )

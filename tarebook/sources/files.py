@@ -19,6 +19,9 @@ class Location:
         given = self._hadoop("fs.Path")(path)
         self._files = given.getFileSystem(self._settings)
         self._path = self._files.makeQualified(given)
+        if self._files.getScheme() == "file":
+            # Without checksum files beside it, a local file is replaced by one atomic rename.
+            self._files = self._files.getRawFileSystem()
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -81,6 +84,10 @@ class Location:
             stream.close()
 
     def _replace(self, target: "Location") -> None:
+        if self._files.isDirectory(target._path):
+            raise IsADirectoryError(f"{target} is a folder")
+        if self._files.rename(self._path, target._path):
+            return
         modes = self._hadoop("fs.Options$Rename")
         overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
         overwrite[0] = modes.OVERWRITE

@@ -1,6 +1,7 @@
 """The stored tables that several jobs share."""
 
-from tarebook.sources.store import Table
+from tarebook.settings import ReportRun
+from tarebook.sources.store import OTHER_PARTITION, Partitions, Table
 
 # Odd planning dates share one folder, so that junk cannot multiply or misname the partitions.
 SHIPMENTS = Table(
@@ -18,3 +19,8 @@ REJECTED_RESPONSES = Table("rejected_responses")
 
 # Changes that cannot be tied to a shipment or placed in time.
 REJECTED_CHANGES = Table("rejected_changes")
+
+
+def lookback_partitions(run: ReportRun) -> Partitions:
+    """The partitions of `SHIPMENTS` that can hold rows of a run's look-back."""
+    return lambda day: day == OTHER_PARTITION or day >= run.cutoff

@@ -13,23 +13,23 @@ Nothing is changed in place or deleted. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tarebook.session import scratch_folder
+from tarebook.session import batched_listing, scratch_folder, side_by_side
 from tarebook.sources.files import Location
 
 OTHER_PARTITION = "other"
 
 Partitions = Collection[str] | Callable[[str], bool]
 
+_MERGED_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,37 +48,45 @@ class Table:
     partition_value: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    @property
+    def named_by(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def stored_name(self, column: str) -> str:
+        """A column's name inside the files."""
+        return f"{column}_exact" if column == self.partition_by else column
+
     def partition(self) -> Column:
         """The partition that a row belongs in."""
         value = self.partition_value or self.partition_by or "NULL"
         return F.expr(f"coalesce(string({value}), '{OTHER_PARTITION}')")
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows in this layout to a new folder."""
+        for column in self.named_by:
+            rows = rows.withColumn("_partition", self.partition()).withColumnsRenamed(
+                {column: self.stored_name(column), "_partition": column}
+            )
+        # Rebalancing merges small partitions into few files and splits a hot one over tasks.
+        rows = rows.hint("rebalance", *self.named_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.named_by, *self.sort_by)
+        rows.write.parquet(path, partitionBy=self.named_by)
+
 
 def _every(_: str) -> bool:
     return True
 
 
-@dataclass
-class Commit:
-    """Writes, at most one per table, and notes that will become visible together."""
-
-    notes: dict[str, Any]
-    writes: dict[Table, tuple[DataFrame, Partitions]] = field(default_factory=dict)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = _every) -> None:
-        """Drop these partitions, even those for which there is no new row, and add the rows."""
-        if table in self.writes:
-            raise ValueError(f"This commit already writes the table {table.name}")
-        self.writes[table] = (rows, partitions)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Store:
     """The tables under one folder, as of the last commit.
 
     Attributes:
+        version: The number of commits so far.
         notes: Small JSON values committed with the data, such as the batches finished so far.
     """
 
@@ -86,82 +94,130 @@ class Store:
         self.spark = spark
         self.root = str(Location(spark, root))
         self._log = Location(spark, f"{self.root}/_commits")
-        commits = [name for name in self._log.names() if name.endswith(".json")]
+        commits = self._commit_files()
         state = json.loads((self._log / commits[-1]).read_text()) if commits else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
-    def folders(self, table: Table, partitions: Partitions = _every) -> list[str]:
-        """The current folders of some partitions, which any Parquet reader can open."""
-        return [f"{self.root}/{f}" for f in self._folders(table) if _is_in(f, partitions)]
+    def folders(self, table: Table, partitions: Partitions = _every, since: int = 0) -> list[str]:
+        """The current folders of some partitions, relative to the root.
+
+        With `since`, only those written after the commit of that number.
+        """
+        is_wanted = partitions if callable(partitions) else set(partitions).__contains__
+        return [
+            folder["path"]
+            for folder in self._tables.get(table.name, {}).get("folders", [])
+            if is_wanted(folder["partition"]) and folder["version"] > since
+        ]
 
     def read(
-        self, table: Table, partitions: Partitions = _every, like: DataFrame | None = None
+        self,
+        table: Table,
+        partitions: Partitions = _every,
+        since: int = 0,
+        like: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows of some partitions. A table never written has the columns of `like`."""
+        """The rows in those `folders`. A table never written has the columns of `like`."""
         if table.name not in self._tables:
             if like is None:
                 raise FileNotFoundError(f"{self.root} holds no table {table.name}")
             return like.limit(0)
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        rows = self.spark.read.schema(schema).parquet(*self.folders(table, partitions))
-        if table.partition_by is None:
-            return rows
-        return rows.withColumnRenamed(_exact(table), table.partition_by)
+        columns = self._tables[table.name]["columns"]
+        schema = ", ".join(f"`{table.stored_name(name)}` {kind}" for name, kind in columns.items())
+        paths = [f"{self.root}/{folder}" for folder in self.folders(table, partitions, since)]
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.withColumnsRenamed({table.stored_name(name): name for name in table.named_by})
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
+    def commit(self) -> Iterator["Commit"]:
         """Collect writes, run them side by side and publish them if all succeed."""
-        commit = Commit(dict(self.notes))
+        commit = Commit(self, dict(self.notes))
         yield commit
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor() as pool:
-            pending = {t.name: pool.submit(write, t, *what) for t, what in commit.writes.items()}
-        tables = self._tables | {name: result.result() for name, result in pending.items()}
-        state = {"version": self.version + 1, "notes": commit.notes, "tables": tables}
-        (self._log / f"{state['version']:010d}.json").publish([json.dumps(state)])
-        self.version, self.notes, self._tables = state["version"], commit.notes, tables
-
-    def superseded(self, table: Table) -> list[str]:
-        """Folders of writes that are wholly replaced or were never committed, for housekeeping."""
-        current = {folder.split("/")[1] for folder in self._folders(table)}
-        home = f"{self.root}/{table.name}"
-        return [f"{home}/{n}" for n in Location(self.spark, home).names() if n not in current]
-
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables.get(table.name, {}).get("folders", [])
-
-    def _write(self, table: Table, rows: DataFrame, replaced: Partitions) -> dict:
-        folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{folder}"
-        named_by = [table.partition_by] if table.partition_by else []
-        if named_by:
-            rows = rows.withColumn("_partition", table.partition()).withColumnsRenamed(
-                {table.partition_by: _exact(table), "_partition": table.partition_by}
-            )
-        # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-        placed = rows.hint("rebalance", *named_by)
-        if table.sort_by:
-            placed = placed.sortWithinPartitions(*named_by, *table.sort_by)
-        placed.write.parquet(path, partitionBy=named_by)
+        writes = (partial(self._write, table, *write) for table, write in commit.writes.items())
+        written = zip(commit.writes, side_by_side(self.spark, *writes))
+        tables = self._tables | {table.name: entry for table, entry in written}
+        state = {"version": commit.version, "notes": commit.notes, "tables": tables}
+        (self._log / f"{commit.version:010d}.json").publish([json.dumps(state)])
+        self.version, self.notes, self._tables = commit.version, commit.notes, tables
+
+    def unused_paths(self) -> list[str]:
+        """What earlier or failed commits left behind, for housekeeping while no job is running."""
+        paths = (folder["path"] for table in self._tables.values() for folder in table["folders"])
+        current = {f"{self.root}/{path}" for path in paths}
+        partly_current = {path.rpartition("/")[0] for path in current}
+        homes = {f"{self.root}/{name}" for name in self._tables} | partly_current
+        found = {f"{home}/{name}" for home in homes for name in Location(self.spark, home).names()}
+        earlier_commits = [f"{self._log}/{name}" for name in self._commit_files()[:-1]]
+        return earlier_commits + sorted(
+            path for path in found - current - partly_current if "_SUCCESS" not in path
+        )
+
+    def _commit_files(self) -> list[str]:
+        return [name for name in self._log.names() if name.endswith(".json")]
+
+    def _write(self, table: Table, rows: DataFrame, dropped: Collection[str]) -> dict:
+        before = self._tables.get(table.name, {"folders": []})
+        kept = [folder for folder in before["folders"] if folder["path"] not in dropped]
+        columns = dict(rows.dtypes)
+        if kept and columns != before["columns"]:
+            raise ValueError(f"{table.name} has the columns {before['columns']}, not {columns}")
+
+        version = self.version + 1
+        home = f"{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
+        table.write(rows, f"{self.root}/{home}")
+        paths = {OTHER_PARTITION: home}
+        if table.partition_by:
+            names = Location(self.spark, f"{self.root}/{home}").names()
+            paths = {name.partition("=")[2]: f"{home}/{name}" for name in names if "=" in name}
+        added = [{"path": paths[key], "partition": key, "version": version} for key in paths]
+        return {"columns": columns, "folders": kept + added}
 
-        added = [folder]
-        if named_by:
-            added = [f"{folder}/{n}" for n in Location(self.spark, path).names() if "=" in n]
-        kept = [f for f in self._folders(table) if not _is_in(f, replaced)]
-        return {"schema": rows.drop(*named_by).schema.jsonValue(), "folders": kept + added}
 
+@dataclass
+class Commit:
+    """Writes, at most one per table, and notes that will become visible together."""
 
-def scratch_store(spark: SparkSession, purpose: str) -> Store:
-    """An empty store in the session's shared folder."""
-    return Store(spark, scratch_folder(spark, purpose))
+    store: Store
+    notes: dict[str, Any]
+    writes: dict[Table, tuple[DataFrame, set[str]]] = field(default_factory=dict)
 
+    @property
+    def version(self) -> int:
+        return self.store.version + 1
 
-def _exact(table: Table) -> str:
-    return f"{table.partition_by}_exact"
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = _every) -> None:
+        """Drop these partitions, even those for which there is no new row, and add the rows."""
+        self._add(table, rows, self.store.folders(table, partitions))
+
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = _unchanged,
+    ) -> None:
+        """Add rows, now and then merging them with recent appends and passing all to `condense`.
+
+        Every 16th commit merges the last 16, every 256th the last 256, and so on. Both the number
+        of folders and the number of times a row is rewritten thus grow only logarithmically.
+        """
+        span = 1
+        while self.version % (span * _MERGED_AT_ONCE) == 0:
+            span *= _MERGED_AT_ONCE
+        since = self.version - span
+        recent = self.store.folders(table, since=since)
+        if recent:
+            rows = condense(rows.unionByName(self.store.read(table, since=since)))
+        self._add(table, rows, recent)
+
+    def _add(self, table: Table, rows: DataFrame, dropped: Collection[str]) -> None:
+        if table in self.writes:
+            raise ValueError(f"This commit already writes the table {table.name}")
+        self.writes[table] = (rows, set(dropped))
 
 
-def _is_in(folder: str, partitions: Partitions) -> bool:
-    partition = folder.partition("=")[2] or OTHER_PARTITION
-    return partitions(partition) if callable(partitions) else partition in partitions
+def scratch_store(spark: SparkSession, purpose: str) -> Store:
+    """An empty store in the session's shared folder."""
+    return Store(spark, scratch_folder(spark, purpose))

@@ -40,21 +40,21 @@ def overstay_alerts(changes: DataFrame, store: Store, max_seconds: int = 4 * HOU
     return LiveJob(changes, store, partial(_revise_alerts, max_seconds=max_seconds))
 
 
-def _revise_alerts(changes: DataFrame, store: Store, commit: Commit, max_seconds: int) -> None:
+def _revise_alerts(changes: DataFrame, commit: Commit, max_seconds: int) -> None:
     too_long = f"stay_seconds > {max_seconds}"
-    before = store.notes.get("clock", str(datetime.min))
+    before = commit.notes.get("clock", str(datetime.min))
     latest = F.expr(f"string(greatest(max(received_at), TIMESTAMP_NTZ '{before}'))")
     batch = Batch.of(_stays(changes, too_long), "shipment_no", clock=latest)
     commit.notes["clock"] = now = batch.facts["clock"]
 
-    moves = advance_versions(batch.where("shipment_no IS NOT NULL"), store, commit, ALERTS)
+    moves = advance_versions(batch.where("shipment_no IS NOT NULL"), commit, ALERTS)
     arriving = moves.rows.where("sign = 1").select(*_ALERT)
     days = set(moves.facts["touched"]) - {_OPEN}
-    settled = moves.others(store.read(ALERTS, days, like=arriving)).unionByName(
+    settled = moves.others(commit.store.read(ALERTS, days, like=arriving)).unionByName(
         arriving.where("NOT still_inside")
     )
     still_open = (
-        moves.others(store.read(OPEN_STAYS, like=arriving))
+        moves.others(commit.store.read(OPEN_STAYS, like=arriving))
         .unionByName(arriving.where("still_inside"))
         .withColumn("stay_seconds", seconds_between("weighin_datetime", f"TIMESTAMP_NTZ '{now}'"))
     )

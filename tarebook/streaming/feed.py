@@ -32,7 +32,7 @@ def ingested_totals(store: Store) -> DataFrame:
     )
 
 
-def _append_records(responses: DataFrame, _: Store, commit: Commit) -> None:
+def _append_records(responses: DataFrame, commit: Commit) -> None:
     records, rejections = split_responses(responses)
     commit.append(SHIPMENTS, sound(records))
     commit.append(QUARANTINE, malformed(records))

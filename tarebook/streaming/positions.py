@@ -7,8 +7,9 @@ from tarebook.functions.columns import exprs, filled
 from tarebook.functions.times import period_start
 from tarebook.ingest.merging import Batch
 from tarebook.operators.intervals import events_within
+from tarebook.operators.joins import lookup
 from tarebook.operators.lifecycle import departures
-from tarebook.operators.sizing import measure
+from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.sources.store import Commit, Store, Table
 from tarebook.streaming.runner import LiveJob
 from tarebook.tracking.tracks import MAX_SILENCE, MAX_SILENCE_SECONDS, usable_points
@@ -39,7 +40,9 @@ def departure_tracking(changes: DataFrame, points: DataFrame, store: Store) -> L
     return LiveJob(both, store, _match_departures)
 
 
-def _extend_trips(points: DataFrame, store: Store, commit: Commit) -> None:
+def _extend_trips(points: DataFrame, commit: Commit) -> None:
+    """Merge a batch's new points with the stored trips that they can reach."""
+    store = commit.store
     # A redelivered point is alike in every column, so its first copy lies in the same day.
     arrived = Batch.of(points, "point_id", days=F.collect_set(POINTS.partition()))
     seen = arrived.matching(store.read(POINTS, arrived.facts["days"], like=arrived.rows))
@@ -102,29 +105,51 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _match_departures(rows: DataFrame, store: Store, commit: Commit) -> None:
-    """Recount the departures of the batch's trucks, on the days that the batch can affect."""
-    times = ("weighout_datetime", "recorded_at", f"recorded_at - {_FOLLOW_UP}")
-    affected = f"array_distinct(concat({', '.join(f'collect_set(date({t}))' for t in times)}))"
-    batch = Batch.of(
-        rows,
-        "truck_number",
-        days=F.expr(f"transform({affected}, day -> string(day))"),
-        next_days=F.expr(f"transform({affected}, day -> string(day + 1))"),
+def _match_departures(rows: DataFrame, commit: Commit) -> None:
+    """Recount each truck's departures in the span of time that the batch can affect."""
+    batch = checkpoint(rows)
+    new_points = batch.where("point_id IS NOT NULL").select(*_POINT)
+    new_departures = batch.where("point_id IS NULL").select(*_DEPARTURE)
+    spans = _affected_spans(batch)
+    days, truck = spans.facts["days"], ["truck_number"]
+
+    is_affected = "(weighout_datetime BETWEEN earliest AND latest) IS TRUE"
+    stored = commit.store.read(TRACKED_DEPARTURES, days, like=new_departures)
+    placed = lookup(stored, spans, truck, "left")
+    stored_points = commit.store.read(POINTS, [*days, *spans.facts["next_days"]], like=new_points)
+    in_reach = lookup(stored_points, spans, truck).where(
+        f"recorded_at BETWEEN earliest AND latest + {_FOLLOW_UP}"
     )
-    days = batch.facts["days"]
-    new_points = batch.rows.where("point_id IS NOT NULL").select(*_POINT)
-    new_departures = batch.rows.where("point_id IS NULL").select(*_DEPARTURE)
-    stored_points = store.read(POINTS, {*days, *batch.facts["next_days"]}, like=new_points)
-    stored = store.read(TRACKED_DEPARTURES, days, like=new_departures)
     recounted = events_within(
-        batch.matching(stored).select(*_DEPARTURE).union(new_departures).distinct(),
-        batch.matching(stored_points).unionByName(new_points).distinct(),
-        ["truck_number"],
+        placed.where(is_affected).select(*_DEPARTURE).union(new_departures).distinct(),
+        in_reach.select(*_POINT).union(new_points).distinct(),
+        truck,
         ("weighout_datetime", f"weighout_datetime + {_FOLLOW_UP}"),
         "recorded_at",
         include_end=True,
     ).toDF(*_DEPARTURE, "points", "first_point_at", "last_point_at")
-    kept = batch.others(stored)
+    kept = placed.where(f"NOT ({is_affected})").select(*stored.columns)
     commit.append(POINTS, new_points)
     commit.replace(TRACKED_DEPARTURES, recounted.unionByName(kept, allowMissingColumns=True), days)
+
+
+def _affected_spans(batch: DataFrame) -> Measured:
+    """Per truck, the `earliest` and `latest` weigh-out that its new rows bear on.
+
+    The facts `days` and `next_days` name the partitions of such departures, and the following.
+    """
+    times = f"array(weighout_datetime, recorded_at, recorded_at - {_FOLLOW_UP})"
+    days = "array_distinct(flatten(collect_set(days)))"
+    spans = (
+        batch.selectExpr("truck_number", f"explode({times}) AS time")
+        .groupBy("truck_number")
+        .agg(
+            *exprs("min(time) AS earliest", "max(time) AS latest"),
+            F.expr("sort_array(collect_set(date(time))) AS days"),
+        )
+    )
+    return measure(
+        spans,
+        days=F.expr(f"transform({days}, day -> string(day))"),
+        next_days=F.expr(f"transform({days}, day -> string(day + 1))"),
+    ).select("truck_number", "earliest", "latest")

@@ -5,12 +5,13 @@ each wave, as a scheduled run would, and the query returns the table that it lea
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.ingest.incremental import LiveTotals
 from tarebook.plans.tables import STATUS_FIGURES
-from tarebook.session import scratch_folder
+from tarebook.session import scratch_folder, side_by_side
 from tarebook.settings import STORED_RUN, ReportRun
 from tarebook.sources.arrivals import arrival_waves
 from tarebook.sources.files import Location
@@ -83,16 +84,21 @@ def _replay(
 ) -> Store:
     inboxes, store = [_inbox(spark) for _ in logs], scratch_store(spark, "live")
     job = make_job(*(watch_table(spark, inbox, log) for inbox, log in zip(inboxes, logs)), store)
-    waves = [
-        arrival_waves(read_table(spark, data_dir, log), _ARRIVAL_IDS[log], _WAVES) for log in logs
-    ]
-    for deliveries in zip(*waves):
-        for rows, inbox in zip(deliveries, inboxes):
-            rows.write.parquet(inbox, mode="append")
+    for number, parcels in enumerate(zip(*(_parcels(spark, data_dir, log) for log in logs))):
+        for parcel, inbox in zip(parcels, inboxes):
+            Location(spark, parcel).move_to(Location(spark, f"{inbox}/{number}"))
         job.catch_up()
     return store
 
 
+def _parcels(spark: SparkSession, data_dir: str, log: str) -> list[str]:
+    """Write each wave of a log to a folder, which can then arrive whole."""
+    waves = arrival_waves(read_table(spark, data_dir, log), _ARRIVAL_IDS[log], _WAVES)
+    parcels = {scratch_folder(spark, "parcel"): wave for wave in waves}
+    side_by_side(spark, *(partial(wave.write.parquet, path) for path, wave in parcels.items()))
+    return list(parcels)
+
+
 def _inbox(spark: SparkSession) -> str:
     folder = scratch_folder(spark, "inbox")
     Location(spark, folder).make_folder()

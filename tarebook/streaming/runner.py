@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarebook.schema import SCHEMAS
+from tarebook.session import batched_listing
 from tarebook.sources.store import Commit, Store
 
 
 def watch_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder for one of the input tables."""
+    """A stream of the Parquet files that arrive under a folder for one of the input tables."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class LiveJob:
 
     stream: DataFrame
     store: Store
-    apply: Callable[[DataFrame, Store, Commit], None]
+    apply: Callable[[DataFrame, Commit], None]
     output_mode: str = "append"
 
     def start(self, **trigger: Any) -> StreamingQuery:
@@ -40,7 +41,8 @@ class LiveJob:
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with batched_listing(self.stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run and stop. The tables then exist."""
@@ -48,7 +50,7 @@ class LiveJob:
         if self.store.version == 0:
             with self.store.commit() as commit:
                 nothing = self.store.spark.createDataFrame([], self.stream.schema)
-                self.apply(nothing, self.store, commit)
+                self.apply(nothing, commit)
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         if number <= self.store.notes.get("last_batch", -1):
@@ -56,5 +58,5 @@ class LiveJob:
             batch.write.format("noop").mode("append").save()
             return
         with self.store.commit() as commit:
-            self.apply(batch, self.store, commit)
+            self.apply(batch, commit)
             commit.notes["last_batch"] = number

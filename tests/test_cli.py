@@ -1,6 +1,12 @@
+import json
+from datetime import date
+
+import pytest
+
 from tarebook import cli
 from tarebook.catalog import named_queries
 from tarebook.ingest.upsert import merged_shipments
+from tarebook.sources.feed import FEED_KEYS
 from tarebook.sources.layout import REJECTED_RESPONSES
 from tarebook.sources.store import Store
 from tests.awkward import write_tables
@@ -32,10 +38,14 @@ def test_merge_and_backfill(spark, tmp_path, capsys):
     assert capsys.readouterr().out == "Rebuilt 2 days\n"
 
 
-def test_ingest_and_refresh_report_a_rejected_response(spark, tmp_path):
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "1.json").write_text("cut off for this test")
-    for command in ("ingest", "refresh"):
-        cli.main([command, f"{tmp_path}/landing", f"{tmp_path}/{command}"])
-        rejected = Store(spark, f"{tmp_path}/{command}").read(REJECTED_RESPONSES)
-        assert rows_of(rejected, "verdict") == [("not_json",)]
+@pytest.mark.parametrize("command", ["ingest", "refresh"])
+def test_a_filled_store_can_be_published(spark, tmp_path, command):
+    landing, store, page = tmp_path / "landing", f"{tmp_path}/store", tmp_path / "status.html"
+    landing.mkdir()
+    waiting = shipment(planned=f"{date.today():%Y%m%d} 000000", material_description="Lime")
+    (landing / "1.json").write_text(json.dumps([{k: waiting.get(f) for f, k in FEED_KEYS.items()}]))
+    (landing / "2.json").write_text("cut off for this test")
+    cli.main([command, str(landing), store])
+    cli.main(["publish", store, str(page)])
+    assert rows_of(Store(spark, store).read(REJECTED_RESPONSES), "verdict") == [("not_json",)]
+    assert "<td>Lime</td><td></td><td>1</td>" in page.read_text("utf-8")

@@ -43,7 +43,7 @@ def test_verdicts(spark, store):
             "[] // note",
         ],
         "not_records": ["null", "7", '""', NULLS, "[null]", "[[]]", f"[{NULLS}, 3]"],
-        "missing_keys": ["[{}]", f"[{NULLS.replace('shp_name', 'SHP_NAME')}]", f'[{{"a": {NULLS}}}]'],
+        "missing_keys": ["[{}]", f"[{NULLS.replace('_name', '_NAME')}]", f'[{{"a": {NULLS}}}]'],
         "accepted": ["[]", f"\n [{NULLS}] \n", f"[{{}}, {NULLS}]"],
     }
     expected = [(body, verdict) for verdict, bodies in cases.items() for body in bodies]
@@ -57,7 +57,7 @@ def test_text_fields_take_any_value_as_written(spark):
     values = {
         '" 007 "': " 007 ",
         '""': "",
-        r'"é🏗"': "é🏗",
+        json.dumps("é🏗"): "é🏗",
         r'"\"shp_plant\": 1.50"': '"shp_plant": 1.50',
         "2000": "2000",
         "1.50": "1.50",
@@ -65,7 +65,7 @@ def test_text_fields_take_any_value_as_written(spark):
         "true": "true",
         '{"a":[1]}': '{"a":[1]}',
         '"first", "shp_plant": null': None,
-        r'"first", "shp_plant": "last"': "last",
+        '"first", "shp_plant": "last"': "last",
     }
     body = "[" + ",".join(record(f'"shp_plant": {value}') for value in values) + "]"
     decoded = rows_of(feed_records(responses(spark, body)), "record_no", "plant")

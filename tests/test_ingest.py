@@ -77,7 +77,7 @@ def test_daily_totals_resume_and_rewrite_only_affected_days(spark, store):
     assert incremental.catch_up(totals, log, resumed) == [date(2024, 3, 6)]
     folders = resumed.folders(totals.table)
     with resumed.commit() as commit:
-        totals.apply(log, resumed, commit)
+        totals.apply(log, commit)
 
     assert resumed.folders(totals.table) == folders
     assert resumed.folders(totals.table, ["2024-03-01"]) == untouched
@@ -88,17 +88,18 @@ def test_daily_totals_resume_and_rewrite_only_affected_days(spark, store):
 
 
 def test_compacting_the_version_log_keeps_deletions(spark, store, monkeypatch):
-    monkeypatch.setattr(incremental, "_APPENDS_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr("tarebook.sources.store._MERGED_AT_ONCE", 2)
     totals, left = incremental.daily_totals(), "20240305 100000"
     for edit in (change(2, left=left), change(3, deleted=True), change(1, left=left)):
         with store.commit() as commit:
-            totals.apply(changes(spark, edit), store, commit)
+            totals.apply(changes(spark, edit), commit)
     assert rows_of(store.read(incremental.VERSIONS), "change_id") == [(3,)]
     assert rows_of(store.read(totals.table)) == []
 
 
 def test_exported_files_are_in_order_by_name(spark, tmp_path):
-    rows = [shipment(f"{n:03}", f"20240305 06{n % 7:02}00") for n in range(200)] + [shipment("x", None)]
+    rows = [shipment(f"{n:03}", f"20240305 06{n % 7:02}00") for n in range(200)]
+    rows.append(shipment("x", None))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export.export_in_planning_order(frame(spark, "shipments", rows), f"{tmp_path}/out")
     files = sorted((tmp_path / "out").glob("part-*"))

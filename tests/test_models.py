@@ -136,7 +136,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
         )
 
     rows = [load("normal", n % 3) for n in range(600)] + [shipment("bare", left="20240305 080000")]
-    rows += [load("tare", 0, extra_tare=2), load("balance", 1, lost=1), load("stay", 2, left="230000")]
+    rows += [load("tare", 0, extra_tare=2), load("balance", 1, lost=1)]
+    rows += [load("stay", 2, left="230000")]
     rows += [load("stranger", 0, driver="D9"), load("tare", 0, driver="D8", extra_tare=2)]
     scores = anomalies.weighing_anomaly_scores(frame(spark, "shipments", rows))
     ranked = rows_of(scores, "anomaly_rank", "shipment_no", "main_reason", "driver_code")

@@ -37,7 +37,8 @@ def test_sliced_windows_equal_plain_ones(spark, either_size, by):
     chance = random.Random(1)
     keys = ["hot"] * 6 + [None, None, *"abcdefgh"]
     rows = [(chance.choice(keys), n, chance.choice([None, None, n % 7])) for n in range(400)]
-    table = frame(spark, "k STRING, n INT, v INT", rows + [("gap", n, None) for n in range(400, 500)])
+    rows += [("gap", n, None) for n in range(400, 500)]
+    table = frame(spark, "k STRING, n INT, v INT", rows)
     sliced = ordering.in_order(
         table,
         by,
@@ -62,6 +63,14 @@ def test_sliced_windows_equal_plain_ones(spark, either_size, by):
     assert rows_of(sliced) == rows_of(plain.toDF(*sliced.columns))
 
 
+def test_a_mass_of_copies_is_numbered_by_many_tasks(spark, as_if_huge):
+    with configured(spark, UNMERGED_PARTITIONS):
+        rows = spark.range(20_000).selectExpr("'copy' AS k")
+        numbered = measure(ordering.in_order(rows, [], ["k"], place=ordering.row_number()))
+    assert rows_of(numbered.rows, "place") == [(n + 1,) for n in range(20_000)]
+    assert largest_share_of_a_task(numbered.rows) < 0.25
+
+
 def test_one_large_group_is_numbered_by_many_tasks(spark, as_if_huge):
     with configured(spark, UNMERGED_PARTITIONS):
         rows = spark.range(20_000).selectExpr("'hot' AS k", "id")
@@ -73,7 +82,8 @@ def test_one_large_group_is_numbered_by_many_tasks(spark, as_if_huge):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, either_size, how):
-    rows = frame(spark, "k INT, n INT", [(k, n % 3) for n, k in enumerate([1] * 200 + [2, 3, None])])
+    keys = [1] * 200 + [2, 3, None]
+    rows = frame(spark, "k INT, n INT", [(k, n % 3) for n, k in enumerate(keys)])
     table = frame(spark, "k INT, v STRING", [(1, "a"), (1, "b"), (2, "c"), (4, "d"), (None, "e")])
     assert rows_of(lookup(rows, table, ["k"], how)) == rows_of(rows.join(table, "k", how))
 
@@ -111,7 +121,9 @@ def test_overlapping_pairs(spark, either_size, spans):
     pairs = overlapping_pairs(frame(spark, SPANS, spans), ["k"], "opened", "closed")
     numbers = pairs.selectExpr("least(earlier.n, later.n)", "greatest(earlier.n, later.n)")
     assert rows_of(numbers) == [
-        (a[1], b[1]) for a, b in combinations(spans, 2) if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]
+        (a[1], b[1])
+        for a, b in combinations(spans, 2)
+        if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]
     ]
 
 

@@ -57,7 +57,7 @@ def shipments(spark):
 
 @pytest.fixture(scope="module")
 def plants(spark):
-    return frame(spark, "plant STRING, plant_label STRING", [("2000", "North & East"), ("9", "Idle")])
+    return frame(spark, "plants", [("2000", "North & East"), ("9", "Idle")])
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,26 @@ def test_consolidated_status(report):
     ]
 
 
+def test_an_unreadable_weigh_in_is_quarantined_and_not_counted_as_waiting(spark, report, store):
+    rows = frame(spark, "shipments", [*CASE, shipment("z", entered="00000000 000000")])
+    status = tables.screened_status(rows, RUN, store)
+    assert rows_of(status) == rows_of(report.table(tables.STATUS_CONSOLIDATED))
+    assert rows_of(store.read(QUARANTINE), "shipment_no", "malformed_steps") == [("z", "weighin")]
+
+
+def test_the_status_is_offered_under_its_headers(shipments, plants):
+    shown = tables.status_display(shipments, plants, RUN, with_headers=True)
+    assert shown.columns[3:] == list(tables.STATUS_HEADERS.values())
+    assert rows_of(shown)[-1] == ("9", "Idle", 1, "Total", "", "", "", "")
+
+
+def test_a_fractional_bagged_sum_is_logged_and_left_blank(spark, caplog):
+    half = shipment("f", *GONE, division="01", customer_name="Half", planned_qty=0.5)
+    table = tables.CUSTOMER_DELIVERIES.build(frame(spark, "shipments", [half]), RUN)
+    assert rows_of(table, "qty_bagged") == [(None,)]
+    assert "1000 / Half / M / 0.500" in caplog.text
+
+
 def test_status_by_plant(report):
     assert rows_of(report.table(tables.STATUS_BY_PLANT)) == [
         ("1000", 1, "BAG-A", 15, 2, 1, 1, False),
@@ -121,7 +141,12 @@ def test_sections_blank_zeros_except_for_packers(report, plants):
         ["B&amp;B &lt;Ltd&gt;", "BAG-A", "30", "", ""],
         ["Gamma", "", "", "BULK-A", ""],
     ]
-    assert cells_of(sections[5][4]) == [["Packer id", "Qty"], ["P10", "6"], ["P3", "49"], ["P4", "0"]]
+    assert cells_of(sections[5][4]) == [
+        ["Packer id", "Qty"],
+        ["P10", "6"],
+        ["P3", "49"],
+        ["P4", "0"],
+    ]
 
 
 def test_one_html_table_per_group_up_to_a_size(report, monkeypatch):
@@ -156,14 +181,16 @@ def test_even_an_unused_column_must_be_present(shipments):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(CASE), max_size=40))
 def test_the_total_is_the_sum_of_its_details(spark, rows):
-    *details, total = rows_of(tables.STATUS_CONSOLIDATED.build(frame(spark, "shipments", rows), RUN))
+    status = tables.STATUS_CONSOLIDATED.build(frame(spark, "shipments", rows), RUN)
+    *details, total = rows_of(status)
     assert total[1:] == ("Total", *(sum(row[n] for row in details) for n in range(2, 6)), True)
 
 
 def test_the_command_line_publishes_the_page_and_files_the_faults(spark, tmp_path):
     fraction = shipment("f", *GONE, division="01", customer_name="Half", planned_qty=0.5)
     unreadable = shipment("z", entered="00000000 000000")
-    records = [{k: row.get(f) for f, k in FEED_KEYS.items()} for row in (*CASE, fraction, unreadable)]
+    rows = (*CASE, fraction, unreadable)
+    records = [{key: row.get(field) for field, key in FEED_KEYS.items()} for row in rows]
     landing, target = tmp_path / "landing", tmp_path / "out" / "status.html"
     landing.mkdir()
     (landing / "morning.json").write_text(json.dumps(records, default=float, indent=1))
@@ -185,7 +212,8 @@ def test_the_command_line_publishes_the_page_and_files_the_faults(spark, tmp_pat
     assert shown[0][-1] == ["Total", "15", "2", "10", "10"]
     assert shown[4][-1] == ["Half", "M", "", "", ""]
     faults = Store(spark, f"{target}.faults")
-    assert rows_of(faults.read(REJECTED_RESPONSES), "response_id", "verdict") == [(7, "not_records")]
+    rejected = faults.read(REJECTED_RESPONSES)
+    assert rows_of(rejected, "response_id", "verdict") == [(7, "not_records")]
     assert rows_of(faults.read(QUARANTINE), "shipment_no", "malformed_steps") == [("z", "weighin")]
     assert rows_of(faults.read(page.FRACTIONAL_SUMS)) == [("1000", "Half", "M", 0.5)]
     assert len(rows_of(archive.archive_contents(Store(spark, f"{tmp_path}/archive")))) == 7

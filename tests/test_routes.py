@@ -30,7 +30,10 @@ def test_a_much_driven_bend_is_usual_and_a_rare_one_is_not(spark):
         shipment(truck, left="20240305 080000", truck_number=truck, customer_no="C")
         for truck in [*DRIVES, "no tracker"]
     ]
-    places = [(1, "Site", "customer", "C", 20.0, 1.5, 200), (2, "Pump", "fuel", None, 19.9, 1.25, 200)]
+    places = [
+        (1, "Site", "customer", "C", 20.0, 1.5, 200),
+        (2, "Pump", "fuel", None, 19.9, 1.25, 200),
+    ]
     judged = route_deviations(
         frame(spark, "shipments", loads),
         frame(spark, "gps_points", [(n, *fix) for n, fix in enumerate(fixes)]),
@@ -47,7 +50,8 @@ def test_a_much_driven_bend_is_usual_and_a_rare_one_is_not(spark):
 
 
 def test_every_completed_trip_is_a_confirmed_delivery(spark, data_dir):
-    judged = rows_of(queries.route_deviations(spark, data_dir), "truck_number", "arrived_at", "verdict")
+    trips = queries.route_deviations(spark, data_dir)
+    judged = rows_of(trips, "truck_number", "arrived_at", "verdict")
     confirmed = queries.delivery_confirmation(spark, data_dir).where("outcome = 'confirmed'")
     arrivals = {(truck, time) for truck, time, verdict in judged if verdict != "never_arrived"}
     assert arrivals and arrivals <= set(rows_of(confirmed, "truck_number", "arrived_at"))

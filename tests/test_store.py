@@ -32,6 +32,26 @@ def test_replacing_partitions_empties_those_without_new_rows(spark, store):
     assert rows_of(reopened.read(DAYS)) == [("01", 1), ("02", 20)]
     assert reopened.folders(DAYS, ["01"]) == untouched
     assert rows_of(reopened.read(DAYS, ["03"])) == []
+    unused = [Path(path).name for path in reopened.unused_paths()]
+    assert unused == ["0000000001.json", "day=02", "day=03"]
+
+
+def test_appends_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr("tarebook.sources.store._MERGED_AT_ONCE", 2)
+    folder_counts = []
+    for n in range(7):
+        with store.commit() as commit:
+            commit.append(DAYS, days(spark, ("01", n)))
+        folder_counts.append(len(store.folders(DAYS)))
+    assert folder_counts == [1, 1, 2, 1, 2, 2, 3]
+    assert rows_of(store.read(DAYS)) == [("01", n) for n in range(7)]
+
+
+def test_rows_of_another_shape_cannot_join_a_table(spark, store):
+    with store.commit() as commit:
+        commit.append(LOG, days(spark, ("01", 1)))
+    with pytest.raises(ValueError, match="has the columns"), store.commit() as commit:
+        commit.append(LOG, spark.range(1))
 
 
 def test_partition_values_come_back_exactly(spark, store):
@@ -54,7 +74,7 @@ def test_a_failed_commit_changes_no_table_and_no_note(spark, store):
     for view in (store, Store(spark, store.root)):
         assert rows_of(view.read(LOG)) == [("01", 1)]
         assert view.notes == {}
-    assert len(store.superseded(LOG)) == 1
+    assert len([path for path in store.unused_paths() if "/log/" in path]) == 1
     with pytest.raises(FileNotFoundError):
         store.read(DAYS)
 

@@ -60,7 +60,7 @@ def stop_and_restart(job):
 def test_a_batch_delivered_again_is_not_appended_again(changes, store):
     log = Table("log")
     changes.deliver(change(1))
-    job = LiveJob(changes.stream, store, lambda batch, _, commit: commit.append(log, batch))
+    job = LiveJob(changes.stream, store, lambda batch, commit: commit.append(log, batch))
     job = stop_and_restart(job)
     changes.deliver(change(2))
     job.catch_up()
@@ -77,7 +77,8 @@ def test_a_deletion_outlives_a_restart_and_a_stale_edit(changes, store):
 
 
 def test_the_board_drops_rows_that_an_edit_empties(spark, changes, store):
-    command = ["live", "status-board", store.root, f"--inbox={changes.folder}", "--as-of=2024-03-05"]
+    command = ["live", "status-board", store.root, f"--inbox={changes.folder}"]
+    command.append("--as-of=2024-03-05")
     board = totals.status_board(STORED_RUN).table
     changes.deliver(change(1, planned_qty=10))
     cli.main(command)
