@@ -1,8 +1,8 @@
 """Additive models over the traits of a row, such as `plant=2000` or `hour=7`.
 
-Each of the most common traits gets one coefficient, shrunk towards 0 the rarer it is. A null,
-rare or unseen trait simply adds nothing, so every row can be scored and the model has a fixed
-size whatever the data holds.
+Each of the most common traits gets one coefficient, shrunk towards 0 the rarer it is. A null
+is a value like any other, and a rare or unseen trait adds nothing. Every row can thus be scored,
+and the model has a fixed size whatever the data holds.
 """
 
 from collections.abc import Mapping
@@ -20,6 +20,9 @@ from tarebook.functions.columns import exprs
 from tarebook.operators.sizing import Measured, measure
 from tarebook.sources.tables import parameter_table
 
+# Later passes only refine the coefficients of rare traits, which hardly move the estimates.
+_MAX_PASSES = 25
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -50,7 +53,7 @@ class EffectsModel:
         penalty = self.shrinkage / cases.facts["weight"]
         shared = {"weightCol": "weight", "standardization": False}
         if self.is_chance:
-            learner = LogisticRegression(regParam=penalty, tol=1e-4, **shared)
+            learner = LogisticRegression(regParam=penalty, maxIter=_MAX_PASSES, **shared)
         else:
             # This learner divides the penalty by the label's spread.
             learner = LinearRegression(regParam=penalty * cases.facts["spread"], **shared)
@@ -66,8 +69,8 @@ class EffectsModel:
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
     def _with_traits(self, rows: DataFrame) -> DataFrame:
-        traits = ", ".join(f"concat('{name}=', {value})" for name, value in self.traits.items())
-        return rows.withColumn("traits", F.expr(f"array_compact(array({traits}))"))
+        traits = ", ".join(f"concat_ws('=', '{name}', {sql})" for name, sql in self.traits.items())
+        return rows.withColumn("traits", F.expr(f"array({traits})"))
 
     def _cases(self, rows: DataFrame) -> Measured:
         """Merge rows with equal traits into weighted cases, which leaves the fit unchanged."""
