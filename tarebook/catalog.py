@@ -39,14 +39,14 @@ def plain_sql(query: Query) -> str | None:
     The statement lies in the `sql` folder beside the query and shares no code with it, so the
     tests use it as a second opinion. `{{package/name}}` stands for another such statement.
     """
-    try:
-        return _statement(query.__module__.split(".")[1], query.__name__)
-    except FileNotFoundError as missing:
-        if missing.filename.endswith(f"{query.__name__}.sql"):
-            return None
-        raise
+    package = query.__module__.split(".")[1]
+    return _statement(package, query.__name__) if _file(package, query.__name__).is_file() else None
+
+
+def _file(package: str, name: str):
+    return resources.files(f"tarebook.{package}") / "sql" / f"{name}.sql"
 
 
 def _statement(package: str, name: str) -> str:
-    text = (resources.files(f"tarebook.{package}") / "sql" / f"{name}.sql").read_text("utf-8")
+    text = _file(package, name).read_text("utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{_statement(*include.groups())})", text)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import is_instance_of
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,12 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
         given = self._hadoop("fs.Path")(path)
         self._files = given.getFileSystem(self._settings)
         self._path = self._files.makeQualified(given)
-        if self._files.getScheme() == "file":
+        if is_instance_of(self._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
             # Without checksum files beside it, a local file is replaced by one atomic rename.
             self._files = self._files.getRawFileSystem()
 
@@ -89,7 +91,7 @@ class Location:
         if self._files.rename(self._path, target._path):
             return
         modes = self._hadoop("fs.Options$Rename")
-        overwrite = self._spark.sparkContext._gateway.new_array(modes, 1)
+        overwrite = self._gateway.new_array(modes, 1)
         overwrite[0] = modes.OVERWRITE
         context = self._hadoop("fs.FileContext").getFileContext(self._path.toUri(), self._settings)
         context.rename(self._path, target._path, overwrite)
@@ -99,7 +101,7 @@ class Location:
         self._files.delete(self._path, True)
 
     def _hadoop(self, name: str):
-        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
 
 def publish_lines(lines: DataFrame, path: str, head: str = "", tail: str = "") -> None:

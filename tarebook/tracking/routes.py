@@ -15,7 +15,7 @@ from tarebook.functions.geo import EARTH_RADIUS_KM, HERE, bearing, distance_km
 from tarebook.functions.times import hours_between
 from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import following_known, in_order, previous_known
-from tarebook.operators.sizing import checkpoint
+from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.operators.spatial import points_in_circles
 from tarebook.tracking.deliveries import LOAD, TRIP, customer_sites, departed_loads, with_arrivals
 from tarebook.tracking.tracks import MAX_SILENCE, MAX_SPEED_KMH, track, usable_locations
@@ -49,19 +49,20 @@ class RouteRules:
 def route_deviations(
     shipments: DataFrame, points: DataFrame, locations: DataFrame, rules: RouteRules = RouteRules()
 ) -> DataFrame:
-    """One row per tracked load, with the `verdict` usual, deviated or never_arrived.
+    """A `verdict` on each tracked load whose customer has a site: usual, deviated or never_arrived.
 
     `detour_km` is the furthest that an off-route point lies from the direct line, and
     `via_service_stop` says that the detour took in a saved fuel or parking location. A truck
     that leaves with several loads is followed to the first site that it reaches.
     """
     tracks = checkpoint(track(points).drop("speed_kmh"))
-    sites = customer_sites(locations)
+    sites = measure(customer_sites(locations))
     named = departed_loads(shipments).where(known("plant")).select(*LOAD, "plant")
     trackers = tracks.select("truck_number").distinct()
-    loads = checkpoint(lookup(named, trackers, ["truck_number"], "semi").distinct())
+    addressed = lookup(named, sites.select("customer_no"), ["customer_no"], "semi")
+    loads = checkpoint(lookup(addressed, trackers, ["truck_number"], "semi").distinct())
     trips = (
-        with_arrivals(loads, tracks, sites)
+        with_arrivals(loads, tracks, sites.rows)
         .groupBy(*_TRIP_KEY)
         .agg(F.expr("min(struct(arrived_at IS NULL, arrived_at, location_id, plant)) AS first"))
         .select(*_TRIP_KEY, "first.arrived_at", "first.location_id", "first.plant")
@@ -131,7 +132,7 @@ def _too_fast(start: str, end: str) -> Column:
     return km > hours_between(f"{start}.recorded_at", f"{end}.recorded_at") * MAX_SPEED_KMH
 
 
-def _with_detour(driven: DataFrame, sites: DataFrame) -> DataFrame:
+def _with_detour(driven: DataFrame, sites: Measured) -> DataFrame:
     """Add each point's `detour_km` from the line between its plant and its site.
 
     A plant lies where its trucks typically are when weighed out, so it need not be listed.
@@ -139,7 +140,7 @@ def _with_detour(driven: DataFrame, sites: DataFrame) -> DataFrame:
     gates = driven.groupBy("plant").agg(
         *exprs(*(f"percentile_approx(at_the_scale.{a}, 0.5) AS {g}" for a, g in zip(HERE, _GATE)))
     )
-    centres = sites.select("location_id", *HERE).toDF("location_id", *_SITE)
+    centres = sites.select("location_id", **dict(zip(_SITE, HERE)))
     placed = lookup(lookup(driven.where("NOT is_jump"), gates, ["plant"]), centres, ["location_id"])
     across = f"abs({EARTH_RADIUS_KM} * asin(sin(from_gate / {EARTH_RADIUS_KM}) * sin(angle)))"
     alongside = "from_gate * cos(angle) BETWEEN 0 AND direct"

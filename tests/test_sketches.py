@@ -1,11 +1,16 @@
 """Approximate answers against exact ones, on inputs large enough to overflow the sketches."""
 
 import math
+from collections import Counter
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tarebook.analytics import queries, sketches
 from tarebook.analytics.baskets import material_pairs
+from tarebook.operators.lifecycle import sound
+from tarebook.sources.tables import read_shipments
 from tests.support import frame, rows_of, shipment
 
 
@@ -63,13 +68,44 @@ def test_heavy_customers_stand_out_from_a_long_tail(spark):
     assert abs(estimates["third"] - 50_000) <= 300 and abs(estimates["one percent"] - 1500) <= 300
 
 
-def test_sketch_queries_run_on_the_sample(spark, data_dir):
-    fleet = rows_of(queries.approx_active_fleet(spark, data_dir), "departures", "trucks_7_days")
-    waits = rows_of(queries.approx_wait_percentiles(spark, data_dir))
-    heavy = rows_of(queries.approx_heavy_customers(spark, data_dir))
-    assert fleet and all(departures > 0 and trucks >= 0 for departures, trucks in fleet)
-    assert waits and all(p50 <= p90 <= p99 for *_, p50, p90, p99 in waits)
-    assert heavy and all(rows >= 0.005 * plant_rows for *_, rows, plant_rows in heavy)
+@pytest.fixture(scope="module")
+def sample(spark, data_dir):
+    return sound(read_shipments(spark, data_dir)).toPandas()
+
+
+def test_active_fleet_on_the_sample(spark, data_dir, sample):
+    days = sample.weighout_datetime.dt.normalize()
+    estimates = rows_of(queries.approx_active_fleet(spark, data_dir))
+    assert len(estimates) == sample.groupby(["plant", days]).ngroups
+    for plant, day, departures, *distinct in estimates:
+        age = (pd.Timestamp(day) - days[sample.plant == plant]).dt.days
+        week = sample.loc[age.index[age.between(0, 6)]]
+        exact = [len(set(week[name]) - {None, ""}) for name in ("truck_number", "customer_no")]
+        assert (departures, distinct) == ((age == 0).sum(), pytest.approx(exact, rel=0.03))
+
+
+def test_wait_percentiles_on_the_sample(spark, data_dir, sample):
+    waits = (sample.weighin_datetime - sample.planning_datetime).dt.total_seconds()
+    groups = waits[waits >= 0].groupby([sample.plant, sample.planning_datetime.dt.hour])
+    estimates = rows_of(queries.approx_wait_percentiles(spark, data_dir))
+    assert len(estimates) == groups.ngroups
+    for plant, hour, count, *percentiles in estimates:
+        exact = sorted(groups.get_group((plant, hour)))
+        assert count == len(exact)
+        for share, seconds in zip((0.5, 0.9, 0.99), percentiles):
+            first, last = math.floor((share - 0.001) * count), math.ceil((share + 0.001) * count)
+            assert seconds in exact[max(first - 1, 0) : last]
+
+
+def test_heavy_customers_on_the_sample(spark, data_dir):
+    named = read_shipments(spark, data_dir).where("plant IS NOT NULL AND customer_no <> ''")
+    pairs = rows_of(named, "plant", "customer_no")
+    exact, per_plant = Counter(pairs), Counter(plant for plant, _ in pairs)
+    found = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_customers(spark, data_dir))}
+    assert {key for key, rows in exact.items() if rows >= 0.01 * per_plant[key[0]]} <= found.keys()
+    for key, (estimate, plant_rows) in found.items():
+        assert plant_rows == per_plant[key[0]] and exact[key] >= 0.005 * plant_rows
+        assert abs(estimate - exact[key]) <= 0.002 * plant_rows
 
 
 def test_baskets_larger_than_one_chunk_give_every_pair_once(spark):
