@@ -18,7 +18,10 @@ from tarebook.schema import BAGGED
 def packer_shift_output(
     shipments: DataFrame, shift_hours: int = 8, first_shift_hour: int = 6
 ) -> DataFrame:
-    """Each packer's departures per shift, with its share of and rank in the plant's output."""
+    """Each packer's departures per shift, with its share of and rank in the plant's output.
+
+    The windows run after the aggregate, over one row per loading line of a plant.
+    """
     shift_start = period_start("weighout_datetime", shift_hours * HOUR, first_shift_hour * HOUR)
     loads = departures(shipments).withColumn("shift_start", shift_start)
     shift = "PARTITION BY plant, shift_start"

@@ -123,7 +123,7 @@ def _archive(report: Report, args: argparse.Namespace) -> None:
 
 def _keep_live(job: LiveJob, args: argparse.Namespace) -> None:
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.run(processingTime=args.every)
     else:
         job.catch_up()
 

@@ -19,11 +19,10 @@ def filled(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{column} IS NOT NULL AND {column} <> ''" for column in columns))
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def compute_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
 
-    After `withColumns`, Spark would copy an expression into every filter that mentions it. It
+    After `withColumn`, Spark would copy the expression into every filter that mentions it. It
     does not look through a generator, while filters on other columns still reach the scan.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(column)))

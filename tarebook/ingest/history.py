@@ -7,7 +7,7 @@ from tarebook.functions.columns import filled
 from tarebook.functions.times import parse_record_stamp
 from tarebook.ingest.merging import Batch, replace_keys, set_aside
 from tarebook.operators.ordering import following, in_order, row_number
-from tarebook.operators.sizing import checkpoint
+from tarebook.operators.sizing import measure
 from tarebook.schema import FIELDS
 from tarebook.sources.store import Store, Table
 
@@ -27,10 +27,10 @@ def record_history(changes: DataFrame, store: Store) -> None:
     is_usable = filled("shipment_no") & F.col("valid_from").isNotNull()
     batch = Batch.of(stamped.where(is_usable).selectExpr(*_VERSION), "shipment_no")
     stored = batch.matching(store.read(HISTORY, like=batch.rows)).selectExpr(*_VERSION)
-    revised = checkpoint(with_periods(batch.rows.union(stored)))
+    # No version is ever removed, so the revised rows cover the partitions of the old ones.
+    revised = measure(with_periods(batch.rows.union(stored)), touched=HISTORY.partitions())
     with store.commit() as commit:
-        # No version is ever removed, so the revised rows cover the partitions of the old ones.
-        replace_keys(commit, HISTORY, batch, old=revised.limit(0), new=revised)
+        replace_keys(commit, HISTORY, batch, revised.rows, revised.facts["touched"])
         set_aside(commit, stamped.where(~is_usable).drop("valid_from"))
 
 

@@ -142,17 +142,19 @@ def catch_up(totals: LiveTotals, changes: DataFrame, store: Store) -> list[date]
     Each finished day is recorded with its number of changes. A later run skips it, unless more
     changes have arrived for it since.
     """
-    arrivals = dict(changes.groupBy(F.expr("date(received_at)")).count().collect())
     finished = store.notes.get("finished_days", {})
-    remaining = sorted(day for day, rows in arrivals.items() if finished.get(str(day)) != rows)
-    for day in remaining:
-        midnight = f"TIMESTAMP_NTZ '{day}'"
-        arrived = f"received_at >= {midnight} AND received_at < {midnight} + INTERVAL 1 DAY"
-        finished = finished | {str(day): arrivals[day]}
+    arrivals = changes.groupBy(F.expr("date(received_at) AS day")).agg(
+        *exprs("count(*) AS changes", "min(change_id)", "max(change_id)")
+    )
+    remaining = sorted(a for a in arrivals.collect() if finished.get(str(a.day)) != a.changes)
+    for day, count, first_id, last_id in remaining:
+        # Ids are given on arrival, so their range lets the scan skip the other days' files.
+        arrived = f"change_id BETWEEN {first_id} AND {last_id} AND date(received_at) = DATE '{day}'"
+        finished = finished | {str(day): count}
         with store.commit() as commit:
             totals.apply(changes.where(arrived), commit)
             commit.notes["finished_days"] = finished
     if store.version == 0:
         with store.commit() as commit:
             totals.apply(changes, commit)
-    return remaining
+    return [arrival.day for arrival in remaining]

@@ -38,7 +38,7 @@ class Batch:
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the batch's keys.
 
-        The range of the keys reaches the scan. Keys are issued in order, so it usually rules out
+        The range of the keys reaches the scan. Where keys are issued in order, it rules out
         all but the latest files.
         """
         in_range = F.col(self.key).between(self.facts["least"], self.facts["greatest"])
@@ -49,19 +49,13 @@ class Batch:
         return lookup(stored, self.measured.select(self.key), [self.key], "anti")
 
 
-def partitions_of(table: Table, rows: DataFrame) -> Collection[str]:
-    """The partitions that these rows belong in; there are no more of them than days."""
-    return rows.agg(F.collect_set(table.partition())).first()[0]
-
-
 def replace_keys(
-    commit: Commit, table: Table, batch: Batch, old: DataFrame, new: DataFrame
+    commit: Commit, table: Table, batch: Batch, new: DataFrame, touched: Collection[str]
 ) -> None:
-    """Put `new` in the place of `old`, which are all the stored rows with the batch's keys.
+    """Put `new` in the place of the stored rows with the batch's keys.
 
-    Only the partitions that lose or gain a row are read and written.
+    Only the `touched` partitions, those that lose or gain a row, are read and written.
     """
-    touched = partitions_of(table, new.unionByName(old))
     kept = batch.others(commit.store.read(table, touched, like=new))
     commit.replace(table, new.unionByName(kept), touched)
 

@@ -33,9 +33,11 @@ def merge_changes(changes: DataFrame, store: Store) -> None:
         stored.withColumn("is_stored", F.lit(True))
     )
     winners = winning_versions(contenders, f"struct({NEWEST}, is_stored)")
-    applied = Batch.of(winners.where("NOT is_stored").drop("is_stored"), "shipment_no")
+    arriving = winners.where("NOT is_stored").drop("is_stored")
+    applied = Batch.of(arriving, "shipment_no", gaining=SHIPMENTS.partitions())
+    [losing] = applied.matching(stored).agg(SHIPMENTS.partitions()).first()
     with store.commit() as commit:
-        replace_keys(commit, SHIPMENTS, applied, applied.matching(stored), applied.rows)
+        replace_keys(commit, SHIPMENTS, applied, applied.rows, losing + applied.facts["gaining"])
         set_aside(commit, changes.where(~filled("shipment_no")))
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.operators.sizing import Measured, checkpoint, measure
-from tarebook.session import broadcast_bytes, rows_per_task
+from tarebook.session import broadcast_bytes, rows_per_task, shuffle_partitions
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
-_SAMPLES_PER_TASK = 100
+_SAMPLES_PER_SALT = 100
 
 
 def lookup(
@@ -29,16 +29,38 @@ def lookup(
     if measured.bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(measured.rows), list(on), how)
     partners = measured.rows.select(*on).distinct() if how in ("semi", "anti") else measured.rows
-    return _salted_join(rows, partners, list(on), how)
+    salted, copied = _salt(rows, partners, list(on), rows_per_task(rows.sparkSession))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], most_per_key: int) -> DataFrame:
+    """Full outer join of sides that each have up to about `most_per_key` rows under one key.
+
+    If that allows a key more pairs than a task should make, the large keys are split.
+    """
+    spark, keys = left.sparkSession, list(on)
+    if most_per_key**2 <= rows_per_task(spark):
+        return left.join(right, keys, "full")
+    salted, copied = _salt(left, right, keys, max(1, rows_per_task(spark) // most_per_key))
+    # The sides are small beside their pairs, so their partitions must not be merged by size.
+    dealt = salted.repartition(shuffle_partitions(spark), *keys, "_salt")
+    return (
+        dealt.join(copied, [*keys, "_salt"], "left")
+        .drop("_salt")
+        .unionByName(right.join(left, keys, "anti"), allowMissingColumns=True)
+    )
 
 
 def align(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Put aggregates side by side, keeping every key that any of them has."""
+    """Put aggregates with one row per key side by side, keeping every key that any of them has."""
     return reduce(lambda left, right: left.join(right, list(on), "full"), frames)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: JoinKind) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+def _salt(
+    rows: DataFrame, table: DataFrame, on: list[str], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of several `_salt` values, and the table's rows them all."""
+    hot_keys = F.broadcast(_hot_keys(rows, on, rows_per_salt))
     # The partition number separates exact copies, and unlike a random number it is the same
     # when a lost task is run again.
     row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
@@ -50,18 +72,18 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: JoinKind
     copied = table.join(hot_keys, on, "left").withColumn(
         "_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
     )
-    return salted.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return salted.drop("_salts"), copied.drop("_salts")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The heaviest keys in a sample, and how many tasks each needs. Others join unsalted."""
-    budget = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_TASK / budget)
+def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame:
+    """The heaviest keys in a sample, and how many salts each needs. Others join unsalted."""
+    fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
+    salts = f"least(ceil(count(*) / {fraction * rows_per_salt}D), {_MAX_SALTS})"
     return checkpoint(
         rows.select(*on)
         .sample(fraction, seed=0)
         .groupBy(*on)
-        .agg(F.expr(f"least(ceil(count(*) / {fraction * budget}D), {_MAX_SALTS}) AS _salts"))
+        .agg(F.expr(f"{salts} AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)

@@ -27,10 +27,16 @@ MALFORMED_STEPS = "concat_ws(',', {}) AS malformed_steps".format(
 
 
 def with_times(shipments: DataFrame) -> DataFrame:
-    """Add `planning_datetime`, `weighin_datetime` and `weighout_datetime`, null unless valid."""
-    numbers = {f"_{step}": packed_number(f"{step}_date", f"{step}_time") for step in STEPS}
-    times = {f"{step}_datetime": timestamp_from_number(f"_{step}") for step in STEPS}
-    return compute_once(shipments.withColumns(numbers), **times).drop(*numbers)
+    """Add `planning_datetime`, `weighin_datetime` and `weighout_datetime`, null unless valid.
+
+    The weigh-out is parsed first. Most filters are on it, and then spare the other two.
+    """
+    times = [f"{step}_datetime" for step in STEPS]
+    rows = shipments
+    for step in reversed(STEPS):
+        rows = rows.withColumn("_packed", packed_number(f"{step}_date", f"{step}_time"))
+        rows = compute_once(rows, f"{step}_datetime", timestamp_from_number("_packed"))
+    return rows.selectExpr(f"* EXCEPT (_packed, {', '.join(times)})", *times)
 
 
 def sound(shipments: DataFrame) -> DataFrame:

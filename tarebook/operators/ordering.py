@@ -167,7 +167,7 @@ def _with_slice(rows: DataFrame, cuts: Column, slices: int) -> DataFrame:
         is_beyond = F.get(cuts, further - 1) < F.col("_key")
         rows = rows.withColumn("_below", F.when(is_beyond, further).otherwise(F.col("_below")))
     # A filter on the slice must not be pushed through these steps: each would triple its size.
-    return compute_once(rows, _slice=F.col("_below"))
+    return compute_once(rows, "_slice", F.col("_below"))
 
 
 def _carries(sliced: DataFrame, cuts: Column, outputs: dict[str, SlicedWindow]) -> DataFrame:

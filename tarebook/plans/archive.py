@@ -70,12 +70,13 @@ def backfill_status(
     remaining = [day for day in days if finished.get(day.isoformat()) != history]
     if not remaining:
         return []
-    tally = checkpoint(_tally_by_days(shipments))
+    tally = checkpoint(_in_lookback_of(_tally_by_days(shipments), remaining, history))
     for start in range(0, len(remaining), days_per_commit):
-        chunk = [day.isoformat() for day in remaining[start : start + days_per_commit]]
-        finished = finished | dict.fromkeys(chunk, history)
+        chunk = remaining[start : start + days_per_commit]
+        partitions = [day.isoformat() for day in chunk]
+        finished = finished | dict.fromkeys(partitions, history)
         with store.commit() as commit:
-            commit.replace(END_OF_DAY_STATUS, _status_on(tally, chunk, history), partitions=chunk)
+            commit.replace(END_OF_DAY_STATUS, _status_on(tally, chunk, history), partitions)
             commit.notes["backfilled"] = finished
     return remaining
 
@@ -94,11 +95,15 @@ def _tally_by_days(shipments: DataFrame) -> DataFrame:
     )
 
 
-def _status_on(tally: DataFrame, days: list[str], history: int) -> DataFrame:
-    in_reports = f"sequence(0, {history})"
+def _in_lookback_of(tally: DataFrame, days: list[date], history: int) -> DataFrame:
+    return tally.where(f"planning_day BETWEEN DATE '{days[0]}' - {history} AND DATE '{days[-1]}'")
+
+
+def _status_on(tally: DataFrame, days: list[date], history: int) -> DataFrame:
+    dates = ", ".join(f"DATE '{day}'" for day in days)
     return (
-        tally.where(f"planning_day BETWEEN DATE '{days[0]}' - {history} AND DATE '{days[-1]}'")
-        .selectExpr("*", f"explode({in_reports}) AS age")
+        _in_lookback_of(tally, days, history)
+        .selectExpr("*", f"explode(sequence(0, {history})) AS age")
         .selectExpr(
             "*",
             "planning_day + age AS report_date",
@@ -106,7 +111,7 @@ def _status_on(tally: DataFrame, days: list[str], history: int) -> DataFrame:
             "weighin_day <=> report_date AS is_inside",
             "weighout_day <=> report_date AS is_departed",
         )
-        .where(f"report_date IN ({', '.join(f'DATE {day!r}' for day in days)})")
+        .where(f"report_date IN ({dates})")
         .where(IS_ACTIVE)
         .groupBy("report_date", "plant", "material")
         .agg(

@@ -157,8 +157,7 @@ def cast_exact_integer(
 
 def join_bagged_bulk(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
     """Each customer's bagged sums paired with its bulk sums."""
-    departed = filter_departed_today(spark, data_dir, run)
-    return tables.join_bagged_bulk(_customer_sums(departed, BAGGED), _customer_sums(departed, BULK))
+    return tables.customer_pairs(filter_departed_today(spark, data_dir, run))
 
 
 def join_status_metrics(

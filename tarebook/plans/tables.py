@@ -18,7 +18,7 @@ from tarebook.operators.cohorts import (
     scan_lookback,
 )
 from tarebook.operators.display import blank_nulls, blank_zeros, fill_zero, order_report_rows
-from tarebook.operators.joins import align
+from tarebook.operators.joins import pair_up
 from tarebook.operators.lifecycle import IS_MALFORMED, MALFORMED_STEPS, TIME_FIELDS, with_times
 from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.totals import TOTAL_LABEL, sum_qty_by_customer, sum_qty_by_packer
@@ -104,10 +104,15 @@ def customer_rows(rows: DataFrame, run: ReportRun) -> DataFrame:
 
 
 def customer_pairs(departed: DataFrame) -> DataFrame:
-    """Departures per plant and customer, bagged beside bulk. Fractional bagged sums are logged."""
+    """Pair each of a customer's bagged sums with each of its bulk sums in the same plant.
+
+    Quantities repeat across the pairs, so the result is for reading and must not be summed. A
+    fractional bagged sum is null, and is logged as an error.
+    """
     fraction = f"if({_IS_FRACTIONAL}, concat_ws(' / ', plant, customer_name, material, qty), NULL)"
     sums = measure(
         sum_qty_by_customer(departed),
+        materials=F.expr("approx_count_distinct(material, 0.1)"),
         fractions=F.expr(f"count({fraction})"),
         example=F.expr(f"min({fraction})"),
     )
@@ -116,25 +121,15 @@ def customer_pairs(departed: DataFrame) -> DataFrame:
             "%(fractions)d bagged sums are not whole and are left blank, such as %(example)s",
             sums.facts,
         )
-    return join_bagged_bulk(filter_division(sums.rows, BAGGED), filter_division(sums.rows, BULK))
-
-
-def join_bagged_bulk(bagged: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Pair each of a customer's bagged sums with each of its bulk sums in the same plant.
-
-    Quantities repeat across the pairs, so the result is for reading and must not be summed.
-    """
-    on = ["plant", "customer_name"]
-    paired = align(
-        [
-            bagged.selectExpr(*on, "material AS bagged_material", "qty AS qty_bagged"),
-            bulk.selectExpr(*on, "material AS bulk_material", "qty AS qty_bulk"),
-        ],
-        on,
-    )
-    return fill_zero(paired, ["qty_bagged"]).withColumn(
-        "qty_bagged", cast_exact_integer("qty_bagged")
+    customer = ("plant", "customer_name")
+    bagged, bulk = (
+        filter_division(sums.rows, division).selectExpr(
+            *customer, f"material AS {side}_material", f"qty AS qty_{side}"
+        )
+        for side, division in (("bagged", BAGGED), ("bulk", BULK))
     )
+    paired = fill_zero(pair_up(bagged, bulk, customer, sums.facts["materials"]), ["qty_bagged"])
+    return paired.withColumn("qty_bagged", cast_exact_integer("qty_bagged"))
 
 
 def fractional_bagged_sums(rows: DataFrame, run: ReportRun) -> DataFrame:

@@ -35,4 +35,5 @@ def column_profile(rows: DataFrame) -> DataFrame:
         rows.sparkSession, position=range(len(rows.columns)), column_name=rows.columns
     )
     counts = [column for column in profiles.columns if column.endswith("_count")]
+    # There is at most one profile per column, and none if the table is empty.
     return names.join(F.broadcast(profiles), "position", "left").drop("position").fillna(0, counts)

@@ -80,10 +80,10 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have reads begun in this block list their paths in one task per core, not one per path."""
+    """Have reads begun in this block list their paths in a few tasks, not one per path."""
     is_unset = spark.conf.get(_LISTING_TASKS, None) is None
     if is_unset:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
     try:
         yield
     finally:

@@ -37,7 +37,7 @@ _KEY_AND_FRACTION = (
 
 def with_records(responses: DataFrame, text: str) -> DataFrame:
     """Add `records`: the maps in `text` if it is one standard JSON array of objects, else null."""
-    parsed = compute_once(responses, _parsed=_parse(text, _RECORDS))
+    parsed = compute_once(responses, "_parsed", _parse(text, _RECORDS))
     records = f"if({_is_one_value('_parsed')}, _parsed.enclosed[0], NULL)"
     objects_only = f"if(size(array_compact({records})) = size({records}), {records}, NULL)"
     return parsed.withColumn("records", F.expr(objects_only)).drop("_parsed")
@@ -66,11 +66,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
     absent = f"array_except({expected}, flatten(transform(records, r -> map_keys(r))))"
     examined = compute_once(
         with_records(responses, quoted),
-        _absent=F.expr(f"if(size(records) > 0, array_join({absent}, ','), '')"),
-        _any_json=_parse("if(records IS NULL, body, NULL)", "STRING"),
+        "missing_keys",
+        F.expr(f"if(size(records) > 0, array_join({absent}, ','), '')"),
     )
+    unreadable = "if(records IS NULL, body, NULL)"
+    examined = compute_once(examined, "_any_json", _parse(unreadable, "STRING"))
     verdict = rf"""
-        CASE WHEN records IS NOT NULL THEN if(_absent = '', '{ACCEPTED}', 'missing_keys')
+        CASE WHEN records IS NOT NULL THEN if(missing_keys = '', '{ACCEPTED}', 'missing_keys')
              WHEN body IS NULL OR body NOT RLIKE r'(?U)\S' THEN 'no_body'
              WHEN {_is_one_value("_any_json")} THEN 'not_records'
              ELSE 'not_json' END"""
@@ -78,7 +80,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         *responses.columns,
         f"{verdict} AS verdict",
         "bigint(array_size(records)) AS record_count",
-        "nullif(_absent, '') AS missing_keys",
+        "nullif(missing_keys, '') AS missing_keys",
         "records",
     )
 

@@ -61,6 +61,10 @@ class Table:
         value = self.partition_value or self.partition_by or "NULL"
         return F.expr(f"coalesce(string({value}), '{OTHER_PARTITION}')")
 
+    def partitions(self) -> Column:
+        """Aggregate: the partitions that rows belong in."""
+        return F.collect_set(self.partition())
+
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows in this layout to a new folder."""
         for column in self.named_by:

@@ -44,7 +44,7 @@ def _extend_trips(points: DataFrame, commit: Commit) -> None:
     """Merge a batch's new points with the stored trips that they can reach."""
     store = commit.store
     # A redelivered point is alike in every column, so its first copy lies in the same day.
-    arrived = Batch.of(points, "point_id", days=F.collect_set(POINTS.partition()))
+    arrived = Batch.of(points, "point_id", days=POINTS.partitions())
     seen = arrived.matching(store.read(POINTS, arrived.facts["days"], like=arrived.rows))
     fresh = Batch.of(
         arrived.rows.distinct().join(seen, "point_id", "anti"),
@@ -100,7 +100,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
                 "max(max_speed_kmh) AS max_speed_kmh",
                 "bool_or(is_new) AS is_new",
             ),
-            F.array_sort(F.collect_set(TRIPS.partition())).alias("days"),
+            F.array_sort(TRIPS.partitions()).alias("days"),
         )
     )
 

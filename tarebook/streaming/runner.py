@@ -41,12 +41,16 @@ class LiveJob:
             .option("checkpointLocation", f"{self.store.root}/_stream")
             .foreachBatch(self._on_batch)
         )
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def run(self, **trigger: Any) -> None:
+        """Start, and wait until the stream ends or fails."""
         with batched_listing(self.stream.sparkSession):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            self.start(**trigger).awaitTermination()
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run and stop. The tables then exist."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
         if self.store.version == 0:
             with self.store.commit() as commit:
                 nothing = self.store.spark.createDataFrame([], self.stream.schema)

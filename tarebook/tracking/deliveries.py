@@ -24,9 +24,10 @@ def departed_loads(shipments: DataFrame) -> DataFrame:
 
 
 def customer_sites(locations: DataFrame) -> DataFrame:
-    """The usable locations that belong to a customer."""
+    """The usable locations that belong to a customer; of equal circles, the least id."""
     sites = usable_locations(locations).where(filled("customer_no"))
-    return sites.select("customer_no", "location_id", *HERE, "radius_m")
+    circles = sites.groupBy("customer_no", *HERE, "radius_m")
+    return circles.agg(F.expr("min(location_id) AS location_id"))
 
 
 def with_arrivals(loads: DataFrame, tracks: DataFrame, sites: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ def stop_hotspots(
     )
     standing = lookup(halts, patches.select(*cell, "hotspot"), cell)
     circles = usable_locations(locations).select(*HERE, "radius_m").distinct()
-    saved = points_in_circles(standing, circles).selectExpr("hotspot", "true AS is_saved")
+    spots = standing.select("hotspot", *HERE).distinct()
+    saved = points_in_circles(spots, circles).selectExpr("hotspot", "true AS is_saved")
     trucks = standing.groupBy("hotspot").agg(F.expr("count(DISTINCT truck_number) AS trucks"))
     return (
         patches.rows.groupBy("hotspot")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarebook.operators import ordering
 from tarebook.operators.components import connected_components
 from tarebook.operators.intervals import events_within, next_event, overlapping_pairs
-from tarebook.operators.joins import lookup
+from tarebook.operators.joins import lookup, pair_up
 from tarebook.operators.similarity import near_pairs
 from tarebook.operators.sizing import measure
 from tarebook.operators.spatial import points_in_circles
@@ -96,6 +96,14 @@ def test_lookup_deals_out_a_hot_key(spark, as_if_huge):
     assert largest_share_of_a_task(joined.rows) < 0.25
 
 
+def test_the_pairs_of_a_large_key_are_made_by_many_tasks(spark, as_if_huge):
+    left = spark.range(203).selectExpr("if(id < 200, 0, id) AS k", "id AS a")
+    right = spark.range(103).selectExpr("if(id < 100, 0, id + 102) AS k", "id AS b")
+    paired = measure(pair_up(left, right, ["k"], most_per_key=200)).rows
+    assert rows_of(paired) == rows_of(left.join(right, "k", "full"))
+    assert largest_share_of_a_task(paired) < 0.25
+
+
 def test_components_of_a_long_chain_a_hub_and_scraps(spark, either_size):
     chain = random.Random(2).sample(range(1000), 300)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(2001, 2100))]
