@@ -99,13 +99,17 @@ def _split_blocks(entries: DataFrame) -> DataFrame:
 
 
 def _compare(anchors: DataFrame, entries: DataFrame) -> DataFrame:
+    """Screen a block's candidates by their short remainders, then confirm on the whole texts."""
     # Spark estimates both sides from the texts before they were multiplied, so without the
     # hint it could broadcast far more than it expects.
     return (
-        anchors.selectExpr("block", "text AS anchor")
+        anchors.selectExpr("block", "text AS anchor", "rest AS anchor_rest")
         .hint("merge")
-        .join(entries.select("block", "text"), "block")
-        .where("anchor <> text")
+        .join(entries.select("block", "text", "rest", "is_anchor"), "block")
+        .where(
+            "if(is_anchor, anchor < text, anchor <> text) "
+            f"AND levenshtein(anchor_rest, rest, {MAX_EDITS}) > 0"
+        )
         .selectExpr(
             "least(anchor, text) AS text_a",
             "greatest(anchor, text) AS text_b",
