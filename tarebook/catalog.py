@@ -39,6 +39,8 @@ def plain_sql(query: Query) -> str | None:
     The statement lies in the `sql` folder beside the query and shares no code with it, so the
     tests use it as a second opinion. `{{package/name}}` stands for another such statement.
     """
+    if not query.__module__.startswith("tarebook."):
+        return None
     package = query.__module__.split(".")[1]
     return _statement(package, query.__name__) if _file(package, query.__name__).is_file() else None
 

@@ -6,17 +6,12 @@ minima and lookups, so hubs do no harm (Łącki, Mirrokni and Włodarczyk, "Conn
 Scale via Local Contractions", 2018).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import Measured, checkpoint, measure
-from tarebook.session import rows_per_task
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,11 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = _simple_graph(edges)
     merges = []
-    while graph.count > rows_per_task(edges.sparkSession):
+    while graph.count or not merges:
         merges.append(_pick_leaders(graph.rows, seed=len(merges)))
         graph = _contract(graph.rows, merges[-1])
 
-    components = _finish(graph.rows)
+    components = merges.pop().rows.withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
         by_leader = components.withColumnRenamed("node", "leader")
         components = lookup(leaders.rows, by_leader, ["leader"], "left").selectExpr(
@@ -72,9 +67,8 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
 
 def _simple_graph(edges: DataFrame) -> Measured:
-    return measure(
-        edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
+    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return measure(ordered.distinct()).compact()
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> Measured:
@@ -82,9 +76,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> Measured:
         "explode(array(a, b)) AS node",
         f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer",
     )
-    return measure(
-        offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
-    )
+    leader = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader")
+    return measure(offers.groupBy("node").agg(leader)).compact()
 
 
 def _contract(edges: DataFrame, leaders: Measured) -> Measured:
@@ -92,25 +85,3 @@ def _contract(edges: DataFrame, leaders: Measured) -> Measured:
         led = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"])
         edges = led.drop("node").withColumnRenamed("leader", end)
     return _simple_graph(edges)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Resolve a remainder that is known to fit one task, saving its many tiny passes."""
-
-    # Nested so that it is shipped by value and executors need no copy of this package.
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in received])
-        coded = ends.dictionary_encode()
-        a, b = coded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(coded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": coded.dictionary, "component": coded.dictionary.take(root)})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(resolve, f"node {kind}, component {kind}")

@@ -63,7 +63,8 @@ def _salt(
     hot_keys = F.broadcast(_hot_keys(rows, on, rows_per_salt))
     # The partition number separates exact copies, and unlike a random number it is the same
     # when a lost task is run again.
-    row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [field.name for field in rows.schema if "map<" not in field.simpleString()]
+    row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     salted = (
         rows.withColumn("_salt", row_hash)
         .join(hot_keys, on, "left")

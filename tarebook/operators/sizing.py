@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tarebook.session import shared_folder
+from tarebook.session import rows_per_task, shared_folder
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,12 @@ class Measured:
         """Drop rows; the measured size remains an upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
+    def compact(self) -> "Measured":
+        """Read the rows in no more tasks than their number calls for, or than there are cores."""
+        spark = self.rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, -(-self.count // rows_per_task(spark)))
+        return replace(self, rows=self.rows.coalesce(tasks))
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they survive the loss of any executor."""

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
 from py4j.java_gateway import is_instance_of
@@ -31,6 +32,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def address(self) -> str:
+        """This path as `pyarrow.fs.FileSystem.from_uri` takes it, for use on executors."""
+        return arrow_address(str(self))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,13 +55,16 @@ class Location:
             raise FileExistsError(f"Cannot move {self} to {target}")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish(self, pieces: Sequence["str | Location"], replace: bool = False) -> None:
+    def publish(self, pieces: Sequence["str | bytes | Location"], replace: bool = False) -> None:
         """Write texts and the contents of files as this file, which appears whole or not at all."""
         draft = Location(self._spark, f"{self._path.getParent()}/.draft-{uuid.uuid4().hex}")
         try:
@@ -67,14 +76,14 @@ class Location:
         finally:
             draft._discard()
 
-    def _write(self, pieces: Sequence["str | Location"]) -> None:
+    def _write(self, pieces: Sequence["str | bytes | Location"]) -> None:
         output = self._files.create(self._path, False)
         try:
             for piece in pieces:
-                if isinstance(piece, str):
-                    output.write(piece.encode())
-                else:
+                if isinstance(piece, Location):
                     piece._copy_into(output)
+                else:
+                    output.write(piece.encode() if isinstance(piece, str) else piece)
         finally:
             output.close()
 
@@ -104,6 +113,11 @@ class Location:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.{name}")
 
 
+def arrow_address(path: str) -> str:
+    """A qualified Hadoop path as `pyarrow.fs.FileSystem.from_uri` takes it."""
+    return path.removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
 def publish_lines(lines: DataFrame, path: str, head: str = "", tail: str = "") -> None:
     """Replace one text file by sorted lines, leaving the old file whole if the run stops.
 
@@ -127,17 +141,18 @@ def write_files(files: DataFrame, folder: str) -> None:
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    address = str(location).removeprefix("file:").replace("s3a://", "s3://", 1)
+    address = location.address
 
     # Nested so that it is shipped by value and executors need no copy of this package.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = arrow_fs.FileSystem.from_uri(address)
+        make_folder = cache(system.create_dir)
         for batch in batches:
             for row in batch.to_pylist():
                 target = f"{root}/{row['name']}"
                 parent = target.rpartition("/")[0]
                 draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                system.create_dir(parent)
+                make_folder(parent)
                 with system.open_output_stream(draft) as output:
                     output.write(row["content"].encode())
                 system.move(draft, target)
