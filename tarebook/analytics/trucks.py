@@ -11,6 +11,7 @@ from tarebook.operators.joins import lookup
 from tarebook.operators.lifecycle import sound
 from tarebook.operators.ordering import in_order, previous, row_number
 from tarebook.operators.quantiles import cumulative_histogram, percentile
+from tarebook.operators.sizing import largest_group
 from tarebook.schema import QUANTITY
 
 _STAY = ("weighin_datetime", "weighout_datetime")
@@ -18,8 +19,9 @@ _STAY = ("weighin_datetime", "weighout_datetime")
 
 def truck_round_trips(shipments: DataFrame) -> DataFrame:
     """Each truck's completed plant visits in order, with the time it was away before each."""
+    named = shipments.where(filled("truck_number"))
     visits = (
-        sound(shipments.where(filled("truck_number")))
+        sound(named)
         .where("plant IS NOT NULL AND weighout_datetime >= weighin_datetime")
         .select("truck_number", "plant", *_STAY)
         .distinct()
@@ -28,6 +30,7 @@ def truck_round_trips(shipments: DataFrame) -> DataFrame:
         visits,
         ["truck_number"],
         [*_STAY, "plant"],
+        largest_group(named, ["truck_number"]),
         visit_no=row_number(),
         previous_plant=previous("plant"),
         left_at=previous("weighout_datetime"),

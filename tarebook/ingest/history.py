@@ -7,7 +7,7 @@ from tarebook.functions.columns import filled
 from tarebook.functions.times import parse_record_stamp
 from tarebook.ingest.merging import Batch, replace_keys, set_aside
 from tarebook.operators.ordering import following, in_order, row_number
-from tarebook.operators.sizing import measure
+from tarebook.operators.sizing import largest_group, measure
 from tarebook.schema import FIELDS
 from tarebook.sources.store import Store, Table
 
@@ -45,6 +45,7 @@ def with_periods(versions: DataFrame) -> DataFrame:
         distinct,
         ["shipment_no"],
         ["valid_from"],
+        largest_group(versions, ["shipment_no"]),
         version_no=row_number(),
         valid_to=following("valid_from"),
     ).withColumns(

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.operators.sizing import Measured, checkpoint, measure
+from tarebook.operators.sizing import Measured, checkpoint, largest_group, measure
 from tarebook.session import broadcast_bytes, rows_per_task, shuffle_partitions
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
@@ -18,18 +18,30 @@ _SAMPLES_PER_SALT = 100
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: JoinKind = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: JoinKind = "inner",
+    keys_from: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
-    """Join rows with possibly hot keys to a table that has few rows per key.
+    """Join rows with possibly hot keys to a table.
 
     The table is measured first. It is broadcast if it proves small; otherwise both sides are
     shuffled, with the rows of each hot key dealt out over several tasks.
+
+    Args:
+        keys_from: Cheaper rows with the same keys, in which to look for the hot ones.
+        fans_out: Whether the table may have many rows under one key. A task then takes
+            correspondingly fewer of the rows.
     """
     measured = table if isinstance(table, Measured) else measure(table)
     if measured.bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(measured.rows), list(on), how)
     partners = measured.rows.select(*on).distinct() if how in ("semi", "anti") else measured.rows
-    salted, copied = _salt(rows, partners, list(on), rows_per_task(rows.sparkSession))
+    most_partners = max(1, largest_group(partners, on)) if fans_out else 1
+    rows_per_salt = max(1, rows_per_task(rows.sparkSession) // most_partners)
+    salted, copied = _salt(rows, partners, list(on), rows_per_salt, keys_from)
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -57,10 +69,14 @@ def align(frames: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
 
 
 def _salt(
-    rows: DataFrame, table: DataFrame, on: list[str], rows_per_salt: int
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    rows_per_salt: int,
+    keys_from: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several `_salt` values, and the table's rows them all."""
-    hot_keys = F.broadcast(_hot_keys(rows, on, rows_per_salt))
+    hot_keys = F.broadcast(_hot_keys(rows if keys_from is None else keys_from, on, rows_per_salt))
     # The partition number separates exact copies, and unlike a random number it is the same
     # when a lost task is run again.
     hashable = [field.name for field in rows.schema if "map<" not in field.simpleString()]

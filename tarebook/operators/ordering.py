@@ -88,25 +88,37 @@ def following_known(value: str) -> SlicedWindow:
 
 
 def in_order(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **outputs: SlicedWindow
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    at_most: int | None = None,
+    **outputs: SlicedWindow,
 ) -> DataFrame:
     """Add window functions over the groups `by`, without giving any task a whole large group.
 
     `order` holds SQL expressions that sort ascending with nulls first: negate a number to sort
     it descending, and lead with `x IS NULL` to put nulls last. Rows that tie on all of them come
     in any order, so even a mass of exact copies is split.
+
+    The rows are checkpointed to learn their number, which suits aggregates. For bulky rows, give
+    `at_most`, a bound on the size of a group such as `largest_group` finds from the keys alone.
+    They are then checkpointed only if some group may have to be cut.
     """
-    measured = measure(rows.selectExpr("*", "0 AS _slice", "monotonically_increasing_id() AS _tie"))
     sort_keys = ", ".join([*order, "_tie"])
     group = f"struct({', '.join(by) or '0'})"
     key = f"struct({group} AS grouped, struct({sort_keys}) AS ordered) AS _key"
     window = f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {sort_keys}"
     local = [f"{o.local.format(window=window)} AS _local_{name}" for name, o in outputs.items()]
 
-    slices = min(math.ceil(measured.count / rows_per_task(rows.sparkSession)), _MAX_SLICES)
-    cuts = _cut_points(measured, key, slices) if slices > 1 else None
+    if at_most is not None and at_most <= rows_per_task(rows.sparkSession):
+        whole, cuts = rows.selectExpr("*", "0 AS _slice", "0 AS _tie"), None
+    else:
+        tied = rows.selectExpr("*", "0 AS _slice", "monotonically_increasing_id() AS _tie")
+        measured = measure(tied)
+        slices = min(math.ceil(measured.count / rows_per_task(rows.sparkSession)), _MAX_SLICES)
+        whole, cuts = measured.rows, _cut_points(measured, key, slices) if slices > 1 else None
     if cuts is None:
-        parts = measured.rows.selectExpr("*", *local, *(f"NULL AS _carry_{n}" for n in outputs))
+        parts = whole.selectExpr("*", *local, *(f"NULL AS _carry_{name}" for name in outputs))
     else:
         sliced = _with_slice(measured.rows.selectExpr("*", key), cuts, slices)
         parts = (

@@ -1,5 +1,6 @@
 """Cutting lineage, and learning a result's real size while doing so."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -51,17 +52,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measure(rows: DataFrame, **facts: Column) -> Measured:
     """Checkpoint rows and, in the same pass, observe their size and the given aggregates."""
-    sizes = (f"coalesce(sum({_bytes(f'`{f.name}`', f.dataType)}), 0)" for f in rows.schema)
     observation = Observation()
     observed = rows.observe(
         observation,
-        F.expr(f"array(count(*), {', '.join(sizes)}) AS _sizes"),
+        _sizes(rows).alias("_sizes"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
     stored = checkpoint(observed)
     seen = observation.get
-    count, *column_bytes = seen.pop("_sizes")
-    return Measured(stored, count, dict(zip(rows.columns, column_bytes)), seen)
+    return _sized(stored, seen.pop("_sizes"), seen)
+
+
+def measure_parts(rows: DataFrame, column: str, names: Iterable[str]) -> dict[str, Measured]:
+    """Checkpoint rows once, and give those with each name in a column their own true size."""
+    tests = {name: f"{column} = '{name}'" for name in names}
+    whole = measure(rows, **{name: _sizes(rows, test) for name, test in tests.items()})
+    return {name: _sized(whole.rows.where(tests[name]), whole.facts[name], {}) for name in tests}
+
+
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The most rows that share their values in the columns `by`, which are all that is read."""
+    return rows.groupBy(*by).count().agg(F.expr("coalesce(max(count), 0)")).first()[0]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,6 +81,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
+def _sizes(rows: DataFrame, where: str | None = None) -> Column:
+    """Aggregate: the number of rows, followed by the bytes of each column."""
+    only = f" FILTER (WHERE {where})" if where else ""
+    sums = (f"coalesce(sum({_bytes(f'`{f.name}`', f.dataType)}){only}, 0)" for f in rows.schema)
+    return F.expr(f"array(count(*){only}, {', '.join(sums)})")
+
+
+def _sized(rows: DataFrame, sizes: Sequence[int], facts: dict[str, Any]) -> Measured:
+    count, *column_bytes = sizes
+    return Measured(rows, count, dict(zip(rows.columns, column_bytes)), facts)
+
+
 def _bytes(column: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["16", *(_bytes(f"{column}.`{f.name}`", f.dataType) for f in kind)])

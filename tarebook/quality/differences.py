@@ -9,7 +9,7 @@ from tarebook.functions.columns import exprs, filled
 from tarebook.operators.cohorts import scan_lookback
 from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import in_order, previous
-from tarebook.operators.sizing import checkpoint, measure
+from tarebook.operators.sizing import checkpoint, largest_group, measure
 from tarebook.schema import FIELDS, project_shipments
 from tarebook.settings import ReportRun
 
@@ -112,8 +112,9 @@ def late_corrections(changes: DataFrame, fields: Sequence[str] = AUDITED_FIELDS)
     )
     before = previous(f"struct(deleted, is_out, {', '.join(fields)})")
     pairs = ", ".join(f"'{field}', string(before.{field}), string({field})" for field in fields)
+    most_edits = largest_group(changes.where(filled("shipment_no")), ["shipment_no"])
     return (
-        in_order(edits, ["shipment_no"], ["modifiedon", "change_id"], before=before)
+        in_order(edits, ["shipment_no"], ["modifiedon", "change_id"], most_edits, before=before)
         .where("before.is_out AND NOT before.deleted AND NOT deleted")
         .selectExpr("*", f"stack({len(fields)}, {pairs}) AS (field_name, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")

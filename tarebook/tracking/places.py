@@ -11,7 +11,7 @@ from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import following, in_order, previous, row_number
 from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.spatial import points_in_circles
-from tarebook.tracking.tracks import MAX_SILENCE, track, usable_locations
+from tarebook.tracking.tracks import MAX_SILENCE, longest_track, track, usable_locations
 
 # Half of a cell's eight neighbours suffice, as the others reach it from their side.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -19,10 +19,12 @@ _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def location_visits(points: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per unbroken run of a truck's track points inside a saved location."""
+    longest = longest_track(points)
     numbered = in_order(
         track(points).drop("speed_kmh"),
         ["truck_number"],
         ["recorded_at"],
+        longest,
         step=row_number(),
         before=previous("recorded_at"),
         after=following("recorded_at"),
@@ -33,6 +35,7 @@ def location_visits(points: DataFrame, locations: DataFrame) -> DataFrame:
         points_in_circles(numbered, circles).drop(*HERE),
         visitor,
         ["step"],
+        longest,
         step_before=previous("step"),
         step_after=following("step"),
     )
@@ -49,7 +52,7 @@ def location_visits(points: DataFrame, locations: DataFrame) -> DataFrame:
     ).where("arrives OR leaves")
     here = "struct(recorded_at, step)"
     return (
-        in_order(ends, visitor, ["step"], next_end=following(here))
+        in_order(ends, visitor, ["step"], longest, next_end=following(here))
         .where("arrives")
         .withColumn("exit", F.expr(f"if(leaves, {here}, next_end)"))
         .select(

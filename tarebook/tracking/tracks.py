@@ -9,6 +9,7 @@ from tarebook.functions.times import clock, hours_between, seconds_between
 from tarebook.operators.cohorts import filter_waiting, recent
 from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import in_order, previous
+from tarebook.operators.sizing import largest_group
 from tarebook.settings import ReportRun
 
 # A tracker that says nothing for longer than this has lost the truck.
@@ -33,12 +34,18 @@ def track(points: DataFrame) -> DataFrame:
     return usable_points(points).groupBy("truck_number", "recorded_at").agg(*exprs(*readings))
 
 
+def longest_track(points: DataFrame) -> int:
+    """A bound on the number of points in any one truck's track."""
+    return largest_group(points.where(known("truck_number")), ["truck_number"])
+
+
 def truck_daily_distance(points: DataFrame) -> DataFrame:
     """Kilometres per truck and day, leaving out hops over a silence or at an impossible speed."""
     hops = in_order(
         track(points).drop("speed_kmh"),
         ["truck_number"],
         ["recorded_at"],
+        longest_track(points),
         before=previous("struct(recorded_at, latitude, longitude)"),
     )
     is_silent = F.expr(f"recorded_at - before.recorded_at > {MAX_SILENCE}")
