@@ -145,13 +145,18 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_0
         .groupBy("row")
         .agg(*exprs("count(*) AS rare_known", f"sum(log10(n + {SMOOTHING}D)) AS rare_counts"))
     )
-    log_counts = F.expr("log_counts + coalesce(rare_counts, 0)") + np.log10(model.texts + SMOOTHING)
+    known_words = F.expr("n_known + coalesce(rare_known, 0)")
+    log_counts = (
+        F.expr("log_counts + coalesce(rare_counts, 0)")
+        + (F.col("n_tokens") - 1 - known_words) * np.log10(SMOOTHING)
+        + np.log10(model.texts + SMOOTHING)
+    )
     total_mass = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
     score = log_counts + F.col("log_steps")
     return partial_sums.join(rare_sums, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr(f"n_known + coalesce(rare_known, 0) + {int(model.texts > 0)} AS n_known"),
+        (known_words + int(model.texts > 0)).alias("n_known"),
         (log_counts - F.col("n_tokens") * np.log10(total_mass)).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
