@@ -32,7 +32,6 @@ _PARTS = "parts ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, role: STRING,
 
 _IS_SET_TO = r"""["']? *[:=] *["']?"""
 _ASSIGNMENT = rf"(?:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
-_SCHEME = r"\b[a-z][a-z0-9+]{1,15}://"
 
 
 def _looks_random(match: re.Match) -> bool:
@@ -64,7 +63,7 @@ _FINDERS = (
     _finder("hex", r"[0-9a-f]{24,}"),
     Finder("identifier", re.compile(r"(?<=://)[\w.%+-]+(?=:[^\s@/]+@)"), "://"),
     Finder("secret", re.compile(r"(?<=\w:)[^\s:@/]{3,}(?=@\w)"), "://"),
-    Finder("endpoint", re.compile(rf"{_SCHEME}[\w.-]+(?::[0-9]+)?"), "://"),
+    Finder("endpoint", re.compile(r"(?:(?<=://)|(?<=@))[\w.-]+(?::[0-9]+)?"), "://"),
     _finder("identifier", r"\b(?:ASIA|AIDA|AROA)[A-Z0-9]{16}\b"),
     _setting("identifier", r"(?:(?:access_?)?key|client|app|account)_?id|user(?:name)?|login", 3),
     _setting("secret", r"(?:secret_?(?:access_?)?|private_?|account_?)key|pwd|pass(?:phrase)?", 4),

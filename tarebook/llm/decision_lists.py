@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 import numpy as np
@@ -104,9 +105,12 @@ def _learn_rule(features: Features, is_target: np.ndarray, verdict: bool, fold:
     conditions = _prune(grown, _subset(features, held_back), is_target[held_back])
     if not conditions:
         return None
-    decided = is_target[reduce(and_, (condition.holds(features) for condition in conditions))]
-    rule = Rule(conditions, verdict, int(decided.sum()), int((~decided).sum()))
-    return rule if _pays_its_way(rule, is_target, len(features)) else None
+    covered = reduce(and_, (condition.holds(features) for condition in conditions))
+    bits_to_state = len(conditions) * math.log2(2 * len(features) * len(is_target))
+    if _bits_saved(is_target, covered) <= bits_to_state:
+        return None
+    decided = is_target[covered]
+    return Rule(conditions, verdict, int(decided.sum()), int((~decided).sum()))
 
 
 def _grow(features: Features, is_target: np.ndarray) -> list[Condition]:
@@ -149,23 +153,21 @@ def _best_splits(
 def _prune(
     conditions: list[Condition], features: Features, is_target: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The shortest start of a rule that does best on unseen rows; nothing if it is mostly wrong."""
-    covered, accuracies = np.ones(len(is_target), bool), []
-    for condition in conditions:
-        covered &= condition.holds(features)
-        accuracies.append((is_target[covered].sum() + 1) / (covered.sum() + 2))
-    if max(accuracies, default=0) < 0.5:
-        return ()
+    """The shortest start of a rule that tells the most about rows that it was not grown on."""
+    covers = accumulate((condition.holds(features) for condition in conditions), and_)
+    savings = [_bits_saved(is_target, covered) for covered in covers]
+    kept = conditions[: np.argmax(savings) + 1] if conditions else []
     # Of several bounds on one side of a feature, the last is the tightest.
-    kept = conditions[: np.argmax(accuracies) + 1]
     return tuple({(c.feature, c.above): c for c in kept}.values())
 
 
-def _pays_its_way(rule: Rule, is_target: np.ndarray, feature_count: int) -> bool:
+def _bits_saved(is_target: np.ndarray, covered: np.ndarray) -> float:
+    """How much cheaper the labels are to state given a rule; below 0 if it is mostly wrong."""
+    right, wrong = int(is_target[covered].sum()), int((~is_target[covered]).sum())
     targets, others = int(is_target.sum()), int((~is_target).sum())
-    after = _bits(rule.right, rule.wrong) + _bits(targets - rule.right, others - rule.wrong)
-    statement = len(rule.conditions) * math.log2(2 * feature_count * len(is_target))
-    return rule.right > rule.wrong and _bits(targets, others) - after > statement
+    if wrong > right:
+        return -1.0
+    return _bits(targets, others) - _bits(right, wrong) - _bits(targets - right, others - wrong)
 
 
 def _bits(*counts: int) -> float:

@@ -138,9 +138,11 @@ def best_runs(scores: np.ndarray, words: Words, penalty: float) -> tuple[np.ndar
     began = np.zeros(behind.shape, np.int32)
     row_starts = np.arange(len(firsts)) * scores.shape[1]
     leaders, leader_began = np.empty((2, len(words.ids)), np.int32)
+    # On a tie the later switch wins, which leaves trailing punctuation with its own run.
+    switches_at = -max(penalty, np.finfo(scores.dtype).tiny)
     for step, texts in enumerate(still_going.tolist()):
         at, behind, began = firsts[:texts] + step, behind[:texts], began[:texts]
-        np.putmask(began, behind < -penalty, step)
+        np.putmask(began, behind <= switches_at, step)
         np.maximum(behind, -penalty, out=behind)
         behind += scores.take(words.ids.take(at), axis=0)
         leaders[at] = leader = behind.argmax(axis=1)

@@ -73,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     mixed = ["xxhash64(doc_id, start)", "doc_id", "start"]
     placed = (
-        in_order(stored, ["length"], mixed, turn=row_number())
+        in_order(stored, ["length"], mixed, max(histogram.values(), default=0), turn=row_number())
         .join(F.broadcast(spark.createDataFrame(places)), "length")
         .withColumn("place", F.expr("turn - 1 - before"))
         .where("place >= 0 AND place < places")

@@ -32,6 +32,7 @@ from tarebook.session import broadcast_bytes
 
 REMOVED = "[REMOVED]"
 
+_SHINGLE_WORDS = 5
 _EDGES = string.punctuation + "¡«»¿‘’“”„…"
 _WORD = re.compile(f"[^{BLANKS}]+")
 _SIGHTINGS = "entity STRING, term STRING, family LONG, docs LONG"
@@ -205,7 +206,7 @@ def _sightings(policy: Policy, texts: pa.Array) -> list:
     """Each entity of each text with the terms near it, and with the empty term to count it."""
     mentions = _mentions(texts, policy)
     mentioning = texts.take(pa.array(list(mentions), pa.int64()))
-    hashes, owners = shingle_hashes(mentioning, 3)
+    hashes, owners = shingle_hashes(mentioning, _SHINGLE_WORDS)
     families = np.full(len(mentions), np.iinfo(np.int64).max)
     np.minimum.at(families, owners, hashes.view(np.int64))
     rows = [
