@@ -50,7 +50,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **facts: Column) -> Measured:
+def measure(rows: DataFrame, /, **facts: Column) -> Measured:
     """Checkpoint rows and, in the same pass, observe their size and the given aggregates."""
     observation = Observation()
     observed = rows.observe(
@@ -58,7 +58,7 @@ def measure(rows: DataFrame, **facts: Column) -> Measured:
         _sizes(rows).alias("_sizes"),
         *(fact.alias(name) for name, fact in facts.items()),
     )
-    stored = checkpoint(observed)
+    stored = _without_estimates(checkpoint(observed))
     seen = observation.get
     return _sized(stored, seen.pop("_sizes"), seen)
 
@@ -81,11 +81,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
-def _sizes(rows: DataFrame, where: str | None = None) -> Column:
+def _without_estimates(stored: DataFrame) -> DataFrame:
+    """Drop the size estimate that a checkpoint inherits from the plan that made it.
+
+    The estimate for a join is the product of those for its sides. In a loop that joins its own
+    results, its digits would multiply with every pass until planning no longer ended.
+    """
+    spark, inner = stored.sparkSession, stored._jdf
+    rows = inner.queryExecution().analyzed().rdd()
+    plain = spark._jsparkSession.internalCreateDataFrame(rows, inner.schema(), False)
+    return DataFrame(plain, spark)
+
+
+def _sizes(rows: DataFrame, where: str = "true") -> Column:
     """Aggregate: the number of rows, followed by the bytes of each column."""
-    only = f" FILTER (WHERE {where})" if where else ""
-    sums = (f"coalesce(sum({_bytes(f'`{f.name}`', f.dataType)}){only}, 0)" for f in rows.schema)
-    return F.expr(f"array(count(*){only}, {', '.join(sums)})")
+    sizes = ["1", *(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)]
+    sums = (f"coalesce(sum(if({where}, {size}, 0)), 0)" for size in sizes)
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _sized(rows: DataFrame, sizes: Sequence[int], facts: dict[str, Any]) -> Measured:

@@ -1,5 +1,7 @@
 """The Spark session, the limits read from it and the folder it shares with its executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -53,15 +55,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    A local session without that setting gets a temporary folder. A cluster must name one,
-    because a folder on one machine would be lost with that machine.
+    A local session without that setting gets a temporary folder, which goes when the program
+    ends. A cluster must name one, because a folder on one machine would be lost with that machine.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tarebook-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="tarebook-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -32,6 +32,14 @@ def test_measure_counts_rows_bytes_and_facts(spark):
     assert measured.bytes > 1000 > measured.select(key="k").bytes
 
 
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows, estimates = spark.range(3), set()
+    for _ in range(3):
+        rows = measure(rows.join(rows, "id")).rows
+        estimates.add(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert len(estimates) == 1
+
+
 @pytest.mark.parametrize("by", [["k"], []])
 def test_sliced_windows_equal_plain_ones(spark, either_size, by):
     chance = random.Random(1)
