@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.session import scratch_folder
 
+# The folders that this run has named and filled itself. Nothing outside them is ever deleted.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -49,6 +52,25 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def new_folder(self, prefix: str) -> "Location":
+        """A path in this folder that nothing has used, and that belongs to this run."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _own_folders.add(str(folder))
+        return folder
+
+    def retire(self, kept_as: "Location") -> None:
+        """Take superseded output out of its readers' way.
+
+        What this run made with `new_folder` is deleted. What another run made is not this one's
+        to delete, and is kept under the given path until its owner clears that away.
+        """
+        if {str(self), self._path.getParent().toString()} & _own_folders:
+            self._discard()
+            _own_folders.discard(str(self))
+        elif self.exists():
+            self._files.mkdirs(kept_as._path.getParent())
+            self.move_to(kept_as)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -106,7 +128,7 @@ class Location:
         context.rename(self._path, target._path, overwrite)
 
     def _discard(self) -> None:
-        """Remove a draft. Only for paths that this module has just made up and written."""
+        """Remove a path. Only for those that this module has made up and written in this run."""
         self._files.delete(self._path, True)
 
     def _hadoop(self, name: str):

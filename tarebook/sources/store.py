@@ -5,14 +5,15 @@ variant keeps partitions that have become empty. Here every write goes to a new
 small numbered file then lists the folders that are current:
 
     <root>/_commits/0000000007.json
-    <root>/<table>/<write id>/<column>=<value>/part-....parquet
+    <root>/<table>/write=<id>/<column>=<value>/part-....parquet
 
-Nothing is changed in place or deleted. A store has one writer at a time.
+Once that file is published, the folders it supersedes are retired, so that between runs any
+Parquet reader finds just the current rows under `<root>/<table>`. Those written by an earlier run
+are kept under `<root>/_retired`. A store has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -29,6 +30,7 @@ OTHER_PARTITION = "other"
 Partitions = Collection[str] | Callable[[str], bool]
 
 _MERGED_AT_ONCE = 16
+_RETIRED = "_retired"
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Table:
         # Rebalancing merges small partitions into few files and splits a hot one over tasks.
         rows = rows.hint("rebalance", *self.named_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.named_by, *self.sort_by)
+            rows = rows.sortWithinPartitions(*self.named_by, *map(self.stored_name, self.sort_by))
         rows.write.parquet(path, partitionBy=self.named_by)
 
 
@@ -82,8 +84,8 @@ def _every(_: str) -> bool:
     return True
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
 
 
 class Store:
@@ -103,6 +105,7 @@ class Store:
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict] = state.get("tables", {})
+        self._swept: set[str] = set()
 
     def folders(self, table: Table, partitions: Partitions = _every, since: int = 0) -> list[str]:
         """The current folders of some partitions, relative to the root.
@@ -140,41 +143,67 @@ class Store:
         """Collect writes, run them side by side and publish them if all succeed."""
         commit = Commit(self, dict(self.notes))
         yield commit
-        writes = (partial(self._write, table, *write) for table, write in commit.writes.items())
-        written = zip(commit.writes, side_by_side(self.spark, *writes))
+        homes = {
+            table: self._at(table.name).new_folder(f"write={commit.version:010d}")
+            for table in commit.writes
+        }
+        writes = (partial(self._write, t, str(homes[t]), *commit.writes[t]) for t in homes)
+        try:
+            written = zip(commit.writes, side_by_side(self.spark, *writes))
+        except BaseException:
+            self._retire(self._relative(home) for home in homes.values())
+            raise
+        before = {table: set(self.folders(table)) for table in homes}
         tables = self._tables | {table.name: entry for table, entry in written}
         state = {"version": commit.version, "notes": commit.notes, "tables": tables}
         (self._log / f"{commit.version:010d}.json").publish([json.dumps(state)])
         self.version, self.notes, self._tables = commit.version, commit.notes, tables
+        for table, home in homes.items():
+            self._retire(self._superseded(table, before[table] | {self._relative(home)}))
 
     def unused_paths(self) -> list[str]:
-        """What earlier or failed commits left behind, for housekeeping while no job is running."""
-        paths = (folder["path"] for table in self._tables.values() for folder in table["folders"])
-        current = {f"{self.root}/{path}" for path in paths}
-        partly_current = {path.rpartition("/")[0] for path in current}
-        homes = {f"{self.root}/{name}" for name in self._tables} | partly_current
-        found = {f"{home}/{name}" for home in homes for name in Location(self.spark, home).names()}
+        """What earlier runs left behind, for housekeeping while no job is running."""
         earlier_commits = [f"{self._log}/{name}" for name in self._commit_files()[:-1]]
-        return earlier_commits + sorted(
-            path for path in found - current - partly_current if "_SUCCESS" not in path
-        )
+        retired = self._at(_RETIRED)
+        return earlier_commits + [f"{retired}/{name}" for name in retired.names()]
+
+    def _at(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
+
+    def _relative(self, path: Location | str) -> str:
+        return str(path).removeprefix(f"{self.root}/")
+
+    def _superseded(self, table: Table, folders: set[str]) -> set[str]:
+        """Those of the folders that are not current, or their whole write if none of it is."""
+        if table.name not in self._swept:
+            # A run that was killed may have left folders of which no commit knows.
+            self._swept.add(table.name)
+            writes = [f"{table.name}/{n}" for n in self._at(table.name).names() if "write=" in n]
+            parts = [f"{w}/{n}" for w in writes for n in self._at(w).names() if "=" in n]
+            folders = folders | {*writes, *parts}
+        current = set(self.folders(table))
+        in_use = set(map(_write_of, current))
+        return {f if _write_of(f) in in_use else _write_of(f) for f in folders - current - in_use}
+
+    def _retire(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            self._at(folder).retire(self._at(f"{_RETIRED}/{self.version:010d}/{folder}"))
 
     def _commit_files(self) -> list[str]:
         return [name for name in self._log.names() if name.endswith(".json")]
 
-    def _write(self, table: Table, rows: DataFrame, dropped: Collection[str]) -> dict:
+    def _write(self, table: Table, path: str, rows: DataFrame, dropped: Collection[str]) -> dict:
         before = self._tables.get(table.name, {"folders": []})
         kept = [folder for folder in before["folders"] if folder["path"] not in dropped]
         columns = dict(rows.dtypes)
         if kept and columns != before["columns"]:
             raise ValueError(f"{table.name} has the columns {before['columns']}, not {columns}")
 
-        version = self.version + 1
-        home = f"{table.name}/{version:010d}-{uuid.uuid4().hex[:12]}"
-        table.write(rows, f"{self.root}/{home}")
+        version, home = self.version + 1, self._relative(path)
+        table.write(rows, path)
         paths = {OTHER_PARTITION: home}
         if table.partition_by:
-            names = Location(self.spark, f"{self.root}/{home}").names()
+            names = self._at(home).names()
             paths = {name.partition("=")[2]: f"{home}/{name}" for name in names if "=" in name}
         added = [{"path": paths[key], "partition": key, "version": version} for key in paths]
         return {"columns": columns, "folders": kept + added}
@@ -196,13 +225,8 @@ class Commit:
         """Drop these partitions, even those for which there is no new row, and add the rows."""
         self._add(table, rows, self.store.folders(table, partitions))
 
-    def append(
-        self,
-        table: Table,
-        rows: DataFrame,
-        condense: Callable[[DataFrame], DataFrame] = _unchanged,
-    ) -> None:
-        """Add rows, now and then merging them with recent appends and passing all to `condense`.
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, now and then merging them with recent appends.
 
         Every 16th commit merges the last 16, every 256th the last 256, and so on. Both the number
         of folders and the number of times a row is rewritten thus grow only logarithmically.
@@ -213,7 +237,7 @@ class Commit:
         since = self.version - span
         recent = self.store.folders(table, since=since)
         if recent:
-            rows = condense(rows.unionByName(self.store.read(table, since=since)))
+            rows = rows.unionByName(self.store.read(table, since=since))
         self._add(table, rows, recent)
 
     def _add(self, table: Table, rows: DataFrame, dropped: Collection[str]) -> None:

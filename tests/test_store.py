@@ -22,7 +22,7 @@ def failing(spark):
     return spark.range(1).selectExpr("string(id) AS day", "int(raise_error('stopped')) AS n")
 
 
-def test_replacing_partitions_empties_those_without_new_rows(spark, store):
+def test_replacing_partitions_empties_those_without_new_rows(spark, store, tmp_path):
     with store.commit() as commit:
         commit.replace(DAYS, days(spark, ("01", 1), ("02", 2), ("03", 3)))
     untouched = store.folders(DAYS, ["01"])
@@ -32,8 +32,22 @@ def test_replacing_partitions_empties_those_without_new_rows(spark, store):
     assert rows_of(reopened.read(DAYS)) == [("01", 1), ("02", 20)]
     assert reopened.folders(DAYS, ["01"]) == untouched
     assert rows_of(reopened.read(DAYS, ["03"])) == []
-    unused = [Path(path).name for path in reopened.unused_paths()]
-    assert unused == ["0000000001.json", "day=02", "day=03"]
+    assert [Path(path).name for path in reopened.unused_paths()] == ["0000000001.json"]
+    assert sorted(path.name for path in tmp_path.rglob("day=*")) == ["day=01", "day=02"]
+
+
+def test_what_another_run_wrote_leaves_the_table_but_is_not_deleted(spark, store, monkeypatch):
+    root = Path(store.root.removeprefix("file:"))
+    with store.commit() as commit:
+        commit.replace(DAYS, days(spark, ("01", 1), ("02", 2)))
+    DAYS.write(days(spark, ("03", 3)), f"{root}/days/write=left-by-a-killed-run")
+    (root / "days" / "_notes.txt").write_text("not the store's")
+    monkeypatch.setattr("tarebook.sources.files._own_folders", set())
+    with Store(spark, store.root).commit() as commit:
+        commit.replace(DAYS, days(spark, ("02", 20)), partitions=["02"])
+    assert rows_of(spark.read.parquet(f"{root}/days"), "n") == [(1,), (20,)]
+    kept = spark.read.parquet(f"{root}/_retired/*", recursiveFileLookup=True)
+    assert rows_of(kept, "n") == [(2,), (3,)] and (root / "days" / "_notes.txt").exists()
 
 
 def test_appends_are_merged_in_tiers(spark, store, monkeypatch):
@@ -64,7 +78,7 @@ def test_partition_values_come_back_exactly(spark, store):
     assert len(store.folders(SHIPMENTS)) == 3
 
 
-def test_a_failed_commit_changes_no_table_and_no_note(spark, store):
+def test_a_failed_commit_changes_no_table_and_no_note(spark, store, tmp_path):
     with store.commit() as commit:
         commit.append(LOG, days(spark, ("01", 1)))
     with pytest.raises(PySparkException, match="stopped"), store.commit() as commit:
@@ -74,7 +88,7 @@ def test_a_failed_commit_changes_no_table_and_no_note(spark, store):
     for view in (store, Store(spark, store.root)):
         assert rows_of(view.read(LOG)) == [("01", 1)]
         assert view.notes == {}
-    assert len([path for path in store.unused_paths() if "/log/" in path]) == 1
+    assert len(list(tmp_path.rglob("write=*"))) == 1
     with pytest.raises(FileNotFoundError):
         store.read(DAYS)
 
