@@ -1,45 +1,54 @@
 """Totals over the current versions of shipments, kept right as edits arrive.
 
-A batch is compared with a log of the versions that have won so far. A new winner adds to the
-totals and the version it displaces is taken back out, so the work follows the size of the batch
-and a replayed batch, which has no new winners, changes nothing.
+A batch is compared with the stored versions that have won so far. A new winner adds to the totals
+and the version it displaces is taken back out, so a replayed batch, which has no new winners,
+changes nothing. Versions are stored by ranges of shipment numbers, and a batch reads and rewrites
+only the ranges that it hits, so the work follows the batch and not the history.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs, filled
 from tarebook.functions.numbers import tonnes
-from tarebook.ingest.merging import Batch
+from tarebook.ingest.merging import Batch, replace_keys
 from tarebook.operators.lifecycle import IS_MALFORMED, with_times
-from tarebook.operators.versions import NEWEST, winning_versions
+from tarebook.operators.versions import NEWEST
 from tarebook.sources.store import Commit, Store, Table
 
-VERSIONS = Table("versions", sort_by=("shipment_no",))
+VERSIONS = Table("versions", partition_by="shipment_no", sort_by=("shipment_no",))
 VERSION_KEYS = ("shipment_no", "modifiedon", "change_id")
 
+_MIN_RANGE_WIDTH = 1000
+# After this many ranges the numbering starts again, so that odd keys cannot multiply the folders.
+_RANGE_FOLDERS = 1024
 
-def log_versions(winners: DataFrame, commit: Commit, precedence: str = NEWEST) -> None:
-    """Append to the log of winning versions, now and then dropping those since displaced."""
-    commit.append(VERSIONS, winners, condense=partial(winning_versions, precedence=precedence))
+
+def versions_by_range(batch: Batch, commit: Commit) -> Table:
+    """The layout of `VERSIONS` in a store. The size of its first batch sets the ranges' width."""
+    suited = max(_MIN_RANGE_WIDTH, 4 * batch.measured.count // _RANGE_FOLDERS)
+    width = commit.notes.setdefault("range_width", suited)
+    number = "try_cast(right(regexp_replace(shipment_no, '[^0-9]', ''), 18) AS BIGINT)"
+    return replace(VERSIONS, partition_value=f"{number} DIV {width} % {_RANGE_FOLDERS}")
 
 
 def advance_versions(
     batch: Batch, commit: Commit, target: Table, precedence: str = NEWEST
 ) -> Batch:
-    """Log a batch's new winners, and return what enters and leaves the table `target`.
+    """Store a batch's new winners, and return what enters and leaves the table `target`.
 
     The batch holds versions with the flag `counts`. The result has the counting ones among the
     new winners, with `sign` 1, and among the versions they displace, with -1. Its fact `touched`
     lists their partitions.
     """
     version = f"struct({', '.join(batch.rows.columns)})"
-    logged = batch.matching(commit.store.read(VERSIONS, like=batch.rows))
+    versions = versions_by_range(batch, commit)
+    nearby = commit.store.read(versions, batch.partitions(versions), like=batch.rows)
+    logged = batch.matching(nearby)
     moves = Batch.of(
         logged.selectExpr("*", "true AS is_logged")
         .unionByName(batch.rows.selectExpr("*", "false AS is_logged"))
@@ -54,8 +63,10 @@ def advance_versions(
         .selectExpr("sign", "version.*"),
         "shipment_no",
         touched=F.collect_set(F.when(F.col("counts"), target.partition())),
+        ranges=versions.partitions(),
     )
-    log_versions(moves.rows.where("sign = 1").drop("sign"), commit, precedence)
+    winners = moves.rows.where("sign = 1").drop("sign")
+    replace_keys(commit, versions, moves, winners, moves.facts["ranges"])
     return moves.where("counts")
 
 

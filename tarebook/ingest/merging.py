@@ -35,6 +35,10 @@ class Batch:
     def where(self, condition: str) -> "Batch":
         return Batch(self.measured.where(condition), self.key)
 
+    def partitions(self, table: Table) -> list[str]:
+        """The partitions of a table in which the batch's rows belong."""
+        return self.rows.agg(table.partitions()).first()[0]
+
     def matching(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the batch's keys.
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from tarebook.functions.columns import filled
-from tarebook.ingest.incremental import VERSION_KEYS, VERSIONS, log_versions
+from tarebook.ingest.incremental import VERSION_KEYS, VERSIONS, versions_by_range
+from tarebook.ingest.merging import Batch, replace_keys
 from tarebook.operators.lifecycle import IS_MALFORMED, with_times
 from tarebook.operators.versions import winning_versions
-from tarebook.sources.store import Store
+from tarebook.sources.store import Commit, Store
 from tarebook.streaming.runner import LiveJob
 
 _DETAILS = ("plant", "material_description", "planned_qty", "net_weight")
@@ -29,13 +30,16 @@ def shipment_state(changes: DataFrame, store: Store) -> LiveJob:
     staged = with_times(changes.where(filled("shipment_no"))).selectExpr(
         *VERSION_KEYS, "deleted", f"{_STAGE} AS stage", f"{_STAGE_SINCE} AS stage_since", *_DETAILS
     )
-    return LiveJob(winning_versions(staged), store, log_versions, output_mode="update")
+    return LiveJob(winning_versions(staged), store, _upsert, output_mode="update")
 
 
 def current_stages(store: Store) -> DataFrame:
     """The shipments that exist, with their stage, as of the last batch."""
-    return (
-        winning_versions(store.read(VERSIONS))
-        .where("NOT deleted")
-        .select("shipment_no", "change_id", "stage", "stage_since", *_DETAILS)
-    )
+    shown = ("shipment_no", "change_id", "stage", "stage_since", *_DETAILS)
+    return store.read(VERSIONS).select(*shown)
+
+
+def _upsert(winners: DataFrame, commit: Commit) -> None:
+    batch = Batch.of(winners, "shipment_no")
+    table = versions_by_range(batch, commit)
+    replace_keys(commit, table, batch, batch.rows.where("NOT deleted"), batch.partitions(table))

@@ -87,8 +87,23 @@ def test_daily_totals_resume_and_rewrite_only_affected_days(spark, store):
     ]
 
 
-def test_compacting_the_version_log_keeps_deletions(spark, store, monkeypatch):
-    monkeypatch.setattr("tarebook.sources.store._MERGED_AT_ONCE", 2)
+def test_a_batch_does_not_read_the_versions_between_its_keys(spark, store, tmp_path):
+    totals, left = incremental.daily_totals(), "20240305 100000"
+    long_history = [change(n, f"{500 * n:08}", left=left, planned_qty=1) for n in range(40)]
+    with store.commit() as commit:
+        totals.apply(changes(spark, *long_history), commit)
+    between = [f for f in tmp_path.rglob("shipment_no=*/*.parquet") if f.parent.name[-2:] != "=0"]
+    for file in between:
+        file.write_text("spoilt for this test, so that reading it would fail")
+
+    oldest, newest = change(50, "00000000", deleted=True), change(51, "00025000", left=left)
+    with store.commit() as commit:
+        totals.apply(changes(spark, oldest, newest), commit)
+    assert len(between) == 19
+    assert rows_of(store.read(totals.table), "trucks", "planned_qty") == [(40, 39)]
+
+
+def test_stored_versions_keep_deletions(spark, store):
     totals, left = incremental.daily_totals(), "20240305 100000"
     for edit in (change(2, left=left), change(3, deleted=True), change(1, left=left)):
         with store.commit() as commit:
