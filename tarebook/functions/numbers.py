@@ -8,13 +8,20 @@ from tarebook.schema import BAGGED, BULK, QUANTITY, QUANTITY_SUM
 # Bags are counted as ordered and bulk as weighed; other divisions have no delivered quantity.
 DELIVERED_QTY = f"CASE division WHEN '{BAGGED}' THEN planned_qty WHEN '{BULK}' THEN net_weight END"
 
-# The exponent is kept short because rescaling a value such as 1e-999999999 would stall a task.
-_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,4})?\s*\z"
+_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 
 
 def coerce_numeric(text: str) -> Column:
     """Text as a quantity, rounded half away from zero; null if it is no number or too large."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS {QUANTITY}) END")
+    # Rescaling a value such as 1e-999999999 would stall a task. An exponent that moves the point
+    # far past all digits gives 0 or too large a number, and needs no arithmetic.
+    shift = rf"try_cast(regexp_extract({text}, r'[eE][+-]?(\d+)') AS DOUBLE)"
+    return F.expr(
+        f"""CASE WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+                 WHEN {shift} > length({text}) + 18
+                 THEN if({text} RLIKE '[eE]-|^[^1-9]*[eE]', CAST(0 AS {QUANTITY}), NULL)
+                 ELSE try_cast({text} AS {QUANTITY}) END"""
+    )
 
 
 def cast_exact_integer(number: str, strict: bool = False) -> Column:

@@ -7,15 +7,15 @@ from tarebook.operators.cohorts import cohort_flags, in_lookback, scan_lookback
 from tarebook.operators.lifecycle import malformed, sound, with_times
 from tarebook.schema import STEPS, project_shipments
 from tarebook.settings import ReportRun
-from tarebook.sources.feed import split_responses
+from tarebook.sources.feed import KEY_PREFIX, split_responses
 from tarebook.sources.landing import read_landed
 from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES, SHIPMENTS, lookback_partitions
 from tarebook.sources.store import OTHER_PARTITION, Store
 
 
-def ingest_feed(landing: str, store: Store) -> None:
+def ingest_feed(landing: str, store: Store, key_prefix: str = KEY_PREFIX) -> None:
     """Make the store hold the records of a landing folder, so that a rerun adds nothing."""
-    records, rejections = split_responses(read_landed(store.spark, landing))
+    records, rejections = split_responses(read_landed(store.spark, landing), key_prefix)
     with store.commit() as commit:
         commit.replace(SHIPMENTS, records)
         commit.replace(REJECTED_RESPONSES, rejections)
@@ -45,9 +45,11 @@ def load_for_refresh(shipments: DataFrame, store: Store) -> None:
         commit.replace(SHIPMENTS, rows)
 
 
-def refresh_lookback(responses: DataFrame, store: Store, run: ReportRun) -> None:
+def refresh_lookback(
+    responses: DataFrame, store: Store, run: ReportRun, key_prefix: str = KEY_PREFIX
+) -> None:
     """Replace the store's look-back window by a fresh fetch, leaving older partitions alone."""
-    records, rejections = split_responses(responses)
+    records, rejections = split_responses(responses, key_prefix)
     fetched = scan_lookback(project_shipments(records), run).selectExpr("*", "'feed' AS origin")
     # The partition of odd dates is the only one with rows on both sides of the cutoff.
     staying = store.read(SHIPMENTS, [OTHER_PARTITION], like=fetched).where(~in_lookback(run))

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.operators.sizing import checkpoint
-from tarebook.sources.feed import ACCEPTED, FEED_KEYS, check_responses, record_entries, with_records
+from tarebook.sources.feed import (
+    ACCEPTED,
+    KEY_PREFIX,
+    check_responses,
+    feed_keys,
+    record_entries,
+    with_records,
+)
 from tarebook.sources.layout import REJECTED_RESPONSES
 from tarebook.sources.store import Store
 
@@ -22,10 +29,10 @@ _JSON_TYPE = """
          ELSE 'number' END"""
 
 
-def screen_responses(responses: DataFrame, store: Store) -> DataFrame:
+def screen_responses(responses: DataFrame, store: Store, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Give every response its verdict, and quarantine the rejected ones with their bodies."""
     verdicts = checkpoint(
-        check_responses(responses).selectExpr(
+        check_responses(responses, key_prefix).selectExpr(
             "response_id",
             "verdict",
             "record_count",
@@ -38,7 +45,7 @@ def screen_responses(responses: DataFrame, store: Store) -> DataFrame:
     return verdicts.drop("body")
 
 
-def schema_drift(responses: DataFrame) -> DataFrame:
+def schema_drift(responses: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """How often each top-level key occurs with each JSON type, and where it first did."""
     # Parsing to text would hide whether 12 was quoted. Every string value therefore gets a
     # leading space first; for other strings the space lands outside the quotes.
@@ -47,7 +54,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         record_entries(with_records(responses, marked).select("response_id", "records"))
         .groupBy("json_key", F.expr(f"{_JSON_TYPE} AS json_type"))
         .agg(
-            F.col("json_key").isin(*FEED_KEYS.values()).alias("is_expected"),
+            F.col("json_key").isin(*feed_keys(key_prefix).values()).alias("is_expected"),
             *exprs(
                 "count(*) AS records",
                 "count(DISTINCT response_id) AS responses",

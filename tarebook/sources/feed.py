@@ -6,7 +6,8 @@ that were really sent, and only accepted responses are projected onto the shipme
 """
 
 import logging
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,41 @@ logger = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
-# The feed's key for each shipment field.
-FEED_KEYS = {f: f if f in ("createdon", "modifiedon") else f"shp_{f}" for f in FIELDS}
+KEY_PREFIX = "shp_"
 
 _RECORDS = "ARRAY<MAP<STRING, STRING>>"
-_END_MARK = "end of body"
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
-_KEY_AND_FRACTION = (
-    r'("(?:shp_\w++|createdon|modifiedon)"\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+# Marks that the library puts into a body come from its hash, so the body cannot forge them.
+_NUMBER_MARK = "concat('#', substr(_hash, 1, 20))"
+_EDGE_MARK = "substr(_hash, 21)"
+# From the end of the last match, past whole strings, to the next number that stands as a value.
+_UP_TO_A_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 )
 
 
+def feed_keys(prefix: str = KEY_PREFIX) -> dict[str, str]:
+    """The feed's key for each shipment field. The two record stamps take no prefix."""
+    if not re.fullmatch(r"[\w.:@$-]*", prefix):
+        raise ValueError(f"{prefix!r} is not a usable key prefix")
+    return {f: f if f in ("createdon", "modifiedon") else prefix + f for f in FIELDS}
+
+
+FEED_KEYS = feed_keys()
+
+
 def with_records(responses: DataFrame, text: str) -> DataFrame:
-    """Add `records`: the maps in `text` if it is one standard JSON array of objects, else null."""
-    parsed = compute_once(responses, "_parsed", _parse(text, _RECORDS))
-    records = f"if({_is_one_value('_parsed')}, _parsed.enclosed[0], NULL)"
+    """Add `records`: the maps in `text` if it is one standard JSON array of objects, else null.
+
+    `text` is SQL over the `body` and its `_hash`, which is added too.
+    """
+    hashed = compute_once(responses, "_hash", F.expr("sha2(body, 256)"))
+    parsed = compute_once(hashed, "_parsed", _parse(text, _RECORDS))
+    records = f"if({_is_one_value('_parsed')}, _parsed.enclosed[1], NULL)"
     objects_only = f"if(size(array_compact({records})) = size({records}), {records}, NULL)"
     return parsed.withColumn("records", F.expr(objects_only)).drop("_parsed")
 
@@ -54,15 +71,20 @@ def record_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
-def check_responses(responses: DataFrame) -> DataFrame:
+def check_responses(responses: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """Add each body's `verdict`, `record_count`, `missing_keys` and parsed `records`.
 
     The verdict is the first that applies of `no_body`, `not_json`, `not_records` (not an array
     of objects), `missing_keys` (a key occurs in none of the objects) and `accepted`.
     """
-    # Quoted, a fraction keeps its digits; bare, it would pass through floating point.
-    quoted = f"""regexp_replace(body, r'{_KEY_AND_FRACTION}', '$1"$2"')"""
-    expected = _text_array(sorted(FEED_KEYS.values()))
+    # A bare number would pass through floating point. It goes through the parser as a marked
+    # string instead, and is made bare again afterwards, also within a nested value.
+    quoted = f"""regexp_replace(body, r'{_UP_TO_A_NUMBER}', concat('$1"', {_NUMBER_MARK}, '$2"'))"""
+    as_written = f"""
+        CASE WHEN NOT contains(text, '#') THEN text
+             WHEN startswith(text, {_NUMBER_MARK}) THEN replace(text, {_NUMBER_MARK})
+             ELSE regexp_replace(text, concat('"', {_NUMBER_MARK}, '([^"]*)"'), '$1') END"""
+    expected = _text_array(sorted(feed_keys(key_prefix).values()))
     absent = f"array_except({expected}, flatten(transform(records, r -> map_keys(r))))"
     examined = compute_once(
         with_records(responses, quoted),
@@ -81,27 +103,34 @@ def check_responses(responses: DataFrame) -> DataFrame:
         f"{verdict} AS verdict",
         "bigint(array_size(records)) AS record_count",
         "nullif(missing_keys, '') AS missing_keys",
-        "records",
+        f"transform(records, r -> transform_values(r, (_, text) -> {as_written})) AS records",
     )
 
 
-def feed_records(responses: DataFrame) -> DataFrame:
+def feed_records(responses: DataFrame, key_prefix: str = KEY_PREFIX) -> DataFrame:
     """`response_id`, `record_no` and the 26 typed fields of every record of accepted responses."""
-    return _records(_decode(responses))
+    return _records(decode_responses(responses, key_prefix))
 
 
-def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_responses(
+    responses: DataFrame, key_prefix: str = KEY_PREFIX
+) -> tuple[DataFrame, DataFrame]:
     """The `feed_records`, and the rejected responses with their verdicts, from a single parse."""
-    decoded = measure(_decode(responses), rejected=F.count("rejection"))
+    decoded = measure(decode_responses(responses, key_prefix), rejected=F.count("rejection"))
     if decoded.facts["rejected"]:
         logger.warning("%d feed responses were rejected", decoded.facts["rejected"])
     return _records(decoded.rows), decoded.rows.where("rejection IS NOT NULL").select("rejection.*")
 
 
-def _decode(responses: DataFrame) -> DataFrame:
-    """One row per accepted record, and one with a `rejection` per other response."""
+def decode_responses(
+    responses: DataFrame, key_prefix: str = KEY_PREFIX, kept: Sequence[str] = ("response_id",)
+) -> DataFrame:
+    """One row per accepted record, and one without a `record_no` per response that has none.
+
+    Rows have the response's `kept` columns, and its `rejection` if it was not accepted.
+    """
     rejection = f"struct({', '.join(responses.columns)}, verdict, record_count, missing_keys)"
-    keys = _text_array(FEED_KEYS.values())
+    keys = _text_array(feed_keys(key_prefix).values())
     # Most records have just the expected keys in order, and need no search. For the others the
     # search runs backwards, so that a repeated key has its last value.
     last_place = "size(record) - int(array_position(reverse(map_keys(record)), key))"
@@ -112,18 +141,18 @@ def _decode(responses: DataFrame) -> DataFrame:
         coerce_numeric(f"texts[{n}]").alias(field)
         if field in QUANTITY_FIELDS
         else F.expr(f"texts[{n}] AS {field}")
-        for n, field in enumerate(FEED_KEYS)
+        for n, field in enumerate(FIELDS)
     ]
     return (
-        check_responses(responses)
+        check_responses(responses, key_prefix)
         .selectExpr(
-            "response_id",
+            *kept,
             f"if(verdict <> '{ACCEPTED}', {rejection}, NULL) AS rejection",
             f"if(verdict = '{ACCEPTED}', records, NULL) AS records",
         )
-        .selectExpr("response_id", "rejection", "posexplode_outer(records) AS (position, record)")
-        .selectExpr("response_id", "rejection", "position + 1 AS record_no", f"{texts} AS texts")
-        .select("response_id", "record_no", *fields, "rejection")
+        .selectExpr(*kept, "rejection", "posexplode_outer(records) AS (position, record)")
+        .selectExpr(*kept, "rejection", "position + 1 AS record_no", f"{texts} AS texts")
+        .select(*kept, "record_no", *fields, "rejection")
     )
 
 
@@ -136,14 +165,13 @@ def _records(decoded: DataFrame) -> DataFrame:
 
 
 def _parse(text: str, kind: str) -> Column:
-    """Parse text inside an envelope, as `from_json` ignores whatever follows the first value."""
-    envelope = f"""concat('{{"enclosed":[', {text}, ',[{{"{_END_MARK}":1}}]]}}')"""
+    """Parse text between two marks, as `from_json` ignores whatever follows the first value."""
+    edge = f"""concat('[{{"', {_EDGE_MARK}, '":1}}]')"""
+    envelope = f"""concat('{{"enclosed":[', {edge}, ',', {text}, ',', {edge}, ']}}')"""
     schema = f"enclosed ARRAY<{kind}>, fault STRING"
     return F.expr(f"from_json({envelope}, '{schema}', {_STANDARD_JSON})")
 
 
 def _is_one_value(parsed: str) -> str:
-    return (
-        f"{parsed}.fault IS NULL AND size({parsed}.enclosed) = 2 "
-        f"AND contains(string(get({parsed}.enclosed, 1)), '{_END_MARK}')"
-    )
+    edges = (f"contains(string(get({parsed}.enclosed, {n})), {_EDGE_MARK})" for n in (0, 2))
+    return " AND ".join([f"{parsed}.fault IS NULL", f"size({parsed}.enclosed) = 3", *edges])

@@ -1,7 +1,6 @@
 """The landing folder: one `<response id>.json` file per response of the shipment feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.sources.files import write_files
 
@@ -10,26 +9,34 @@ _FILE_SCHEMA = "body STRING"
 _FILE_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
-def land_responses(responses: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+def land_responses(responses: DataFrame, folder: str, stamped: bool = False) -> None:
     """Write archived responses to a landing folder, as the fetch would have left them.
 
     Spark does not list empty files, so a missing body lands as a line break and is still
-    reported.
+    reported. If `stamped`, names start with `fetched_at`, as in `2024-03-05T164500_17.json`.
     """
-    name = F.expr("concat(response_id, '.json')")
-    files = responses.select(
-        (name if subfolder is None else F.concat_ws("/", subfolder, name)).alias("name"),
-        F.expr(r"if(body <> '', body, '\n') AS content"),
+    stamp = "concat(translate(string(fetched_at), ' :', 'T'), '_')" if stamped else "''"
+    files = responses.selectExpr(
+        f"concat({stamp}, response_id, '.json') AS name", r"if(body <> '', body, '\n') AS content"
     )
     write_files(files, folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The landed responses as `(response_id, source, body)`; the id is read from the file name."""
-    responses = _responses(spark.read.schema(_FILE_SCHEMA).load(folder, "text", **_FILE_OPTIONS))
-    # Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
-    tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    return responses.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return _read(spark, folder)
+
+
+def read_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_landed` with their `file_name` and the time they were `fetched_at`.
+
+    That is the stamp in the name, or else the time at which the file was written.
+    """
+    stamp = r"^(\d{4}-\d\d-\d\dT\d\d)(\d\d)(\d\d(?:\.\d+)?)_.*"
+    name = "_metadata.file_name"
+    stated = f"try_cast(regexp_replace({name}, r'{stamp}', '$1:$2:$3') AS TIMESTAMP_NTZ)"
+    written = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
+    return _read(spark, folder, name, f"coalesce({stated}, {written}) AS fetched_at")
 
 
 def watch_landed(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -38,8 +45,15 @@ def watch_landed(spark: SparkSession, folder: str, files_per_batch: int = 100_00
     return _responses(reader.load(folder, "text", **_FILE_OPTIONS))
 
 
-def _responses(files: DataFrame) -> DataFrame:
-    number = r"regexp_extract(_metadata.file_name, r'((^-)?\d+)\.json$')"
-    return files.selectExpr(
-        f"try_cast({number} AS BIGINT) AS response_id", "_metadata.file_path AS source", "body"
-    )
+def _read(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    files = spark.read.schema(_FILE_SCHEMA).load(folder, "text", **_FILE_OPTIONS)
+    responses = _responses(files, *more)
+    # Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
+    tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    return responses.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def _responses(files: DataFrame, *more: str) -> DataFrame:
+    number = r"regexp_extract(_metadata.file_name, r'(((?<![^_])-)?\d+)\.json$')"
+    response_id = f"try_cast({number} AS BIGINT) AS response_id"
+    return files.selectExpr(response_id, "_metadata.file_path AS source", "body", *more)

@@ -1,19 +1,21 @@
 """Appending the records of newly landed responses to the shipment store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.numbers import tonnes
 from tarebook.operators.lifecycle import malformed, sound
-from tarebook.sources.feed import split_responses
+from tarebook.sources.feed import KEY_PREFIX, split_responses
 from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES, SHIPMENTS
 from tarebook.sources.store import Commit, Store
 from tarebook.streaming.runner import LiveJob
 
 
-def feed_ingest(responses: DataFrame, store: Store) -> LiveJob:
+def feed_ingest(responses: DataFrame, store: Store, key_prefix: str = KEY_PREFIX) -> LiveJob:
     """Store sound records, quarantine malformed ones and set rejected responses aside."""
-    return LiveJob(responses, store, _append_records)
+    return LiveJob(responses, store, partial(_append_records, key_prefix=key_prefix))
 
 
 def ingested_totals(store: Store) -> DataFrame:
@@ -32,8 +34,8 @@ def ingested_totals(store: Store) -> DataFrame:
     )
 
 
-def _append_records(responses: DataFrame, commit: Commit) -> None:
-    records, rejections = split_responses(responses)
+def _append_records(responses: DataFrame, commit: Commit, key_prefix: str) -> None:
+    records, rejections = split_responses(responses, key_prefix)
     commit.append(SHIPMENTS, sound(records))
     commit.append(QUARANTINE, malformed(records))
     commit.append(REJECTED_RESPONSES, rejections)

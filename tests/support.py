@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarebook.schema import QUANTITY_FIELDS, SCHEMAS
+from tarebook.sources.feed import FEED_KEYS
 
 
 @contextmanager
@@ -64,6 +66,12 @@ def change(
     return shipment(number, change_id=change_id, deleted=deleted, **(defaults | fields))
 
 
+def body(*shipments: Mapping) -> str:
+    """The feed response that holds some shipments."""
+    records = [{key: row.get(field) for field, key in FEED_KEYS.items()} for row in shipments]
+    return json.dumps(records, default=str)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, which floating-point noise does not upset."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()

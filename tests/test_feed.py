@@ -33,6 +33,9 @@ def test_verdicts(spark, store):
             "[]]",
             "[] x",
             '[]],"more":[1',
+            '[],[{"end of body":1}]]} junk',
+            '[]],"enclosed":[[],[]',
+            "[{1.5: 2}]",
             "[{},]",
             "[{'a': 1}]",
             "[{a: 1}]",
@@ -64,6 +67,10 @@ def test_text_fields_take_any_value_as_written(spark):
         "1e3": "1e3",
         "true": "true",
         '{"a":[1]}': '{"a":[1]}',
+        '{"shp_a": 1.50, "b": ["1.50", -0, "#"]}': '{"shp_a":1.50,"b":["1.50",-0,"#"]}',
+        r'0, "shp_\u0070lant": 1.50': "1.50",
+        r'": 1.5, \\"': ": 1.5, \\",
+        "-0": "-0",
         '"first", "shp_plant": null': None,
         '"first", "shp_plant": "last"': "last",
     }
@@ -77,6 +84,12 @@ def test_quantities_keep_every_digit_and_spoil_no_other_field(spark):
         "999999999999999.999": Decimal("999999999999999.999"),
         "12.34549999999999999999": Decimal("12.345"),
         '"-12.3455"': Decimal("-12.346"),
+        r'0, "shp_\u0077eighin": 999999999999999.999': Decimal("999999999999999.999"),
+        "1e00001": 10,
+        "1e-999999999999": 0,
+        "0e999999999999": 0,
+        f"0.{'0' * 20_000}1e20002": 10,
+        "1e999999999999": None,
         "1e15": None,
         '"12,5"': None,
         "[1]": None,
