@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarebook.analytics.customers import deliveries
 from tarebook.functions.numbers import tonnes
-from tarebook.functions.times import month_start
+from tarebook.functions.times import may_fall_between, month_start
 from tarebook.operators.lifecycle import departures
 from tarebook.schema import BAGGED, BULK, QUANTITY_SUM
 from tarebook.sources.tables import parameter_table
@@ -59,7 +59,7 @@ def daily_dispatch_trend(
     keys = ["plant", "division", "departure_date"]
     lead_in = min(first_day - timedelta(days=7), first_day.replace(day=1))
     daily = (
-        deliveries(shipments)
+        deliveries(shipments.where(may_fall_between("weighout_date", lead_in, last_day)))
         .where(f"departure_date BETWEEN DATE '{lead_in}' AND DATE '{last_day}'")
         .groupBy(*keys)
         .agg(F.expr("count(*) AS trucks"), tonnes("qty").alias("qty"))

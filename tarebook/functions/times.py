@@ -1,6 +1,6 @@
 """Parsing of, and arithmetic on, times read from the plants' local clock."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,11 +64,25 @@ def report_title(time: str) -> Column:
     return F.expr(f"format_string('{TITLE}', {day}, {minute})")
 
 
-def is_report_day(time: str, day: date, day_match: DayMatch = "day_of_month") -> Column:
-    """Whether a time counts as falling on the report day; false for a null time."""
-    if day_match == "date":
-        return F.expr(f"date({time}) <=> DATE '{day}'")
-    return F.expr(f"dayofmonth({time}) <=> {day.day}")
+def is_report_day(time: str, day: date | str, day_match: DayMatch = "day_of_month") -> Column:
+    """Whether a time counts as falling on a report day, given as a date or as SQL for one.
+
+    It is false for a null time.
+    """
+    report_day = f"DATE '{day}'" if isinstance(day, date) else day
+    part = "date" if day_match == "date" else "dayofmonth"
+    return F.expr(f"{part}({time}) <=> {part}({report_day})")
+
+
+def may_fall_between(packed_date: str, first: date, last: date) -> Column:
+    """A test on the date text alone, for the scan, that every valid time in a range of days passes.
+
+    The 14 digits of a time may be split anywhere between its date and time texts, so a date text
+    that is only the start of the first day passes too.
+    """
+    low, beyond = (day.isoformat().replace("-", "") for day in (first, last + timedelta(days=1)))
+    text = F.col(packed_date)
+    return ((text >= low) | text.isin([low[:n] for n in range(len(low))])) & (text < beyond)
 
 
 def seconds_between(start: str, end: str) -> Column:

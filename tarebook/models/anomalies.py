@@ -16,7 +16,7 @@ from tarebook.models.predictions import LOAD_SIZE
 from tarebook.operators.joins import lookup
 from tarebook.operators.lifecycle import departures
 from tarebook.operators.ordering import group_sum, in_order, row_number
-from tarebook.operators.sizing import checkpoint, measure
+from tarebook.operators.sizing import checkpoint, measure_parts
 
 
 class Signal(NamedTuple):
@@ -64,7 +64,8 @@ def weighing_anomaly_scores(shipments: DataFrame) -> DataFrame:
             *(f"{signal.peers} AS {name}_peers" for name, signal in SIGNALS.items()),
         )
     )
-    compared = lookup(_with_deviations(loads), _driver_shares(loads), _PAIRING, "left")
+    shares = _driver_shares(loads)
+    compared = lookup(_with_deviations(loads), shares, _PAIRING, "left", keys_from=loads)
     surprises = {name: _surprise(f"{name}_z") for name in SIGNALS} | {"driver": "-ln(driver_share)"}
     reasons = ", ".join(
         f"struct({sql} AS surprise, '{name}' AS reason)" for name, sql in surprises.items()
@@ -87,7 +88,7 @@ def _surprise(deviations: str) -> str:
 
 def _with_deviations(loads: DataFrame) -> DataFrame:
     readings = ", ".join(f"'{name}', {name}_peers, {name}" for name in SIGNALS)
-    norms = measure(
+    all_norms = (
         loads.selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)")
         .where("peers IS NOT NULL AND value IS NOT NULL")
         .groupBy("signal", "peers")
@@ -103,14 +104,16 @@ def _with_deviations(loads: DataFrame) -> DataFrame:
             f"(quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_IN_DEVIATIONS} AS spread",
         )
     )
+    # Only the norms per truck grow with the data, and they must not make the others shuffle.
+    norms, compared = measure_parts(all_norms, "signal", SIGNALS), loads
     for name, signal in SIGNALS.items():
         peers = f"{name}_peers"
-        norm = norms.where(f"signal = '{name}'").select("centre", "spread", **{peers: "peers"})
-        loads = lookup(loads, norm, [peers], "left").selectExpr(
+        norm = norms[name].select("centre", "spread", **{peers: "peers"})
+        compared = lookup(compared, norm, [peers], "left", keys_from=loads).selectExpr(
             f"* EXCEPT ({name}, {peers}, centre, spread)",
             f"({name} - centre) / greatest(spread, {signal.min_spread}) AS {name}_z",
         )
-    return loads
+    return compared
 
 
 def _driver_shares(loads: DataFrame) -> DataFrame:

@@ -1,27 +1,28 @@
-"""Additive models over the traits of a row, such as `plant=2000` or `hour=7`.
+"""Additive models over the traits of a row, such as its plant or its hour.
 
-Each of the most common traits gets one coefficient, shrunk towards 0 the rarer it is. A null
-is a value like any other, and a rare or unseen trait adds nothing. Every row can thus be scored,
-and the model has a fixed size whatever the data holds.
+Every value of every trait gets an effect, shrunk towards 0 the rarer the value is. A null is a
+value like any other, and an unseen one adds nothing, so every row can be scored. Effects are fitted
+by backfitting: one trait after another is set to what the rest leave unexplained, which is a
+grouped sum. They stay tables throughout, so a trait may have any number of values.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
-from tarebook.operators.sizing import Measured, measure
+from tarebook.operators.joins import lookup
+from tarebook.operators.sizing import Measured, measure, measure_parts
 from tarebook.sources.tables import parameter_table
 
-# Later passes only refine the coefficients of rare traits, which hardly move the estimates.
-_MAX_PASSES = 25
+# For each trait, the table of its values and their effects.
+Effects = dict[str, Measured]
+
+_BASE = "base"
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,11 @@ class EffectsModel:
     Attributes:
         traits: SQL for each trait's value.
         target: SQL for the number to estimate, or for the event whose chance is wanted.
-        is_chance: Whether the target is an event.
         prior: Made-up target values that stand in when there is nothing to learn from.
-        shrinkage: Weight of the penalty on coefficients, against a weight of 1 per row.
-        max_traits: How many of the most common traits get a coefficient.
+        shrinkage: Weight of the penalty on effects, against a weight of 1 per row.
+        is_chance: Whether the target is an event. Effects then add up to its log odds.
+        tolerance: Fitting ends with the pass over the traits that improves the fit by no more
+            than this share of what all passes have.
     """
 
     traits: Mapping[str, str]
@@ -42,45 +44,67 @@ class EffectsModel:
     prior: tuple[float, ...]
     shrinkage: float
     is_chance: bool = False
-    max_traits: int = 512
+    tolerance: float = 0.02
 
     def train(self, rows: DataFrame, path: str) -> None:
-        """Fit the model and save it to a new folder."""
+        """Fit the model and save it to a new folder, as a table `(trait, value, effect)`."""
         cases = self._cases(rows)
-        vectorizer = CountVectorizer(
-            inputCol="traits", outputCol="features", vocabSize=self.max_traits
-        )
-        penalty = self.shrinkage / cases.facts["weight"]
-        shared = {"weightCol": "weight", "standardization": False}
-        if self.is_chance:
-            learner = LogisticRegression(regParam=penalty, maxIter=_MAX_PASSES, **shared)
-        else:
-            # This learner divides the penalty by the label's spread.
-            learner = LinearRegression(regParam=penalty * cases.facts["spread"], **shared)
-        Pipeline(stages=[vectorizer, learner]).fit(cases.rows).save(path)
+        mean = (cases.facts["total"] + sum(self.prior)) / (cases.facts["rows"] + len(self.prior))
+        base = math.log(mean / (1 - mean)) if self.is_chance else mean
+        effects: Effects = {}
+        gains: list[float] = []
+        while not gains or gains[-1] > self.tolerance * sum(gains):
+            for trait in self.traits:
+                effects[trait] = self._refit(trait, cases.rows, base, effects)
+            gains.append(sum(table.facts["gain"] for table in effects.values()))
+
+        tables = (effects[name].rows.selectExpr(f"'{name}'", "value", "effect") for name in effects)
+        base_row = parameter_table(rows.sparkSession, trait=[_BASE], value=[""], effect=[base])
+        reduce(DataFrame.union, tables, base_row).hint("rebalance").write.parquet(path)
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the `estimate` of the model saved in a folder."""
-        scored = PipelineModel.load(path).transform(self._with_traits(rows))
-        if self.is_chance:
-            estimate = vector_to_array(F.col("probability"))[1]
-        else:
-            estimate = F.col("prediction")
-        return scored.select(*rows.columns, estimate.alias("estimate"))
+        saved = rows.sparkSession.read.parquet(path)
+        effects = measure_parts(saved, "trait", [_BASE, *self.traits])
+        base = effects.pop(_BASE).rows.first().effect
+        described = rows.selectExpr("*", *self._values())
+        return self._estimated(described, base, effects).select(*rows.columns, "estimate")
 
-    def _with_traits(self, rows: DataFrame) -> DataFrame:
-        traits = ", ".join(f"concat_ws('=', '{name}', {sql})" for name, sql in self.traits.items())
-        return rows.withColumn("traits", F.expr(f"array({traits})"))
+    def _values(self) -> list[str]:
+        """SQL for each trait's value as text that is never null."""
+        return [f"concat_ws('=', '', string({sql})) AS _{t}" for t, sql in self.traits.items()]
 
     def _cases(self, rows: DataFrame) -> Measured:
-        """Merge rows with equal traits into weighted cases, which leaves the fit unchanged."""
-        labelled = self._with_traits(rows).withColumn("label", F.expr(f"double({self.target})"))
-        weight = "double(count(*)) AS weight"
-        if self.is_chance:
-            cases = labelled.groupBy("traits", "label").agg(F.expr(weight))
-        else:
-            cases = labelled.groupBy("traits").agg(*exprs("avg(label) AS label", weight))
-        prior = parameter_table(rows.sparkSession, label=self.prior).selectExpr(
-            "array('prior') AS traits", "label", "1D AS weight"
+        """Merge rows with equal traits, which leaves the fit unchanged."""
+        sums = exprs("count(*) AS rows", f"sum(double({self.target})) AS total")
+        facts = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("rows", "total")}
+        return measure(rows.groupBy(*exprs(*self._values())).agg(*sums), **facts)
+
+    def _estimated(self, rows: DataFrame, base: float, effects: Effects) -> DataFrame:
+        joined = rows
+        for trait, table in effects.items():
+            named = table.select(**{f"_{trait}": "value", f"_{trait}_effect": "effect"})
+            joined = lookup(joined, named, [f"_{trait}"], "left", keys_from=rows)
+        total = " + ".join([f"{base!r}D", *(f"coalesce(_{trait}_effect, 0)" for trait in effects)])
+        estimate = f"1 / (1 + exp(-({total})))" if self.is_chance else total
+        return joined.selectExpr("*", f"{estimate} AS estimate")
+
+    def _refit(self, trait: str, cases: DataFrame, base: float, effects: Effects) -> Measured:
+        """A trait's effects after one Newton step, and the `gain` in fit that the step promises."""
+        stiffness = "rows * estimate * (1 - estimate)" if self.is_chance else "rows"
+        before = f"max(_{trait}_effect)" if trait in effects else "0D"
+        # A full step can overshoot on log odds, but one of at most 1 always improves the fit.
+        step = "greatest(-1, least(1, pull / stiffness))" if self.is_chance else "pull / stiffness"
+        stepped = (
+            self._estimated(cases, base, effects)
+            .groupBy(F.col(f"_{trait}").alias("value"))
+            .agg(
+                *exprs(
+                    f"{before} AS before",
+                    f"sum(total - rows * estimate) - {self.shrinkage} * {before} AS pull",
+                    f"sum({stiffness}) + {self.shrinkage}D AS stiffness",
+                )
+            )
+            .selectExpr("value", f"before + {step} AS effect", f"pull * {step} AS gain")
         )
-        return measure(cases.union(prior), weight=F.sum("weight"), spread=F.stddev_pop("label"))
+        return measure(stepped, gain=F.expr("coalesce(sum(gain), 0)"))

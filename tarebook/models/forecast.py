@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarebook.analytics.volumes import plant_calendar
 from tarebook.functions.numbers import tonnes
+from tarebook.functions.times import may_fall_between
 from tarebook.operators.cohorts import filter_division
 from tarebook.operators.lifecycle import sound
 from tarebook.schema import BAGGED, BULK
@@ -27,8 +28,9 @@ def demand_forecast(
     """
     start, end = first_day - timedelta(weeks=weeks_back), first_day + timedelta(days=days - 1)
     keys = ["plant", "division", "forecast_date"]
+    planned = shipments.where(may_fall_between("planning_date", start, end))
     demand = (
-        sound(filter_division(shipments, BAGGED, BULK))
+        sound(filter_division(planned, BAGGED, BULK))
         .withColumn("forecast_date", F.expr("date(planning_datetime)"))
         .where(f"forecast_date BETWEEN DATE '{start}' AND DATE '{end}'")
         .groupBy(*keys)

@@ -19,20 +19,14 @@ from tarebook.schema import BULK
 # Load sizes in steps of about 18%. Those missing or not positive form a class of their own.
 LOAD_SIZE = "coalesce(string(floor(6 * ln(planned_qty))), 'unknown')"
 
-_ORDER_TRAITS = {
-    "plant": "plant",
-    "division": "division",
-    "channel": "distribution_channel",
-    "material": "material_no",
-}
-
+# Traits are fitted in this order, which takes fewest passes with the strongest first.
 STAY_TIME = EffectsModel(
     traits={
-        **_ORDER_TRAITS,
-        "size": LOAD_SIZE,
-        "division_size": f"concat(division, '/', {LOAD_SIZE})",
+        "division_size": f"concat_ws('/', division, {LOAD_SIZE})",
+        "plant": "plant",
         "packer": "concat(plant, '/', packerid)",
         "hour": "hour(weighin_datetime)",
+        "material": "material_no",
     },
     target="ln(actual_seconds)",
     prior=(math.log(HOUR),),
@@ -41,17 +35,16 @@ STAY_TIME = EffectsModel(
 
 NO_SHOW = EffectsModel(
     traits={
-        **_ORDER_TRAITS,
+        "channel": "concat_ws('/', division, distribution_channel)",
+        "time_of_day": "hour(planning_datetime) DIV 2",
+        "plant": "plant",
         "customer": "customer_no",
-        "size": "floor(planned_qty / 10)",
-        "hour": "hour(planning_datetime)",
-        "time_of_day": "hour(planning_datetime) DIV 4",
+        "material": "material_no",
     },
     target="no_show",
     prior=(0.0, 1.0),
     shrinkage=6.0,
     is_chance=True,
-    max_traits=1 << 16,
 )
 
 FILL_RATIO = EffectsModel(

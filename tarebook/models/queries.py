@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarebook.models import anomalies, forecast, predictions, scales, segments
+from tarebook.models import anomalies, forecast, predictions, queue_times, scales, segments
 from tarebook.session import scratch_folder
 from tarebook.settings import STORED_RUN, ReportRun
 from tarebook.sources.store import scratch_store
@@ -38,6 +38,12 @@ def net_weight_imputation(
     return predictions.impute_net_weights(read_shipments(spark, data_dir), run.first_day, model)
 
 
+def waiting_truck_eta(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
+    """Estimated and actual time to weigh-in of waiting trucks, on each day of the look-back."""
+    shipments, model = read_shipments(spark, data_dir), scratch_folder(spark, "queue-model")
+    return queue_times.waiting_truck_eta(shipments, run, model, days=run.history + 1)
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN) -> DataFrame:
     """Forecast and actual daily demand for the first week of the look-back."""
     plants = read_table(spark, data_dir, "plants")

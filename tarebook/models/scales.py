@@ -1,15 +1,18 @@
 """How far each plant's weighbridge reads high or low."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.analytics.trucks import empty_weighings
 from tarebook.functions.columns import exprs, known
 from tarebook.operators.components import connected_components
+from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import checkpoint
-from tarebook.sources.tables import parameter_table
+
+_TOLERANCE = 1e-10
 
 
 def weighbridge_bias(shipments: DataFrame, standard: str = "1000") -> DataFrame:
@@ -24,53 +27,52 @@ def weighbridge_bias(shipments: DataFrame, standard: str = "1000") -> DataFrame:
         .groupBy("truck_number", "plant")
         .agg(*exprs("count(*) AS readings", "double(sum(weighin)) AS tonnes"))
     )
+    equations = checkpoint(_normal_equations(cells))
+    groups = checkpoint(connected_components(equations))
+    own = groups.where(F.col("node") == standard).select("component")
+    linked = lookup(groups, own, ["component"], "semi").selectExpr("node AS a")
+    offsets = _solve(lookup(equations, linked, ["a"], "semi").toArrow(), standard)
+    totals = cells.groupBy("plant").agg(*exprs("sum(readings) AS readings", "count(*) AS trucks"))
+    return totals.join(shipments.sparkSession.createDataFrame(offsets), "plant", "left")
+
+
+def _normal_equations(cells: DataFrame) -> DataFrame:
+    """One row for each two plants `a < b` that share a truck, and none for any other pair.
+
+    With the trucks' own weights eliminated, least squares asks that offset `a` less offset `b` be
+    close to `pull / weight`, and counts that wish `weight` times.
+    """
     # A truck's list has one entry per plant, however often it was weighed.
-    roaming = checkpoint(
-        cells.groupBy("truck_number")
-        .agg(
-            *exprs(
-                "collect_list(struct(plant, readings, tonnes)) AS cells",
-                "sum(readings) AS truck_readings",
-                "sum(tonnes) / sum(readings) AS truck_mean",
-            )
-        )
-        .where("size(cells) > 1")
-    )
-    linked = _linked_plants(roaming, standard)
-    offsets = parameter_table(
-        shipments.sparkSession,
-        plant=[standard, *linked],
-        scale_offset=[0.0, *(_fit_offsets(roaming, linked) if linked else [])],
-    )
+    visits = "collect_list(struct(plant, readings, tonnes / readings AS mean)) AS visits"
+    weight, gap = "here.readings / readings * there.readings", "(here.mean - there.mean)"
     return (
-        cells.groupBy("plant")
-        .agg(*exprs("sum(readings) AS readings", "count(*) AS trucks"))
-        .join(offsets, "plant", "left")
+        cells.groupBy("truck_number")
+        .agg(*exprs(visits, "sum(readings) AS readings"))
+        .selectExpr("*", "explode(visits) AS here")
+        .selectExpr("readings", "here", "explode(visits) AS there")
+        .where("here.plant < there.plant")
+        .groupBy(*exprs("here.plant AS a", "there.plant AS b"))
+        .agg(*exprs(f"sum({weight}) AS weight", f"sum({weight} * {gap}) AS pull"))
     )
 
 
-def _linked_plants(roaming: DataFrame, standard: str) -> list[str]:
-    """The other plants whose offset can be known. They are the model's parameters."""
-    links = roaming.selectExpr("array_min(cells.plant) AS a", "explode(cells.plant) AS b")
-    component = dict(connected_components(links).collect())
-    return sorted(p for p, c in component.items() if c == component.get(standard) and p != standard)
+def _solve(equations: pa.Table, standard: str) -> pa.Table:
+    """The offsets of linked plants, by conjugate gradients over the sparse equations."""
+    ends = [equations[end].combine_chunks().cast(pa.string()) for end in "ab"]
+    plants = pc.unique(pa.concat_arrays([pa.array([standard]), *ends]))
+    a, b = (pc.index_in(end, plants).to_numpy() for end in ends)
 
+    def balance(pulls: np.ndarray) -> np.ndarray:
+        """The net pull on each plant but the standard, which stays at 0."""
+        net = np.bincount(a, pulls, len(plants)) - np.bincount(b, pulls, len(plants))
+        return np.append(0.0, net[1:])
 
-def _fit_offsets(roaming: DataFrame, plants: list[str]) -> list[float]:
-    """Regress readings on plants after taking each truck's mean out of both.
-
-    That gives the same offsets as a fit with one more unknown per truck (the Frisch-Waugh-Lovell
-    theorem), in one pass and with no more unknowns than plants.
-    """
-    centred = "int(code = plant) - coalesce(try_element_at(visits, code), 0) / truck_readings"
-    cases = (
-        roaming.withColumn("codes", F.lit(plants))
-        .where("arrays_overlap(cells.plant, codes)")
-        .selectExpr("*", "map_from_arrays(cells.plant, cells.readings) AS visits", "inline(cells)")
-        .select(
-            array_to_vector(F.expr(f"transform(codes, code -> {centred})")).alias("features"),
-            *exprs("tonnes / readings - truck_mean AS label", "double(readings) AS weight"),
-        )
-    )
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=1000)
-    return regression.fit(cases).coefficients.toArray().tolist()
+    weights, offsets = equations["weight"].to_numpy(), np.zeros(len(plants))
+    direction = residual = balance(equations["pull"].to_numpy())
+    small_enough = _TOLERANCE**2 * (residual @ residual)
+    while (error := residual @ residual) > small_enough:
+        response = balance(weights * (direction[a] - direction[b]))
+        step = error / (direction @ response)
+        offsets, residual = offsets + step * direction, residual - step * response
+        direction = residual + (residual @ residual) / error * direction
+    return pa.table({"plant": plants, "scale_offset": offsets})

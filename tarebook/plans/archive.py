@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs, known
 from tarebook.functions.numbers import tonnes
+from tarebook.functions.times import may_fall_between
 from tarebook.operators.cohorts import IS_ACTIVE
 from tarebook.operators.lifecycle import sound
 from tarebook.operators.sizing import checkpoint
@@ -62,15 +63,16 @@ def backfill_status(
 ) -> list[date]:
     """Store the status as it stood at the end of each day, and return the days worked on.
 
-    Days that an earlier run finished with the same look-back are kept. The shipments are read
-    once, however many days remain.
+    Days that an earlier run finished with the same look-back are kept. The shipments planned in
+    the look-back of the others are read once, however many days remain.
     """
     finished = dict(store.notes.get("backfilled", {}))
     days = (first_day + timedelta(n) for n in range((last_day - first_day).days + 1))
     remaining = [day for day in days if finished.get(day.isoformat()) != history]
     if not remaining:
         return []
-    tally = checkpoint(_in_lookback_of(_tally_by_days(shipments), remaining, history))
+    planned = may_fall_between("planning_date", remaining[0] - timedelta(history), remaining[-1])
+    tally = checkpoint(_tally_by_days(shipments.where(planned)))
     for start in range(0, len(remaining), days_per_commit):
         chunk = remaining[start : start + days_per_commit]
         partitions = [day.isoformat() for day in chunk]

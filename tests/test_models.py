@@ -43,6 +43,31 @@ def test_net_weights_beat_the_planned_quantity(spark, data_dir):
     assert mean_error(held.net_weight, held.estimated_net_weight) < 0.4 * planned
 
 
+def test_every_one_of_thousands_of_materials_gets_its_own_fill_ratio(spark, tmp_path):
+    chance = random.Random(3)
+    ratios = [chance.uniform(0.8, 1.2) for _ in range(2000)]
+    bulk = {"division": "02", "planned_qty": 30}
+    rows = [
+        shipment(left=f"{day} 080000", material_no=str(n), net_weight=round(30 * ratio, 3), **bulk)
+        for n, ratio in enumerate(ratios)
+        for day in (20240201, 20240202, 20240203, 20240301)
+    ]
+    loads = frame(spark, "shipments", rows)
+    held = predictions.impute_net_weights(loads, CUTOFF, f"{tmp_path}/model").toPandas()
+    planned = mean_error(held.net_weight, held.planned_qty)
+    assert len(held) == 2000
+    assert mean_error(held.net_weight, held.estimated_net_weight) < 0.2 * planned
+
+
+def test_waiting_times_beat_the_best_constant(spark, data_dir):
+    waiting = queries.waiting_truck_eta(spark, f"{data_dir}/../sf0.1").toPandas()
+    assert np.isfinite(waiting.eta_seconds).all() and (waiting.eta_seconds > 0).all()
+    came = waiting.dropna(subset="actual_seconds")
+    constant = mean_error(came.actual_seconds, came.actual_seconds.median())
+    assert waiting.as_of.nunique() == 9
+    assert mean_error(came.actual_seconds, came.eta_seconds) < 0.93 * constant
+
+
 @pytest.mark.parametrize(
     ("model", "known_then", "prior"),
     [

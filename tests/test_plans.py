@@ -5,11 +5,16 @@ import re
 import pytest
 
 from tarebook.analytics import queries
+from tarebook.models import anomalies
+from tarebook.models import queries as models
 from tarebook.operators.cohorts import active
-from tarebook.plans import tables
+from tarebook.operators.ordering import in_order
+from tarebook.plans import archive, tables
+from tarebook.session import BROADCAST_BYTES
 from tarebook.settings import STORED_RUN
 from tarebook.sources.feed import feed_records
 from tarebook.sources.tables import read_shipments, read_table
+from tarebook.tracking import queries as tracking
 from tests.support import configured
 
 # The JVM leaves methods of more bytes than this uncompiled.
@@ -37,6 +42,38 @@ def test_a_table_is_one_pruned_scan_and_one_shuffle(spark, data_dir, plan_of, co
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_jobs_over_some_days_bound_their_scan_by_date(spark, data_dir, store, plan_of, monkeypatch):
+    tallies = []
+    monkeypatch.setattr(archive, "checkpoint", lambda rows: tallies.append(rows) or rows)
+    archive.backfill_status(read_shipments(spark, data_dir), store, STORED_RUN.day, STORED_RUN.day)
+    for rows, column, first, beyond in [
+        (tallies[0], "planning_date", 20240226, 20240306),
+        (models.demand_forecast(spark, data_dir), "planning_date", 20240101, 20240304),
+        (queries.daily_dispatch_trend(spark, data_dir), "weighout_date", 20231225, 20240306),
+    ]:
+        pushed = "".join(re.findall("PushedFilters.*", plan_of(rows)))
+        assert f"GreaterThanOrEqual({column},{first})" in pushed
+        assert f"LessThan({column},{beyond})" in pushed
+
+
+def test_only_the_tables_per_truck_make_departures_shuffle(spark, data_dir, plan_of, monkeypatch):
+    ordered = []
+
+    def spy(rows, *order, **outputs):
+        ordered.append(rows)
+        return in_order(rows, *order, **outputs)
+
+    monkeypatch.setattr(anomalies, "in_order", spy)
+    with configured(spark, {BROADCAST_BYTES: "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        models.weighing_anomaly_scores(spark, data_dir)
+        shuffled = re.findall(r"SortMergeJoin \[(\w+)#", plan_of(ordered[-1]))
+    assert sorted(shuffled) == ["tare_peers", "truck_number"]
+
+
+def test_small_tracks_are_not_checkpointed_to_be_ordered(spark, data_dir, plan_of):
+    assert "gps_points.parquet" in plan_of(tracking.location_visits(spark, data_dir))
+
+
 def test_each_time_and_each_body_is_parsed_once(spark, data_dir, plan_of):
     flagged = active(read_shipments(spark, data_dir), STORED_RUN)
     records = feed_records(read_table(spark, data_dir, "feed_responses")).where("plant = '1000'")
