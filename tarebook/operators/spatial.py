@@ -25,8 +25,8 @@ _CELL_KM = f"({_FINEST_CELL_KM}D * pow({_GRID_RATIO}, _grid))"
 _CENTRE = ("_centre_latitude", "_centre_longitude")
 
 
-def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
-    """One row per point and circle that holds it.
+def points_in_circles(points: DataFrame, circles: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """One row per point and circle that holds it and agrees with it in the columns `on`.
 
     Both sides have `latitude` and `longitude`, and circles have `radius_m`. The result has the
     point's columns and the circle's other columns.
@@ -40,9 +40,9 @@ def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
         .drop("_at")
     )
     return (
-        lookup(located, index, _CELL)
+        lookup(located, index, [*on, *_CELL], fans_out=True)
         .where(distance_km(HERE, _CENTRE) * 1000 <= F.col("radius_m"))
-        .select(*points.columns, *details)
+        .select(*points.columns, *(column for column in details if column not in on))
     )
 
 

@@ -44,6 +44,11 @@ QUANTITY_SUM = "DECIMAL(28,3)"
 
 _SHIPMENT = ", ".join(f"{f} {QUANTITY if f in QUANTITY_FIELDS else 'STRING'}" for f in FIELDS)
 
+_POINT = (
+    "point_id BIGINT, truck_number STRING, recorded_at TIMESTAMP_NTZ, "
+    "received_at TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE, speed_kmh DOUBLE"
+)
+
 SCHEMAS = {
     "shipments": _SHIPMENT,
     "shipment_changes": (
@@ -52,10 +57,8 @@ SCHEMAS = {
     "feed_responses": (
         "response_id BIGINT, fetched_at TIMESTAMP_NTZ, request_date STRING, body STRING"
     ),
-    "gps_points": (
-        "point_id BIGINT, truck_number STRING, recorded_at TIMESTAMP_NTZ, "
-        "received_at TIMESTAMP_NTZ, latitude DOUBLE, longitude DOUBLE, speed_kmh DOUBLE"
-    ),
+    "gps_points": _POINT,
+    "gps_archive": _POINT,
     "saved_locations": (
         "location_id BIGINT, location_name STRING, location_kind STRING, customer_no STRING, "
         "latitude DOUBLE, longitude DOUBLE, radius_m INT"

@@ -31,10 +31,19 @@ def customer_sites(locations: DataFrame) -> DataFrame:
 
 
 def with_arrivals(loads: DataFrame, tracks: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add `arrived_at` and `location_id`: the trip's first point in a site of its customer."""
-    visitor = ["truck_number", "customer_no"]
+    """Add `arrived_at` and `location_id`: the trip's first point in a site of its customer.
+
+    A point is tested only against the sites of customers for whom its truck has just loaded.
+    """
+    visitor, keys = ["truck_number", "customer_no"], ["truck_number", "period"]
+    awaited = (
+        loads.withColumn("own", period_start("weighout_datetime", TRIP_SECONDS))
+        .selectExpr(*visitor, f"explode(array(own, own + {TRIP})) AS period")
+        .distinct()
+    )
+    dated = tracks.withColumn("period", period_start("recorded_at", TRIP_SECONDS))
     sightings = (
-        points_in_circles(tracks, sites)
+        points_in_circles(lookup(dated, awaited, keys, fans_out=True), sites, ["customer_no"])
         .groupBy(*visitor, "recorded_at")
         .agg(F.expr("min(location_id) AS location_id"))
     )
@@ -52,7 +61,7 @@ def delivery_confirmation(
     """Each load's outcome 12 hours after it left: no_track, no_site, confirmed or not_seen."""
     tracks = checkpoint(track(points).drop("speed_kmh"))
     sites = customer_sites(locations)
-    loads = _with_coverage(departed_loads(shipments).select(*LOAD).distinct(), tracks)
+    loads = with_coverage(departed_loads(shipments).select(*LOAD).distinct(), tracks)
     owners = sites.selectExpr("customer_no", "true AS has_site").distinct()
     outcome = """
         CASE WHEN NOT is_tracked THEN 'no_track'
@@ -68,7 +77,7 @@ def delivery_confirmation(
     )
 
 
-def _with_coverage(loads: DataFrame, tracks: DataFrame) -> DataFrame:
+def with_coverage(loads: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add `is_tracked`: whether the truck has a point during the trip.
 
     With time cut into periods as long as a trip, a trip covers the end of one period and the

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.settings import STORED_RUN, ReportRun
+from tarebook.sources.files import Location
 from tarebook.sources.tables import read_shipments, read_table
-from tarebook.tracking import deliveries, places, routes, tracks
+from tarebook.tracking import deliveries, haulage, places, routes, tracks
 
 
 def truck_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +38,17 @@ def delivery_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each tracked load kept to the usual way to its customer."""
-    shipments = read_shipments(spark, data_dir)
-    return routes.route_deviations(shipments, *_points_and_locations(spark, data_dir))
+    """Whether each tracked load, recent or archived, kept to the usual way to its customer."""
+    points, locations = _points_and_locations(spark, data_dir)
+    if Location(spark, f"{data_dir}/gps_archive.parquet").exists():
+        points = points.unionByName(read_table(spark, data_dir, "gps_archive"))
+    return routes.route_deviations(read_shipments(spark, data_dir), points, locations)
+
+
+def cross_hauling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume sent from a far plant while a nearer one shipped the same material that day."""
+    locations, plants = (read_table(spark, data_dir, t) for t in ("saved_locations", "plants"))
+    return haulage.cross_hauling(read_shipments(spark, data_dir), locations, plants)
 
 
 def _points_and_locations(spark: SparkSession, data_dir: str) -> list[DataFrame]:

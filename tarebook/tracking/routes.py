@@ -1,8 +1,9 @@
 """Loaded trips that leave the usual way from their plant to their customer.
 
-A route is a plant and a customer's site. Its usual way is learned from the trips on it: the
-ground that a fair share of them cover. The corridor along the direct line always counts as
-usual too, which is all there is to go by for a route that is seldom driven.
+There is no road map, so roads are learned as the grid cells that trips keep passing through. A cell
+is usual for a trip if a fair share of the *other* trips cover it, either of those from its plant to
+anywhere or of those from its plant to its customer. The first finds trunk roads and bypasses, and
+the second the last miles to a site. The direct line to the site is always acceptable too.
 """
 
 from dataclasses import dataclass
@@ -10,21 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.functions.columns import exprs, known
+from tarebook.functions.columns import exprs
 from tarebook.functions.geo import EARTH_RADIUS_KM, HERE, bearing, distance_km
 from tarebook.functions.times import hours_between
 from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import following_known, in_order, previous_known
-from tarebook.operators.sizing import Measured, checkpoint, measure
+from tarebook.operators.sizing import Measured, checkpoint, largest_group, measure
 from tarebook.operators.spatial import points_in_circles
-from tarebook.tracking.deliveries import LOAD, TRIP, customer_sites, departed_loads, with_arrivals
+from tarebook.tracking.deliveries import (
+    LOAD,
+    TRIP,
+    customer_sites,
+    departed_loads,
+    with_arrivals,
+    with_coverage,
+)
 from tarebook.tracking.tracks import MAX_SILENCE, MAX_SPEED_KMH, track, usable_locations
 
 _TRIP_KEY = ["truck_number", "weighout_datetime"]
-_ROUTE = ["plant", "location_id"]
+_ROUTE = ["plant", "customer_no"]
 _CELL = ["cell_y", "cell_x"]
 _GATE = ("gate_latitude", "gate_longitude")
-_SITE = ("site_latitude", "site_longitude")
+_SITE = ("site.latitude", "site.longitude")
 
 
 @dataclass(frozen=True)
@@ -32,67 +40,82 @@ class RouteRules:
     """What counts as usual, and as leaving it.
 
     Attributes:
+        cells_per_degree: Grid on which roads are learned; a trip covers the cells next to it.
+        min_trips: Other trips that must cover a cell for it to be usual.
+        plant_share, customer_share: The same as a share of the other trips from the plant, or of
+            those from the plant to the customer.
         corridor_km: Distance from the direct line that is always acceptable.
-        cells_per_degree: Grid on which routes are learned; a trip covers the cells next to it.
-        min_trips: Trips of a route that must cover a cell for it to be usual.
-        min_share: The same as a share of the route's trips.
+        first_visit_slack: The same as a share of the line's length, where fewer than `min_trips`
+            other trips show how the roads to the customer bend.
         min_points: Points off the usual way that make a deviation; fewer may be bad fixes.
     """
 
-    corridor_km: float = 3.0
-    cells_per_degree: int = 32
-    min_trips: int = 3
-    min_share: float = 0.25
+    cells_per_degree: int = 128
+    min_trips: int = 2
+    plant_share: float = 0.01
+    customer_share: float = 0.1
+    corridor_km: float = 1.5
+    first_visit_slack: float = 0.25
     min_points: int = 3
 
 
 def route_deviations(
     shipments: DataFrame, points: DataFrame, locations: DataFrame, rules: RouteRules = RouteRules()
 ) -> DataFrame:
-    """A `verdict` on each tracked load whose customer has a site: usual, deviated or never_arrived.
+    """One row for each load whose truck reported within 12 hours of leaving.
 
-    `detour_km` is the furthest that an off-route point lies from the direct line, and
-    `via_service_stop` says that the detour took in a saved fuel or parking location. A truck
-    that leaves with several loads is followed to the first site that it reaches.
+    `verdict` is the first that applies of `no_site` (the customer has none to head for),
+    `deviated`, `unknown` (too few points to tell), `never_arrived` and `usual`. Trips are measured
+    whether or not they arrive. `detour_km` is the furthest that an off-route point lies from the
+    direct line, and `via_service_stop` says that the detour took in a saved fuel or parking
+    location. A truck that leaves with several loads is followed to the first site that it reaches.
     """
     tracks = checkpoint(track(points).drop("speed_kmh"))
     sites = measure(customer_sites(locations))
-    named = departed_loads(shipments).where(known("plant")).select(*LOAD, "plant")
-    trackers = tracks.select("truck_number").distinct()
-    addressed = lookup(named, sites.select("customer_no"), ["customer_no"], "semi")
-    loads = checkpoint(lookup(addressed, trackers, ["truck_number"], "semi").distinct())
-    trips = (
-        with_arrivals(loads, tracks, sites.rows)
-        .groupBy(*_TRIP_KEY)
-        .agg(F.expr("min(struct(arrived_at IS NULL, arrived_at, location_id, plant)) AS first"))
-        .select(*_TRIP_KEY, "first.arrived_at", "first.location_id", "first.plant")
-    )
-    driven = checkpoint(_trip_points(trips, tracks))
-    progress = checkpoint(
-        driven.groupBy(*_TRIP_KEY, "location_id").agg(
-            *exprs("count(*) AS points", "max(arrived_at) FILTER (WHERE is_arrival) AS arrived_at")
-        )
-    )
-    arrived = progress.where(known("arrived_at")).select(*_TRIP_KEY)
-    strays = _off_route(_with_detour(driven, sites), arrived, rules)
+    named = departed_loads(shipments).select(*LOAD, "plant").distinct()
+    loads = checkpoint(with_coverage(named, tracks).where("is_tracked").drop("is_tracked"))
+    trips = checkpoint(_trips(loads, tracks, sites))
+    driven = checkpoint(_trip_points(trips, tracks, rules))
+    lines = measure(_direct_lines(driven, sites))
+    strays = checkpoint(_off_route(driven, lines, rules))
     verdict = f"""
-        CASE WHEN arrived_at IS NULL THEN 'never_arrived'
+        CASE WHEN NOT has_site THEN 'no_site'
              WHEN off_route_points >= {rules.min_points} THEN 'deviated'
+             WHEN coalesce(points, 0) < {rules.min_points} THEN 'unknown'
+             WHEN NOT has_arrived THEN 'never_arrived'
              ELSE 'usual' END AS verdict"""
-    judged = progress.join(_detours(strays, locations), _TRIP_KEY, "left")
+    judged = (
+        trips.select(*_TRIP_KEY, "arrived_at", "location_id", "has_site")
+        .join(lines.rows.select(*_TRIP_KEY, "points", "has_arrived"), _TRIP_KEY, "left")
+        .join(_detours(strays, locations), _TRIP_KEY, "left")
+    )
     return lookup(loads, judged, _TRIP_KEY).selectExpr(
         *loads.columns,
         verdict,
-        "arrived_at",
-        "nvl2(arrived_at, location_id, NULL) AS location_id",
-        "points",
+        "if(has_arrived, arrived_at, NULL) AS arrived_at",
+        "if(has_arrived, location_id, NULL) AS location_id",
+        "coalesce(points, 0) AS points",
         "coalesce(off_route_points, 0) AS off_route_points",
         "detour_km",
         "via_service_stop IS TRUE AS via_service_stop",
     )
 
 
-def _trip_points(trips: DataFrame, tracks: DataFrame) -> DataFrame:
+def _trips(loads: DataFrame, tracks: DataFrame, sites: Measured) -> DataFrame:
+    """One row per truck and weigh-out, for the load that arrives first or else has a site."""
+    owners = sites.rows.selectExpr("customer_no", "true AS has_site").distinct()
+    details = "arrived_at, location_id, customer_no, coalesce(plant, '') AS plant"
+    ranked = f"struct(arrived_at IS NULL AS is_lost, has_site IS NULL AS is_siteless, {details})"
+    return (
+        with_arrivals(lookup(loads, owners, ["customer_no"], "left"), tracks, sites.rows)
+        .groupBy(*_TRIP_KEY)
+        .agg(F.expr(f"min({ranked}) AS first"))
+        .selectExpr(*_TRIP_KEY, "first.*", "NOT first.is_siteless AS has_site")
+        .drop("is_lost", "is_siteless")
+    )
+
+
+def _trip_points(trips: DataFrame, tracks: DataFrame, rules: RouteRules) -> DataFrame:
     """The points from each weigh-out until arrival, the next weigh-out or the end of the trip."""
     timeline = tracks.selectExpr(
         "truck_number", "recorded_at", "struct(recorded_at, latitude, longitude) AS fix"
@@ -100,29 +123,32 @@ def _trip_points(trips: DataFrame, tracks: DataFrame) -> DataFrame:
         trips.selectExpr(
             "truck_number",
             "weighout_datetime AS recorded_at",
-            "struct(weighout_datetime, arrived_at, plant, location_id) AS departure",
+            "struct(weighout_datetime, arrived_at, plant, customer_no, location_id) AS departure",
         ),
         allowMissingColumns=True,
     )
+    is_jump = _too_fast("before", "fix") & _too_fast("fix", "after")
     return (
         in_order(
             timeline,
             ["truck_number"],
             ["recorded_at", "fix IS NULL"],
+            largest_group(timeline, ["truck_number"]),
             trip=previous_known("departure"),
             before=previous_known("fix"),
             after=following_known("fix"),
         )
         .where(f"fix.recorded_at <= coalesce(trip.arrived_at, trip.weighout_datetime + {TRIP})")
-        .withColumn("is_jump", _too_fast("before", "fix") & _too_fast("fix", "after"))
+        .withColumn("is_arrival", F.expr("fix.recorded_at <=> trip.arrived_at"))
+        .where(F.col("is_arrival") | ~is_jump.eqNullSafe(True))
         .selectExpr(
             "truck_number",
             "trip.*",
             "fix.*",
-            "recorded_at = trip.arrived_at AS is_arrival",
-            "is_jump IS TRUE AS is_jump",
+            "is_arrival",
             f"if(before.recorded_at BETWEEN trip.weighout_datetime - {MAX_SILENCE} "
             "AND trip.weighout_datetime, before, NULL) AS at_the_scale",
+            *(f"floor(fix.{a} * {rules.cells_per_degree}) AS {c}" for a, c in zip(HERE, _CELL)),
         )
     )
 
@@ -132,19 +158,75 @@ def _too_fast(start: str, end: str) -> Column:
     return km > hours_between(f"{start}.recorded_at", f"{end}.recorded_at") * MAX_SPEED_KMH
 
 
-def _with_detour(driven: DataFrame, sites: Measured) -> DataFrame:
-    """Add each point's `detour_km` from the line between its plant and its site.
+def _direct_lines(driven: DataFrame, sites: Measured) -> DataFrame:
+    """Per trip: its `points`, whether it `has_arrived`, and the two ends of its direct line.
 
-    A plant lies where its trucks typically are when weighed out, so it need not be listed.
+    A plant's gate lies where its trips typically start: at the last fix before the weigh-out, or
+    failing that the first after it. A trip that never arrives was heading for the customer's site
+    that is nearest to the middle of its points.
     """
-    gates = driven.groupBy("plant").agg(
-        *exprs(*(f"percentile_approx(at_the_scale.{a}, 0.5) AS {g}" for a, g in zip(HERE, _GATE)))
+    fix = "struct(recorded_at, latitude, longitude)"
+    trips = checkpoint(
+        driven.groupBy(*_TRIP_KEY, *_ROUTE, F.expr("location_id AS reached")).agg(
+            *exprs(
+                "count(*) AS points",
+                "any(is_arrival) AS has_arrived",
+                f"coalesce(min(at_the_scale), min({fix})) AS start",
+                *(f"avg({axis}) AS middle_{axis}" for axis in HERE),
+            )
+        )
+    )
+    gates = trips.groupBy("plant").agg(
+        F.expr("count(*) AS plant_trips"),
+        *exprs(*(f"percentile_approx(start.{a}, 0.5) AS {g}" for a, g in zip(HERE, _GATE))),
+    )
+    routes = trips.groupBy(*_ROUTE).agg(F.expr("count(*) AS customer_trips"))
+    remoteness = F.when(F.expr("location_id = reached"), -1.0).otherwise(
+        distance_km(HERE, ("middle_latitude", "middle_longitude"))
     )
-    centres = sites.select("location_id", **dict(zip(_SITE, HERE)))
-    placed = lookup(lookup(driven.where("NOT is_jump"), gates, ["plant"]), centres, ["location_id"])
+    aims = (
+        lookup(trips, sites, ["customer_no"], fans_out=True)
+        .groupBy(*_TRIP_KEY)
+        .agg(F.min(F.struct(remoteness, *HERE)).alias("site"))
+    )
+    counted = lookup(lookup(trips, gates, ["plant"]), routes, _ROUTE, keys_from=trips)
+    return counted.join(aims, _TRIP_KEY, "left").select(
+        *_TRIP_KEY, "points", "has_arrived", "plant_trips", "customer_trips", *_GATE, "site"
+    )
+
+
+def _off_route(driven: DataFrame, lines: Measured, rules: RouteRules) -> DataFrame:
+    """The points that are neither on learned roads nor near the direct line, with `detour_km`."""
+    covered = driven.select(*_TRIP_KEY, *_ROUTE, *_CELL)
+    for axis in _CELL:
+        covered = covered.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
+    passes = measure(
+        covered.distinct().groupBy(*_ROUTE, *_CELL).agg(F.expr("count(*) AS customer_passes"))
+    )
+    all_passes = F.expr("sum(customer_passes) AS plant_passes")
+    traffic = passes.rows.groupBy("plant", *_CELL).agg(all_passes)
+    placed = lookup(driven, lines, _TRIP_KEY)
+    placed = lookup(placed, passes, [*_ROUTE, *_CELL], keys_from=driven)
+    placed = lookup(placed, traffic, ["plant", *_CELL], keys_from=driven)
+
+    # A trip always covers its own points, so one pass and one trip are its own.
+    is_on_a_road = " OR ".join(
+        f"{scope}_passes - 1 >= greatest({rules.min_trips}, {share} * ({scope}_trips - 1))"
+        for scope, share in (("plant", rules.plant_share), ("customer", rules.customer_share))
+    )
+    slack = f"if(customer_trips > {rules.min_trips}, 0, {rules.first_visit_slack} * direct)"
+    return (
+        _with_detour(placed.where(f"NOT is_arrival AND NOT ({is_on_a_road})"))
+        .where(f"site IS NULL OR detour_km > greatest({rules.corridor_km}, {slack})")
+        .select(*_TRIP_KEY, *HERE, "detour_km")
+    )
+
+
+def _with_detour(points: DataFrame) -> DataFrame:
+    """Add the length of the `direct` line, and each point's `detour_km` from it."""
     across = f"abs({EARTH_RADIUS_KM} * asin(sin(from_gate / {EARTH_RADIUS_KM}) * sin(angle)))"
     alongside = "from_gate * cos(angle) BETWEEN 0 AND direct"
-    return placed.withColumns(
+    return points.withColumns(
         {
             "direct": distance_km(_GATE, _SITE),
             "from_gate": distance_km(_GATE, HERE),
@@ -152,39 +234,14 @@ def _with_detour(driven: DataFrame, sites: Measured) -> DataFrame:
             "angle": bearing(_GATE, HERE) - bearing(_GATE, _SITE),
         }
     ).selectExpr(
-        *_TRIP_KEY,
-        *_ROUTE,
-        *HERE,
-        f"if({alongside}, {across}, nvl2(direct, least(from_gate, to_site), NULL)) AS detour_km",
-    )
-
-
-def _off_route(points: DataFrame, arrived: DataFrame, rules: RouteRules) -> DataFrame:
-    """The points of completed trips that are neither in the corridor nor on learned ground."""
-    gridded = checkpoint(
-        lookup(points, arrived, _TRIP_KEY, "semi").selectExpr(
-            "*", *(f"floor({a} * {rules.cells_per_degree}) AS {c}" for a, c in zip(HERE, _CELL))
-        )
-    )
-    trips = F.expr(f"count(DISTINCT {', '.join(_TRIP_KEY)})")
-    covered = gridded.select(*_TRIP_KEY, *_ROUTE, *_CELL)
-    for axis in _CELL:
-        covered = covered.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
-    usual = (
-        covered.groupBy(*_ROUTE, *_CELL)
-        .agg(trips.alias("trips"))
-        .where(f"trips >= {rules.min_trips}")
-        .join(gridded.groupBy(*_ROUTE).agg(trips.alias("route_trips")), _ROUTE)
-        .where(f"trips >= route_trips * {rules.min_share}")
+        "*", f"if({alongside}, {across}, nvl2(site, least(from_gate, to_site), NULL)) AS detour_km"
     )
-    outside = gridded.where(f"detour_km > {rules.corridor_km}")
-    return checkpoint(lookup(outside, usual, [*_ROUTE, *_CELL], "anti"))
 
 
 def _detours(strays: DataFrame, locations: DataFrame) -> DataFrame:
     services = usable_locations(locations).where("location_kind IN ('fuel', 'parking')")
     served = (
-        points_in_circles(strays, services.select(*HERE, "radius_m"))
+        points_in_circles(strays, services.select(*HERE, "radius_m").distinct())
         .selectExpr(*_TRIP_KEY, "true AS via_service_stop")
         .distinct()
     )

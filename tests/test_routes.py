@@ -1,57 +1,107 @@
+"""Route verdicts on made-up drives, and the cost of matching points to sites."""
+
 from datetime import datetime, timedelta
 
 import pytest
 
-from tarebook.tracking import queries
-from tarebook.tracking.routes import route_deviations
+from tarebook.sources.tables import read_shipments, read_table
+from tarebook.tracking.deliveries import delivery_confirmation
+from tarebook.tracking.routes import RouteRules, route_deviations
 from tests.support import frame, rows_of, shipment
 
-# Degrees north of the direct line at each of eleven fixes, from the scale to the site.
+START = datetime(2024, 3, 5, 8)
+
+# Degrees north of the plant at each of eleven fixes, from the scale to a site half a degree east.
 STRAIGHT = [0.0] * 11
 ARC = [0.0, 0.04, 0.08, 0.1, 0.1, 0.1, 0.1, 0.1, 0.08, 0.04, 0.0]
-DRIVES = {
-    **{f"main road {n}": ARC for n in range(4)},
-    "short cut": STRAIGHT,
-    "bad fix": STRAIGHT[:5] + [2.0] + STRAIGHT[6:],
-    "for fuel": [-degrees for degrees in ARC],
-    "astray": [3 * degrees for degrees in ARC],
-    "broke down": STRAIGHT[:6],
-}
-
-
-def test_a_much_driven_bend_is_usual_and_a_rare_one_is_not(spark):
-    start = datetime(2024, 3, 5, 8)
+
+
+def arc(height: float, end: float = 0.0) -> list[float]:
+    return [height * degrees for degrees in ARC[:-1]] + [end]
+
+
+def judge(spark, drives: dict[str, tuple[str, str, list]], places: list[tuple]):
+    """Each drive is a plant, a customer and fixes ten minutes apart; None is a missing fix."""
     fixes = [
-        (truck, start + timedelta(minutes=10 * step), start, 20 + north, 1 + step / 20, 50.0)
-        for truck, drive in DRIVES.items()
+        (truck, START + timedelta(minutes=10 * step), START, 20 + north, 1 + step / 20, 50.0)
+        for truck, (_, _, drive) in drives.items()
         for step, north in enumerate(drive)
+        if north is not None
     ]
     loads = [
-        shipment(truck, left="20240305 080000", truck_number=truck, customer_no="C")
-        for truck in [*DRIVES, "no tracker"]
+        shipment(truck, left="20240305 080000", truck_number=truck, plant=plant, customer_no=buyer)
+        for truck, (plant, buyer, _) in drives.items()
     ]
-    places = [
-        (1, "Site", "customer", "C", 20.0, 1.5, 200),
-        (2, "Pump", "fuel", None, 19.9, 1.25, 200),
-    ]
-    judged = route_deviations(
+    return route_deviations(
         frame(spark, "shipments", loads),
         frame(spark, "gps_points", [(n, *fix) for n, fix in enumerate(fixes)]),
-        frame(spark, "saved_locations", places),
+        frame(spark, "saved_locations", [(n, "Place", *place) for n, place in enumerate(places)]),
     )
+
+
+def test_shared_roads_are_usual_and_every_tracked_load_is_judged(spark):
+    drives = {
+        **{f"main road {n}": ("1000", "C", arc(1)) for n in range(4)},
+        "short cut": ("1000", "C", STRAIGHT),
+        "bad fix": ("1000", "C", STRAIGHT[:5] + [2.0] + STRAIGHT[6:]),
+        "for fuel": ("1000", "C", arc(-1)),
+        "astray": ("1000", "C", arc(3)),
+        "broke down": ("1000", "C", STRAIGHT[:6]),
+        "unloaded elsewhere": ("1000", "C", arc(-2)[:6]),
+        "one fix": ("1000", "C", STRAIGHT[:2]),
+        "no tracker": ("1000", "C", []),
+        "no address": ("1000", "nobody", arc(1)),
+        **{f"bend to site {n}": ("2000", f"D{n}", arc(3, end=n / 50)) for n in (1, 2, 3)},
+        "late tracker": ("3000", "C", [None, 0.0, *arc(3)[2:]]),
+    }
+    places = [("customer", "C", 20.0, 1.5, 200), ("fuel", None, 19.9, 1.25, 200)]
+    places += [("customer", f"D{n}", 20 + n / 50, 1.5, 200) for n in (1, 2, 3)]
+    judged = judge(spark, drives, places)
     assert rows_of(judged, "shipment_no", "verdict", "detour_km", "via_service_stop") == [
         ("astray", "deviated", pytest.approx(33.3, abs=0.1), False),
         ("bad fix", "usual", None, False),
+        *((f"bend to site {n}", "usual", None, False) for n in (1, 2, 3)),
         ("broke down", "never_arrived", None, False),
         ("for fuel", "deviated", pytest.approx(11.1, abs=0.1), True),
+        ("late tracker", "deviated", pytest.approx(33.3, abs=0.1), False),
         *((f"main road {n}", "usual", None, False) for n in range(4)),
+        ("no address", "no_site", None, False),
+        ("one fix", "unknown", None, False),
         ("short cut", "usual", None, False),
+        ("unloaded elsewhere", "deviated", pytest.approx(22.2, abs=0.1), False),
     ]
 
 
-def test_every_completed_trip_is_a_confirmed_delivery(spark, data_dir):
-    trips = queries.route_deviations(spark, data_dir)
-    judged = rows_of(trips, "truck_number", "arrived_at", "verdict")
-    confirmed = queries.delivery_confirmation(spark, data_dir).where("outcome = 'confirmed'")
-    arrivals = {(truck, time) for truck, time, verdict in judged if verdict != "never_arrived"}
-    assert arrivals and arrivals <= set(rows_of(confirmed, "truck_number", "arrived_at"))
+def test_learned_roads_clear_most_archived_runs(spark, data_dir):
+    tables = [read_shipments(spark, data_dir)]
+    tables += [read_table(spark, data_dir, name) for name in ("gps_archive", "saved_locations")]
+    judged = route_deviations(*tables).toPandas()
+    unlearned = route_deviations(*tables, RouteRules(plant_share=2, customer_share=2)).toPandas()
+    assert 0.02 < (judged.verdict == "deviated").mean() < 0.2
+    assert (unlearned.verdict == "deviated").mean() > 0.6
+
+    tracked = delivery_confirmation(*tables).where("outcome <> 'no_track'").toPandas()
+    assert sorted(judged.shipment_no) == sorted(tracked.shipment_no)
+    arrivals = judged[["truck_number", "arrived_at"]].dropna()
+    assert set(map(tuple, arrivals.values)) <= set(zip(tracked.truck_number, tracked.arrived_at))
+
+
+def test_points_are_not_tested_against_the_sites_of_other_customers(spark):
+    """Two thousand customers share one yard, so all pairs would be 600 million."""
+    loads = [
+        shipment(str(n), left="20240305 080000", truck_number=f"T{n}", customer_no=f"C{n}")
+        for n in range(100)
+    ]
+    points = spark.range(300_000).selectExpr(
+        "id AS point_id",
+        "concat('T', id % 100) AS truck_number",
+        f"TIMESTAMP_NTZ '{START}' + make_dt_interval(0, 0, 0, id DIV 100) AS recorded_at",
+        "20D AS latitude",
+        "1D AS longitude",
+        "0D AS speed_kmh",
+    )
+    sites = [(n, "Yard", "customer", f"C{n}", 20.0, 1.0, 100 + n % 50) for n in range(2000)]
+    confirmed = delivery_confirmation(
+        frame(spark, "shipments", loads), points, frame(spark, "saved_locations", sites)
+    )
+    assert rows_of(confirmed, "location_id", "outcome") == [(n, "confirmed") for n in range(100)]
