@@ -13,10 +13,13 @@ from tarebook.catalog import named_queries
 from tarebook.ingest import loading, upsert
 from tarebook.ingest.incremental import daily_totals
 from tarebook.plans import archive
-from tarebook.plans.page import publish_page, report_from_feed
+from tarebook.plans.fetches import publish_last_good
+from tarebook.plans.page import BadFetchError, publish_page, report_from_feed
 from tarebook.plans.report import Report, build_report
 from tarebook.session import build_session
 from tarebook.settings import DayMatch, ReportRun
+from tarebook.sources.feed import KEY_PREFIX
+from tarebook.sources.files import Location
 from tarebook.sources.landing import read_landed, watch_landed
 from tarebook.sources.layout import SHIPMENTS, lookback_partitions
 from tarebook.sources.store import Store
@@ -48,16 +51,30 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Publish the status page from a folder of landed responses."""
-    report = report_from_feed(build_session(), args.landing, args.page, _run(args), _plants(args))
+    paths, plants = (args.landing, args.page), _plants(args, args.landing)
+    try:
+        report = report_from_feed(
+            build_session(), *paths, _run(args), plants, args.key_prefix, args.strict
+        )
+    except BadFetchError as error:
+        raise SystemExit(str(error)) from None
     _archive(report, args)
 
 
+def _latest(args: argparse.Namespace) -> None:
+    """Take each landed response as a whole fetch, publish the latest good one and log them all."""
+    paths, plants = (args.landing, args.page), _plants(args, args.landing)
+    published = publish_last_good(build_session(), *paths, plants, args.key_prefix, _run(args))
+    if not published.succeeded:
+        raise SystemExit("No fetch was good, so the page was left as it was")
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Publish the status page from the look-back partitions of a shipment store."""
     run = _run(args)
     shipments = Store(build_session(), args.store).read(SHIPMENTS, lookback_partitions(run))
     report = build_report(shipments, run)
-    publish_page(report, _plants(args), args.page)
+    publish_page(report, _plants(args, args.store), args.page)
     _archive(report, args)
 
 
@@ -72,13 +89,15 @@ def _backfill(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Append newly landed responses to a shipment store, exactly once."""
     spark = build_session()
-    _keep_live(feed.feed_ingest(watch_landed(spark, args.landing), Store(spark, args.store)), args)
+    responses, store = watch_landed(spark, args.landing), Store(spark, args.store)
+    _keep_live(feed.feed_ingest(responses, store, args.key_prefix), args)
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Replace a shipment store's look-back window by a fresh fetch."""
     spark = build_session()
-    loading.refresh_lookback(read_landed(spark, args.landing), Store(spark, args.store), _run(args))
+    responses, store = read_landed(spark, args.landing), Store(spark, args.store)
+    loading.refresh_lookback(responses, store, _run(args), args.key_prefix)
 
 
 def _merge(args: argparse.Namespace) -> None:
@@ -130,12 +149,18 @@ def _keep_live(job: LiveJob, args: argparse.Namespace) -> None:
 
 def _plant_labels(args: argparse.Namespace) -> dict[str, str]:
     entries = (entry.partition("=") for entry in args.plants)
-    return {code: label or code for code, _, label in entries}
+    return {code: label for code, _, label in entries}
 
 
-def _plants(args: argparse.Namespace) -> DataFrame:
-    labels = _plant_labels(args)
-    return parameter_table(build_session(), plant=labels.keys(), plant_label=labels.values())
+def _plants(args: argparse.Namespace, beside: str) -> DataFrame:
+    """Labels as typed, else from the plant table, which by default lies beside the input."""
+    spark, labels = build_session(), _plant_labels(args)
+    typed = parameter_table(spark, plant=labels.keys(), typed=labels.values())
+    table = args.plant_table or str(Location(spark, f"{beside}/../plants.parquet"))
+    if args.plant_table or Location(spark, table).exists():
+        listed = typed.join(spark.read.parquet(table), "plant", "left")
+        return listed.selectExpr("plant", "coalesce(nullif(typed, ''), plant_label) AS plant_label")
+    return typed.selectExpr("plant", "nullif(typed, '') AS plant_label")
 
 
 def _run(args: argparse.Namespace) -> ReportRun:
@@ -151,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--plants", nargs="+", default=ReportRun.plants, metavar="CODE[=LABEL]")
     run.add_argument("--day-match", choices=get_args(DayMatch), default=ReportRun.day_match)
-    report = argparse.ArgumentParser(add_help=False)
+    fetch = argparse.ArgumentParser(add_help=False)
+    fetch.add_argument("--key-prefix", default=KEY_PREFIX, help="what the feed's keys start with")
+    page = argparse.ArgumentParser(add_help=False)
+    page.add_argument("--plant-table", help="labels; default: plants.parquet beside the input")
+    report = argparse.ArgumentParser(add_help=False, parents=[page])
     report.add_argument("--archive", help="store in which to keep the typed tables by date")
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--every", help="keep running, e.g. '1 minute'; default: catch up and stop")
@@ -171,13 +200,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_report, "landing", "page", parents=[run, report])
+    whole = add(_report, "landing", "page", parents=[run, fetch, report])
+    whole.add_argument("--strict", action="store_true", help="on any fault, fail and keep the page")
+    add(_latest, "landing", "page", parents=[run, fetch, page])
     add(_publish, "store", "page", parents=[run, report])
     backfill = add(_backfill, "shipments", "store", parents=[history])
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
-    add(_ingest, "landing", "store", parents=[live])
-    add(_refresh, "landing", "store", parents=[run])
+    add(_ingest, "landing", "store", parents=[fetch, live])
+    add(_refresh, "landing", "store", parents=[run, fetch])
     merge = add(_merge, "changes", "store")
     merge.add_argument("--start-from", help="shipments with which to fill a new store first")
     keep = add(_live, parents=[run, live])

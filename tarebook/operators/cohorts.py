@@ -46,8 +46,11 @@ def cohort_flags(run: ReportRun) -> dict[str, Column]:
 
 
 def active(shipments: DataFrame, run: ReportRun) -> DataFrame:
-    """The recent rows that are in some cohort, flagged. No report table needs any other row."""
-    flagged = recent(shipments, run).withColumns(cohort_flags(run))
+    """The recent rows that are in some cohort, flagged. No report table needs any other row.
+
+    Each counts for one of `trucks`, until rows that the report cannot tell apart are merged.
+    """
+    flagged = recent(shipments, run).withColumns(cohort_flags(run) | {"trucks": F.lit(1)})
     return flagged.where(IS_ACTIVE)
 
 

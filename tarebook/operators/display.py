@@ -12,14 +12,19 @@ from tarebook.operators.ordering import in_order, row_number
 
 TABLE_END = "</tbody>\n</table>"
 
-# An HTML fragment is one value in one task. Longer tables are published as pages instead.
-MAX_FRAGMENT_ROWS = 1_000_000
+_ROWS_PER_BLOCK = 1000
 
 
-def order_report_rows(table: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Store each group's display order as `row_no`, from 1. Text sorts by code point."""
+def order_report_rows(
+    table: DataFrame, keys: Sequence[str], by: Sequence[str] = (), at_most: int | None = None
+) -> DataFrame:
+    """Store each group's display order as `row_no`, from 1. Text sorts by code point.
+
+    `at_most` bounds the rows of a group, if that is known.
+    """
     others = [column for column in table.columns if column not in by]
-    return in_order(table, by, keys, row_no=row_number()).selectExpr(*by, "row_no", *others)
+    numbered = in_order(table, by, keys, at_most, row_no=row_number())
+    return numbered.selectExpr(*by, "row_no", *others)
 
 
 def label_columns(table: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -68,10 +73,24 @@ def html_row(cells: Sequence[str]) -> Column:
 
 def html_rows(cells: Sequence[str], position: str = "row_no") -> Column:
     """Aggregate: the markup of a group's rows that have a `position` in it, in that order."""
-    refusal = "raise_error('This table is too long for one HTML fragment; publish it as pages')"
-    checked = F.expr(f"if({position} > {MAX_FRAGMENT_ROWS}, {refusal}, {position})")
-    row = F.when(checked.isNotNull(), F.struct(position, html_row(cells).alias("html")))
-    return F.array_join(F.sort_array(F.collect_list(row))["html"], "\n")
+    return _joined_in_order(html_row(cells), position)
+
+
+def html_bodies(table: DataFrame, by: Sequence[str], cells: Sequence[str]) -> DataFrame:
+    """Per group of a numbered table: its `row_count`, and the markup of all its `rows`.
+
+    Blocks of rows are sorted and rendered side by side. A group's own task only joins the blocks.
+    """
+    block = F.expr(f"row_no DIV {_ROWS_PER_BLOCK} AS block")
+    return (
+        table.groupBy(*by, block)
+        .agg(F.expr("count(*) AS row_count"), html_rows(cells).alias("rows"))
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            _joined_in_order(F.col("rows"), "block").alias("rows"),
+        )
+    )
 
 
 def html_table(start: Column, rows: Column) -> Column:
@@ -84,9 +103,13 @@ def render_html_tables(
 ) -> DataFrame:
     """One `html` table and its `row_count` per group of a numbered table of display text."""
     start = F.lit(table_start(list(headers.values())))
-    return table.groupBy(*by).agg(
-        F.expr("count(*) AS row_count"), html_table(start, html_rows(list(headers))).alias("html")
-    )
+    bodies = html_bodies(table, by, list(headers))
+    return bodies.select(*by, "row_count", html_table(start, F.col("rows")).alias("html"))
+
+
+def _joined_in_order(lines: Column, position: str) -> Column:
+    placed = F.when(F.col(position).isNotNull(), F.struct(position, lines.alias("line")))
+    return F.array_join(F.sort_array(F.collect_list(placed))["line"], "\n")
 
 
 def _numeric(table: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -1,13 +1,21 @@
 """The report as published: one status page, and customer tables cut into pages."""
 
-import uuid
+import logging
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.functions.text import escape_html
-from tarebook.operators.cohorts import filter_departed_today, recent
+from tarebook.operators.cohorts import (
+    IS_ACTIVE,
+    cohort_flags,
+    filter_departed_today,
+    in_lookback,
+    recent,
+)
 from tarebook.operators.display import (
     TABLE_END,
     html_row,
@@ -16,19 +24,25 @@ from tarebook.operators.display import (
     order_report_rows,
     table_start,
 )
-from tarebook.operators.lifecycle import malformed
-from tarebook.plans.report import CELLS, Report, build_report
+from tarebook.operators.lifecycle import IS_MALFORMED, MALFORMED_STEPS, with_times
+from tarebook.operators.sizing import Measured
+from tarebook.plans.report import CELLS, Report, report_of, tally
 from tarebook.plans.tables import CUSTOMER_DELIVERIES, customer_pairs
+from tarebook.schema import FIELDS
 from tarebook.session import side_by_side
 from tarebook.settings import ReportRun
-from tarebook.sources.feed import split_responses
-from tarebook.sources.files import publish_lines, write_files
+from tarebook.sources.feed import KEY_PREFIX, decode_responses
+from tarebook.sources.files import Location, publish_lines, write_files
 from tarebook.sources.landing import read_landed
 from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES
 from tarebook.sources.store import Store, Table
 
+logger = logging.getLogger(__name__)
+
 FRACTIONAL_SUMS = Table("fractional_bagged_sums")
 
+_EDITION = re.compile(r"\d{8}-\d{4}-[0-9a-f]{8,12}")
+
 # The byte-order mark lets desktop mail and office programs recognise the page as UTF-8.
 _PAGE_START = """\N{BYTE ORDER MARK}<!DOCTYPE html>
 <html lang="en">
@@ -48,31 +62,87 @@ thead {{ background: gainsboro; position: sticky; top: 0; }}
 _PAGE_END = "</body>\n</html>\n"
 
 
+class BadFetchError(RuntimeError):
+    """A fetch was not good enough to replace the page."""
+
+
 def report_from_feed(
-    spark: SparkSession, landing: str, page: str, run: ReportRun, plants: DataFrame
+    spark: SparkSession,
+    landing: str,
+    page: str,
+    run: ReportRun,
+    plants: DataFrame,
+    key_prefix: str = KEY_PREFIX,
+    strict: bool = False,
 ) -> Report:
     """The whole job: turn a folder of landed responses into the status page.
 
-    Rejected responses, records with a malformed time and fractional bagged sums do not stop the
-    page. They are kept for follow-up in the store `<page>.faults`.
+    Rejected responses, records with a malformed time and fractional bagged sums are kept for
+    follow-up in the store `<page>.faults`.
 
     Args:
         landing: Folder of JSON files, one per response.
         page: Path of the HTML file to write or replace.
         run: Report time, look-back and plants.
         plants: `plant` and `plant_label`, for the headings.
+        key_prefix: What the feed puts before the name of a field.
+        strict: Whether any such fault, or a fetch without records, raises `BadFetchError` and
+            leaves the page as it was. Otherwise the page shows whatever was sound.
     """
-    records, rejections = split_responses(read_landed(spark, landing))
-    report = build_report(records, run)
+    fetched = _tally_fetch(read_landed(spark, landing), run, key_prefix)
+    if fetched.facts["rejected"]:
+        logger.warning("%d feed responses were rejected", fetched.facts["rejected"])
+    report = report_of(fetched.where("rejection IS NULL AND malformed IS NULL"), run)
+
+    def set_aside(column: str) -> DataFrame:
+        faulty = fetched.rows.where(f"{column} IS NOT NULL")
+        return faulty.selectExpr(f"inline(array_repeat({column}, int(trucks)))")
 
     def file_faults() -> None:
         with Store(spark, f"{page}.faults").commit() as commit:
-            commit.replace(REJECTED_RESPONSES, rejections)
-            commit.replace(QUARANTINE, malformed(records))
+            commit.replace(REJECTED_RESPONSES, set_aside("rejection"))
+            commit.replace(QUARANTINE, set_aside("malformed"))
             commit.replace(FRACTIONAL_SUMS, report.errors())
 
-    side_by_side(spark, file_faults, lambda: publish_page(report, plants, page))
-    return report
+    def publish() -> Report:
+        if strict:
+            _refuse_faults(fetched.facts, report)
+        stored = report.stored()
+        publish_page(stored, plants, page)
+        return stored
+
+    return side_by_side(spark, publish, file_faults)[0]
+
+
+def _tally_fetch(responses: DataFrame, run: ReportRun, key_prefix: str) -> Measured:
+    """Parse once, and keep sums for the report but whole rows only of what is at fault."""
+    record = ", ".join(["response_id", "record_no", *FIELDS, MALFORMED_STEPS])
+    flags = {name: flag & in_lookback(run) for name, flag in cohort_flags(run).items()}
+    flagged = with_times(decode_responses(responses, key_prefix)).withColumns(
+        {
+            "malformed": F.expr(f"if({IS_MALFORMED}, struct({record}), NULL)"),
+            "is_record": F.expr("record_no IS NOT NULL"),
+            **flags,
+        }
+    )
+    facts = {
+        "rejected": F.count("rejection"),
+        "malformed": F.count("malformed"),
+        "records": F.count_if("is_record"),
+    }
+    fetched = tally(flagged, run, "rejection", "malformed", "is_record", **facts)
+    return fetched.where(f"{IS_ACTIVE} OR rejection IS NOT NULL OR malformed IS NOT NULL")
+
+
+def _refuse_faults(counts: Mapping[str, int], report: Report) -> None:
+    faults = {
+        "rejected responses": counts["rejected"],
+        "no records": not counts["records"],
+        "malformed times": counts["malformed"],
+        "fractional bagged sums": not report.errors().isEmpty(),
+    }
+    if found := [fault for fault, is_present in faults.items() if is_present]:
+        raise BadFetchError(f"The fetch has {' and '.join(found)}, so the page was left as it was")
 
 
 def publish_page(report: Report, plants: DataFrame, path: str) -> None:
@@ -125,8 +195,10 @@ def publish_customer_pages(pages: DataFrame, folder: str, run: ReportRun) -> str
     """Write pages as a new edition, then point `index.html` at it. Returns the edition's folder.
 
     An edition holds the pages of one run only, so readers never meet a stale or missing page.
+    Earlier editions then leave the folder; those of other runs are kept in `<folder>.retired`.
     """
-    edition = f"{run.as_of:%Y%m%d-%H%M}-{uuid.uuid4().hex[:8]}"
+    home = Location(pages.sparkSession, folder)
+    edition = str(home.new_folder(f"{run.as_of:%Y%m%d-%H%M}")).rpartition("/")[2]
     head = _PAGE_START.format(title=run.title)
     named = pages.withColumn(
         "name", F.expr("format_string('plant=%s/page-%06d.html', url_encode(plant), page_no)")
@@ -143,4 +215,6 @@ def publish_customer_pages(pages: DataFrame, folder: str, run: ReportRun) -> str
     )
     index = named.orderBy("plant", "page_no").select(link)
     publish_lines(index, f"{folder}/index.html", head=head, tail=_PAGE_END)
+    for name in set(filter(_EDITION.fullmatch, home.names())) - {edition}:
+        (home / name).retire(Location(pages.sparkSession, f"{home}.retired/{name}"))
     return f"{folder}/{edition}"

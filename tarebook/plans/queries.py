@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarebook.operators.cohorts import active
 from tarebook.operators.sizing import checkpoint
-from tarebook.plans import archive, audits, page, tables
+from tarebook.plans import archive, audits, fetches, page, tables
 from tarebook.plans.report import build_report
 from tarebook.session import scratch_folder
 from tarebook.settings import FETCHED_RUN, FIRST_DAY, STORED_RUN, ReportRun
@@ -25,6 +25,17 @@ def report_from_feed(spark: SparkSession, data_dir: str, run: ReportRun = FETCHE
     return report.cells
 
 
+def last_good_report(spark: SparkSession, data_dir: str, run: ReportRun = FETCHED_RUN) -> DataFrame:
+    """Run the report on each response in turn, and log what readers see after each run."""
+    folder = scratch_folder(spark, "runs")
+    land_responses(read_table(spark, data_dir, "feed_responses"), f"{folder}/landing", stamped=True)
+    plants = read_table(spark, data_dir, "plants")
+    published = fetches.publish_last_good(
+        spark, f"{folder}/landing", f"{folder}/status.html", plants, scope=run
+    )
+    return published.log.drop("fetched_at", "file_name")
+
+
 def status_consolidated(
     spark: SparkSession, data_dir: str, run: ReportRun = STORED_RUN
 ) -> DataFrame:

@@ -1,14 +1,15 @@
 """All tables of one run, computed together and arranged in sections."""
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarebook.functions.columns import exprs
 from tarebook.operators.cohorts import active
-from tarebook.operators.display import html_rows, html_table, order_report_rows, table_start
-from tarebook.operators.sizing import checkpoint
+from tarebook.operators.display import html_bodies, html_table, order_report_rows, table_start
+from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.plans.tables import REPORT_TABLES, STATUS_COUNTS, ReportTable, fractional_bagged_sums
 from tarebook.schema import project_shipments
 from tarebook.settings import ReportRun
@@ -16,15 +17,10 @@ from tarebook.sources.tables import parameter_table
 
 CELLS = tuple(f"cell_{n + 1}" for n in range(max(len(t.headers) for t in REPORT_TABLES)))
 
-_FIELDS_READ = (
-    "plant",
-    "division",
-    "customer_name",
-    "material_description",
-    "packerid",
-    "planned_qty",
-    "net_weight",
-)
+_CELL_TEXTS = tuple(f"get(cells, {n})" for n in range(len(CELLS)))
+# Only the departures from the run's own plants are shown in this detail.
+_DETAILS = ("division", "customer_name", "packerid")
+_SECTION = ("table_name", "section_no")
 
 
 @dataclass(frozen=True)
@@ -32,7 +28,7 @@ class Report:
     """One run's results.
 
     Attributes:
-        shipments: The active shipments, read and parsed once for all tables.
+        shipments: The `tally` of the active shipments, from which all tables come.
         rows: The numbered rows of all tables, told apart by `table_name`.
     """
 
@@ -40,6 +36,10 @@ class Report:
     shipments: DataFrame
     rows: DataFrame
 
+    def stored(self) -> "Report":
+        """The report with its rows computed now, for a job that reads them more than once."""
+        return replace(self, rows=checkpoint(self.rows))
+
     def table(self, kind: ReportTable) -> DataFrame:
         """One kind of table, typed."""
         return self.rows.where(f"table_name = '{kind.name}'").selectExpr(*kind.columns)
@@ -48,18 +48,11 @@ class Report:
         """The bagged sums that are left blank for not being whole."""
         return fractional_bagged_sums(self.shipments, self.run)
 
-    @cached_property
+    @property
     def cells(self) -> DataFrame:
         """Every row of the page as trimmed text; cells beyond a table's width are null."""
-        tables = []
-        for kind in REPORT_TABLES:
-            texts = [f"trim({name})" for name in kind.headers] + ["string(NULL)"] * len(CELLS)
-            tables.append(
-                kind.display(self.rows.where(f"table_name = '{kind.name}'")).selectExpr(
-                    "section_no", "row_no", *(f"{t} AS {cell}" for t, cell in zip(texts, CELLS))
-                )
-            )
-        return reduce(DataFrame.union, tables)
+        named = (f"{text} AS {cell}" for text, cell in zip(_CELL_TEXTS, CELLS))
+        return self.rows.selectExpr("section_no", "row_no", *named)
 
     def outline(self, plants: DataFrame) -> DataFrame:
         """Each section's number, heading and opening markup; an unlisted plant goes by its code."""
@@ -82,9 +75,7 @@ class Report:
 
     def sections(self, plants: DataFrame) -> DataFrame:
         """One row per section, empty ones included, with its table as HTML."""
-        bodies = self.cells.groupBy("section_no").agg(
-            F.expr("count(*) AS row_count"), html_rows(CELLS).alias("rows")
-        )
+        bodies = html_bodies(self.rows, _SECTION, _CELL_TEXTS)
         return (
             self.outline(plants)
             .join(bodies.hint("merge"), "section_no", "left")
@@ -100,15 +91,33 @@ class Report:
 
 def build_report(shipments: DataFrame, run: ReportRun) -> Report:
     """Compute every table from one pass over the shipments and number them in one sort."""
-    flagged = active(project_shipments(shipments), run)
-    needed = checkpoint(flagged.selectExpr(*_FIELDS_READ, *STATUS_COUNTS.values()))
+    return report_of(tally(active(project_shipments(shipments), run), run), run)
+
+
+def tally(flagged: DataFrame, run: ReportRun, *also_by: str, **facts: Column) -> Measured:
+    """Merge the rows that no table of the report tells apart, counting them as `trucks`."""
+    is_itemised = F.col("is_departed") & F.col("plant").isin(*run.plants)
+    details = (f"if(is_itemised, {detail}, NULL) AS {detail}" for detail in _DETAILS)
+    keys = ("plant", "material_description", *STATUS_COUNTS.values(), *also_by, *exprs(*details))
+    sums = (f"sum({quantity}) AS {quantity}" for quantity in ("planned_qty", "net_weight"))
+    merged = flagged.withColumn("is_itemised", is_itemised).groupBy(*keys)
+    return measure(
+        merged.agg(*exprs("count(*) AS trucks", *sums)),
+        materials=F.expr("approx_count_distinct(material_description, 0.1)"),
+        **facts,
+    )
+
+
+def report_of(shipments: Measured, run: ReportRun) -> Report:
+    """The report on the `tally` of a run's active shipments."""
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (_with_section(kind.compute(needed, run), kind, run) for kind in REPORT_TABLES),
+        (_as_section(kind.compute(shipments.rows, run), kind, run) for kind in REPORT_TABLES),
     )
     # A table's rows are null in the sort keys of the others, so one key list orders them all.
     keys = list(dict.fromkeys(key for kind in REPORT_TABLES for key in kind.order))
-    return Report(run, needed, checkpoint(order_report_rows(stacked, keys, ["section_no"])))
+    most_pairs = shipments.count * max(1, shipments.facts["materials"])
+    return Report(run, shipments.rows, order_report_rows(stacked, keys, _SECTION, most_pairs))
 
 
 def _sections(run: ReportRun) -> list[tuple[ReportTable, str | None]]:
@@ -117,9 +126,13 @@ def _sections(run: ReportRun) -> list[tuple[ReportTable, str | None]]:
     ]
 
 
-def _with_section(table: DataFrame, kind: ReportTable, run: ReportRun) -> DataFrame:
+def _as_section(table: DataFrame, kind: ReportTable, run: ReportRun) -> DataFrame:
+    """Add each row's section, and its `cells` as they are shown."""
     earlier = [section_kind for section_kind, _ in _sections(run)].index(kind)
     place = F.array_position(F.lit(list(run.plants)), F.col("plant")) if kind.by else F.lit(1)
-    return table.withColumns(
-        {"table_name": F.lit(kind.name), "section_no": (place + earlier).cast("int")}
+    texts = ", ".join(f"trim({name})" for name in kind.headers)
+    return kind.display(table.selectExpr("*", "struct(*) AS typed")).select(
+        "typed.*",
+        *exprs(f"array({texts}) AS cells", f"'{kind.name}' AS table_name"),
+        (place + earlier).cast("int").alias("section_no"),
     )

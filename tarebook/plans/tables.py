@@ -3,24 +3,18 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.functions.numbers import cast_exact_integer, tonnes
-from tarebook.operators.cohorts import (
-    IS_ACTIVE,
-    active,
-    cohort_flags,
-    filter_division,
-    filter_plant,
-    scan_lookback,
-)
+from tarebook.operators.cohorts import active, filter_division, filter_plant, scan_lookback
 from tarebook.operators.display import blank_nulls, blank_zeros, fill_zero, order_report_rows
 from tarebook.operators.joins import pair_up
-from tarebook.operators.lifecycle import IS_MALFORMED, MALFORMED_STEPS, TIME_FIELDS, with_times
-from tarebook.operators.sizing import checkpoint, measure
+from tarebook.operators.lifecycle import malformed
+from tarebook.operators.sizing import measure
 from tarebook.operators.totals import TOTAL_LABEL, sum_qty_by_customer, sum_qty_by_packer
 from tarebook.schema import BAGGED, BULK
 from tarebook.session import side_by_side
@@ -67,14 +61,15 @@ def status_rows(rows: DataFrame, scopes: DataFrame) -> DataFrame:
     """
     by = scopes.columns
     counted = rows.where("material_description IS NOT NULL").selectExpr(
-        *by, "material_description AS material", "planned_qty", *STATUS_COUNTS.values()
+        *by, "material_description AS material", "planned_qty", "trucks", *STATUS_COUNTS.values()
     )
+    counts = (f"sum(if({flag}, trucks, 0)) AS {name}" for name, flag in STATUS_COUNTS.items())
     return (
         counted.unionByName(scopes, allowMissingColumns=True)
         .groupingSets([[*by, "material"], by], *by, "material")
         .agg(
             tonnes("planned_qty", "is_waiting").alias("qty"),
-            *exprs(*(f"count_if({flag}) AS {name}" for name, flag in STATUS_COUNTS.items())),
+            *exprs(*counts),
             F.expr("grouping(material) = 1 AS is_total"),
         )
         .where("is_total OR material IS NOT NULL")
@@ -204,23 +199,13 @@ REPORT_TABLES = (STATUS_CONSOLIDATED, STATUS_BY_PLANT, CUSTOMER_DELIVERIES, PACK
 
 
 def screened_status(shipments: DataFrame, run: ReportRun, faults: Store) -> DataFrame:
-    """The consolidated status. Rows left out for a malformed time are quarantined in `faults`.
-
-    One scan serves both, and reads only the columns of the status and those that identify a row.
-    """
-    needed = ("shipment_no", "plant", "material_description", "planned_qty", *TIME_FIELDS)
-    timed = with_times(scan_lookback(shipments, run).selectExpr(*needed))
-    rows = checkpoint(timed.withColumns(cohort_flags(run)).where(f"{IS_ACTIVE} OR {IS_MALFORMED}"))
-
-    def tabulate() -> DataFrame:
-        table = consolidated_rows(rows.where(f"NOT {IS_MALFORMED}"), run)
-        return order_report_rows(table, STATUS_CONSOLIDATED.order)
+    """The consolidated status. Rows left out for a malformed time go to `faults`, whole."""
 
     def quarantine() -> None:
-        faulty = rows.where(IS_MALFORMED)
         with faults.commit() as commit:
-            commit.replace(QUARANTINE, faulty.selectExpr(*needed, MALFORMED_STEPS))
+            commit.replace(QUARANTINE, malformed(scan_lookback(shipments, run)))
 
+    tabulate = partial(STATUS_CONSOLIDATED.build, shipments, run)
     return side_by_side(shipments.sparkSession, tabulate, quarantine)[0]
 
 

@@ -5,12 +5,10 @@ import json
 import re
 from dataclasses import replace
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 
 from tarebook import cli
 from tarebook.operators import display
@@ -84,6 +82,7 @@ def test_an_unreadable_weigh_in_is_quarantined_and_not_counted_as_waiting(spark,
     status = tables.screened_status(rows, RUN, store)
     assert rows_of(status) == rows_of(report.table(tables.STATUS_CONSOLIDATED))
     assert rows_of(store.read(QUARANTINE), "shipment_no", "malformed_steps") == [("z", "weighin")]
+    assert store.read(QUARANTINE).columns == [*rows.columns, "malformed_steps"]
 
 
 def test_the_status_is_offered_under_its_headers(shipments, plants):
@@ -149,14 +148,19 @@ def test_sections_blank_zeros_except_for_packers(report, plants):
     ]
 
 
-def test_one_html_table_per_group_up_to_a_size(report, monkeypatch):
+def test_one_html_table_per_group(report):
     kind = tables.PACKER_OUTPUT
     shown = kind.display(report.table(kind))
     plant, count, html = rows_of(display.render_html_tables(shown, kind.by, kind.headers))[0]
     assert (plant, count, cells_of(html)[1:]) == ("1000", 2, [["P1", "60"], ["P2", "30"]])
-    monkeypatch.setattr(display, "MAX_FRAGMENT_ROWS", 2)
-    with pytest.raises(PySparkException, match="publish it as pages"):
-        display.render_html_tables(shown, kind.by, kind.headers).collect()
+
+
+def test_a_table_of_over_a_million_rows_is_rendered_whole_and_in_order(spark):
+    numbers = spark.range(1_100_000, 0, -1)
+    rows = numbers.selectExpr("1 AS section", "id AS row_no", "string(id) AS n")
+    [(_, count, html)] = rows_of(display.render_html_tables(rows, ["section"], {"n": "N"}))
+    assert count == 1_100_000
+    assert re.findall("<td>(.*)</td>", html) == list(map(str, range(1, count + 1)))
 
 
 def test_a_quiet_day_keeps_all_sections_and_totals(shipments, plants):
@@ -219,7 +223,7 @@ def test_the_command_line_publishes_the_page_and_files_the_faults(spark, tmp_pat
     assert len(rows_of(archive.archive_contents(Store(spark, f"{tmp_path}/archive")))) == 7
 
 
-def test_customer_pages_leave_no_stale_page_in_view(shipments, plants, tmp_path):
+def test_customer_pages_leave_no_stale_page(shipments, plants, tmp_path):
     short = page.customer_pages(shipments, plants, RUN, page_size=1)
     assert [row[:5] for row in rows_of(short)] == [
         ("2000", 1, 1, "B&B <Ltd>", "B&B <Ltd>"),
@@ -228,12 +232,26 @@ def test_customer_pages_leave_no_stale_page_in_view(shipments, plants, tmp_path)
     ]
     page.publish_customer_pages(short, str(tmp_path), RUN)
     long = page.customer_pages(shipments, plants, RUN)
-    edition = Path(page.publish_customer_pages(long, str(tmp_path), RUN))
+    page.publish_customer_pages(long, str(tmp_path), RUN)
     links = re.findall('href="(.*?)"', (tmp_path / "index.html").read_text("utf-8"))
-    assert [tmp_path / link for link in links] == sorted(edition.rglob("*.html"))
+    assert [tmp_path / link for link in links] == sorted(tmp_path.rglob("page-*.html"))
     assert [len(cells_of((tmp_path / link).read_text("utf-8"))) for link in links] == [3, 1]
 
 
+def test_a_rerun_replaces_its_date_on_disk(spark, shipments, report, store, tmp_path):
+    yesterday, rerun = replace(RUN, as_of=RUN.as_of - timedelta(1)), replace(RUN, plants=("2000",))
+    for each in (build_report(shipments, yesterday), report, build_report(shipments, rerun)):
+        archive.sink_report(each, store)
+    for kind in tables.REPORT_TABLES:
+        assert len(list(tmp_path.glob(f"**/{kind.name}/*/report_date=2024-03-05"))) == 1
+    plain = spark.read.parquet(f"{store.root}/status_by_plant")
+    assert rows_of(plain.selectExpr("day(report_date)", "plant").distinct()) == [
+        (4, "1000"),
+        (4, "2000"),
+        (5, "2000"),
+    ]
+
+
 def test_a_stopped_backfill_keeps_finished_days_and_redoes_the_rest(spark, shipments, tmp_path):
     class StopsAfterOneCommit(Store):
         def commit(self):
