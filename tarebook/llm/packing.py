@@ -1,10 +1,11 @@
 """Packing tokenised documents into training sequences with next to no padding.
 
-A document is cut only where it exceeds a sequence. Spark counts the pieces of each length, the
-driver plans fillings from that histogram, which has at most `capacity` entries, and Spark then
-gives the n-th piece of each length the n-th place planned for that length.
+A document is cut only where it exceeds a sequence. Spark counts the pieces of each length, and
+fillings are planned from that histogram, which has at most `capacity` entries. Spark then gives the
+n-th piece of each length the n-th place planned for that length.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -18,13 +19,13 @@ from tarebook.llm.bin_slack import plan_fillings
 from tarebook.llm.tokenising import TextEncoder
 from tarebook.llm.word_cache import with_last
 from tarebook.llm.words import bounds_of
-from tarebook.operators.ordering import in_order, row_number
-from tarebook.session import scratch_folder
+from tarebook.session import scratch_folder, shuffle_partitions
 from tarebook.sources.files import Location
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY"
+_LANES = pa.schema({"length": pa.int64(), "lanes": pa.int64()})
 _PLACES = pa.schema(
     dict.fromkeys(("length", "before", "places", "per_window", "window", "offset"), pa.int64())
 )
@@ -71,11 +72,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
     places = pa.Table.from_pylist(list(_places(histogram, capacity)), _PLACES)
 
-    mixed = ["xxhash64(doc_id, start)", "doc_id", "start"]
     placed = (
-        in_order(stored, ["length"], mixed, max(histogram.values(), default=0), turn=row_number())
+        _with_turns(stored, histogram)
         .join(F.broadcast(spark.createDataFrame(places)), "length")
-        .withColumn("place", F.expr("turn - 1 - before"))
+        .withColumn("place", F.expr("turn - before"))
         .where("place >= 0 AND place < places")
     )
     piece = (
@@ -108,6 +108,29 @@ def assemble_sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
 
 
+def _with_turns(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0, in the order of a hash.
+
+    A common length, such as that of full pieces, is cut into lanes by ranges of the hash. Each lane
+    has at most half a task's share of all pieces, and starts counting where the one before ends.
+    """
+    spark = pieces.sparkSession
+    per_lane = sum(histogram.values()) / (2 * shuffle_partitions(spark))
+    lanes = [{"length": n, "lanes": math.ceil(count / per_lane)} for n, count in histogram.items()]
+    widths = spark.createDataFrame(pa.Table.from_pylist(lanes, _LANES))
+    laned = (
+        pieces.join(F.broadcast(widths), "length")
+        .withColumn("mix", F.expr("shiftrightunsigned(xxhash64(doc_id, start), 32)"))
+        .withColumn("lane", F.expr("shiftright(mix * lanes, 32)"))
+    )
+    earlier = F.expr("sum(count) OVER (PARTITION BY length ORDER BY lane) - count AS earlier")
+    firsts = laned.groupBy("length", "lane").count().select("length", "lane", earlier)
+    in_lane = "row_number() OVER (PARTITION BY length, lane ORDER BY mix, doc_id, start)"
+    return laned.join(F.broadcast(firsts), ["length", "lane"]).withColumn(
+        "turn", F.expr(f"earlier + {in_lane} - 1")
+    )
+
+
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, capacity: int) -> tuple:
     tokens = np.diff(ids.offsets.to_numpy())
     counts = -(-tokens // capacity)

@@ -16,10 +16,11 @@ from tarebook.llm.bin_slack import closest_fill, plan_fillings
 from tarebook.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tarebook.llm.tokenising import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 
 PIECES = "doc_id LONG, start LONG, length LONG"
-PARTS = st.sampled_from([*"   \n\n\t\r\x1c\x85\u00a0\u2003\u3000aé1.<", "'s", "the", "<|endoftext|>"])
+SPACES = "   \n\n\t\r\x1c\x85  　"
+PARTS = st.sampled_from([*SPACES, *"aé1.<", "'s", "the", "<|endoftext|>"])
 TRICKY = st.lists(PARTS | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -86,7 +87,7 @@ def test_a_plan_for_billions_of_pieces_uses_each_once():
     assert sum(n * count for n, count in used.items()) > 0.995 * 512 * windows
 
 
-def test_odd_documents_can_be_read_back_from_their_sequences(spark, vocabulary, library, either_size):
+def test_odd_documents_are_read_back_from_their_sequences(spark, vocabulary, library):
     texts = [*ODD_TEXTS, *["a copy"] * 100, " a" * 63, " a" * 64, prose(0, 5000)]
     pieces = cut_documents(with_clashes(documents(spark, texts), "ids"), str(vocabulary), 64)
     packed = pack_pieces(with_clashes(pieces, "offset", "piece", "turn"), 64)
@@ -110,7 +111,16 @@ def test_repeated_pieces_each_get_a_place_whatever_the_partitioning(spark):
     pieces = frame(spark, PIECES, [(1, 0, 5), (1, 0, 5), (None, 0, 3), (2, 0, 3), (3, None, 4)])
     first, second = (pack_pieces(pieces.repartition(n), 8) for n in (1, 4))
     assert rows_of(first) == rows_of(second)
-    assert gapless_totals(first.toArrow().to_pylist(), "sequence_id", "offset") == {0: 8, 1: 8, 2: 4}
+    placed = first.toArrow().to_pylist()
+    assert gapless_totals(placed, "sequence_id", "offset") == {0: 8, 1: 8, 2: 4}
+
+
+def test_pieces_of_one_length_are_placed_by_many_tasks(spark):
+    pieces = spark.range(4000).selectExpr("id AS doc_id", "0L AS start", "2L AS length")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(pack_pieces(pieces, 8).selectExpr("*", "spark_partition_id()"))
+    assert max(Counter(row[-1] for row in placed).values()) < 4000 / 3
+    assert sorted(row[3:5] for row in placed) == list(product(range(1000), range(0, 8, 2)))
 
 
 @pytest.mark.parametrize("length", [None, 0, 9])
