@@ -2,14 +2,15 @@
 
 Each rule is grown on two thirds of the rows that no earlier rule covers and pruned on the other
 third, and is kept only if it saves more bits than it takes to state (Cohen, "Fast Effective Rule
-Induction", 1995).
+Induction", 1995). A later rule can catch what an earlier one misses but cannot undo its mistakes,
+so of several candidates the surest goes first.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, product
 from operator import and_
 
 import numpy as np
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 Features = Mapping[str, np.ndarray]
 
+# How promising conditions are, from the targets and rows they cover and the targets' share before.
+Merit = Callable[[np.ndarray, np.ndarray, float], np.ndarray]
+
 _FOLDS = 3
+_DEVIATIONS = 3.0
 
 
 @dataclass(frozen=True)
@@ -88,20 +93,44 @@ def learn_decision_list(features: Features, labels: np.ndarray) -> DecisionList:
     default = bool(2 * labels.sum() >= len(labels))
     is_target, rules = labels != default, []
     while is_target.any():
-        attempts = (_learn_rule(features, is_target, not default, fold) for fold in range(_FOLDS))
-        if (rule := next(filter(None, attempts), None)) is None:
+        ways = product(range(_FOLDS), (_information_gain, _sure_gain))
+        attempts = (_learn_rule(features, is_target, not default, *way) for way in ways)
+        if not (candidates := list(filter(None, attempts))):
             break
+        rule = max(candidates, key=_standing)
         rules.append(rule)
         undecided = ~rule.holds(features)
         features, is_target = _subset(features, undecided), is_target[undecided]
     return DecisionList(tuple(rules), default)
 
 
-def _learn_rule(features: Features, is_target: np.ndarray, verdict: bool, fold: int) -> Rule | None:
+def _information_gain(targets: np.ndarray, rows: np.ndarray, before: float) -> np.ndarray:
+    return targets * np.log2(np.maximum(targets, 1) / rows / before)
+
+
+def _sure_gain(targets: np.ndarray, rows: np.ndarray, before: float) -> np.ndarray:
+    return _sure_precision(targets, rows) - before
+
+
+def _sure_precision(targets, rows):
+    """The lower end of the Wilson interval for the share of targets among covered rows."""
+    prior = _DEVIATIONS**2
+    spread = np.sqrt(targets * (rows - targets) / np.maximum(rows, 1) + prior / 4)
+    return (targets + prior / 2 - _DEVIATIONS * spread) / (rows + prior)
+
+
+def _standing(rule: Rule) -> float:
+    """How sure a rule is, if each condition is taken to hide one mistake."""
+    return _sure_precision(rule.right, rule.right + rule.wrong + len(rule.conditions))
+
+
+def _learn_rule(
+    features: Features, is_target: np.ndarray, verdict: bool, fold: int, merit: Merit
+) -> Rule | None:
     # Dealing each label out in turn gives both parts their share of a rare one.
     turn = np.where(is_target, is_target.cumsum(), (~is_target).cumsum())
     held_back = turn % _FOLDS == fold
-    grown = _grow(_subset(features, ~held_back), is_target[~held_back])
+    grown = _grow(_subset(features, ~held_back), is_target[~held_back], merit)
     conditions = _prune(grown, _subset(features, held_back), is_target[held_back])
     if not conditions:
         return None
@@ -113,11 +142,11 @@ def _learn_rule(features: Features, is_target: np.ndarray, verdict: bool, fold:
     return Rule(conditions, verdict, int(decided.sum()), int((~decided).sum()))
 
 
-def _grow(features: Features, is_target: np.ndarray) -> list[Condition]:
-    """Add the condition of greatest information gain until only targets are covered."""
+def _grow(features: Features, is_target: np.ndarray, merit: Merit) -> list[Condition]:
+    """Add the condition of greatest merit until only targets are covered."""
     conditions = []
     while is_target.any() and not is_target.all():
-        splits = [s for name in features for s in _best_splits(name, features[name], is_target)]
+        splits = [s for item in features.items() for s in _best_splits(*item, is_target, merit)]
         gain, _, condition = max(splits, key=lambda split: split[:2], default=(0, 0, None))
         if gain <= 0:
             break
@@ -128,7 +157,7 @@ def _grow(features: Features, is_target: np.ndarray) -> list[Condition]:
 
 
 def _best_splits(
-    name: str, values: np.ndarray, is_target: np.ndarray
+    name: str, values: np.ndarray, is_target: np.ndarray, merit: Merit
 ) -> list[tuple[float, float, Condition]]:
     """A feature's best threshold in each direction, with its gain and, for ties, its margin."""
     levels, place = np.unique(values, return_inverse=True)
@@ -142,7 +171,7 @@ def _best_splits(
     }
     splits = []
     for above, (targets, rows) in sides.items():
-        gains = targets * np.log2(np.maximum(targets, 1) / rows / is_target.mean())
+        gains = merit(targets, rows, is_target.mean())
         low, high = levels[gains.argmax() :][:2]
         # Halfway between neighbouring floats rounds to either, and must not be the upper.
         threshold = float(min((low + high) / 2, np.nextafter(high, low)))
@@ -153,10 +182,10 @@ def _best_splits(
 def _prune(
     conditions: list[Condition], features: Features, is_target: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The shortest start of a rule that tells the most about rows that it was not grown on."""
+    """The shortest start of a rule that is surest on rows that it was not grown on."""
     covers = accumulate((condition.holds(features) for condition in conditions), and_)
-    savings = [_bits_saved(is_target, covered) for covered in covers]
-    kept = conditions[: np.argmax(savings) + 1] if conditions else []
+    precisions = [_sure_precision(is_target[covered].sum(), covered.sum()) for covered in covers]
+    kept = conditions[: np.argmax(precisions) + 1] if conditions else []
     # Of several bounds on one side of a feature, the last is the tightest.
     return tuple({(c.feature, c.above): c for c in kept}.values())
 

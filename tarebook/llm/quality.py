@@ -1,5 +1,7 @@
 """A quality filter made of readable rules that are learned from labelled documents."""
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,7 @@ _COUNTS = (
     "n_letters",
     "n_capitals",
     "n_digits",
+    "n_punctuation",
     "n_letterless_words",
 )
 # What rules may test, as the two counts whose ratio it is.
@@ -41,7 +44,7 @@ _FEATURES = {
     "letterless_word_share": ("n_letterless_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
-    "letter_share": ("n_letters", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "capital_share": ("n_capitals", "n_letters"),
 }
@@ -52,7 +55,8 @@ _SLICE_BYTES = 512 << 10
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over each whole `text`, replacing columns so named. A null text is empty.
 
-    Besides `n_words`, `n_letters`, `n_capitals`, `n_digits` and `n_letterless_words`, these are:
+    Besides `n_words`, `n_letterless_words`, `n_letters`, `n_capitals`, `n_digits` and
+    `n_punctuation`, these are:
 
     - `word_chars`: code points in words;
     - `n_symbols`: characters among `SYMBOLS`;
@@ -67,7 +71,8 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Learn which documents to keep from `(doc_id, quality)` labels, where 0 marks a bad one.
 
-    At most `max_examples` labelled documents are used, picked by a hash of their id. Null labels
+    At most `max_examples` labelled documents are used, picked by a hash of their id. Those that
+    fail the fixed gates of `judge_quality` never reach the rules and so teach nothing. Null labels
     and labels without a document are ignored, and of conflicting labels the worst counts. With no
     examples the list is empty and keeps everything.
     """
@@ -83,6 +88,7 @@ def learn_quality_rules(
     labelled = docs.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
     examples = (
         labelled.select("doc_id", "is_good", _statistics(docs).alias("counts"))
+        .where(~_fails_base(F.col("counts")))
         .withColumns(_features(F.col("counts")))
         .drop("counts")
         .orderBy(*shuffled, *_FEATURES)
@@ -156,11 +162,16 @@ def _count(texts: pa.Array) -> list[np.ndarray]:
         "n_letters": words.total(letters),
         "n_capitals": words.total(per_word(character_table(str.isupper))),
         "n_digits": words.total(per_word(character_table(str.isdigit))),
+        "n_punctuation": words.total(per_word(character_table(_is_punctuation))),
         "n_letterless_words": words.total(letters == 0),
     }
     return [counts[name] for name in _COUNTS]
 
 
+def _is_punctuation(character: str) -> bool:
+    return unicodedata.category(character)[0] in "PS"
+
+
 def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's lines with a word: all of them, and the distinct ones."""
     lists = pc.split_pattern(texts, "\n")

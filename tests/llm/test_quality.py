@@ -67,11 +67,11 @@ def test_pure_noise_and_constant_features_teach_nothing():
 
 
 def test_the_first_rule_that_holds_decides(spark):
-    rules = DecisionList(
-        (Rule((Condition("x", True, 5),), True, 1, 0), Rule((Condition("x", True, 2),), False, 1, 0))
-    )
+    keep_high = Rule((Condition("x", True, 5),), True, 1, 0)
+    rules = DecisionList((keep_high, Rule((Condition("x", True, 2),), False, 1, 0)))
     features = {"x": F.col("id")}
-    decided = spark.range(2, 7, 2).select("id", rules.verdict(features), rules.deciding_rule(features))
+    rows = spark.range(2, 7, 2)
+    decided = rows.select("id", rules.verdict(features), rules.deciding_rule(features))
     assert rows_of(decided) == [(2, True, None), (4, False, "x > 2"), (6, True, "x > 5")]
 
 
@@ -96,8 +96,9 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     rules = quality.learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = quality.judge_quality(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    [accuracy] = judged.where("NOT base_failed").selectExpr("avg(int(kept = (quality = 1)))").first()
-    assert accuracy > 0.97
+    decided = judged.where("NOT base_failed")
+    [accuracy] = decided.selectExpr("avg(int(kept = (quality = 1)))").first()
+    assert accuracy > 0.99
 
 
 def test_the_sample_is_counted_exactly(spark, data_dir):
