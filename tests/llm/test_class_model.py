@@ -32,10 +32,11 @@ def tokens(text: str | None) -> list[str]:
 
 def plain_base(text: str | None, counts: Counter, total: int) -> dict:
     mass = total + 0.1 * (len(counts) + 1)
+    score = sum(math.log10((counts[token] + 0.1) / mass) for token in tokens(text))
     return {
         "n_tokens": len(tokens(text)),
         "n_known": sum(token in counts for token in tokens(text)),
-        "base_score": pytest.approx(sum(math.log10((counts[t] + 0.1) / mass) for t in tokens(text))),
+        "base_score": pytest.approx(score),
     }
 
 
@@ -60,7 +61,8 @@ def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     classes = [set(model.classes[model.units.of(pa.array(kind))]) for kind in KINDS]
     assert sorted(map(tuple, classes)) == [(1,), (2,), (3,)]
 
-    found = by_id(score_texts(documents(spark, ["a cat eats the elk", "elk the eats cat a"]), model))
+    docs = documents(spark, ["a cat eats the elk", "elk the eats cat a"])
+    found = by_id(score_texts(docs, model))
     assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
     assert found[0]["score"] > found[0]["base_score"] > found[1]["score"]
 
@@ -85,7 +87,9 @@ def test_scores_agree_with_a_token_by_token_sum(spark, either_size):
         base = plain_base(text, counts, counts.total())
         assert {name: row[name] for name in base} == base
         chances = (
-            model.transitions[class_of[a], class_of[b]] * (counts[b] + 0.1) / (mass[class_of[b]] + 0.1)
+            model.transitions[class_of[a], class_of[b]]
+            * (counts[b] + 0.1)
+            / (mass[class_of[b]] + 0.1)
             for a, b in pairwise([END, *tokens(text)])
         )
         assert row.score == pytest.approx(sum(map(math.log10, chances)))

@@ -15,7 +15,11 @@ TOKEN = "mAd3uPq7Zx9Lk2Vb8Nw4Rt6Yh1Gf5Dj0Sc/EoXiB"
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", assignment, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules

@@ -23,7 +23,7 @@ SYLLABLES = {
 @pytest.fixture(scope="module")
 def profiles(spark):
     rows = [(n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
-    rows += [(100, None, "aa"), (101, "unlabelled", None), (102, "123", "digits"), (103, "x", "und")]
+    rows += [(100, None, "aa"), (101, "no label", None), (102, "123", "digits"), (103, "x", "und")]
     return language.learn_languages(with_clashes(frame(spark, LABELLED, rows), "place"))
 
 
@@ -96,7 +96,8 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     empty = frame(spark, LABELLED, [])
     nothing = language.learn_languages(empty)
     assert language.identify_languages(empty, nothing).collect() == []
-    assert language.identify_languages(documents(spark, ["text"]), nothing).first().lang_pred == "und"
+    [row] = language.identify_languages(documents(spark, ["text"]), nothing).collect()
+    assert row.lang_pred == "und"
 
 
 def test_held_out_documents_of_the_sample_are_recognised(spark, data_dir):

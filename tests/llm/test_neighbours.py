@@ -45,7 +45,7 @@ def test_shards_blocks_and_ties_agree_with_brute_force(spark):
 
 
 def test_odd_vectors_take_no_part_or_meet_their_like(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [math.inf, 1.0]]
+    unusable = [None, [], [0.0, -0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [-1e-320, 0.0])]
     others = [(None, [1.0, 0.0]), (4, [1.0, 2.0, 3.0]), *enumerate(unusable, 10)]
     rows = frame(spark, VECTORS, usable + others)
@@ -62,7 +62,8 @@ def test_odd_vectors_take_no_part_or_meet_their_like(spark):
 
 
 def test_recall_on_the_sample(spark, data_dir):
-    ids, vectors = zip(*((r["vec_id"], r["embedding"]) for r in sample_rows(data_dir, "embeddings")))
+    rows = sample_rows(data_dir, "embeddings")
+    ids, vectors = ([row[column] for row in rows] for column in ("vec_id", "embedding"))
     asked = [place for place, number in enumerate(ids) if number % 50 == 0]
     exact = frame(spark, FOUND, brute_force(ids, vectors, asked))
     found = queries.nearest_embeddings(spark, data_dir)

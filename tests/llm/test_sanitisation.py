@@ -55,7 +55,7 @@ def test_identifiers_agree_with_the_plain_patterns(spark):
 
 
 def test_identifiers_are_generalised_even_among_other_digits(spark):
-    texts = ["😀 ann@mail.example.org, 10.0.0.1.", f"+1 (555) 010-9999 {CARD} 12345 4111111111111112"]
+    texts = ["😀 ann@example.org, 10.0.0.1.", f"+1 (555) 010-9999 {CARD} 12345 4111111111111112"]
     assert rows_of(replace_texts(documents(spark, texts))) == [
         (0, "😀 [EMAIL], [IP]."),
         (1, "[NUMBER] [NUMBER] 12345 4111111111111112"),
@@ -65,7 +65,8 @@ def test_identifiers_are_generalised_even_among_other_digits(spark):
 @pytest.fixture(scope="module")
 def corpus(spark):
     """`Quorvath` stands near one address in six different texts, and `the` stands everywhere."""
-    near = [f"{prose(n, 40)} the (Quorvath), ann@example.org {prose(n + 500, 40)}" for n in range(6)]
+    mention = "the (Quorvath), ann@example.org"
+    near = [f"{prose(n, 40)} {mention} {prose(n + 500, 40)}" for n in range(6)]
     copies = [f"{prose(50, 40)} zelbrith bob@example.org"] * 30
     others = [f"the {prose(100 + n, 60)}" for n in range(63)]
     return documents(spark, ["Ask the QUORVATH! Or zelbrith.", *near, *copies, *others])

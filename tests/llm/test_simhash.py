@@ -22,7 +22,7 @@ from tests.support import frame, rows_of
 def plain_fingerprint(text: str | None) -> int:
     words = WORD.findall(lower_ascii(text))
     runs = [words[at : at + 3] for at in range(max(1, len(words) - 2)) if words]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -83,7 +83,8 @@ def test_one_row_of_each_group_stays_even_where_ids_repeat(spark, either_size):
     docs = with_clashes(frame(spark, "doc_id LONG, text STRING", rows), "id", "stays")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == [(None, c), (1, a), (2, b), (6, d), (8, None), (10, e)]
+    firsts = [(None, c), (1, a), (2, b), (6, d), (8, None), (10, e)]
+    assert rows_of(kept, "doc_id", "text") == firsts
 
 
 def test_empty_table(spark):

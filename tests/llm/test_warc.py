@@ -80,14 +80,14 @@ def test_folded_headers_and_hex_digests_of_other_writers_are_read():
 def test_odd_pages_come_back_exactly(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 300_000)]
     pages = [(n, f"http://example.org/{n}", text) for n, text in enumerate(texts)]
-    pages += [(-1, None, "twice"), (-1, None, "twice"), (None, "http://é.org/\r\nA: b", "x" * 20_000)]
+    pages += [*[(-1, None, "twice")] * 2, (None, "http://é.org/\r\nA: b", "x" * 20_000)]
     rows = with_clashes(frame(spark, PAGES, pages), "payload", "original").coalesce(2)
     files = warc.write_warc(rows, str(tmp_path / "crawl"), file_bytes=2000)
     assert files.count() == len(list(tmp_path.glob("crawl/*"))) > 2
 
     found = warc.read_warc(warc.list_warc(spark, str(tmp_path / "crawl"))).collect()
     assert {(row.record_type, row.fault) for row in found} == {("response", None)}
-    assert sorted(bytes(row.payload) for row in found) == sorted((p[2] or "").encode() for p in pages)
+    assert sorted(row.payload for row in found) == sorted((p[2] or "").encode() for p in pages)
     assert {"about:blank", "http://%C3%A9.org/%0D%0AA:%20b"} <= {row.url for row in found}
     with pytest.raises(FileExistsError):
         warc.write_warc(rows, str(tmp_path / "crawl"))
