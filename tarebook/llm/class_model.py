@@ -13,6 +13,7 @@ which takes the hot keys out of the join that serves the rest.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ SMOOTHING = 0.1
 _END = 0
 _ENDING_LENGTH = 3
 _MIN_UNIT_COUNT = 5
-# Words that go to the driver are at most this long, so that their number bounds their size.
+# Words that are broadcast are at most this long, so that their number bounds their size.
 _SHORT_WORD = "octet_length(word) <= 64"
 _LOCAL_SUMS = """n_tokens LONG, n_known LONG, log_counts DOUBLE, log_steps DOUBLE,
     rest ARRAY<STRING>"""
@@ -91,8 +92,8 @@ def train_class_model(
 ) -> ClassModel:
     """Train on the whole `text` of every row. A null text is empty, and repeated rows count again.
 
-    The driver holds a square table with a side of `frequent_words + endings`. Words of equal count
-    are taken in code point order. With no rows, the model knows nothing and still scores.
+    The clustering works on a square table with a side of at most `frequent_words + endings`. Words
+    of equal count are treated alike. With no rows, the model knows nothing and still scores.
     """
     if classes < 2:
         raise ValueError("The end mark and the words need a class each")
@@ -163,9 +164,18 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_0
     )
 
 
-def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
-    ranked = vocabulary.where(_SHORT_WORD).orderBy(F.desc("n"), "word")
-    return ranked.limit(count).toArrow().combine_chunks()
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The words above the lowest cut that leaves at most `limit`, the most frequent first.
+
+    The cut comes from a coarse histogram of the counts. A top-k would send that many words of
+    every partition to one task.
+    """
+    banded = vocabulary.where(_SHORT_WORD).withColumn("band", F.expr("floor(8 * log2(n))"))
+    sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    so_far = accumulate(words for _, words in sizes)
+    bands = [band for (band, _), words in zip(sizes, so_far) if words <= limit]
+    chosen = banded.where(F.col("band").isin(bands)).drop("band").toArrow()
+    return chosen.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
 
 
 def _choose_units(vocabulary: Measured, words: int, endings: int) -> tuple[Units, list[int]]:
