@@ -96,6 +96,8 @@ def slices(columns: Sequence[pa.Array], most_bytes: int) -> Iterator[list[pa.Arr
     starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // most_bytes, prepend=-1))
     for start, stop in pairwise([*starts, len(first)]):
         yield [_narrow(column[start:stop]) for column in columns]
+    # Workers are reused, and Arrow would otherwise sit on the memory of their largest task.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_layout(schema: str) -> pa.Schema:

@@ -235,7 +235,7 @@ def _score_words(words: pa.Array, profiles: LanguageProfiles) -> tuple[np.ndarra
 def _labels(spark: SparkSession, profiles: LanguageProfiles, penalty: float) -> Column:
     shared = spark.sparkContext.broadcast(profiles)
     # Many texts per slice share the Viterbi steps; many languages make each text cost more.
-    slice_bytes = (64 << 20) // max(5, len(profiles.languages))
+    slice_bytes = (64 << 20) // max(8, len(profiles.languages))
     return computed(
         spark,
         lambda texts: _label(texts, shared.value, penalty),
