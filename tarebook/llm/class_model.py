@@ -3,17 +3,13 @@
     P(word | previous word) = P(its class | previous class) * P(word | its class)
 
 Tokens are words with A-Z lowered, and one end mark per text. Every token of the corpus is counted.
-The exchange algorithm then sorts *units* into classes: each frequent word is a unit, and the other
-words, which alone say too little about their company, move together with those of the same
-ending. So every word has a class, seen or not, and the clustering works on a table of fixed size.
+`word_classes` gives every word a class, seen or not, by exchange clustering.
 
 The vocabulary grows with the corpus and stays a Spark table. Its most frequent words are broadcast,
 which takes the hot keys out of the join that serves the rest.
 """
 
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +19,24 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
 from tarebook.llm.batches import computed, emitted, text_of
-from tarebook.llm.exchange import class_bigrams, exchange_classes
+from tarebook.llm.word_classes import (
+    END,
+    Units,
+    bigram_cells,
+    cluster_units,
+    exchange_words,
+    most_frequent,
+)
 from tarebook.llm.words import Words, bounds_of, nested, run_sums
 from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import Measured, checkpoint, measure
 
 SMOOTHING = 0.1
 
-_END = 0
-_ENDING_LENGTH = 3
-_MIN_UNIT_COUNT = 5
-# Words that are broadcast are at most this long, so that their number bounds their size.
-_SHORT_WORD = "octet_length(word) <= 64"
 _LOCAL_SUMS = """n_tokens LONG, n_known LONG, log_counts DOUBLE, log_steps DOUBLE,
     rest ARRAY<STRING>"""
 
 
-@dataclass(frozen=True)
-class Units:
-    """What is clustered: the end mark, the frequent words, the frequent endings, and all else."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 2
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The number of each word's unit."""
-        ending = pc.index_in(pc.utf8_slice_codeunits(words, -_ENDING_LENGTH), self.endings)
-        by_ending = pc.add(ending.fill_null(len(self.endings)), len(self.words))
-        places = pc.coalesce(pc.index_in(words, self.words), by_ending)
-        return 1 + places.to_numpy().astype(np.int32)
-
-
 @dataclass(frozen=True)
 class ClassModel:
     """A trained model.
@@ -88,15 +68,23 @@ class ClassModel:
 
 
 def train_class_model(
-    docs: DataFrame, classes: int = 64, frequent_words: int = 1500, endings: int = 500
+    docs: DataFrame,
+    classes: int = 64,
+    frequent_words: int = 1500,
+    endings: int = 500,
+    min_share: float = 1e-6,
 ) -> ClassModel:
     """Train on the whole `text` of every row. A null text is empty, and repeated rows count again.
 
-    The clustering works on a square table with a side of at most `frequent_words + endings`. Words
-    of equal count are treated alike. With no rows, the model knows nothing and still scores.
+    The classes take shape on a square table with a side of at most `frequent_words + endings`.
+    Every word with `min_share` of the corpus then chooses its own, and rarer ones keep that of
+    their ending. Words of equal count are treated alike. With no rows, the model knows nothing and
+    still scores.
     """
     if classes < 2:
         raise ValueError("The end mark and the words need a class each")
+    if min_share <= 0:
+        raise ValueError("min_share must be above 0")
     texts = docs.select(text_of().alias("text"))
     vocabulary = measure(
         emitted(texts, _count_words, "word STRING, n LONG", combine=True)
@@ -104,21 +92,12 @@ def train_class_model(
         .agg(F.sum("n").alias("n")),
         words=F.expr("coalesce(sum(n), 0)"),
     ).compact()
-    units, unit_sizes = _choose_units(vocabulary, frequent_words, endings)
-    found = (
-        emitted(texts, partial(_count_bigrams, units), "cell INT, n LONG", combine=True)
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
-    bigrams = np.zeros((len(units), len(units)))
-    bigrams.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
-
-    class_of = exchange_classes(bigrams, classes)
-    counts = class_bigrams(bigrams, class_of, classes)
-    mass = counts.sum(axis=0) + SMOOTHING * (np.bincount(class_of, unit_sizes, classes) + 1)
-    ends = int(bigrams[:, _END].sum())
-    return ClassModel(vocabulary, ends, units, class_of, _witten_bell(counts), mass)
+    start = cluster_units(texts, vocabulary, classes, frequent_words, endings)
+    found = exchange_words(texts, vocabulary, start, min_share)
+    tokens = found.bigrams.sum(axis=0)
+    mass = tokens + SMOOTHING * (found.sizes + 1)
+    transitions = _witten_bell(found.bigrams)
+    return ClassModel(vocabulary, int(tokens[END]), found.units, found.classes, transitions, mass)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_000) -> DataFrame:
@@ -132,7 +111,7 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_0
     other columns are ignored. `broadcast_words` affects speed only.
     """
     spark = docs.sparkSession
-    common = _most_frequent(model.vocabulary.rows, broadcast_words)
+    common = most_frequent(model.vocabulary.rows, broadcast_words)
     steps = np.log10(model.transitions / model.class_mass)
     shared = spark.sparkContext.broadcast((common, model.units, model.classes, steps))
     local = computed(spark, lambda texts: _sum_up(texts, *shared.value), _LOCAL_SUMS, text_of())
@@ -164,40 +143,6 @@ def score_texts(docs: DataFrame, model: ClassModel, broadcast_words: int = 400_0
     )
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest cut that leaves at most `limit`, the most frequent first.
-
-    The cut comes from a coarse histogram of the counts. A top-k would send that many words of
-    every partition to one task.
-    """
-    banded = vocabulary.where(_SHORT_WORD).withColumn("band", F.expr("floor(8 * log2(n))"))
-    sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
-    so_far = accumulate(words for _, words in sizes)
-    bands = [band for (band, _), words in zip(sizes, so_far) if words <= limit]
-    chosen = banded.where(F.col("band").isin(bands)).drop("band").toArrow()
-    return chosen.sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
-
-
-def _choose_units(vocabulary: Measured, words: int, endings: int) -> tuple[Units, list[int]]:
-    """The units, and how many training words each stands for."""
-    frequent = _most_frequent(vocabulary.rows, words)["word"].to_pylist()
-    chosen = vocabulary.rows.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(frequent, pa.string())})
-    )
-    tied = (
-        vocabulary.rows.join(F.broadcast(chosen), "word", "anti")
-        .groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("ending"))
-        .agg(*exprs("sum(n) AS n", "count(*) AS words"))
-        .where(F.col("n") >= _MIN_UNIT_COUNT)
-        .orderBy(F.desc("n"), "ending")
-        .limit(endings)
-        .collect()
-    )
-    sizes = [0, *[1] * len(frequent), *(row.words for row in tied)]
-    spellings = (pa.array(listed, pa.string()) for listed in (frequent, [r.ending for r in tied]))
-    return Units(*spellings), [*sizes, vocabulary.count - sum(sizes)]
-
-
 def _witten_bell(counts: np.ndarray) -> np.ndarray:
     frequencies = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
     novelty = np.maximum(1, np.count_nonzero(counts, axis=1))[:, None]
@@ -209,18 +154,6 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.distinct, np.bincount(words.ids)
 
 
-def _count_bigrams(units: Units, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.of(pc.ascii_lower(texts))
-    return np.unique(_cells(words, units.of(words.distinct), len(units)), return_counts=True)
-
-
-def _cells(words: Words, symbols: np.ndarray, side: int) -> np.ndarray:
-    """For each token, the cell of a square table that its symbol and the one before it select."""
-    # A text's end mark also stands before the first word of the next, and of the very first.
-    stream = np.insert(symbols.take(words.ids), words.bounds[1:], _END)
-    return np.roll(stream, 1) * side + stream
-
-
 def _sum_up(
     texts: pa.Array, common: pa.Table, units: Units, classes: np.ndarray, steps: np.ndarray
 ) -> tuple:
@@ -230,7 +163,7 @@ def _sum_up(
     counts = np.bincount(places.to_numpy(), common["n"].to_numpy(), len(words.distinct) + 1)[:-1]
     is_common = counts > 0
     n_common = words.total(is_common)
-    cells = _cells(words, classes.take(units.of(words.distinct)), len(steps))
+    cells = bigram_cells(words, classes.take(units.of(words.distinct)), len(steps))
     rest = words.distinct.take(words.ids[~is_common.take(words.ids)])
     return (
         words.lengths + 1,

@@ -5,9 +5,25 @@ under a class bigram model (Martin, Liermann and Ney, "Algorithms for bigram and
 clustering", 1998). Only the bigram counts are needed, not the corpus.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 
+class Contexts(NamedTuple):
+    """How often other words of each class stand before and after a word, and it follows itself."""
+
+    before: np.ndarray
+    after: np.ndarray
+    doubled: float
+
+    def add_to(self, counts: np.ndarray, target: int, sign: int = 1) -> None:
+        """Enter the word in the class bigram counts as a member of `target`, or take it out."""
+        counts[target] += sign * self.after
+        counts[:, target] += sign * self.before
+        counts[target, target] += sign * self.doubled
+
+
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, class_count: int) -> np.ndarray:
     """How often each class follows each other."""
     members = np.eye(class_count)[classes]
@@ -37,29 +53,33 @@ def exchange_classes(bigrams: np.ndarray, class_count: int, tolerance: float = 1
             return classes
 
 
+def move_gains(counts: np.ndarray, own: int, contexts: Contexts) -> np.ndarray:
+    """What the log likelihood gains if a word moves from its `own` class to each class."""
+    before, after, doubled = contexts
+    counts = counts.copy()
+    contexts.add_to(counts, own, -1)
+    without = _xlogx(counts)
+    in_row, in_column = _xlogx(counts + after) - without, _xlogx(counts + before[:, None]) - without
+    gains = in_row.sum(axis=1) + in_column.sum(axis=0) - in_row.diagonal() - in_column.diagonal()
+    gains += _growth(counts.diagonal(), after + before + doubled)
+    gains -= _growth(counts.sum(axis=1), after.sum() + doubled)
+    gains -= _growth(counts.sum(axis=0), before.sum() + doubled)
+    return gains - gains[own]
+
+
 def _move(word: int, bigrams: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> None:
     """Put a word into its best class, updating `classes` and their bigram `counts`."""
     own, doubled = classes[word], bigrams[word, word]
     after = np.bincount(classes, bigrams[word], len(counts))
     before = np.bincount(classes, bigrams[:, word], len(counts))
-    as_first, as_second = after.sum(), before.sum()
     after[own] -= doubled
     before[own] -= doubled
-
-    def add_to(target: int, sign: int) -> None:
-        counts[target] += sign * after
-        counts[:, target] += sign * before
-        counts[target, target] += sign * doubled
-
-    add_to(own, -1)
-    without = _xlogx(counts)
-    in_row, in_column = _xlogx(counts + after) - without, _xlogx(counts + before[:, None]) - without
-    gains = in_row.sum(axis=1) + in_column.sum(axis=0) - in_row.diagonal() - in_column.diagonal()
-    gains += _growth(counts.diagonal(), after + before + doubled)
-    gains -= _growth(counts.sum(axis=1), as_first) + _growth(counts.sum(axis=0), as_second)
-    best = 1 + gains[1:].argmax()
-    classes[word] = best if gains[best] > gains[own] else own
-    add_to(classes[word], 1)
+    contexts = Contexts(before, after, doubled)
+    gains = move_gains(counts, own, contexts)
+    if gains[best := 1 + gains[1:].argmax()] > 0:
+        classes[word] = best
+        contexts.add_to(counts, own, -1)
+        contexts.add_to(counts, best)
 
 
 def _growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:

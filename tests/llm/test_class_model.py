@@ -10,7 +10,13 @@ import pytest
 
 from tarebook.llm import queries
 from tarebook.llm.class_model import score_texts, train_class_model
-from tarebook.llm.exchange import class_bigrams, exchange_classes, log_likelihood
+from tarebook.llm.exchange import (
+    Contexts,
+    class_bigrams,
+    exchange_classes,
+    log_likelihood,
+    move_gains,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     WORD,
@@ -56,6 +62,31 @@ def test_no_single_move_improves_the_exchanged_classes():
             assert log_likelihood(class_bigrams(bigrams, moved, 5)) <= best + 1e-6
 
 
+def test_the_gain_of_a_move_is_the_change_in_likelihood():
+    bigrams = np.random.default_rng(1).poisson(3, (12, 12)).astype(float)
+    classes, is_other = np.arange(12) % 4, np.arange(12) != 5
+    before, after = (np.bincount(classes, side * is_other) for side in (bigrams[:, 5], bigrams[5]))
+    counts = class_bigrams(bigrams, classes, 4)
+    gains = move_gains(counts, classes[5], Contexts(before, after, bigrams[5, 5]))
+    for target, gain in enumerate(gains):
+        moved = class_bigrams(bigrams, np.where(is_other, classes, target), 4)
+        assert gain == pytest.approx(log_likelihood(moved) - log_likelihood(counts))
+
+
+def test_rarer_words_of_one_ending_part_for_their_own_classes(spark):
+    rarer = ["the king sees a dog", "some owl sing the elk", "a ring ring eats a cat"] * 6
+    texts = [*map(sentence, range(200)), *rarer]
+    model = train_class_model(documents(spark, texts), classes=4, frequent_words=10)
+    words = sorted({token for text in texts for token in tokens(text)})
+    class_of = dict(zip(words, model.classes[model.units.of(pa.array(words))])) | {END: 0}
+    assert class_of["king"] == class_of["cat"] != class_of["sing"] == class_of["eats"]
+
+    mass = np.full(4, 0.1)
+    for token, count in Counter(token for text in texts for token in tokens(text)).items():
+        mass[class_of[token]] += count + 0.1 * (token != END)
+    assert model.class_mass == pytest.approx(mass)
+
+
 def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     model = train_class_model(documents(spark, map(sentence, range(200))), classes=4)
     classes = [set(model.classes[model.units.of(pa.array(kind))]) for kind in KINDS]
