@@ -60,6 +60,12 @@ class PieceModel:
         )
 
 
+def without_dummy_prefix(content: bytes) -> bytes:
+    """A model that puts no space before a text. In a protocol buffer, later fields prevail."""
+    setting = bytes([_DUMMY_PREFIX << 3 | _VARINT, False])
+    return content + bytes([_NORMALISER << 3 | _SIZED, len(setting)]) + setting
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     at = 0
     while at < len(message):

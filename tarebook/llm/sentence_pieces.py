@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Every pair of adjacent symbols that spells a piece waits on an agenda ordered by the piece's score.
-The best pair is merged, the leftmost on a tie, and the pairs that this makes join the agenda. Each
-Arrow batch compares some of its rows with the sentencepiece library, and fails if they differ.
+The best pair is merged, the leftmost on a tie, and the pairs that this makes join the agenda.
+
+Each Arrow batch is checked against the sentencepiece library, and fails if they differ: every word
+that the agenda merges, and some whole rows, which shows that texts are cut and joined alike.
 """
 
 import codecs
@@ -10,7 +12,7 @@ import re
 from collections.abc import Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tarebook.llm.batches import computed, text_of, with_fields
-from tarebook.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tarebook.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNKNOWN,
+    PieceModel,
+    without_dummy_prefix,
+)
 from tarebook.llm.word_cache import WordCache, with_last
 from tarebook.llm.words import bounds_of, nested, raw_bytes
 from tarebook.sources.files import Location
@@ -28,6 +37,8 @@ from tarebook.sources.files import Location
 _MARK = "▁"
 _MARK_INSIDE = re.compile(f"[^{_MARK}]{_MARK}")
 _EACH_BAD_BYTE = "tarebook.each_bad_byte"
+_DIFFERENCE = "The result differs from that of the sentencepiece library"
+_WORDS_PER_CHECK = 512
 
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
 
@@ -35,8 +46,8 @@ codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
 def encode_texts(docs: DataFrame, model_path: str, check_every: int = 32) -> DataFrame:
     """Add the `ids` of each whole `text`, followed by the end id, replacing a column so named.
 
-    A null or empty text has the end id alone, and each row is encoded on its own. One row in
-    `check_every`, and at least one per batch, is compared with the library.
+    A null or empty text has the end id alone, and each row is encoded on its own. Every word is
+    compared with the library, and so is one whole row in `check_every`, at least one per batch.
     """
     codec = _share(docs, model_path, check_every)
 
@@ -151,18 +162,28 @@ class PieceCodec:
     def _check(self, inputs: pa.Array, outputs: pa.Array, library) -> None:
         for row in range(0, len(inputs), self._check_every):
             if outputs[row].as_py() != library(inputs[row].as_py()):
-                raise RuntimeError("The result differs from that of the sentencepiece library")
+                raise RuntimeError(_DIFFERENCE)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, bounds, id_of = [], [0], self._ids.get
-        for word in pc.replace_substring(words, " ", _MARK).to_numpy(zero_copy_only=False):
-            for piece in merge_symbols(word, self._costs):
-                if (known := id_of(piece)) is not None:
-                    ids.append(known)
-                else:
-                    ids += [self._byte_ids[byte] for byte in piece.encode()]
-            bounds.append(len(ids))
-        return nested(np.array(ids, np.int32), np.array(bounds))
+        marked = pc.replace_substring(words, " ", _MARK).to_numpy(zero_copy_only=False)
+        ids, lengths = [], []
+        for first in range(0, len(marked), _WORDS_PER_CHECK):
+            some = marked[first : first + _WORDS_PER_CHECK].tolist()
+            encoded = [self._encode_word(word) for word in some]
+            if encoded != self._word_library.encode(some, num_threads=1):
+                raise RuntimeError(_DIFFERENCE)
+            ids += chain.from_iterable(encoded)
+            lengths += map(len, encoded)
+        return nested(np.array(ids, np.int32), bounds_of(lengths))
+
+    def _encode_word(self, word: str) -> list[int]:
+        ids, id_of = [], self._ids.get
+        for piece in merge_symbols(word, self._costs):
+            if (known := id_of(piece)) is not None:
+                ids.append(known)
+            else:
+                ids += [self._byte_ids[byte] for byte in piece.encode()]
+        return ids
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -172,6 +193,10 @@ class PieceCodec:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
+    @cached_property
+    def _word_library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=without_dummy_prefix(self._content))
+
     @cached_property
     def _surfaces(self) -> pa.Array:
         """The bytes of each id within a text, followed by those of each id at its start."""

@@ -65,6 +65,15 @@ def test_a_difference_from_the_library_fails_the_batch(model, monkeypatch):
         PieceCodec(model.read_bytes(), 32).encode(pa.array(["the text"]))
 
 
+def test_a_wrong_word_is_caught_in_any_row(model, monkeypatch):
+    def faulty(word, costs):
+        return list(word) if word == "▁text" else merge_symbols(word, costs)
+
+    monkeypatch.setattr(sentence_pieces, "merge_symbols", faulty)
+    with pytest.raises(RuntimeError, match="differs"):
+        PieceCodec(model.read_bytes(), 32).encode(pa.array(["the first row", "the text"]))
+
+
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(ValueError, match="merge"):
         PieceModel.parse(b"")
