@@ -62,8 +62,9 @@ def move_gains(counts: np.ndarray, own: int, contexts: Contexts) -> np.ndarray:
     in_row, in_column = _xlogx(counts + after) - without, _xlogx(counts + before[:, None]) - without
     gains = in_row.sum(axis=1) + in_column.sum(axis=0) - in_row.diagonal() - in_column.diagonal()
     gains += _growth(counts.diagonal(), after + before + doubled)
-    gains -= _growth(counts.sum(axis=1), after.sum() + doubled)
-    gains -= _growth(counts.sum(axis=0), before.sum() + doubled)
+    # A class's totals still include its bigrams with the word, which were taken out above.
+    gains -= _growth(counts.sum(axis=1) + before, after.sum() + doubled)
+    gains -= _growth(counts.sum(axis=0) + after, before.sum() + doubled)
     return gains - gains[own]
 
 
