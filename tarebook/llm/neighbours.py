@@ -1,24 +1,35 @@
 """Nearest neighbours by cosine, from a vantage-point tree per shard.
 
 Vectors are dealt into shards by a hash of their id, so that copies and clusters spread evenly.
-Queries are dealt into blocks, each shard meets each block in one task, and the shards' answers are
-merged per query. No task holds more than one shard and one block.
+Queries are stored once in the shared folder, in blocks. A task builds the tree of one shard and
+streams a lane of blocks through it, so it never holds more than one shard and one block.
+
+Shards are searched in waves of growing size, and a wave reports only what beats a query's k-th
+nearest so far. As every shard is a random sample, that is a constant number of rows per query and
+wave, where reporting each shard's own nearest would shuffle queries times shards.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarebook.llm.batches import ship_package
-from tarebook.llm.vantage_tree import Search, VantageTree
-from tarebook.session import shuffle_partitions
+from tarebook.llm.vantage_tree import NO_SCORE, Search, VantageTree
+from tarebook.operators.sizing import checkpoint
+from tarebook.session import scratch_folder, shuffle_partitions
+from tarebook.sources.files import Location
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_CELL = ("dimensions", "shard", "block")
+_CELL = ("dimensions", "shard", "lane")
+_BLOCKS_PER_LANE = 32
+_WAVE_GROWTH = 16
 # Spark sorts NaN above infinity, so the bounds rule out both.
 _IS_USABLE = """vec_id IS NOT NULL AND size(array_compact(embedding)) = size(embedding)
     AND array_max(embedding) < double('inf') AND array_min(embedding) > double('-inf')
@@ -49,21 +60,23 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    spark = vectors.sparkSession
-    ship_package(spark)
+    ship_package(vectors.sparkSession)
     indexed, asked = _usable(vectors), _usable(queries)
     shards, blocks = (_parts(rows, shard_values) for rows in (indexed, asked))
-    # Cells are costly for their size, so their partitions must not be merged by size.
-    tasks = max(shuffle_partitions(spark), shards)
-    by_shard = _dealt(indexed, "shard", shards, "block", blocks).repartition(tasks, *_CELL)
-    by_block = _dealt(asked, "block", blocks, "shard", shards).repartition(tasks, *_CELL)
-    found = (
-        by_shard.groupBy(*_CELL)
-        .cogroup(by_block.groupBy(*_CELL))
-        .applyInArrow(partial(_search, k, relaxation), "query_id LONG, vec_id LONG, score DOUBLE")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    sharded = indexed.withColumn("shard", F.expr(f"pmod(xxhash64(id), {shards})"))
+
+    first, *later = _waves(shards)
+    unrivalled = asked.withColumns({"rival": F.lit(0), "to_beat": F.lit(NO_SCORE)})
+    nearest = _ranked(_search_wave(sharded, first, unrivalled, blocks, k, relaxation), k)
+    for wave in later:
+        nearest = checkpoint(nearest)
+        lasts = nearest.where(F.col("rank") == k).selectExpr(
+            "query_id AS id", "vec_id AS rival", "score AS to_beat"
+        )
+        rivalled = asked.join(lasts, "id", "left").fillna({"rival": 0, "to_beat": NO_SCORE})
+        nearer = _search_wave(sharded, wave, rivalled, blocks, k, relaxation)
+        nearest = _ranked(nearest.drop("rank").unionByName(nearer), k)
+    return nearest
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -74,7 +87,6 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    # The aliases keep the two sides apart when both come from one table.
     return rows.where(_IS_USABLE).selectExpr(
         "bigint(vec_id) AS id", "embedding AS vector", "size(embedding) AS dimensions"
     )
@@ -84,30 +96,79 @@ def _parts(rows: DataFrame, values_per_part: int) -> int:
     return math.ceil((rows.agg(F.sum("dimensions")).first()[0] or 1) / values_per_part)
 
 
-def _dealt(rows: DataFrame, part: str, parts: int, partner: str, partners: int) -> DataFrame:
-    """Put each row into one part, with a copy for each partner of that part."""
-    return rows.selectExpr(
-        "*",
-        f"int(pmod(xxhash64(id), {parts})) AS {part}",
-        f"explode(sequence(0, {partners - 1})) AS {partner}",
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_wave(
+    sharded: DataFrame, wave: range, asked: DataFrame, blocks: int, k: int, relaxation: float
+) -> DataFrame:
+    """From each shard of a wave, up to `k` vectors per query that are nearer than its rival."""
+    address, lanes = _store_blocks(asked, blocks), math.ceil(blocks / _BLOCKS_PER_LANE)
+
+    def search(
+        cell: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        dimensions, _, lane = (value.as_py() for value in cell)
+        shard, vectors = _distinct_rows(pa.Table.from_batches(batches))
+        tree = VantageTree(shard["id"].to_numpy(), vectors)
+        for block in _read_blocks(f"{address}/lane={lane}", dimensions):
+            yield from _search_block(tree, block, k, relaxation).to_batches()
+
+    # Cells are costly for their size, so their partitions must not be merged by size.
+    tasks = max(shuffle_partitions(sharded.sparkSession), len(wave) * lanes)
+    return (
+        sharded.where(F.col("shard").between(wave[0], wave[-1]))
+        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+        .repartition(tasks, *_CELL)
+        .groupBy(*_CELL)
+        .applyInArrow(search, "query_id LONG, vec_id LONG, score DOUBLE")
     )
 
 
-def _search(k: int, relaxation: float, shard: pa.Table, block: pa.Table) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return _FOUND.empty_table()
-    (ids, vectors), (query_ids, queries) = _distinct_rows(shard), _distinct_rows(block)
+def _store_blocks(asked: DataFrame, blocks: int) -> str:
+    """Write the queries to a folder per lane, with all rows of an id in one file."""
+    folder = scratch_folder(asked.sparkSession, "queries")
+    block = f"pmod(xxhash64(id), {blocks})"
+    laned = asked.withColumn("lane", F.expr(f"{block} DIV {_BLOCKS_PER_LANE}"))
+    writer = laned.repartition(blocks, F.expr(block)).write.option("maxRecordsPerFile", 0)
+    writer.parquet(folder, partitionBy="lane")
+    return Location(asked.sparkSession, folder).address
+
+
+def _read_blocks(address: str, dimensions: int) -> Iterator[pa.Table]:
+    system, root = arrow_fs.FileSystem.from_uri(address)
+    for entry in system.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True)):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=system) as file:
+                rows = file.read(use_threads=False)
+            if (block := rows.filter(pc.equal(rows["dimensions"], dimensions))).num_rows:
+                yield block
+
+
+def _search_block(tree: VantageTree, block: pa.Table, k: int, relaxation: float) -> pa.Table:
+    block, queries = _distinct_rows(block)
+    query_ids, *to_beat = (block[name].to_numpy() for name in ("id", "rival", "to_beat"))
     # Different vectors under one id fill several places, and are merged afterwards.
-    places = np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum()
-    search = Search(VantageTree(ids, vectors), query_ids, queries, places, relaxation)
+    places = np.sort(np.unique(tree.ids, return_counts=True)[1])[-k:].sum()
+    search = Search(tree, query_ids, queries, places, relaxation, to_beat)
     found = search.found
     columns = [query_ids[found.nonzero()[0]], search.ids[found], search.scores[found]]
     pairs = pa.table(columns, schema=_FOUND).group_by(["query_id", "vec_id"], use_threads=False)
     return pairs.aggregate([("score", "max")]).rename_columns(_FOUND.names)
 
 
-def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Each pair of an id and a vector once: the other columns, and the vectors as a matrix."""
     ids = rows["id"].to_numpy()
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     kept = list({(ids[row], vectors[row].tobytes()): row for row in range(len(ids))}.values())
-    return ids[kept], vectors[kept]
+    return rows.drop_columns("vector").take(kept), vectors[kept]

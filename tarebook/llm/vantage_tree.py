@@ -8,13 +8,16 @@ search in general metric spaces", 1993).
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+# Below every cosine.
+NO_SCORE = -2.0
 
 _LEAF_SIZE = 128
 _VANTAGE_TRIALS = 8
 # Allowances for rounding, in a cosine and in the square root of one.
 _COSINE_SLACK = 1e-12
 _CHORD_SLACK = 1e-5
-_NO_SCORE = -2.0
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,7 @@ class Search:
 
     A branch is skipped if the least distance that the triangle inequality allows its points, times
     `relaxation`, exceeds the distance of the k-th nearest so far. At 1 nothing can be missed.
+    `to_beat` holds an id and a score per query, from another tree. Only nearer points are sought.
 
     Attributes:
         ids, scores: Each query's neighbours and their cosines, nearest first, ties by id.
@@ -62,20 +66,27 @@ class Search:
     """
 
     def __init__(
-        self, tree: VantageTree, ids: np.ndarray, vectors: np.ndarray, k: int, relaxation: float
+        self,
+        tree: VantageTree,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        relaxation: float,
+        to_beat: tuple[ArrayLike, ArrayLike] = (0, NO_SCORE),
     ):
         self._tree, self._own_ids, self._relaxation = tree, ids, relaxation
         self._vectors, self._norms = rescaled(vectors)
         self._units = self._vectors / self._norms[:, None]
-        self.ids = np.zeros((len(ids), k), np.int64)
-        self.scores = np.full((len(ids), k), _NO_SCORE)
+        self._rivals, self._rival_scores = (np.reshape(values, (-1, 1)) for values in to_beat)
+        self.ids = np.full((len(ids), k), self._rivals, np.int64)
+        self.scores = np.full((len(ids), k), self._rival_scores)
         self.comparisons = 0
         self._descend(tree.root, np.arange(len(ids)))
 
     @property
     def found(self) -> np.ndarray:
-        """Which places of `ids` and `scores` are filled."""
-        return self.scores > _NO_SCORE
+        """Which places of `ids` and `scores` are filled by points of this tree."""
+        return (self.scores > self._rival_scores) | (self.ids != self._rivals)
 
     def _descend(self, node: Split | np.ndarray, queries: np.ndarray) -> None:
         """Search each query's own side first, so that it knows a reach before trying the other."""
@@ -91,7 +102,7 @@ class Search:
     def _explore(self, node: Split | np.ndarray, queries: np.ndarray, least: np.ndarray) -> None:
         """Search a branch whose points are at least `least` from the queries."""
         last = self.scores[queries, -1]
-        reach = np.where(last > _NO_SCORE, _chord(last), np.inf)
+        reach = np.where(last > NO_SCORE, _chord(last), np.inf)
         in_reach = (least - _CHORD_SLACK) * self._relaxation <= reach
         queries, least = queries[in_reach], least[in_reach]
         if isinstance(node, Split) and len(queries):

@@ -44,6 +44,23 @@ def test_shards_blocks_and_ties_agree_with_brute_force(spark):
     assert rows_of(found) == brute_force(ids, vectors, range(0, 900, 2))
 
 
+def test_several_waves_and_lanes_agree_with_brute_force(spark):
+    vectors = np.random.default_rng(1).normal(size=(400, 4))
+    vectors[::3] = vectors[0]
+    ids = list(range(-200, 200))
+    rows = frame(spark, VECTORS, zip(ids, vectors.tolist()))
+    found = nearest_neighbours(rows, rows, relaxation=1, shard_values=47)
+    assert rows_of(found) == brute_force(ids, vectors, range(400))
+
+
+def test_only_what_beats_the_rival_is_found_and_a_tie_goes_by_id():
+    vectors = np.array([[1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [0.0, 1.0]])
+    tree = VantageTree(np.array([0, 4, 8, 9]), vectors)
+    search = Search(tree, np.array([20, 21, 22]), vectors[:3], 4, 1, ([5, -1, 5], [1.0, 1.0, 0.0]))
+    found = [ids[filled].tolist() for ids, filled in zip(search.ids, search.found)]
+    assert found == [[0, 4], [], [0, 4, 8]]
+
+
 def test_odd_vectors_take_no_part_or_meet_their_like(spark):
     unusable = [None, [], [0.0, -0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [-1e-320, 0.0])]
@@ -57,6 +74,7 @@ def test_odd_vectors_take_no_part_or_meet_their_like(spark):
         (3, 1, 1, -1.0),
         (3, 2, 2, -1.0),
     ]
+    assert nearest_neighbours(rows, rows.limit(0)).collect() == []
     nothing = nearest_neighbours(rows.limit(0), rows)
     assert nothing.collect() == [] and recall(nothing, nothing) == 1
 
