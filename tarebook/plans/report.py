@@ -104,6 +104,7 @@ def tally(flagged: DataFrame, run: ReportRun, *also_by: str, **facts: Column) ->
     return measure(
         merged.agg(*exprs("count(*) AS trucks", *sums)),
         materials=F.expr("approx_count_distinct(material_description, 0.1)"),
+        itemised=F.count("customer_name"),
         **facts,
     )
 
@@ -116,8 +117,9 @@ def report_of(shipments: Measured, run: ReportRun) -> Report:
     )
     # A table's rows are null in the sort keys of the others, so one key list orders them all.
     keys = list(dict.fromkeys(key for kind in REPORT_TABLES for key in kind.order))
-    most_pairs = shipments.count * max(1, shipments.facts["materials"])
-    return Report(run, shipments.rows, order_report_rows(stacked, keys, _SECTION, most_pairs))
+    most_pairs = shipments.facts["itemised"] * shipments.facts["materials"]
+    most_rows = max(most_pairs, shipments.count + 1)
+    return Report(run, shipments.rows, order_report_rows(stacked, keys, _SECTION, most_rows))
 
 
 def _sections(run: ReportRun) -> list[tuple[ReportTable, str | None]]:

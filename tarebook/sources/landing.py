@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tarebook.sources.files import write_files
 
 _SPLITS_PER_TASK = 8
-_FILE_SCHEMA = "body STRING"
-_FILE_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
+# Files are read as bytes, since the text source copies the Hadoop configuration for each one.
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+_FILE_OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
 def land_responses(responses: DataFrame, folder: str, stamped: bool = False) -> None:
@@ -42,11 +43,11 @@ def read_fetches(spark: SparkSession, folder: str) -> DataFrame:
 def watch_landed(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The rows of `read_landed` as a stream."""
     reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return _responses(reader.load(folder, "text", **_FILE_OPTIONS))
+    return _responses(reader.load(folder, **_FILE_OPTIONS))
 
 
 def _read(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    files = spark.read.schema(_FILE_SCHEMA).load(folder, "text", **_FILE_OPTIONS)
+    files = spark.read.schema(_FILE_SCHEMA).load(folder, **_FILE_OPTIONS)
     responses = _responses(files, *more)
     # Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
     tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
@@ -56,4 +57,5 @@ def _read(spark: SparkSession, folder: str, *more: str) -> DataFrame:
 def _responses(files: DataFrame, *more: str) -> DataFrame:
     number = r"regexp_extract(_metadata.file_name, r'(((?<![^_])-)?\d+)\.json$')"
     response_id = f"try_cast({number} AS BIGINT) AS response_id"
-    return files.selectExpr(response_id, "_metadata.file_path AS source", "body", *more)
+    body = "string(content) AS body"
+    return files.selectExpr(response_id, "_metadata.file_path AS source", body, *more)
