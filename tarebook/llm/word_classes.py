@@ -30,6 +30,7 @@ END = 0
 _ENDING_LENGTH = 3
 _MIN_UNIT_COUNT = 5
 _WORDS_PER_BLOCK = 512
+_BLOCKS_PER_TASK = 8
 # Words that are broadcast are at most this long, so that their number bounds their size.
 _SHORT_WORD = "octet_length(word) <= 64"
 
@@ -98,6 +99,8 @@ def exchange_words(
     tried = common.toArrow()["word"].combine_chunks().cast(pa.string()).sort()
     tried = tried.filter(pc.invert(pc.is_in(tried, start.units.words)))
     shared = spark.sparkContext.broadcast((tried, start))
+    tasks = shuffle_partitions(spark)
+    blocks = max(_BLOCKS_PER_TASK * tasks, len(tried) // _WORDS_PER_BLOCK)
 
     def count(some: pa.Array) -> tuple:
         return _count_contexts(some, *shared.value)
@@ -109,8 +112,8 @@ def exchange_words(
         emitted(texts, count, "word INT, context INT, n LONG", combine=True)
         .groupBy("word", "context")
         .agg(F.sum("n").alias("n"))
-        .withColumn("block", F.expr(f"word DIV {_WORDS_PER_BLOCK}"))
-        .repartition(shuffle_partitions(spark), "block")
+        .withColumn("block", F.col("word") % blocks)
+        .repartition(tasks, "block")
         .groupBy("block")
         .applyInArrow(choose, "word INT, target INT")
         .toArrow()
