@@ -18,19 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
-from tarebook.llm.batches import emitted
+from tarebook.llm.count_tables import count_table
 from tarebook.llm.exchange import Contexts, class_bigrams, exchange_classes, move_gains
 from tarebook.llm.words import Words
 from tarebook.operators.sizing import Measured
-from tarebook.session import shuffle_partitions
 
 # The unit, and the class, of the mark that ends a text.
 END = 0
 
 _ENDING_LENGTH = 3
 _MIN_UNIT_COUNT = 5
-_WORDS_PER_BLOCK = 512
-_BLOCKS_PER_TASK = 8
 # Words that are broadcast are at most this long, so that their number bounds their size.
 _SHORT_WORD = "octet_length(word) <= 64"
 
@@ -99,26 +96,14 @@ def exchange_words(
     tried = common.toArrow()["word"].combine_chunks().cast(pa.string()).sort()
     tried = tried.filter(pc.invert(pc.is_in(tried, start.units.words)))
     shared = spark.sparkContext.broadcast((tried, start))
-    tasks = shuffle_partitions(spark)
-    blocks = max(_BLOCKS_PER_TASK * tasks, len(tried) // _WORDS_PER_BLOCK)
-
-    def count(some: pa.Array) -> tuple:
-        return _count_contexts(some, *shared.value)
-
-    def choose(contexts: pa.Table) -> pa.Table:
-        return _choose_moves(contexts, *shared.value)
-
-    moves = (
-        emitted(texts, count, "word INT, context INT, n LONG", combine=True)
-        .groupBy("word", "context")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("block", F.col("word") % blocks)
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .applyInArrow(choose, "word INT, target INT")
-        .toArrow()
-        .sort_by("word")
+    chosen = count_table(
+        texts,
+        lambda some: _context_cells(some, *shared.value),
+        (len(tried), 2 * class_count + 1),
+        lambda words, contexts: _choose_moves(words, contexts, *shared.value),
+        "word INT, target INT",
     )
+    moves = chosen.toArrow().sort_by("word")
     moved, targets = tried.take(moves["word"].to_numpy()), moves["target"].to_numpy()
     units = Units(pa.concat_arrays([moved, start.units.words]), start.units.endings)
     classes = np.insert(start.classes, END + 1, targets)
@@ -176,47 +161,43 @@ def _count_bigrams(texts: DataFrame, units: Units, symbols: np.ndarray, side: in
     """How often each of `side` symbols follows each other, given the symbol of each unit."""
     shared = texts.sparkSession.sparkContext.broadcast((units, symbols.astype(np.int32)))
 
-    def count(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def cells_of(some: pa.Array) -> np.ndarray:
         known, symbol_of = shared.value
         words = Words.of(pc.ascii_lower(some))
-        cells = bigram_cells(words, symbol_of.take(known.of(words.distinct)), side)
-        return np.unique(cells, return_counts=True)
-
-    found = (
-        emitted(texts, count, "cell INT, n LONG", combine=True)
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
+        return bigram_cells(words, symbol_of.take(known.of(words.distinct)), side)
+
+    def listed(rows: np.ndarray, counts: np.ndarray) -> tuple:
+        return rows, list(counts)
+
+    found = count_table(texts, cells_of, (side, side), listed, "row INT, n ARRAY<DOUBLE>").toArrow()
     bigrams = np.zeros((side, side))
-    bigrams.flat[found["cell"].to_numpy()] = found["n"].to_numpy()
+    bigrams[found["row"].to_numpy()] = pc.list_flatten(found["n"]).to_numpy().reshape(-1, side)
     return bigrams
 
 
-def _count_contexts(texts: pa.Array, tried: pa.Array, start: WordClasses) -> tuple:
-    """Counts by word and context: each class before it, each class after it, and lastly itself."""
+def _context_cells(texts: pa.Array, tried: pa.Array, start: WordClasses) -> np.ndarray:
+    """Cells in a row per word: each class before it, each class after it, and lastly itself."""
     words, class_count = Words.of(pc.ascii_lower(texts)), len(start.sizes)
     numbers = _stream(words, pc.index_in(words.distinct, tried).fill_null(-1).to_numpy(), -1)
     classes = _stream(words, start.of(words.distinct), END)
     at = np.flatnonzero(numbers >= 0)
     own, itself = numbers[at].astype(np.int64), 2 * class_count
-    before = own << 32 | np.where(numbers[at - 1] == own, itself, classes[at - 1])
-    after = (own << 32 | class_count + classes[at + 1])[numbers[at + 1] != own]
-    cells, counts = np.unique(np.concatenate([before, after]), return_counts=True)
-    return *np.divmod(cells, 1 << 32), counts
+    row_start = own * (itself + 1)
+    before = row_start + np.where(numbers[at - 1] == own, itself, classes[at - 1])
+    after = (row_start + class_count + classes[at + 1])[numbers[at + 1] != own]
+    return np.concatenate([before, after])
 
 
-def _choose_moves(contexts: pa.Table, tried: pa.Array, start: WordClasses) -> pa.Table:
-    class_count = len(start.sizes)
-    words, rows = np.unique(contexts["word"].to_numpy(), return_inverse=True)
-    table = np.zeros((len(words), 2 * class_count + 1))
-    table[rows, contexts["context"].to_numpy()] = contexts["n"].to_numpy()
+def _choose_moves(
+    words: np.ndarray, contexts: np.ndarray, tried: pa.Array, start: WordClasses
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the words that gain enough by a move, and the classes that they move to."""
     gains = np.array(
         [
             move_gains(start.bigrams, own, Contexts(*row[:-1].reshape(2, -1), row[-1]))
-            for own, row in zip(start.of(tried.take(words)), table)
+            for own, row in zip(start.of(tried.take(words)), contexts)
         ]
     )
     gains[:, END] = 0
-    moves = pa.table({"word": words, "target": gains.argmax(axis=1).astype(np.int32)})
-    return moves.filter(gains.max(axis=1) > np.log(class_count))
+    is_worth_it = gains.max(axis=1) > np.log(len(start.sizes))
+    return words[is_worth_it], gains.argmax(axis=1)[is_worth_it]
