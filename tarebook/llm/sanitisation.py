@@ -25,7 +25,7 @@ from tarebook.functions.columns import exprs
 from tarebook.llm.batches import computed, emitted, spare_name, text_of
 from tarebook.llm.identifiers import CROWDED_NUMBERS, IDENTIFIERS, digits_of
 from tarebook.llm.spans import Finder, Span, covered, find_spans
-from tarebook.llm.words import BLANKS, Words, nested, shingle_hashes
+from tarebook.llm.words import BLANKS, Words, bounds_of, nested, renumbered, shingle_hashes
 from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.session import broadcast_bytes
@@ -36,6 +36,7 @@ _SHINGLE_WORDS = 5
 _EDGES = string.punctuation + "¡«»¿‘’“”„…"
 _WORD = re.compile(f"[^{BLANKS}]+")
 _SIGHTINGS = "entity STRING, term STRING, family LONG, docs LONG"
+_TERM_FAMILIES = "term STRING, families ARRAY<LONG>"
 _RESULT = "spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>, rewritten STRING"
 
 
@@ -64,30 +65,28 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The pairs `(term, entity, sightings, disclosure)` that reach the policy's thresholds.
 
     Copies of a document are no new evidence. Documents fall into families by their least shingle
-    hash, and `sightings` is their number divided by that of the largest family.
+    hash, and a family counts once: in `sightings`, for a term or entity alone, and in the corpus.
     """
     texts = docs.select(text_of().alias("text"))
     seen = checkpoint(
         emitted(texts, partial(_sightings, policy), _SIGHTINGS, combine=True)
-        .groupBy("entity", "term", "family")
-        .agg(F.sum("docs").alias("docs"))
         .groupBy("entity", "term")
-        .agg(*exprs("sum(docs) AS together", "sum(docs) / max(docs) AS sightings"))
+        .agg(F.count_distinct("family").alias("sightings"))
         .where(F.col("sightings") >= policy.min_sightings)
     )
-    pairs = seen.where("term <> ''")
-    suspects = measure(pairs.select("term").distinct())
-    every_term = emitted(texts, _document_counts, "term STRING, docs LONG", combine=True)
-    term_docs = (
-        lookup(every_term, suspects, ["term"], "semi")
+    suspects = measure(seen.select("term").distinct())
+    terms = measure(
+        lookup(emitted(texts, _term_families, _TERM_FAMILIES), suspects, ["term"], "semi")
+        .selectExpr("term", "explode(families) AS family")
         .groupBy("term")
-        .agg(F.sum("docs").alias("term_docs"))
+        .agg(F.count_distinct("family").alias("term_families")),
+        corpus=F.max("term_families"),
     )
-    entities = seen.groupBy("entity").agg(F.max("sightings").alias("entity_sightings"))
-    counted = lookup(lookup(pairs, term_docs, ["term"]), entities, ["entity"])
+    entities = seen.groupBy("entity").agg(F.max("sightings").alias("entity_families"))
+    counted = lookup(lookup(seen.where("term <> ''"), terms, ["term"]), entities, ["entity"])
 
-    information = F.log(F.lit(docs.count()) / F.col("entity_sightings"))
-    given_term = F.expr("sightings / (sightings + term_docs - together)")
+    information = F.log(F.lit(terms.facts["corpus"]) / F.col("entity_families"))
+    given_term = F.expr("sightings / term_families")
     disclosure = F.try_divide(F.log(given_term) + information, information)
     return counted.select("term", "entity", "sightings", disclosure.alias("disclosure")).where(
         F.col("disclosure") >= policy.max_disclosure
@@ -165,9 +164,26 @@ def _distinct_terms(texts: pa.Array) -> Words:
     return Words(terms.distinct, uses.astype(np.int32), bounds)
 
 
-def _document_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _families(texts: pa.Array) -> np.ndarray:
+    """Each text's least shingle hash."""
+    hashes, owners = shingle_hashes(texts, _SHINGLE_WORDS)
+    families = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(families, owners, hashes.view(np.int64))
+    return families
+
+
+def _term_families(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each term with the families that hold it, and the empty term with them all."""
+    families, places = renumbered(_families(texts))
     terms = _distinct_terms(texts)
-    return terms.distinct, np.bincount(terms.ids)
+    uses = np.sort(terms.ids.astype(np.int64) << 32 | places[terms.owners])
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    counts = np.bincount(uses >> 32, minlength=len(terms.distinct))
+    holders = np.append(families[uses.astype(np.int32)], families)
+    return (
+        pa.concat_arrays([terms.distinct, pa.array([""])]),
+        nested(holders, bounds_of(np.append(counts, len(families)))),
+    )
 
 
 def _list_terms(texts: pa.Array) -> list[pa.Array]:
@@ -206,9 +222,7 @@ def _sightings(policy: Policy, texts: pa.Array) -> list:
     """Each entity of each text with the terms near it, and with the empty term to count it."""
     mentions = _mentions(texts, policy)
     mentioning = texts.take(pa.array(list(mentions), pa.int64()))
-    hashes, owners = shingle_hashes(mentioning, _SHINGLE_WORDS)
-    families = np.full(len(mentions), np.iinfo(np.int64).max)
-    np.minimum.at(families, owners, hashes.view(np.int64))
+    families = _families(mentioning)
     rows = [
         (entity, term, family, 1)
         for text, spans, family in zip(mentioning.to_pylist(), mentions.values(), families.tolist())

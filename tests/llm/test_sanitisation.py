@@ -75,10 +75,18 @@ def corpus(spark):
 def test_disclosure_is_mutual_information_over_information_content(corpus, either_size):
     [found] = disclosing_terms(corpus).collect()
     assert found[:3] == ("quorvath", "ann@example.org", 6)
-    assert found.disclosure == pytest.approx(math.log((6 / 7) / (6 / 100)) / -math.log(6 / 100))
+    # The 30 copies are one family, so the 100 texts are 71 families.
+    assert found.disclosure == pytest.approx(math.log((6 / 7) / (6 / 71)) / -math.log(6 / 71))
     assert disclosing_terms(corpus, Policy(max_disclosure=0.99)).isEmpty()
 
 
+@pytest.mark.parametrize("copied", [0, 1], ids=["term alone", "term and entity"])
+def test_thousands_of_copies_change_no_disclosure(spark, corpus, copied):
+    copies = documents(spark, [by_id(corpus)[copied]["text"]] * 3000)
+    expected = rows_of(disclosing_terms(corpus))
+    assert expected and rows_of(disclosing_terms(corpus.union(copies))) == expected
+
+
 def test_a_risky_term_goes_wherever_it_stands(corpus, either_size):
     found = by_id(sanitise(with_clashes(corpus, "spans", "term", "own")))
     assert found[0]["sanitised"] == "Ask the [REMOVED]! Or zelbrith."
