@@ -9,16 +9,18 @@ sanitization", 2016). The probabilities are estimated from all documents of the
 A term is a word in lower case, without the punctuation around it.
 """
 
+import math
 import re
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
@@ -26,6 +28,7 @@ from tarebook.llm.batches import computed, emitted, spare_name, text_of
 from tarebook.llm.identifiers import CROWDED_NUMBERS, IDENTIFIERS, digits_of
 from tarebook.llm.spans import Finder, Span, covered, find_spans
 from tarebook.llm.words import BLANKS, Words, bounds_of, nested, renumbered, shingle_hashes
+from tarebook.operators.components import connected_components
 from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import Measured, checkpoint, measure
 from tarebook.session import broadcast_bytes
@@ -33,9 +36,12 @@ from tarebook.session import broadcast_bytes
 REMOVED = "[REMOVED]"
 
 _SHINGLE_WORDS = 5
+_SKETCH_HASHES = 64
+_SKETCH_KEYS = 4
 _EDGES = string.punctuation + "¡«»¿‘’“”„…"
 _WORD = re.compile(f"[^{BLANKS}]+")
-_SIGHTINGS = "entity STRING, term STRING, family LONG, docs LONG"
+_DISCLOSING = "term STRING, entity STRING, sightings LONG, disclosure DOUBLE"
+_MENTIONING = "family LONG, sketch ARRAY<LONG>, entities ARRAY<STRING>, terms STRING"
 _TERM_FAMILIES = "term STRING, families ARRAY<LONG>"
 _RESULT = "spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>, rewritten STRING"
 
@@ -49,47 +55,70 @@ class Policy:
         broader: A taxonomy from lower-case terms to more general ones. A risky term becomes its
             nearest ancestor that is not risky itself, or `REMOVED` if it has none.
         max_disclosure: The share of an entity's information from which a term is risky.
-        window: How many terms on either side of an entity count as occurring with it.
         min_sightings: The independent sightings needed before a term is tied to an entity. Without
-            it, every rare word that once stood near an identifier would seem to reveal it.
+            it, every rare word that once stood with an identifier would seem to reveal it.
     """
 
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     max_disclosure: float = 0.9
-    window: int = 8
     min_sightings: float = 3.0
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The pairs `(term, entity, sightings, disclosure)` that reach the policy's thresholds.
 
+    A term is sighted with an entity if one document holds both, however far apart.
+
     Copies of a document are no new evidence. Documents fall into families by their least shingle
     hash, and a family counts once: in `sightings`, for a term or entity alone, and in the corpus.
+    An edit can change that hash, so near copies that hold a recurring entity join their families.
     """
     texts = docs.select(text_of().alias("text"))
-    seen = checkpoint(
-        emitted(texts, partial(_sightings, policy), _SIGHTINGS, combine=True)
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("family").alias("sightings"))
-        .where(F.col("sightings") >= policy.min_sightings)
+    mentioning = checkpoint(
+        emitted(texts, partial(_mentioning, policy), _MENTIONING)
+        .distinct()
+        .withColumn("doc", F.monotonically_increasing_id())
     )
-    suspects = measure(seen.select("term").distinct())
+    holders = _holders(mentioning, policy)
+    if holders.count:
+        merges = _near_copies(lookup(mentioning, holders.select("doc"), ["doc"], "semi"))
+        mentioning = _merged(mentioning, merges)
+        holders = _holders(mentioning, policy)
+    if not holders.count:
+        return docs.sparkSession.createDataFrame([], _DISCLOSING)
+    uses = _uses(lookup(mentioning, holders.select("doc"), ["doc"], "semi"))
+    suspects = measure(_recurring(uses, ["term"], "families", policy).select("term"))
+
+    # A term in t of n families can disclose the share d of an entity in e of them only if
+    # t <= e^d * n^(1 - d), and there are no more families than documents.
+    share = min(max(policy.max_disclosure, 0), 1)
+    most = math.ceil(holders.facts["most"] ** share * docs.count() ** (1 - share))
+    others = emitted(texts, partial(_term_families, policy, most), _TERM_FAMILIES)
+    listed = others.union(_uses(mentioning).selectExpr("term", "array(family)"))
     terms = measure(
-        lookup(emitted(texts, _term_families, _TERM_FAMILIES), suspects, ["term"], "semi")
-        .selectExpr("term", "explode(families) AS family")
+        lookup(listed, suspects, ["term"], "semi")
+        .selectExpr("term", "explode_outer(families) AS family")
+        .transform(_merged, merges)
+        .distinct()
         .groupBy("term")
-        .agg(F.count_distinct("family").alias("term_families")),
+        .agg(*exprs("count(family) AS term_families", "any(family IS NULL) AS too_common")),
         corpus=F.max("term_families"),
     )
-    entities = seen.groupBy("entity").agg(F.max("sightings").alias("entity_families"))
-    counted = lookup(lookup(seen.where("term <> ''"), terms, ["term"]), entities, ["entity"])
-
+    rare = terms.where(f"term <> '' AND NOT too_common AND term_families <= {most}")
     information = F.log(F.lit(terms.facts["corpus"]) / F.col("entity_families"))
-    given_term = F.expr("sightings / term_families")
-    disclosure = F.try_divide(F.log(given_term) + information, information)
-    return counted.select("term", "entity", "sightings", disclosure.alias("disclosure")).where(
-        F.col("disclosure") >= policy.max_disclosure
+
+    def disclosure(sightings: str) -> Column:
+        return F.try_divide(F.expr(f"ln({sightings} / term_families)") + information, information)
+
+    pairs = lookup(lookup(uses, rare, ["term"]), holders, ["doc"], fans_out=True).where(
+        disclosure("least(term_families, entity_families)") >= policy.max_disclosure
+    )
+    keys = ["term", "entity", "term_families", "entity_families"]
+    return (
+        _recurring(pairs, keys, "sightings", policy)
+        .select("term", "entity", "sightings", disclosure("sightings").alias("disclosure"))
+        .where(F.col("disclosure") >= policy.max_disclosure)
     )
 
 
@@ -120,6 +149,45 @@ def replace_texts(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _with_result(docs, name, policy, None).withColumn("text", clean).drop(name)
 
 
+def _recurring(rows: DataFrame, keys: list[str], name: str, policy: Policy) -> DataFrame:
+    """The keys that enough families hold, with the number of those families as `name`."""
+    counted = rows.groupBy(*keys).agg(F.count_distinct("family").alias(name))
+    return counted.where(F.col(name) >= policy.min_sightings)
+
+
+def _holders(mentioning: DataFrame, policy: Policy) -> Measured:
+    """Each document with those of its entities that enough families hold."""
+    named = mentioning.selectExpr("doc", "family", "explode(entities) AS entity")
+    entities = _recurring(named, ["entity"], "entity_families", policy)
+    held = lookup(named.drop("family"), entities, ["entity"])
+    return measure(held, most=F.max("entity_families"))
+
+
+def _near_copies(mentioning: DataFrame) -> Measured:
+    """The `component` of each family that is linked to another by most of a text's sketch.
+
+    A sketch meets only the least one under each of its first hashes, so a group costs no pairs.
+    """
+    keys = f"explode(slice(sketch, 1, {_SKETCH_KEYS})) AS shingle"
+    keyed = checkpoint(mentioning.select("sketch").distinct()).selectExpr("sketch", keys)
+    leaders = keyed.groupBy("shingle").agg(*exprs("min(sketch) AS leader", "count(*) AS members"))
+    links = (
+        lookup(keyed, leaders.where("members > 1"), ["shingle"])
+        .where("2 * size(array_intersect(sketch, leader)) > greatest(size(sketch), size(leader))")
+        .selectExpr("sketch[0] AS a", "leader[0] AS b")
+    )
+    return measure(connected_components(links).withColumnRenamed("node", "family"))
+
+
+def _merged(rows: DataFrame, merges: Measured) -> DataFrame:
+    joined = lookup(rows, merges, ["family"], "left")
+    return joined.withColumn("family", F.coalesce("component", "family")).drop("component")
+
+
+def _uses(mentioning: DataFrame) -> DataFrame:
+    return mentioning.selectExpr("doc", "family", "explode(split(terms, ' ')) AS term")
+
+
 def _with_result(docs: DataFrame, name: str, policy: Policy, risky: DataFrame | None) -> DataFrame:
     """Risky terms reach the tasks by broadcast if they prove few, else by a join to each text."""
     spark = docs.sparkSession
@@ -172,13 +240,18 @@ def _families(texts: pa.Array) -> np.ndarray:
     return families
 
 
-def _term_families(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each term with the families that hold it, and the empty term with them all."""
+def _term_families(policy: Policy, most: int, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The families that hold each term, among texts without entities. The empty term has them all.
+
+    A term that these texts alone show in more than `most` families is given an empty list.
+    """
+    texts = texts.filter(~np.isin(np.arange(len(texts)), list(_mentions(texts, policy))))
     families, places = renumbered(_families(texts))
     terms = _distinct_terms(texts)
     uses = np.sort(terms.ids.astype(np.int64) << 32 | places[terms.owners])
     uses = uses[np.diff(uses, prepend=-1) > 0]
     counts = np.bincount(uses >> 32, minlength=len(terms.distinct))
+    uses, counts = uses[counts[uses >> 32] <= most], np.where(counts <= most, counts, 0)
     holders = np.append(families[uses.astype(np.int32)], families)
     return (
         pa.concat_arrays([terms.distinct, pa.array([""])]),
@@ -218,27 +291,28 @@ def _free_terms(text: str, mentions: list[Span]) -> tuple[pa.Array, np.ndarray,
     return _as_terms(words.filter(is_free)), starts[is_free], ends[is_free]
 
 
-def _sightings(policy: Policy, texts: pa.Array) -> list:
-    """Each entity of each text with the terms near it, and with the empty term to count it."""
+def _mentioning(policy: Policy, texts: pa.Array) -> tuple[list, list, list, list]:
+    """The family, sketch, entities and terms of each text that has an entity.
+
+    A sketch is the least shingle hashes, in order. The terms are joined by spaces, and begin with
+    the empty term, which counts the corpus.
+    """
     mentions = _mentions(texts, policy)
     mentioning = texts.take(pa.array(list(mentions), pa.int64()))
-    families = _families(mentioning)
-    rows = [
-        (entity, term, family, 1)
-        for text, spans, family in zip(mentioning.to_pylist(), mentions.values(), families.tolist())
-        for entity, term in set(_neighbours(text, spans, policy.window))
-    ]
-    return list(zip(*rows)) or [[]] * 4
-
-
-def _neighbours(text: str, mentions: list[Span], window: int) -> Iterator[tuple[str, str]]:
-    terms, starts, _ = _free_terms(text, mentions)
-    for kind, start, end in mentions:
-        written = text[start:end]
-        entity = digits_of(written) if kind in ("card", "phone", "number") else written.lower()
-        place = int(np.searchsorted(starts, start))
-        near = terms[max(0, place - window) : place + window].to_pylist()
-        yield from ((entity, term) for term in ["", *near])
+    entities, terms = [], []
+    for text, spans in zip(mentioning.to_pylist(), mentions.values()):
+        entities.append(sorted({_entity(text, span) for span in spans}))
+        terms.append(" ".join(["", *_free_terms(text, spans)[0].unique().to_pylist()]))
+    hashes, owners = shingle_hashes(mentioning, _SHINGLE_WORDS)
+    hashes = hashes.view(np.int64)[np.argsort(owners, kind="stable")]
+    runs = pairwise(bounds_of(np.bincount(owners)))
+    sketches = [np.unique(hashes[start:stop])[:_SKETCH_HASHES] for start, stop in runs]
+    return [sketch[0] for sketch in sketches], sketches, entities, terms
+
+
+def _entity(text: str, span: Span) -> str:
+    written = text[span.start : span.end]
+    return digits_of(written) if span.kind in ("card", "phone", "number") else written.lower()
 
 
 def _sanitise(texts: pa.Array, risky: pa.Array, policy: Policy) -> tuple[list, list]:

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -87,6 +89,43 @@ def test_thousands_of_copies_change_no_disclosure(spark, corpus, copied):
     assert expected and rows_of(disclosing_terms(corpus.union(copies))) == expected
 
 
+def test_a_term_is_tied_to_an_entity_at_any_distance(spark):
+    letters = [f"Quorvath {prose(n, 200)} ann@example.org" for n in range(5)]
+    docs = documents(spark, [*letters, *(prose(n, 200) for n in range(10, 60))])
+    assert ("quorvath", "ann@example.org", 5, 1.0) in rows_of(disclosing_terms(docs))
+    assert by_id(replace_texts(docs))[0]["text"].startswith("[REMOVED] ")
+
+
+def test_near_copies_are_no_independent_evidence(spark):
+    words = prose(7, 200).split()
+    edited = [" ".join([*words[:n], f"edit{n}", *words[n + 1 :]]) for n in range(200)]
+    copies = [f"zelbrith {text} bob@example.org" for text in edited]
+    docs = documents(spark, [*copies, *(prose(n, 60) for n in range(10, 60))])
+    assert disclosing_terms(docs, Policy(min_sightings=2)).isEmpty()
+
+
+def test_disclosing_terms_agree_with_counting_every_pair(spark, either_size):
+    addresses = [f"user{n}@example.org" for n in range(4)]
+    texts = [
+        " ".join([prose(n, 60), *(a for step, a in enumerate(addresses, 3) if n % step**2 == 0)])
+        for n in range(200)
+    ]
+    holders = defaultdict(set)
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(number)
+    expected = {}
+    for term, entity in product(holders.keys() - addresses, addresses):
+        both, chance = len(holders[term] & holders[entity]), len(holders[entity]) / len(texts)
+        if both >= 3:
+            disclosure = math.log(both / len(holders[term]) / chance) / -math.log(chance)
+            if disclosure >= 0.4:
+                expected[term, entity, both] = disclosure
+    docs = documents(spark, texts + texts[:50]).repartition(2)
+    found = rows_of(disclosing_terms(docs, Policy(max_disclosure=0.4)))
+    assert expected and {row[:3]: row[3] for row in found} == pytest.approx(expected)
+
+
 def test_a_risky_term_goes_wherever_it_stands(corpus, either_size):
     found = by_id(sanitise(with_clashes(corpus, "spans", "term", "own")))
     assert found[0]["sanitised"] == "Ask the [REMOVED]! Or zelbrith."
