@@ -199,10 +199,11 @@ def _with_result(docs: DataFrame, name: str, policy: Policy, risky: DataFrame |
     else:
         for_all, rows = [], _with_own_terms(docs, name, terms)
     shared = spark.sparkContext.broadcast(pa.array(for_all, pa.string()))
+    safe = _safe_ancestors(policy, terms.rows)
 
     def kernel(texts: pa.Array, own: pa.Array) -> tuple[list, list]:
         known = pa.concat_arrays([shared.value, own.flatten().cast(pa.string())])
-        return _sanitise(texts, known, policy)
+        return _sanitise(texts, known, policy, safe)
 
     return rows.withColumn(name, computed(spark, kernel, _RESULT, text_of(), F.col(name)))
 
@@ -315,7 +316,9 @@ def _entity(text: str, span: Span) -> str:
     return digits_of(written) if span.kind in ("card", "phone", "number") else written.lower()
 
 
-def _sanitise(texts: pa.Array, risky: pa.Array, policy: Policy) -> tuple[list, list]:
+def _sanitise(
+    texts: pa.Array, risky: pa.Array, policy: Policy, safe: Mapping[str, str]
+) -> tuple[list, list]:
     found = _mentions(texts, policy)
     if len(risky):
         words = Words.of(texts)
@@ -327,16 +330,18 @@ def _sanitise(texts: pa.Array, risky: pa.Array, policy: Policy) -> tuple[list, l
             hits = np.flatnonzero(pc.is_in(terms, present))
             found[row] += [Span("term", int(starts[hit]), int(ends[hit])) for hit in hits]
 
-    safe = _safe_ancestors(policy, risky)
     rewritten = {row: _rewrite(texts[row].as_py(), spans, safe) for row, spans in found.items()}
     rows = range(len(texts))
     return [found.get(row, []) for row in rows], [rewritten.get(row) for row in rows]
 
 
-def _safe_ancestors(policy: Policy, risky: pa.Array) -> dict[str, str]:
+def _safe_ancestors(policy: Policy, risky: DataFrame) -> dict[str, str]:
     """For each term of the taxonomy, its nearest ancestor that is neither risky nor protected."""
-    ancestors = pa.array(list(policy.broader.values()), pa.string())
-    unsafe = set(ancestors.filter(pc.is_in(ancestors, risky)).to_pylist())
+    if not policy.broader:
+        return {}
+    ancestors = pa.table({"term": pa.array(list(policy.broader.values()), pa.string())})
+    listed = F.broadcast(risky.sparkSession.createDataFrame(ancestors))
+    unsafe = set(risky.join(listed, "term", "semi").toArrow()["term"].to_pylist())
     unsafe.update(name.lower() for name in policy.protected)
     safe = {}
     for term, ancestor in policy.broader.items():

@@ -143,6 +143,13 @@ def test_terms_become_their_nearest_safe_ancestor(spark):
     assert [span["kind"] for span in found[0]["spans"]] == ["entity", "term", "term"]
 
 
+def test_a_risky_ancestor_is_skipped_even_if_no_text_holds_it(spark, either_size):
+    policy = Policy(broader={"vexatrin": "antivexal", "antivexal": "medicine"})
+    risky = frame(spark, "term STRING", [("vexatrin",), ("antivexal",)])
+    found = by_id(sanitise(documents(spark, ["Take vexatrin."]), policy, risky))
+    assert found[0]["sanitised"] == "Take medicine."
+
+
 def test_odd_rows_stay_and_long_ones_are_searched_whole(spark):
     long = f"{'a' * 300_000} {'7' * 300_000} 1.2.3.{'9' * 5000} {prose(0, 100_000)} "
     docs = with_clashes(documents(spark, [*ODD_TEXTS, f"{long}z@example.org"]), "sanitised")
