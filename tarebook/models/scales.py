@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +11,9 @@ from tarebook.analytics.trucks import empty_weighings
 from tarebook.functions.columns import exprs, known
 from tarebook.operators.components import connected_components
 from tarebook.operators.joins import lookup
-from tarebook.operators.sizing import checkpoint
+from tarebook.operators.sizing import checkpoint, measure
 
-_TOLERANCE = 1e-10
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 0.0}
 
 
 def weighbridge_bias(shipments: DataFrame, standard: str = "1000") -> DataFrame:
@@ -30,8 +31,10 @@ def weighbridge_bias(shipments: DataFrame, standard: str = "1000") -> DataFrame:
     equations = checkpoint(_normal_equations(cells))
     groups = checkpoint(connected_components(equations))
     own = groups.where(F.col("node") == standard).select("component")
-    linked = lookup(groups, own, ["component"], "semi").selectExpr("node AS a")
-    offsets = _solve(lookup(equations, linked, ["a"], "semi").toArrow(), standard)
+    linked = lookup(groups, own, ["component"], "semi").select("node")
+    others = linked.where(F.col("node") != standard).toArrow()["node"].to_pylist()
+    plants = [standard, *sorted(others)]
+    offsets = pa.table({"plant": plants, "scale_offset": _solve(equations, plants)})
     totals = cells.groupBy("plant").agg(*exprs("sum(readings) AS readings", "count(*) AS trucks"))
     return totals.join(shipments.sparkSession.createDataFrame(offsets), "plant", "left")
 
@@ -56,23 +59,24 @@ def _normal_equations(cells: DataFrame) -> DataFrame:
     )
 
 
-def _solve(equations: pa.Table, standard: str) -> pa.Table:
-    """The offsets of linked plants, by conjugate gradients over the sparse equations."""
-    ends = [equations[end].combine_chunks().cast(pa.string()) for end in "ab"]
-    plants = pc.unique(pa.concat_arrays([pa.array([standard]), *ends]))
-    a, b = (pc.index_in(end, plants).to_numpy() for end in ends)
+def _solve(equations: DataFrame, plants: list[str]) -> np.ndarray:
+    """The offsets of linked plants from the first of them, by a weighted regression in Spark."""
+    width = len(plants) - 1
+    if not width:
+        return np.zeros(1)
+    # The first plant stays at 0, so it has no place among the unknowns.
+    numbered = pa.table({"plant": plants, "place": np.arange(-1, width)})
+    places = measure(equations.sparkSession.createDataFrame(numbered))
+    for end in ("a", "b"):
+        placed = lookup(equations.withColumnRenamed(end, "plant"), places, ["plant"])
+        equations = placed.drop("plant").withColumnRenamed("place", end)
 
-    def balance(pulls: np.ndarray) -> np.ndarray:
-        """The net pull on each plant but the standard, which stays at 0."""
-        net = np.bincount(a, pulls, len(plants)) - np.bincount(b, pulls, len(plants))
-        return np.append(0.0, net[1:])
+    @F.udf(returnType=VectorUDT(), useArrow=False)
+    def difference(a: int, b: int) -> SparseVector:
+        return SparseVector(width, {at: sign for at, sign in ((a, 1.0), (b, -1.0)) if at >= 0})
 
-    weights, offsets = equations["weight"].to_numpy(), np.zeros(len(plants))
-    direction = residual = balance(equations["pull"].to_numpy())
-    small_enough = _TOLERANCE**2 * (residual @ residual)
-    while (error := residual @ residual) > small_enough:
-        response = balance(weights * (direction[a] - direction[b]))
-        step = error / (direction @ response)
-        offsets, residual = offsets + step * direction, residual - step * response
-        direction = residual + (residual @ residual) / error * direction
-    return pa.table({"plant": plants, "scale_offset": offsets})
+    # MLlib ignores a feature that never varies, so each equation is also given the other way round.
+    both_ways = "stack(2, a, b, pull / weight, b, a, -pull / weight) AS (a, b, label)"
+    rows = equations.selectExpr("weight", both_ways).withColumn("features", difference("a", "b"))
+    regression = LinearRegression(weightCol="weight", fitIntercept=False, **_UNTIL_CONVERGED)
+    return np.append(0.0, regression.fit(checkpoint(rows)).coefficients.toArray())

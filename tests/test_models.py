@@ -141,6 +141,27 @@ def test_scale_offsets_are_the_least_squares_solution(spark):
     assert [row[-1] for row in offsets] == pytest.approx([0, *solution[12:], None, None, None])
 
 
+@pytest.mark.parametrize("count, step", [(1, 0), (2, 0), (2, 0.5), (60, 0.125)])
+def test_scale_offsets_collect_no_more_than_a_row_per_plant(spark, monkeypatch, count, step):
+    plants = range(count)
+    rows = [shipment(truck_number="T", plant=str(1000 + n), weighin=10 + n * step) for n in plants]
+    shipments = frame(spark, "shipments", rows)
+
+    def bounded(fetch):
+        def checked(self):
+            fetched = fetch(self)
+            assert len(fetched) <= count
+            return fetched
+
+        return checked
+
+    kind = type(shipments)
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(kind, name, bounded(getattr(kind, name)))
+    offsets = rows_of(scales.weighbridge_bias(shipments))
+    assert [row[-1] for row in offsets] == pytest.approx([n * step for n in plants])
+
+
 def test_planted_anomalies_rank_first_with_their_reasons(spark):
     chance = random.Random(7)
 
