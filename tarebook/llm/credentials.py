@@ -28,6 +28,7 @@ _MIN_TOKEN_BITS = 3.7
 _MIN_CASE_CHANGES = 0.3
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:\[[^\[\]\n]*\]|---+)?\r?(?=\n)")
 _CHARACTER_RUN = re.compile(r"[A-Z][a-z]*|[a-z]+|[0-9]+")
+_MAIL_DOMAIN = re.compile(r"[\w.-]+\.[A-Za-z]{2,}[.-]*")
 _PARTS = "parts ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, role: STRING, scope: INT>>"
 
 _IS_SET_TO = r"""["']? *[:=] *["']?"""
@@ -45,6 +46,15 @@ def _looks_random(match: re.Match) -> bool:
     )
 
 
+def _is_host(match: re.Match) -> bool:
+    """Tell a host from the domain of a mail address, which has no scheme, password or port."""
+    text, at = match.string, match.start() - 1
+    if text[at] != "@" or not _MAIL_DOMAIN.fullmatch(match[0]):
+        return True
+    login = text[max(text.rfind("@", 0, at), 0) : at + 1].rsplit(maxsplit=1)[-1]
+    return ":" in login or login.count("@") > 1
+
+
 def _finder(kind: str, pattern: str, accept=bool) -> Finder:
     return Finder(kind, re.compile(pattern, re.ASCII), pattern, accept)
 
@@ -62,8 +72,8 @@ _FINDERS = (
     _finder("access", r"AKIA[A-Z0-9]{16,}"),
     _finder("hex", r"[0-9a-f]{24,}"),
     Finder("identifier", re.compile(r"(?<=://)[\w.%+-]+(?=:[^\s@/]+@)"), "://"),
-    Finder("secret", re.compile(r"(?<=\w:)[^\s:@/]{3,}(?=@\w)"), "://"),
-    Finder("endpoint", re.compile(r"(?:(?<=://)|(?<=@))[\w.-]+(?::[0-9]+)?"), "://"),
+    Finder("secret", re.compile(r"(?<=\w:)[^\s:@/]{3,}(?=@\w)"), ":[^ :@/]{3,}@"),
+    Finder("endpoint", re.compile(r"(?:(?<=://)|(?<=@))[\w.-]+(?::[0-9]+)?"), "://|@", _is_host),
     _finder("identifier", r"\b(?:ASIA|AIDA|AROA)[A-Z0-9]{16}\b"),
     _setting("identifier", r"(?:(?:access_?)?key|client|app|account)_?id|user(?:name)?|login", 3),
     _setting("secret", r"(?:secret_?(?:access_?)?|private_?|account_?)key|pwd|pass(?:phrase)?", 4),

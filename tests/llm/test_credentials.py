@@ -75,6 +75,21 @@ def test_weak_parts_are_reported_only_with_a_complement(spark):
     ]
 
 
+def test_a_password_before_a_host_needs_no_url_in_the_text(spark):
+    # This login is made up for the test.
+    login = "ann:hunter2@db.example.org"
+    parts = [("secret", "hunter2", True), ("endpoint", "db.example.org", True)]
+    assert reported(spark, login, f"{login}\n\nhttps://example.org/docs") == [parts, parts]
+
+
+def test_a_mail_domain_is_no_endpoint_with_or_without_a_url(spark):
+    # These logins are made up for the test.
+    texts = ["pwd=hunter2 ann@example.org.", "pwd=hunter2 ann@10.0.0.1"]
+    expected = [[], [("secret", "pwd=hunter2", True), ("endpoint", "10.0.0.1", True)]]
+    with_url = [f"{text}\n\nhttps://example.org/docs" for text in texts]
+    assert reported(spark, *texts, *with_url) == expected * 2
+
+
 def test_links_end_at_the_reach_and_at_scope_breaks(spark):
     apart = [" " * 21, "\n\n", "\r\n \r\n", "\n[other]\n", "\n---\n"]
     near = [" " * 20, "\n"]
