@@ -20,7 +20,7 @@ from tarebook.session import build_session
 from tarebook.settings import DayMatch, ReportRun
 from tarebook.sources.feed import KEY_PREFIX
 from tarebook.sources.files import Location
-from tarebook.sources.landing import read_landed, watch_landed
+from tarebook.sources.landing import direct_listing, read_landed, watch_landed
 from tarebook.sources.layout import SHIPMENTS, lookback_partitions
 from tarebook.sources.store import Store
 from tarebook.sources.tables import parameter_table
@@ -90,7 +90,8 @@ def _ingest(args: argparse.Namespace) -> None:
     """Append newly landed responses to a shipment store, exactly once."""
     spark = build_session()
     responses, store = watch_landed(spark, args.landing), Store(spark, args.store)
-    _keep_live(feed.feed_ingest(responses, store, args.key_prefix), args)
+    with direct_listing(spark, args.landing):
+        _keep_live(feed.feed_ingest(responses, store, args.key_prefix), args)
 
 
 def _refresh(args: argparse.Namespace) -> None:

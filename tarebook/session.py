@@ -82,6 +82,20 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     return [job.result() for job in running]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Give one of the session's settings another value within this block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Have reads begun in this block list their paths in a few tasks, not one per path."""

@@ -9,12 +9,12 @@ import logging
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import compute_once
 from tarebook.functions.numbers import coerce_numeric
-from tarebook.operators.sizing import measure
+from tarebook.operators.sizing import checkpoint
 from tarebook.schema import FIELDS, QUANTITY_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -116,10 +116,12 @@ def split_responses(
     responses: DataFrame, key_prefix: str = KEY_PREFIX
 ) -> tuple[DataFrame, DataFrame]:
     """The `feed_records`, and the rejected responses with their verdicts, from a single parse."""
-    decoded = measure(decode_responses(responses, key_prefix), rejected=F.count("rejection"))
-    if decoded.facts["rejected"]:
-        logger.warning("%d feed responses were rejected", decoded.facts["rejected"])
-    return _records(decoded.rows), decoded.rows.where("rejection IS NOT NULL").select("rejection.*")
+    # Each task returns its own copy of all that is observed, so only this count is asked for.
+    seen, rejected = Observation(), F.count("rejection").alias("rejected")
+    decoded = checkpoint(decode_responses(responses, key_prefix).observe(seen, rejected))
+    if seen.get["rejected"]:
+        logger.warning("%d feed responses were rejected", seen.get["rejected"])
+    return _records(decoded), decoded.where("rejection IS NOT NULL").select("rejection.*")
 
 
 def decode_responses(

@@ -1,10 +1,14 @@
 """The landing folder: one `<response id>.json` file per response of the shipment feed."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarebook.sources.files import write_files
+from tarebook.session import setting
+from tarebook.sources.files import Location, write_files
 
 _SPLITS_PER_TASK = 8
+_PATHS_WITHOUT_A_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 # Files are read as bytes, since the text source copies the Hadoop configuration for each one.
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 _FILE_OPTIONS = {"format": "binaryFile", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
@@ -46,12 +50,28 @@ def watch_landed(spark: SparkSession, folder: str, files_per_batch: int = 100_00
     return _responses(reader.load(folder, **_FILE_OPTIONS))
 
 
+def direct_listing(spark: SparkSession, folder: str) -> AbstractContextManager:
+    """A block in which a stream over a mounted folder needs no job to look up a batch's files.
+
+    The stream has just listed them, and such a job would only send every entry back once more.
+    In a remote folder each look-up is a request, so there they stay spread over tasks.
+    """
+    is_mounted = str(Location(spark, folder)).startswith("file:")
+    return setting(spark, _PATHS_WITHOUT_A_JOB, 2**31 - 1) if is_mounted else nullcontext()
+
+
+def in_few_tasks(responses: DataFrame) -> DataFrame:
+    """Merge the splits of landed responses, without a shuffle.
+
+    Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
+    """
+    tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
+    return responses.coalesce(max(tasks, responses.sparkSession.sparkContext.defaultParallelism))
+
+
 def _read(spark: SparkSession, folder: str, *more: str) -> DataFrame:
     files = spark.read.schema(_FILE_SCHEMA).load(folder, **_FILE_OPTIONS)
-    responses = _responses(files, *more)
-    # Spark reckons every file at 4 MB or more, which gives a task only a few dozen responses.
-    tasks = responses.rdd.getNumPartitions() // _SPLITS_PER_TASK
-    return responses.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return in_few_tasks(_responses(files, *more))
 
 
 def _responses(files: DataFrame, *more: str) -> DataFrame:

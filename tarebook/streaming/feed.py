@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarebook.functions.numbers import tonnes
 from tarebook.operators.lifecycle import malformed, sound
 from tarebook.sources.feed import KEY_PREFIX, split_responses
+from tarebook.sources.landing import in_few_tasks
 from tarebook.sources.layout import QUARANTINE, REJECTED_RESPONSES, SHIPMENTS
 from tarebook.sources.store import Commit, Store
 from tarebook.streaming.runner import LiveJob
@@ -35,7 +36,7 @@ def ingested_totals(store: Store) -> DataFrame:
 
 
 def _append_records(responses: DataFrame, commit: Commit, key_prefix: str) -> None:
-    records, rejections = split_responses(responses, key_prefix)
+    records, rejections = split_responses(in_few_tasks(responses), key_prefix)
     commit.append(SHIPMENTS, sound(records))
     commit.append(QUARANTINE, malformed(records))
     commit.append(REJECTED_RESPONSES, rejections)

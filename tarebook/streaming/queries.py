@@ -15,7 +15,7 @@ from tarebook.session import scratch_folder, side_by_side
 from tarebook.settings import STORED_RUN, ReportRun
 from tarebook.sources.arrivals import arrival_waves
 from tarebook.sources.files import Location
-from tarebook.sources.landing import land_responses, watch_landed
+from tarebook.sources.landing import direct_listing, land_responses, watch_landed
 from tarebook.sources.store import Store, scratch_store
 from tarebook.sources.tables import read_table
 from tarebook.streaming import alerts, feed, positions, state, totals
@@ -32,7 +32,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = feed.feed_ingest(watch_landed(spark, landing), store)
     for wave in arrival_waves(read_table(spark, data_dir, "feed_responses"), "response_id", _WAVES):
         land_responses(wave, landing)
-        job.catch_up()
+        with direct_listing(spark, landing):
+            job.catch_up()
     return feed.ingested_totals(store)
 
 

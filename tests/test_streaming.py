@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tarebook import cli
 from tarebook.settings import STORED_RUN
+from tarebook.sources import landing
+from tarebook.sources.layout import SHIPMENTS
 from tarebook.sources.store import Store, Table
-from tarebook.streaming import alerts, positions, state, totals
+from tarebook.streaming import alerts, feed, positions, state, totals
 from tarebook.streaming.runner import LiveJob, watch_table
-from tests.support import arrow_table, change, rows_of
+from tests.support import arrow_table, body, change, configured, frame, rows_of, shipment
 
 MIDNIGHT = datetime(2024, 3, 5)
 
@@ -126,3 +128,32 @@ def test_departures_meet_points_whichever_comes_first(changes, points, store):
     job.catch_up()
     tracked = store.read(positions.TRACKED_DEPARTURES)
     assert rows_of(tracked, "shipment_no", "points") == [("a", 1), ("b", 1)]
+
+
+def test_small_responses_share_their_tasks(spark, store, tmp_path):
+    folder, cores = str(tmp_path / "landing"), spark.sparkContext.defaultParallelism
+    bodies = [(n, body(shipment(str(n)))) for n in range(16 * cores)]
+    landing.land_responses(frame(spark, "response_id BIGINT, body STRING", bodies), folder)
+    job, tasks = feed.feed_ingest(landing.watch_landed(spark, folder), store), []
+
+    def apply_and_count(batch, commit):
+        job.apply(batch, commit)
+        tasks.append(commit.writes[SHIPMENTS][0].rdd.getNumPartitions())
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        replace(job, apply=apply_and_count).catch_up()
+    assert tasks == [2 * cores]
+    assert rows_of(store.read(SHIPMENTS), "response_id") == [(n,) for n, _ in bodies]
+
+
+def test_files_in_a_mounted_folder_are_looked_up_without_a_job(spark, tmp_path):
+    files = [tmp_path / f"{n}.json" for n in range(100)]
+    for file in files:
+        file.write_text("[]")
+    # A listing job would fail, as it is allowed no task.
+    no_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "0"}
+    with configured(spark, no_tasks):
+        settings = spark.conf.getAll
+        with landing.direct_listing(spark, str(tmp_path)):
+            assert spark.read.load(list(map(str, files)), format="binaryFile").count() == 100
+        assert spark.conf.getAll == settings
