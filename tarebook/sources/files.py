@@ -9,7 +9,10 @@ from py4j.java_gateway import is_instance_of
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tarebook.session import scratch_folder
+from tarebook.session import scratch_folder, setting
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_AT_ONCE = 2 << 20
 
 # The folders that this run has named and filled itself. Nothing outside them is ever deleted.
 _own_folders: set[str] = set()
@@ -159,7 +162,8 @@ def write_files(files: DataFrame, folder: str) -> None:
     """Have the executors write each `(name, content)` row as a UTF-8 file under a folder.
 
     Spark's own writers choose file names themselves. Names must be distinct and may hold
-    slashes. A file appears only when whole, so a repeated task does no harm.
+    slashes. A file appears only when whole, so a repeated task does no harm. A task holds only
+    a few megabytes of contents at a time, or one file if that is larger.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
@@ -170,15 +174,16 @@ def write_files(files: DataFrame, folder: str) -> None:
         system, root = arrow_fs.FileSystem.from_uri(address)
         make_folder = cache(system.create_dir)
         for batch in batches:
-            for row in batch.to_pylist():
-                target = f"{root}/{row['name']}"
+            for name, content in zip(batch["name"], batch["content"]):
+                target = f"{root}/{name.as_py()}"
                 parent = target.rpartition("/")[0]
                 draft = f"{parent}/.draft-{uuid.uuid4().hex}"
                 make_folder(parent)
                 with system.open_output_stream(draft) as output:
-                    output.write(row["content"].encode())
+                    output.write(content.as_buffer())
                 system.move(draft, target)
             yield batch.select(["name"])
 
     written = files.select("name", "content").mapInArrow(write, "name STRING")
-    written.write.format("noop").mode("append").save()
+    with setting(files.sparkSession, _ARROW_BATCH_BYTES, _BYTES_AT_ONCE):
+        written.write.format("noop").mode("append").save()

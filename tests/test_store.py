@@ -123,3 +123,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_files_are_written_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "string(id) AS name", "concat(id, repeat('🏗', if(id = 7, 750000, 125000))) AS content"
+    )
+    map_in_arrow, settings = type(files).mapInArrow, spark.conf.getAll
+
+    def within_bounds(batch):
+        if batch.nbytes > 6_000_000:
+            raise MemoryError(f"A batch has {batch.nbytes} bytes")
+        return batch
+
+    def bounded(rows, write, schema):
+        return map_in_arrow(rows, lambda batches: write(map(within_bounds, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", bounded)
+    write_files(files, str(tmp_path))
+    assert {f.name: f.read_text("utf-8") for f in tmp_path.iterdir()} == dict(rows_of(files))
+    assert spark.conf.getAll == settings
