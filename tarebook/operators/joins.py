@@ -15,6 +15,8 @@ JoinKind = Literal["inner", "left", "semi", "anti"]
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 4096
 _SAMPLES_PER_SALT = 100
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 1 << 20
 
 
 def lookup(
@@ -24,6 +26,7 @@ def lookup(
     how: JoinKind = "inner",
     keys_from: DataFrame | None = None,
     fans_out: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table.
 
@@ -34,10 +37,16 @@ def lookup(
         keys_from: Cheaper rows with the same keys, in which to look for the hot ones.
         fans_out: Whether the table may have many rows under one key. A task then takes
             correspondingly fewer of the rows.
+        sparse: Whether most rows have no partner. These are then kept out of the shuffle.
     """
     measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= broadcast_bytes(rows.sparkSession):
+    if is_small(measured):
         return rows.join(F.broadcast(measured.rows), list(on), how)
+    if sparse:
+        likely, alone = sieve(rows, measured, on)
+        joined = lookup(checkpoint(likely), measured, on, how, fans_out=fans_out)
+        keeps_all = how in ("left", "anti")
+        return joined.unionByName(alone, allowMissingColumns=True) if keeps_all else joined
     partners = measured.rows.select(*on).distinct() if how in ("semi", "anti") else measured.rows
     most_partners = max(1, largest_group(partners, on)) if fans_out else 1
     rows_per_salt = max(1, rows_per_task(rows.sparkSession) // most_partners)
@@ -45,6 +54,28 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def is_small(table: Measured) -> bool:
+    """Whether a table can be broadcast."""
+    return table.bytes <= broadcast_bytes(table.rows.sparkSession)
+
+
+def sieve(rows: DataFrame, table: Measured, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may have a partner and those that cannot.
+
+    Each key of the table sets three bits in one of a bounded number of words, which are
+    broadcast. The more keys share a word, the more rows pass in vain; none with a partner fails.
+    """
+    words = min(max(1, table.count // _KEYS_PER_WORD), _MAX_WORDS)
+    kinds = dict(table.rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {kinds[key]})' for key in on)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+    mark = (f"pmod(shiftright({hashed}, 18), {words}) AS _word", f"{bits} AS _bits")
+    marks = table.rows.selectExpr(*mark).groupBy("_word").agg(F.expr("bit_or(_bits) AS _marks"))
+    marked = rows.selectExpr("*", *mark).join(F.broadcast(checkpoint(marks)), "_word", "left")
+    passes = F.expr("(_marks & _bits) <=> _bits")
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str], most_per_key: int) -> DataFrame:
     """Full outer join of sides that each have up to about `most_per_key` rows under one key.
 

@@ -40,7 +40,7 @@ def points_in_circles(points: DataFrame, circles: DataFrame, on: Sequence[str] =
         .drop("_at")
     )
     return (
-        lookup(located, index, [*on, *_CELL], fans_out=True)
+        lookup(located, index, [*on, *_CELL], fans_out=True, sparse=True)
         .where(distance_km(HERE, _CENTRE) * 1000 <= F.col("radius_m"))
         .select(*points.columns, *(column for column in details if column not in on))
     )

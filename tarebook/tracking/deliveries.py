@@ -96,6 +96,6 @@ def with_coverage(loads: DataFrame, tracks: DataFrame) -> DataFrame:
     )
     dated = loads.withColumn("period", period_start("weighout_datetime", TRIP_SECONDS))
     seen = f"last_in_period > weighout_datetime OR first_in_next <= weighout_datetime + {TRIP}"
-    return lookup(dated, periods, ["truck_number", "period"], "left").selectExpr(
+    return lookup(dated, periods, ["truck_number", "period"], "left", sparse=True).selectExpr(
         *loads.columns, f"({seen}) IS TRUE AS is_tracked"
     )

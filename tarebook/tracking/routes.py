@@ -4,6 +4,8 @@ There is no road map, so roads are learned as the grid cells that trips keep pas
 is usual for a trip if a fair share of the *other* trips cover it, either of those from its plant to
 anywhere or of those from its plant to its customer. The first finds trunk roads and bypasses, and
 the second the last miles to a site. The direct line to the site is always acceptable too.
+
+Cells are handled in tiles of eight by eight, each cell as one bit of its tile's 64-bit number.
 """
 
 from dataclasses import dataclass
@@ -31,6 +33,7 @@ from tarebook.tracking.tracks import MAX_SILENCE, MAX_SPEED_KMH, track, usable_l
 _TRIP_KEY = ["truck_number", "weighout_datetime"]
 _ROUTE = ["plant", "customer_no"]
 _CELL = ["cell_y", "cell_x"]
+_TILE = ["tile_y", "tile_x"]
 _GATE = ("gate_latitude", "gate_longitude")
 _SITE = ("site.latitude", "site.longitude")
 
@@ -177,7 +180,6 @@ def _direct_lines(driven: DataFrame, sites: Measured) -> DataFrame:
         )
     )
     gates = trips.groupBy("plant").agg(
-        F.expr("count(*) AS plant_trips"),
         *exprs(*(f"percentile_approx(start.{a}, 0.5) AS {g}" for a, g in zip(HERE, _GATE))),
     )
     routes = trips.groupBy(*_ROUTE).agg(F.expr("count(*) AS customer_trips"))
@@ -191,37 +193,74 @@ def _direct_lines(driven: DataFrame, sites: Measured) -> DataFrame:
     )
     counted = lookup(lookup(trips, gates, ["plant"]), routes, _ROUTE, keys_from=trips)
     return counted.join(aims, _TRIP_KEY, "left").select(
-        *_TRIP_KEY, "points", "has_arrived", "plant_trips", "customer_trips", *_GATE, "site"
+        *_TRIP_KEY, *_ROUTE, "points", "has_arrived", "customer_trips", *_GATE, "site"
     )
 
 
 def _off_route(driven: DataFrame, lines: Measured, rules: RouteRules) -> DataFrame:
     """The points that are neither on learned roads nor near the direct line, with `detour_km`."""
-    covered = driven.select(*_TRIP_KEY, *_ROUTE, *_CELL)
-    for axis in _CELL:
-        covered = covered.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
-    passes = measure(
-        covered.distinct().groupBy(*_ROUTE, *_CELL).agg(F.expr("count(*) AS customer_passes"))
-    )
-    all_passes = F.expr("sum(customer_passes) AS plant_passes")
-    traffic = passes.rows.groupBy("plant", *_CELL).agg(all_passes)
-    placed = lookup(driven, lines, _TRIP_KEY)
-    placed = lookup(placed, passes, [*_ROUTE, *_CELL], keys_from=driven)
-    placed = lookup(placed, traffic, ["plant", *_CELL], keys_from=driven)
-
-    # A trip always covers its own points, so one pass and one trip are its own.
-    is_on_a_road = " OR ".join(
-        f"{scope}_passes - 1 >= greatest({rules.min_trips}, {share} * ({scope}_trips - 1))"
-        for scope, share in (("plant", rules.plant_share), ("customer", rules.customer_share))
+    covered = checkpoint(_covered_tiles(driven))
+    strays = driven.where("NOT is_arrival").selectExpr(
+        *_TRIP_KEY,
+        *_ROUTE,
+        *HERE,
+        *(f"shiftright({cell}, 3) AS {tile}" for cell, tile in zip(_CELL, _TILE)),
+        "int((cell_y & 7) * 8 + (cell_x & 7)) AS place",
     )
+    for scope, share in ((["plant"], rules.plant_share), (_ROUTE, rules.customer_share)):
+        roads = _roads(covered, lines.rows, scope, share, rules.min_trips)
+        strays = (
+            lookup(strays, roads, [*scope, *_TILE], "left")
+            .where("road IS NULL OR getbit(road, place) = 0")
+            .drop("road")
+        )
+    ends = lines.select(*_TRIP_KEY, "customer_trips", *_GATE, "site")
     slack = f"if(customer_trips > {rules.min_trips}, 0, {rules.first_visit_slack} * direct)"
     return (
-        _with_detour(placed.where(f"NOT is_arrival AND NOT ({is_on_a_road})"))
+        _with_detour(lookup(checkpoint(strays.select(*_TRIP_KEY, *HERE)), ends, _TRIP_KEY))
         .where(f"site IS NULL OR detour_km > greatest({rules.corridor_km}, {slack})")
         .select(*_TRIP_KEY, *HERE, "detour_km")
     )
 
 
+def _covered_tiles(driven: DataFrame) -> DataFrame:
+    """One row per trip and tile: its route, and the `cells` that hold or adjoin its points."""
+    near = driven
+    for cell, tile in zip(_CELL, _TILE):
+        tiles = f"sequence(shiftright({cell} - 1, 3), shiftright({cell} + 1, 3))"
+        near = near.selectExpr("*", f"explode({tiles}) AS {tile}")
+    y, x = (f"int({cell} - 8 * {tile})" for cell, tile in zip(_CELL, _TILE))
+    strip = f"shiftright(shiftleft(7L, {x} + 1), 2) & 255"
+    square = " | ".join(
+        f"if({row} BETWEEN 0 AND 7, shiftleft({strip}, 8 * ({row})), 0L)"
+        for row in (f"{y} - 1", y, f"{y} + 1")
+    )
+    # With the passes of a tile brought together, few sets of 64 counts have to be shuffled.
+    return (
+        near.groupBy(*_TRIP_KEY, *_ROUTE, *_TILE)
+        .agg(F.expr(f"bit_or({square}) AS cells"))
+        .drop(*_TRIP_KEY)
+        .hint("rebalance", *_ROUTE, *_TILE)
+    )
+
+
+def _roads(
+    covered: DataFrame, trips: DataFrame, scope: list[str], share: float, min_trips: int
+) -> DataFrame:
+    """Per `scope` and tile, the cells that enough of its trips cover to make a `road`."""
+    totals = trips.groupBy(*scope).agg(F.expr("count(*) AS trips")).where(f"trips > {min_trips}")
+    counts = (f"sum(getbit(cells, {place})) AS passes_{place}" for place in range(64))
+    passes = covered.groupBy(*scope, *_TILE).agg(*exprs("count(*) AS passes", *counts))
+    # A trip always covers its own points, so one pass and one trip are its own.
+    others = f"bigint(ceil(greatest({min_trips}, {share} * (trips - 1)))) AS others"
+    road = ", ".join(f"if(passes_{n} > others, shiftleft(1L, {n}), 0L)" for n in range(64))
+    return (
+        lookup(passes.where(f"passes > {min_trips}"), totals.selectExpr(*scope, others), scope)
+        .selectExpr(*scope, *_TILE, f"reduce(array({road}), 0L, (a, b) -> a | b) AS road")
+        .where("road <> 0")
+    )
+
+
 def _with_detour(points: DataFrame) -> DataFrame:
     """Add the length of the `direct` line, and each point's `detour_km` from it."""
     across = f"abs({EARTH_RADIUS_KM} * asin(sin(from_gate / {EARTH_RADIUS_KM}) * sin(angle)))"

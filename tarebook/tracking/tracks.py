@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs, known
 from tarebook.functions.geo import HERE, distance_km, is_position
-from tarebook.functions.times import clock, hours_between, seconds_between
+from tarebook.functions.times import HOUR, clock, hours_between, period_start, seconds_between
 from tarebook.operators.cohorts import filter_waiting, recent
 from tarebook.operators.joins import lookup
 from tarebook.operators.ordering import in_order, previous
@@ -29,9 +29,19 @@ def usable_locations(locations: DataFrame) -> DataFrame:
 
 
 def track(points: DataFrame) -> DataFrame:
-    """One usable point per truck and instant: the one that arrived first."""
+    """One usable point per truck and instant: the one that arrived first.
+
+    A truck's points of one hour stay together, so that summaries shrink before their shuffle.
+    """
     readings = (f"min_by({name}, point_id) AS {name}" for name in (*HERE, "speed_kmh"))
-    return usable_points(points).groupBy("truck_number", "recorded_at").agg(*exprs(*readings))
+    return (
+        usable_points(points)
+        .withColumn("_hour", period_start("recorded_at", HOUR))
+        .repartition("truck_number", "_hour")
+        .groupBy("truck_number", "_hour", "recorded_at")
+        .agg(*exprs(*readings))
+        .drop("_hour")
+    )
 
 
 def longest_track(points: DataFrame) -> int:

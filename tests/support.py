@@ -2,10 +2,11 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +30,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that some work leaves behind in a local session."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    earlier, total = files(), 0
+    work()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as mappings whose missing columns are null."""
     layout = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
