@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarebook.operators.joins import lookup
+from tarebook.operators.joins import is_small, lookup, sieve
 from tarebook.operators.sizing import Measured, measure
 from tarebook.sources.layout import REJECTED_CHANGES
 from tarebook.sources.store import Commit, Table
@@ -58,10 +58,16 @@ def replace_keys(
 ) -> None:
     """Put `new` in the place of the stored rows with the batch's keys.
 
-    Only the `touched` partitions, those that lose or gain a row, are read and written.
+    Only the `touched` partitions, those that lose or gain a row, are read and written. Their
+    rows are shuffled only if the keys are too many to broadcast, and then only those that may go.
     """
-    kept = batch.others(commit.store.read(table, touched, like=new))
-    commit.replace(table, new.unionByName(kept), touched)
+    stored, keys = commit.store.read(table, touched, like=new), batch.measured.select(batch.key)
+    if is_small(keys):
+        staying = batch.others(stored)
+    else:
+        in_doubt, staying = sieve(stored, keys, [batch.key])
+        new = new.unionByName(batch.others(in_doubt))
+    commit.revise(table, new, staying, touched)
 
 
 def set_aside(commit: Commit, changes: DataFrame) -> None:

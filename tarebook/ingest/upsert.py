@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tarebook.functions.columns import filled
 from tarebook.ingest.merging import Batch, replace_keys, set_aside
+from tarebook.operators.joins import lookup
 from tarebook.operators.sizing import checkpoint
 from tarebook.operators.versions import NEWEST, winning_versions
 from tarebook.schema import FIELDS, project_shipments
 from tarebook.sources.layout import SHIPMENTS
 from tarebook.sources.store import Store
 
+# All that is needed to tell which version of a shipment wins, and where it is stored.
+_STAMPS = ("shipment_no", "modifiedon", "change_id", "planning_date")
+
 
 def load_for_merges(shipments: DataFrame, store: Store) -> None:
     """Start a store that `merge_changes` will keep current."""
@@ -27,17 +31,19 @@ def load_for_merges(shipments: DataFrame, store: Store) -> None:
 def merge_changes(changes: DataFrame, store: Store) -> None:
     """Let each shipment's newest change replace its stored rows, unless one of them is newer."""
     named = changes.where(filled("shipment_no")).selectExpr(*FIELDS, "change_id", "deleted")
-    batch = Batch.of(named, "shipment_no")
-    stored = checkpoint(batch.matching(store.read(SHIPMENTS, like=named)))
-    contenders = batch.rows.withColumn("is_stored", F.lit(False)).unionByName(
+    batch = Batch.of(winning_versions(named), "shipment_no")
+    stored = checkpoint(batch.matching(store.read(SHIPMENTS, like=named).select(*_STAMPS)))
+    contenders = batch.rows.selectExpr(*_STAMPS, "false AS is_stored").unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
     winners = winning_versions(contenders, f"struct({NEWEST}, is_stored)")
-    arriving = winners.where("NOT is_stored").drop("is_stored")
-    applied = Batch.of(arriving, "shipment_no", gaining=SHIPMENTS.partitions())
+    gaining = F.collect_set(F.when(~F.col("is_stored"), SHIPMENTS.partition()))
+    decided = Batch.of(winners, "shipment_no", gaining=gaining)
+    applied, stale = decided.where("NOT is_stored"), decided.rows.where("is_stored")
+    arriving = lookup(batch.rows, stale.select("shipment_no"), ["shipment_no"], "anti")
     [losing] = applied.matching(stored).agg(SHIPMENTS.partitions()).first()
     with store.commit() as commit:
-        replace_keys(commit, SHIPMENTS, applied, applied.rows, losing + applied.facts["gaining"])
+        replace_keys(commit, SHIPMENTS, applied, arriving, losing + applied.facts["gaining"])
         set_aside(commit, changes.where(~filled("shipment_no")))
 
 

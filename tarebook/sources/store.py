@@ -67,18 +67,26 @@ class Table:
         """Aggregate: the partitions that rows belong in."""
         return F.collect_set(self.partition())
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows in this layout to a new folder."""
-        for column in self.named_by:
-            rows = rows.withColumn("_partition", self.partition()).withColumnsRenamed(
-                {column: self.stored_name(column), "_partition": column}
-            )
+    def write(self, rows: DataFrame, path: str, staying: DataFrame | None = None) -> None:
+        """Write rows in this layout to a new folder.
+
+        Rows that are `staying` come straight from the table's files, and need no shuffle.
+        """
         # Rebalancing merges small partitions into few files and splits a hot one over tasks.
-        rows = rows.hint("rebalance", *self.named_by)
+        rows = self._as_stored(rows).hint("rebalance", *self.named_by)
+        if staying is not None:
+            rows = rows.unionByName(self._as_stored(staying))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.named_by, *map(self.stored_name, self.sort_by))
         rows.write.parquet(path, partitionBy=self.named_by)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        for column in self.named_by:
+            rows = rows.withColumn("_partition", self.partition()).withColumnsRenamed(
+                {column: self.stored_name(column), "_partition": column}
+            )
+        return rows
+
 
 def _every(_: str) -> bool:
     return True
@@ -192,7 +200,14 @@ class Store:
     def _commit_files(self) -> list[str]:
         return [name for name in self._log.names() if name.endswith(".json")]
 
-    def _write(self, table: Table, path: str, rows: DataFrame, dropped: Collection[str]) -> dict:
+    def _write(
+        self,
+        table: Table,
+        path: str,
+        rows: DataFrame,
+        dropped: Collection[str],
+        staying: DataFrame | None,
+    ) -> dict:
         before = self._tables.get(table.name, {"folders": []})
         kept = [folder for folder in before["folders"] if folder["path"] not in dropped]
         columns = dict(rows.dtypes)
@@ -200,7 +215,7 @@ class Store:
             raise ValueError(f"{table.name} has the columns {before['columns']}, not {columns}")
 
         version, home = self.version + 1, self._relative(path)
-        table.write(rows, path)
+        table.write(rows, path, staying)
         paths = {OTHER_PARTITION: home}
         if table.partition_by:
             names = self._at(home).names()
@@ -215,7 +230,7 @@ class Commit:
 
     store: Store
     notes: dict[str, Any]
-    writes: dict[Table, tuple[DataFrame, set[str]]] = field(default_factory=dict)
+    writes: dict[Table, tuple[DataFrame, set[str], DataFrame | None]] = field(default_factory=dict)
 
     @property
     def version(self) -> int:
@@ -225,6 +240,19 @@ class Commit:
         """Drop these partitions, even those for which there is no new row, and add the rows."""
         self._add(table, rows, self.store.folders(table, partitions))
 
+    def revise(
+        self, table: Table, rows: DataFrame, staying: DataFrame, partitions: Partitions
+    ) -> None:
+        """Replace partitions by the rows and by those of their own that are `staying`.
+
+        The two get separate files, except in every 16th commit, so that files do not multiply.
+        """
+        together = rows.unionByName(staying)
+        if self.version % _MERGED_AT_ONCE == 0 or together.dtypes != rows.dtypes:
+            self.replace(table, together, partitions)
+        else:
+            self._add(table, rows, self.store.folders(table, partitions), staying)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, now and then merging them with recent appends.
 
@@ -240,10 +268,16 @@ class Commit:
             rows = rows.unionByName(self.store.read(table, since=since))
         self._add(table, rows, recent)
 
-    def _add(self, table: Table, rows: DataFrame, dropped: Collection[str]) -> None:
+    def _add(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dropped: Collection[str],
+        staying: DataFrame | None = None,
+    ) -> None:
         if table in self.writes:
             raise ValueError(f"This commit already writes the table {table.name}")
-        self.writes[table] = (rows, set(dropped))
+        self.writes[table] = (rows, set(dropped), staying)
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> Store:

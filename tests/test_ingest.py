@@ -1,6 +1,7 @@
 """Reruns, replays and late arrivals in the batch jobs that maintain stores."""
 
 import json
+import random
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tarebook.settings import STORED_RUN
 from tarebook.sources.feed import FEED_KEYS
 from tarebook.sources.layout import REJECTED_CHANGES, SHIPMENTS
 from tarebook.sources.store import Store
-from tests.support import change, configured, frame, rows_of, shipment
+from tests.support import change, configured, frame, rows_of, shipment, shuffled_bytes
 
 
 def changes(spark, *rows):
@@ -123,3 +124,19 @@ def test_exported_files_are_in_order_by_name(spark, tmp_path):
     assert numbers == [f"{n:03}" for n in sorted(range(200), key=lambda n: n % 7)] + ["x"]
     numbered = export.read_export(spark, f"{tmp_path}/out")
     assert rows_of(numbered, "row_no", "shipment_no") == list(enumerate(numbers, 1))
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, store, either_size):
+    chance = random.Random(0)
+    remarks = {f"{n:04}": chance.randbytes(500).hex() for n in range(3000)}
+    stored = [shipment(n, name=text, modifiedon="2024-03-05") for n, text in remarks.items()]
+    upsert.load_for_merges(frame(spark, "shipments", stored), store)
+    edits = changes(
+        spark,
+        change(1, "0000", name="edited"),
+        change(2, "1500", name="stale", modifiedon="2024-03-04"),
+        change(3, "2999", deleted=True),
+    )
+    assert shuffled_bytes(spark, lambda: upsert.merge_changes(edits, store)) < 300_000
+    expected = sorted((remarks | {"0000": "edited"}).items())[:-1]
+    assert rows_of(upsert.merged_shipments(store), "shipment_no", "name") == expected
