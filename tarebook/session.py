stream_shipment_state: write one file per range, not one per task and range

Symptom: Most of the job's CPU went into storing each batch, and grew with state partitions times ranges of shipment numbers.
Evidence: Stages that write files took 113 of 127 JVM CPU seconds. Spark turns adaptive execution off for a stream with state, which dropped the store's rebalance, so every task put a tiny file in every range.
Fix: Store each batch with the adaptive setting of the store's own session, so that rows are gathered by range before they are written.
Effect: at 1 GB of input CPU 5693 -> 893 s, shuffle 0.15 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.38 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 118 -> 120 MB; at 6 GB of input CPU 9120 -> 2174 s, shuffle 1.07 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.12 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 5670 -> 1031 s, shuffle 0.14 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -83,7 +83,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
     """Give one of the session's settings another value within this block."""
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)

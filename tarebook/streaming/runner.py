@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarebook.schema import SCHEMAS
-from tarebook.session import batched_listing
+from tarebook.session import batched_listing, setting
 from tarebook.sources.store import Commit, Store
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def watch_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30
@@ -64,3 +66,16 @@ class LiveJob:
         with self.store.commit() as commit:
             self.apply(batch, commit)
             commit.notes["last_batch"] = number
+
+
+class StatefulJob(LiveJob):
+    """A job whose stream keeps state in Spark's state store.
+
+    Spark turns adaptive execution off for such a stream and then does not rebalance its writes,
+    so every task would put a file in every folder. A batch arrives with its stateful part already
+    planned, and can be stored with the setting of the store's own session.
+    """
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        with setting(batch.sparkSession, _ADAPTIVE, self.store.spark.conf.get(_ADAPTIVE)):
+            super()._on_batch(batch, number)

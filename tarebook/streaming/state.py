@@ -8,7 +8,7 @@ from tarebook.ingest.merging import Batch, replace_keys
 from tarebook.operators.lifecycle import IS_MALFORMED, with_times
 from tarebook.operators.versions import winning_versions
 from tarebook.sources.store import Commit, Store
-from tarebook.streaming.runner import LiveJob
+from tarebook.streaming.runner import LiveJob, StatefulJob
 
 _DETAILS = ("plant", "material_description", "planned_qty", "net_weight")
 
@@ -30,7 +30,7 @@ def shipment_state(changes: DataFrame, store: Store) -> LiveJob:
     staged = with_times(changes.where(filled("shipment_no"))).selectExpr(
         *VERSION_KEYS, "deleted", f"{_STAGE} AS stage", f"{_STAGE_SINCE} AS stage_since", *_DETAILS
     )
-    return LiveJob(winning_versions(staged), store, _upsert, output_mode="update")
+    return StatefulJob(winning_versions(staged), store, _upsert, output_mode="update")
 
 
 def current_stages(store: Store) -> DataFrame:

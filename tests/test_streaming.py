@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarebook import cli
+from tarebook.ingest.incremental import VERSIONS
 from tarebook.settings import STORED_RUN
 from tarebook.sources import landing
 from tarebook.sources.layout import SHIPMENTS
@@ -78,6 +79,34 @@ def test_a_deletion_outlives_a_restart_and_a_stale_edit(changes, store):
     assert rows_of(stages, "shipment_no", "change_id", "stage") == [("b", 7, "inside")]
 
 
+def test_each_batch_adds_one_file_to_a_range_of_shipments(changes, store):
+    changes.deliver(*(change(n, str(50 * n)) for n in range(40)))
+    changes.deliver(*(change(40 + n, str(2000 + 50 * n)) for n in range(40)))
+    one_by_one = watch_table(store.spark, str(changes.folder), changes.table, bytes_per_batch=1)
+    state.shipment_state(one_by_one, store).catch_up()
+    assert store.version == 2
+    assert len(store.read(VERSIONS).inputFiles()) == len(store.folders(VERSIONS)) == 4
+    assert rows_of(state.current_stages(store), "change_id") == [(n,) for n in range(80)]
+
+
+def test_stages_of_odd_repeated_and_stale_changes(changes, store, either_size):
+    job = state.shipment_state(changes.stream, store)
+    changes.deliver(change(1, None), change(2, ""))
+    job.catch_up()
+    assert rows_of(state.current_stages(store)) == []
+    changes.deliver(*[change(3, "x")] * 2, change(4, "7"), change(5, "8"), change(6, "9"))
+    job.catch_up()
+    # The corrupted time is made up for the test.
+    corrupted = change(7, "x", entered="20240305 25")
+    changes.deliver(corrupted, change(8, "8", modifiedon=None), change(9, "9", deleted=True))
+    job.catch_up()
+    assert rows_of(state.current_stages(store), "shipment_no", "change_id", "stage") == [
+        ("7", 4, "waiting"),
+        ("8", 5, "waiting"),
+        ("x", 7, "malformed"),
+    ]
+
+
 def test_the_board_drops_rows_that_an_edit_empties(spark, changes, store):
     command = ["live", "status-board", store.root, f"--inbox={changes.folder}"]
     command.append("--as-of=2024-03-05")
