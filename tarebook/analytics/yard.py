queue_overtaking: rank both turns of a queue in one shuffle

Symptom: The query shuffled about three times the size of its input.
Evidence: It counted trucks per second, ordered the counts and joined them back twice, although nearly every truck has a second of its own, so the counts were as large as the rows.
Fix: Rank every queue that fits one task both ways after one shuffle, in as many tasks as the rows call for. Longer queues are still counted per second and split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 352 s, shuffle 1.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 2466 -> 1474 s, shuffle 8.48 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 701 -> 369 s, shuffle 1.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -1,5 +1,7 @@
 """Who waits at the gate, who is inside, and for how long."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,12 @@ from tarebook.operators.quantiles import cumulative_histogram, percentile
 from tarebook.operators.sizing import checkpoint, measure
 from tarebook.operators.totals import grouped
 from tarebook.schema import QUANTITY_SUM
+from tarebook.session import rows_per_task, shuffle_partitions
 from tarebook.settings import ReportRun
 
+_DAY_QUEUE = ("plant", "division", "queue_date")
+_PLACES = {"planned_place": "planning_datetime", "served_place": "weighin_datetime"}
+
 
 def waiting_queue(shipments: DataFrame, run: ReportRun) -> DataFrame:
     """Every waiting truck, with its place in the queue for its plant and material.
@@ -53,38 +59,60 @@ def waiting_queue(shipments: DataFrame, run: ReportRun) -> DataFrame:
 
 
 def queue_overtaking(shipments: DataFrame) -> DataFrame:
-    """Each truck's planned and actual turn among those planned for its plant, division and day."""
-    queue = ["plant", "division", "queue_date"]
-    places = {"planned_place": "planning_datetime", "served_place": "weighin_datetime"}
+    """Each truck's planned and actual turn among those planned for its plant, division and day.
+
+    A queue that fits one task is ranked there both ways, so its trucks are shuffled only once.
+    """
+    spark = shipments.sparkSession
     trucks = checkpoint(
         sound(shipments)
         .where(known("plant", "division"))
         .where("weighin_datetime >= planning_datetime")
         .withColumn("queue_date", F.expr("date(planning_datetime)"))
-        .select(*queue, "shipment_no", "dispatcher", *places.values())
+        .select(*_DAY_QUEUE, "shipment_no", "dispatcher", *_PLACES.values())
+    )
+    queues = measure(trucks.groupBy(*_DAY_QUEUE).count(), trucks=F.expr("coalesce(sum(count), 0)"))
+    crowded = measure(queues.rows.where(f"count > {rows_per_task(spark)}").select(*_DAY_QUEUE))
+    # A task holds its trucks once for each ordering.
+    sorted_rows = len(_PLACES) * queues.facts["trucks"]
+    tasks = max(shuffle_partitions(spark), math.ceil(sorted_rows / rows_per_task(spark)))
+    ranked = _ranked_places(lookup(trucks, crowded, _DAY_QUEUE, "anti"), tasks)
+    counted = _counted_places(lookup(trucks, crowded, _DAY_QUEUE, "semi"))
+    return ranked.unionByName(counted).select(
+        *_DAY_QUEUE,
+        "shipment_no",
+        "dispatcher",
+        *_PLACES,
+        F.expr("served_place - planned_place AS places_lost"),
+        seconds_between("planning_datetime", "weighin_datetime").alias("wait_seconds"),
+    )
+
+
+def _ranked_places(trucks: DataFrame, tasks: int) -> DataFrame:
+    """Add the places, with each whole queue in one of so many tasks."""
+    rank = f"bigint(rank() OVER (PARTITION BY {', '.join(_DAY_QUEUE)} ORDER BY {{}}))"
+    return trucks.repartition(tasks, *_DAY_QUEUE).withColumns(
+        {place: F.expr(rank.format(time)) for place, time in _PLACES.items()}
     )
-    orderings = ", ".join(f"'{place}', {time}" for place, time in places.items())
-    seconds = trucks.selectExpr(*queue, f"stack(2, {orderings}) AS (ordering, time)")
+
+
+def _counted_places(trucks: DataFrame) -> DataFrame:
+    """Add the places in queues of any size, from the number of trucks in each second."""
+    orderings = ", ".join(f"'{place}', {time}" for place, time in _PLACES.items())
+    seconds = trucks.selectExpr(*_DAY_QUEUE, f"stack(2, {orderings}) AS (ordering, time)")
     turns = measure(
         in_order(
-            seconds.groupBy(*queue, "ordering", "time").count(),
-            [*queue, "ordering"],
+            seconds.groupBy(*_DAY_QUEUE, "ordering", "time").count(),
+            [*_DAY_QUEUE, "ordering"],
             ["time"],
             so_far=running_sum("count"),
-        ).selectExpr(*queue, "ordering", "time", "so_far - count + 1 AS place")
+        ).selectExpr(*_DAY_QUEUE, "ordering", "time", "so_far - count + 1 AS place")
     )
-    for place, time in places.items():
+    for place, time in _PLACES.items():
         ranks = turns.where(f"ordering = '{place}'")
         renamed = {time: "time", place: "place"}
-        trucks = lookup(trucks, ranks.select(*queue, **renamed), [*queue, time])
-    return trucks.select(
-        *queue,
-        "shipment_no",
-        "dispatcher",
-        *places,
-        F.expr("served_place - planned_place AS places_lost"),
-        seconds_between("planning_datetime", "weighin_datetime").alias("wait_seconds"),
-    )
+        trucks = lookup(trucks, ranks.select(*_DAY_QUEUE, **renamed), [*_DAY_QUEUE, time])
+    return trucks
 
 
 def trucks_on_site(shipments: DataFrame, run: ReportRun) -> DataFrame:
