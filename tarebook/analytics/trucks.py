truck_double_booking: drop stays that overlap nothing after one shuffle

Symptom: The query shuffled about three times the size of its input.
Evidence: Every stay went through four shuffles, to be made distinct, numbered, regrouped and joined, although only about one in forty overlaps another.
Fix: Sweep each truck's stays once in order of weigh-in, and number and join only those that overlap. A truck with too many stays for one task is swept in slices.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 450 -> 324 s, shuffle 1.49 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1289 -> 823 s, shuffle 9.10 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.56 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 303 MB; with hot keys, at 1 GB of input CPU 360 -> 330 s, shuffle 1.49 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.26 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -46,18 +46,18 @@ def truck_round_trips(shipments: DataFrame) -> DataFrame:
 
 def truck_double_booking(shipments: DataFrame) -> DataFrame:
     """Pairs of shipments that have one truck inside a plant at the same time."""
+    named = shipments.where(filled("shipment_no", "truck_number"))
     stays = (
-        sound(shipments.where(filled("shipment_no", "truck_number")))
+        sound(named)
         .where("weighout_datetime > weighin_datetime")
         .select("truck_number", "shipment_no", *_STAY)
-        .distinct()
     )
     overlap = seconds_between(
         "later.weighin_datetime", "least(earlier.weighout_datetime, later.weighout_datetime)"
     )
     numbers = "earlier.shipment_no, later.shipment_no"
     return (
-        overlapping_pairs(stays, ["truck_number"], *_STAY)
+        overlapping_pairs(stays, ["truck_number"], *_STAY, largest_group(named, ["truck_number"]))
         .where("earlier.shipment_no <> later.shipment_no")
         .groupBy(
             "truck_number",

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarebook.functions.columns import exprs
-from tarebook.operators.ordering import following_known, in_order, previous_known, running_sum
+from tarebook.operators.ordering import (
+    following_known,
+    in_order,
+    previous_known,
+    previous_max,
+    running_sum,
+)
 from tarebook.operators.sizing import checkpoint
 
 _SPANS_PER_BLOCK = 64
@@ -80,15 +86,25 @@ def events_within(
     )
 
 
-def overlapping_pairs(spans: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+def overlapping_pairs(
+    spans: DataFrame, by: Sequence[str], start: str, end: str, at_most: int | None = None
+) -> DataFrame:
     """Pairs of spans in one group that share some time, as structs `earlier` and `later`.
 
-    Spans are distinct rows of positive length. Once they are numbered by start, the partners of
-    a span are exactly those from its own number to the last one started before its end, so it
-    is joined only to the blocks of numbers in that range.
+    Spans are rows of positive length, and copies count as one. A first sweep drops those that
+    overlap nothing; `at_most` bounds a group's size for it, as in `in_order`. Once the rest are
+    numbered by start, the partners of a span are exactly those from its own number to the last
+    one started before its end, so it is joined only to the blocks of numbers in that range.
     """
+    neighbours = {"_busy_until": previous_max(end), "_next_start": following_known(start)}
+    overlapping = (
+        in_order(spans, by, [start], at_most, **neighbours)
+        .where(f"_busy_until > {start} OR _next_start < {end}")
+        .select(*spans.columns)
+        .distinct()
+    )
     details = ", ".join(column for column in spans.columns if column not in by)
-    bounds = spans.selectExpr(
+    bounds = overlapping.selectExpr(
         *by, f"struct({details}) AS span", f"stack(2, {start}, 1, {end}, 0) AS (time, opens)"
     )
     numbered = checkpoint(

@@ -67,6 +67,16 @@ def group_sum(value: str) -> SlicedWindow:
     )
 
 
+def previous_max(value: str) -> SlicedWindow:
+    """The greatest value in the rows before, null without values."""
+    return SlicedWindow(
+        local=f"max({value}) OVER ({{window}} {_BEFORE})",
+        summary=f"max({value})",
+        carry=f"max({{summary}}) OVER ({{window}} {_BEFORE})",
+        merge="greatest({local}, {carry})",
+    )
+
+
 def previous(value: str) -> SlicedWindow:
     """The value in the row before, null in the group's first row."""
     return _neighbour(value, "lag", "max_by")
